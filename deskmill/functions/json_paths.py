@@ -48,20 +48,13 @@ def texts_at(payload: str, layouts: Layouts, layout: str = "0", ignore_case: boo
     parsed = " ".join(
         f"WHEN {index} THEN {_by_schema(payload, paths)}" for index, paths in enumerate(layouts)
     )
-    traces = [[path and [_trace(key) for key in path] for path in paths] for paths in layouts]
-    may_hide_a_value = rf"""
-        transform(array(lower({payload})), lowered ->
-            exists(
-                filter({_constant(traces)}[{layout}], (path, i) -> known[i] IS NULL),
-                path -> forall(path, trace -> contains(lowered, trace)))
-            OR contains(lowered, r'\u00') AND lowered RLIKE r'\\u00[0-7]')[0]"""
     searched = f"""
         transform(array({_members(payload)}), top -> IF(top IS NULL, NULL,
             transform({_constant(layouts)}[{layout}], (path, i) ->
-                coalesce(known[i], {_follow("path", ignore_case)}.text))))[0]"""
+                coalesce(known.texts[i], {_follow("path", ignore_case)}.text))))[0]"""
     return F.expr(
         f"""transform(array(CASE {layout} {parsed} END), known ->
-                IF(known IS NULL OR {may_hide_a_value}, {searched}, known))[0]"""
+                IF(known.is_final, known.texts, {searched}))[0]"""
     )
 
 
@@ -84,11 +77,6 @@ def _constant(layouts: Sequence) -> str:
     return f"from_json({_literal(json.dumps(layouts))}, 'array<array<array<string>>>')"
 
 
-def _trace(key: str) -> str:
-    """What a key leaves in lower-cased JSON text. One that might be escaped could be anywhere."""
-    return f'{key.lower()}"' if re.fullmatch(r"[\w -]+", key, re.ASCII) else ""
-
-
 def _object(text: str, value_type: str) -> str:
     # Spark ignores whatever follows a complete value. Inside a list, such a tail is an error.
     items = f"from_json('[' || {text} || ',null]', 'array<map<string,{value_type}>>', {_STRICT})"
@@ -96,20 +84,40 @@ def _object(text: str, value_type: str) -> str:
 
 
 def _by_schema(payload: str, paths: Sequence[Path | None]) -> str:
-    """The texts found by exact keys; null if the record doesn't have the expected shape."""
+    """The `texts` found by exact keys, and `is_final` if a search couldn't find any more.
+
+    Null if the record doesn't have the expected shape.
+    """
     tree: dict = {}
-    texts = [
-        f"parsed.items[0].{'.'.join(map(quoted, path))}"
-        if path and _declare(tree, path)
-        else "string(NULL)"
-        for path in paths
-    ]
+    declared = [path for path in paths if path and _declare(tree, path)]
+    texts = [_field(path) if path in declared else "string(NULL)" for path in paths]
+    is_final = _leaves_no_doubt(payload, declared) if set(paths) <= {None, *declared} else "false"
     schema = _literal(f"items array<{_struct_type(tree)}>, damage string")
     document = f"""'{{"items":[' || {payload} || ',null]}}'"""
     return f"""
         transform(array(from_json({document}, {schema}, {_STRICT})), parsed -> IF(
             parsed.damage IS NULL AND size(parsed.items) = 2 AND parsed.items[0] IS NOT NULL,
-            array({", ".join(texts)}), NULL))[0]"""
+            named_struct('texts', array({", ".join(texts)}), 'is_final', {is_final}), NULL))[0]"""
+
+
+def _field(path: Path) -> str:
+    return ".".join(["parsed.items[0]", *map(quoted, path)])
+
+
+def _leaves_no_doubt(payload: str, paths: Sequence[Path]) -> str:
+    """All values are there, or the missing ones lack their first key in any other spelling."""
+    if not paths:
+        return "true"
+    complete = " AND ".join(f"{_field(path)} IS NOT NULL" for path in paths)
+    first_keys = sorted({path[0] for path in paths})
+    respelled = f"""
+        exists(json_object_keys({payload}), key ->
+            key NOT IN ({", ".join(map(_literal, first_keys))})
+            AND lower(key) IN ({", ".join(_literal(key.lower()) for key in first_keys)}))"""
+    inner_gaps = [
+        f"{_field(path)} IS NULL AND {_field(path[:1])} IS NOT NULL" for path in paths if path[1:]
+    ]
+    return f"{complete} OR NOT ({' OR '.join([*inner_gaps, respelled])})"
 
 
 def _declare(tree: dict, path: Path) -> bool:

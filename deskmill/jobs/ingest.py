@@ -18,6 +18,7 @@ from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.lake import Lake
 from deskmill.sources.ledger import not_yet_in
 from deskmill.sources.schemas import RAW_RECORDS
+from deskmill.sources.table import Table
 
 # Where each service puts the time of a record's last change.
 CHANGE_TIME_PATHS = {
@@ -26,7 +27,10 @@ CHANGE_TIME_PATHS = {
     "crm": "LastModifiedDate",
 }
 
-RAW_ZONE = "raw_zone"
+
+def raw_zone(lake: Lake) -> Table:
+    """Records as the services sent them; every ingest adds one version."""
+    return lake.table("raw_zone", ["tenant_id", "service", "table_name"])
 
 
 def _watermarks(lake: Lake) -> KeyedTable:
@@ -67,7 +71,7 @@ def ingest(
         .select(*fetched.columns, "table_name", "changed_at", "is_due")
     )
 
-    zone = lake.table(RAW_ZONE, ["tenant_id", "service", "table_name"])
+    zone = raw_zone(lake)
     with cached(latest_by_key(assessed, ["record_seq"], ["fetched_at"])) as records:
         due = records.where("is_due").drop("is_due")
         zone.append(not_yet_in(due, zone, ["record_seq"], "fetched_at"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskmill.jobs.runs import Run, job_run
 from deskmill.jobs.schema import ensure_table
-from deskmill.jobs.transform import stamped, write_quarantine
+from deskmill.jobs.transform import canonical_zone, stamped, write_quarantine
 from deskmill.mappings import TableMapping
 from deskmill.model import ENTITY_KEY, TYPE_2
 from deskmill.operators.canonical import is_loadable
@@ -21,6 +21,7 @@ from deskmill.operators.scd import append_versions, merge_type1, merge_type2
 from deskmill.operators.schema import SchemaDiff, align, required_columns
 from deskmill.runtime import cached
 from deskmill.sources.lake import Lake
+from deskmill.sources.table import Step
 
 logger = logging.getLogger(__name__)
 
@@ -86,6 +87,14 @@ def merge_from_raw(
     return written
 
 
+def merge_latest_batch(lake: Lake, name: str, now: datetime) -> DataFrame:
+    """Merge the newest batch of the canonical zone into its table, unless that has been done."""
+    zone = canonical_zone(lake, name)
+    run = Run(Step("canonical_batch", zone.version), now)
+    records = zone.written(run.step.number).where("last_updated IS NOT NULL")
+    return merge_records(lake, lake.mappings[name], records, run)
+
+
 def append_from_raw(lake: Lake, name: str, now: datetime) -> DataFrame:
     """Append raw records to a type 1 table, keeping every version once. Rows get an `origin`."""
     table = lake.mappings[name]

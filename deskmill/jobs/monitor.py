@@ -68,6 +68,26 @@ def monitor(
 
     A stage that can't be scored is recorded with the run and left out; the others still report.
     """
+    with job_run(lake, "monitor", now, tables=list(tables)) as run:
+        metrics, failures = _score_stages(lake, run.now, tables)
+        run.counts = {"stages_scored": len(STAGES) - len(failures), "failures": failures}
+        outputs = {
+            "quality_metrics": metrics,
+            "quality_health": quality.health_rollup(metrics),
+            "quality_alerts": quality.alerts(metrics, rules),
+        }
+
+        def record(name: str) -> DataFrame:
+            table, rows = lake.table(name), outputs[name].withColumn("measured_at", F.lit(run.now))
+            return table.written(table.append(rows, run.step)).drop("measured_at")
+
+        _, health, alerts = side_by_side(lake.spark, record, outputs)
+    return Findings(health, alerts, failures)
+
+
+def _score_stages(
+    lake: Lake, now: datetime, tables: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
     failures: dict[str, str] = {}
 
     def figures(stage: str) -> DataFrame | None:
@@ -78,18 +98,7 @@ def monitor(
             failures[stage] = str(error)
             return None
 
-    with job_run(lake, "monitor", now, tables=list(tables), measured_at=now) as run:
-        scored = [rows for rows in side_by_side(lake.spark, figures, STAGES) if rows is not None]
-        if not scored:
-            raise RuntimeError(f"no stage could be scored: {failures}")
-        run.counts = {"stages_scored": len(scored), "failures": failures}
-
-        def record(name: str, rows: DataFrame) -> DataFrame:
-            table = lake.table(name)
-            version = table.append(rows.withColumn("measured_at", F.lit(now)), run.step)
-            return table.written(version).drop("measured_at")
-
-        metrics = union_all(scored)
-        record("quality_metrics", metrics)
-        health = record("quality_health", quality.health_rollup(metrics))
-        return Findings(health, record("quality_alerts", quality.alerts(metrics, rules)), failures)
+    scored = [rows for rows in side_by_side(lake.spark, figures, STAGES) if rows is not None]
+    if not scored:
+        raise RuntimeError(f"no stage could be scored: {failures}")
+    return union_all(scored), failures

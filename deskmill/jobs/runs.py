@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
+from deskmill.runtime import scratch_scope
 from deskmill.sources.lake import Lake
 from deskmill.sources.storage import NUMBERED, Folder, numbered_name
 from deskmill.sources.table import Step
@@ -51,7 +52,8 @@ def job_run(lake: Lake, job: str, now: datetime, **parameters: Any) -> Iterator[
 
     record("running")
     try:
-        yield run
+        with scratch_scope(lake.spark):
+            yield run
     except Exception as error:
         record("failed", error=str(error))
         raise

@@ -79,6 +79,25 @@ def describe_tables(lake: Lake, names: Sequence[str] = WAREHOUSE_TABLES) -> Data
     )
 
 
+def compare_with_mappings(lake: Lake, names: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
+    """Per table: its size, the typed fields that it lacks, and the columns that no mapping has."""
+
+    def status(name: str) -> DataFrame:
+        rows = lake.read_as_stored(name)
+        diff = SchemaDiff.between(rows.columns, lake.mappings[name].warehouse_schema().names)
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("tenant_id").alias("tenant_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.lit(diff.missing).cast("array<string>").alias("missing_columns"),
+            F.lit(diff.extra).cast("array<string>").alias("extra_columns"),
+            F.lit(not diff.missing).alias("is_synchronized"),
+        )
+
+    return union_all(map(status, names))
+
+
 def evolve_tables(lake: Lake, names: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
     """Add the mapped fields that the tables lack, and report every column afterwards.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.basics import total
+from deskmill.jobs.ingest import ingest, raw_zone
 from deskmill.jobs.load import load_counts, merge_records
 from deskmill.jobs.runs import Run, job_run
 from deskmill.jobs.transform import (
@@ -27,9 +28,13 @@ from deskmill.reports.raw_zone import TENANT_SOURCE
 from deskmill.reports.tenant_scope import for_tenant
 from deskmill.runtime import cached, side_by_side
 from deskmill.sources.lake import Lake
+from deskmill.sources.table import Step
 
 COUNTS = ["raw_rows", "rejected_rows", "inserted", "updated", "skipped", "live_ids"]
 
+_REPORTS = "sync_counts"
+_INCREMENTAL = "incremental_sync"
+
 
 def full_sync(
     lake: Lake, now: datetime, tenant: str | None = None, tables: Sequence[str] | None = None
@@ -49,14 +54,43 @@ def full_sync(
         return [feed.join(enabled, TENANT_SOURCE, "left_semi") for feed in chosen]
 
     with job_run(lake, "sync", now, tenant=tenant, tables=names) as run:
-        parts = side_by_side(lake.spark, lambda each: _sync(lake, each, feeds(each), run), mappings)
-        reports = lake.table("sync_counts")
-        version = reports.append(union_all(parts).withColumn("run_id", F.lit(run.id)), run.step)
-        counts = reports.written(version).select("tenant_id", "table_name", *COUNTS)
+        counts = _sync_tables(lake, mappings, feeds, run)
         run.counts = counts.agg(*[total(name).alias(name) for name in COUNTS]).first().asDict()
     return counts
 
 
+def incremental_sync(lake: Lake, fetched: DataFrame, now: datetime) -> DataFrame:
+    """Land the records that changed since the watermarks, and carry just those to the warehouse.
+
+    Every delivery to the raw zone is one step, so deliveries that an earlier call landed but didn't
+    finish are loaded first. Returns the counts of this call's own delivery.
+    """
+    ingest(lake, fetched)
+    zone = raw_zone(lake)
+
+    def load(delivery: int) -> DataFrame:
+        landed = [zone.written(delivery)]
+        run = Run(Step(_INCREMENTAL, delivery), now)
+        return _sync_tables(lake, list(lake.mappings.values()), lambda _: landed, run)
+
+    loaded = lake.table(_REPORTS).last_step(_INCREMENTAL) or 0
+    for delivery in range(loaded + 1, zone.version):
+        load(delivery)
+    return load(zone.version)
+
+
+def _sync_tables(
+    lake: Lake,
+    tables: Sequence[TableMapping],
+    feeds: Callable[[TableMapping], list[DataFrame]],
+    run: Run,
+) -> DataFrame:
+    parts = side_by_side(lake.spark, lambda table: _sync(lake, table, feeds(table), run), tables)
+    reports = lake.table(_REPORTS)
+    version = reports.append(union_all(parts).withColumn("run_id", F.lit(run.id)), run.step)
+    return reports.written(version).select("tenant_id", "table_name", *COUNTS)
+
+
 def _sync(lake: Lake, table: TableMapping, feeds: list[DataFrame], run: Run) -> DataFrame:
     with cached(stamped(feeds, table, run.now)) as rows:
         batch = write_canonical(lake, table.name, rows.where(is_loadable()), run.step)

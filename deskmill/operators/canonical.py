@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.basics import quoted
+from deskmill.functions.basics import names_where, quoted
 from deskmill.functions.conversions import convert, to_timestamp
 from deskmill.functions.hashing import record_hash
 from deskmill.mappings import TableMapping
@@ -52,16 +52,16 @@ def _map_feed(raw: DataFrame, table: TableMapping, types: dict[str, str]) -> Dat
             fields[name] = F.coalesce(fields[name], F.expr(default).cast(types[name]))
 
     required = table.entity.required_field
-    defect = (
-        F.when(~is_object, "broken_payload")
-        .when(values["id"].text.isNull(), "missing_id")
-        .when(values[required].text.isNull(), f"missing_{required}")
-        .when(fields["last_updated"].isNull(), UNDATED)
-    )
+    defects = {
+        "broken_payload": ~is_object,
+        "missing_id": values["id"].text.isNull(),
+        f"missing_{required}": values[required].text.isNull(),
+        UNDATED: fields["last_updated"].isNull(),
+    }
     mapped = rows.select(
         *[F.expr(f"{raw_name} AS {name}") for name, raw_name in ORIGIN_COLUMNS.items()],
         *[value.alias(name) for name, value in fields.items()],
-        defect.alias("defect"),
+        F.get(names_where(defects), 0).alias("defect"),
         raw_record(raw).alias("raw_record"),
     )
     return mapped.withColumn("raw_record", F.expr("IF(defect IS NULL, NULL, raw_record)"))

@@ -181,7 +181,7 @@ def extend_history(current: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _chain(changes: DataFrame, entities: Groups, time: str, start: Column) -> DataFrame:
-    """Number each entity's changes from the highest `start` among them, and let each last until the next."""
+    """Number each entity's changes from their highest `start`; each lasts until the next."""
     linked = in_sequence(
         changes, entities, [time], nth=position(), after=next_row(time), lowest=group_max(start)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +14,12 @@ from deskmill.functions.conversions import convert
 from deskmill.model import HISTORY_COLUMNS, METADATA_COLUMNS, TYPE_2
 from deskmill.operators.extract import typed_value
 
-# Column names in files of older loaders, and the names that they have now.
+# What older loaders called the validity columns, and how they marked an open end.
 OLD_HISTORY_NAMES = {
     "effective_start_date": "effective_date",
     "effective_end_date": "expiration_date",
 }
-OLD_COMPANY_NAMES = {"company_id": "id", "name": "company_name"}
+OLD_OPEN_END = "9999-12-31T23:59:59Z"
 
 
 class SchemaDiff(NamedTuple):
@@ -34,10 +34,6 @@ class SchemaDiff(NamedTuple):
         actual, expected = set(actual), set(expected)
         return cls(sorted(expected - actual), sorted(actual - expected), sorted(actual & expected))
 
-    @property
-    def is_aligned(self) -> bool:
-        return not self.missing and not self.extra
-
 
 def required_columns(scd_type: str) -> list[str]:
     """The columns without which a warehouse table of that type can't be maintained."""
@@ -45,12 +41,16 @@ def required_columns(scd_type: str) -> list[str]:
     return ["id", "last_updated", *METADATA_COLUMNS, *history]
 
 
-def with_aliases(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Offer columns under their present names too, where only the old name exists."""
-    have = set(rows.columns)
-    return rows.withColumns(
-        {new: F.col(old) for old, new in aliases.items() if old in have and new not in have}
-    )
+def with_present_names(table: DataFrame) -> DataFrame:
+    """A history written by an older loader in today's terms; any other table as it is."""
+    if not set(OLD_HISTORY_NAMES) <= set(table.columns):
+        return table
+    renamed = table.withColumnsRenamed(OLD_HISTORY_NAMES)
+    open_end = F.lit(OLD_OPEN_END).cast("timestamp")
+    changes = {"expiration_date": F.nullif("expiration_date", open_end)}
+    if "record_version" not in table.columns:
+        changes["record_version"] = F.lit(1)
+    return renamed.withColumns(changes)
 
 
 def align(rows: DataFrame, target: StructType, keep: Sequence[str] = ()) -> DataFrame:

@@ -114,7 +114,8 @@ def _in_slices(
     rows: DataFrame, groups: Groups, order: Sequence[Column | str], measures: dict[str, Measure]
 ) -> DataFrame:
     sort = [*groups.keys, *order]
-    ranged = rows.repartitionByRange(sum(groups.hot.values()), *sort).sortWithinPartitions(*sort)
+    count = sum(groups.hot.values())
+    ranged = rows.repartitionByRange(count, *sort).sortWithinPartitions(*sort)
     # Range boundaries differ from run to run, so they are fixed on disk before being read twice.
     sliced = materialize(
         ranged.select(
@@ -138,7 +139,7 @@ def _in_slices(
         name: measure.combine(measure.within(window), F.col("_carry")[name])
         for name, measure in measures.items()
     }
-    joined = sliced.join(carried, ["_group", "_slice"])
+    joined = sliced.repartitionById(count, "_slice").join(carried, ["_group", "_slice"])
     return joined.withColumns(corrected).drop("_group", "_slice", "_carry", _ORDINAL)
 
 

@@ -23,11 +23,13 @@ def tenant_ticket_query(
     *,
     tenant: str = SAMPLE_TENANT,
     where: str | None = f"status != '{CLOSED_STATUS}'",
+    order_by: str = "last_updated",
+    descending: bool = True,
     limit: int = 100,
 ) -> DataFrame:
-    """One tenant's last changed current tickets that meet a condition, typed for the API."""
-    newest_first = [F.desc("last_updated"), insert_order().desc(), "id"]
-    found = tenant_query(Lake(spark, data_dir).read("tickets"), tenant, where, newest_first, limit)
+    """One tenant's first current tickets that meet a condition, typed for the API."""
+    order = [F.desc(order_by) if descending else F.asc(order_by), insert_order().desc(), "id"]
+    found = tenant_query(Lake(spark, data_dir).read("tickets"), tenant, where, order, limit)
     fields = ["summary", "status", "priority", "company_name", "actual_hours", "approved"]
     times = ["created_date", "last_updated", "effective_date"]
     return typed_for_api(found.select("place", *ENTITY_KEY, *fields, *times, "record_version"))

@@ -54,6 +54,11 @@ def job_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.performance(lake.read("processing_jobs"), lake.read("chunk_results"))
 
 
+def tenant_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's daily records per minute and API calls per record, against the speed goal."""
+    return runs.throughput_by_tenant(Lake(spark, data_dir).read("chunk_results"))
+
+
 def tenant_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of all runs charged to tenants, and each tenant's cost per record."""
     lake = Lake(spark, data_dir)
@@ -96,6 +101,11 @@ def api_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.api_calls(Lake(spark, data_dir).read("app_logs"))
 
 
+def function_memory_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its memory each function used per day, to size the allocations."""
+    return logs.memory_use(Lake(spark, data_dir).read("app_logs"))
+
+
 def slow_operations(
     spark: SparkSession, data_dir: str, *, seconds: float = logs.SLOW_SECONDS, limit: int = 100
 ) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.basics import total
-from deskmill.jobs.load import append_from_raw, merge_from_raw
+from deskmill.jobs.load import append_from_raw, merge_from_raw, merge_latest_batch
 from deskmill.jobs.maintenance import compact_table
 from deskmill.jobs.migration import migrate_tenant
-from deskmill.jobs.schema import create_tables, evolve_tables
-from deskmill.jobs.sync import full_sync
+from deskmill.jobs.schema import compare_with_mappings, create_tables, evolve_tables
+from deskmill.jobs.sync import full_sync, incremental_sync
+from deskmill.jobs.transform import canonical_zone, transform
 from deskmill.model import COMPANIES, CONTACTS, ENTITY_KEY, TIME_ENTRIES
 from deskmill.plans import SAMPLE_TENANT, SNAPSHOT_TIME
 from deskmill.plans.history import TICKET_OVERVIEW, VALIDITY
@@ -33,6 +34,19 @@ def full_sync_run(
     return full_sync(Lake(spark, data_dir, out_dir), now, tenant, tables)
 
 
+def incremental_sync_run(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Land the JSON records that changed since the watermarks, and load just those."""
+    lake = Lake(spark, data_dir, out_dir)
+    return incremental_sync(lake, lake.raw_records(), now)
+
+
+def schema_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored table's size, and how its columns differ from what the mappings would create."""
+    return compare_with_mappings(Lake(spark, data_dir))
+
+
 def schema_init(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, recreate: bool = False
 ) -> DataFrame:
@@ -53,6 +67,16 @@ def append_load_contacts(
     return loaded.select("tenant_id", *CONTACTS.fields, "origin")
 
 
+def load_canonical_contacts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Upsert the newest canonical batch of contacts; without any batch, transform first."""
+    lake = Lake(spark, data_dir, out_dir)
+    if not canonical_zone(lake, "contacts").exists:
+        transform(lake, "contacts", now)
+    return merge_latest_batch(lake, "contacts", now).select("tenant_id", *CONTACTS.fields, "action")
+
+
 def merge_companies_type1(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

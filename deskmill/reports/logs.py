@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.basics import first_match, percent, ratio, total
-from deskmill.functions.times import on_days
+from deskmill.functions.times import on_days, utc_day
 from deskmill.operators.latest import union_all
 from deskmill.operators.sequences import first_rows
 
 SLOW_SECONDS = 300
 TOP_ERRORS = 50
+MEMORY_ALERT_PERCENT = 90
 
 # The error types that make up each category.
 ERROR_CATEGORIES = {
@@ -103,6 +104,23 @@ def api_calls(logs: DataFrame) -> DataFrame:
     )
 
 
+def memory_use(logs: DataFrame) -> DataFrame:
+    """Per function and day: the mean and highest share of its allocated memory that it used."""
+    share = percent("memory_used", "memory_allocated").alias("share")
+    day = utc_day("logged_at").alias("log_day")
+    return (
+        _lines(logs, has_marker("REPORT"), "function_name", day, share)
+        .where("share IS NOT NULL")
+        .groupBy("function_name", "log_day")
+        .agg(
+            F.count("*").alias("invocations"),
+            F.avg("share").alias("avg_used_pct"),
+            F.max("share").alias("max_used_pct"),
+            F.count_if(F.col("share") > MEMORY_ALERT_PERCENT).alias("near_limit"),
+        )
+    )
+
+
 def latest_slow_operations(
     logs: DataFrame, seconds: float = SLOW_SECONDS, limit: int = 100
 ) -> DataFrame:

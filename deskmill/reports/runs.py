@@ -18,6 +18,10 @@ SLA_TENANTS = {"single_tenant": 1, "multi_tenant_10": 10, "multi_tenant_100": fl
 SLA_SECONDS = {"single_tenant": 1_800, "multi_tenant_10": 7_200, "multi_tenant_100": 21_600}
 SLA_TARGET_PERCENT = 95
 
+# Records per minute of processing: the goal for a tenant, and the level that is alarming.
+THROUGHPUT_TARGET = 10_000
+THROUGHPUT_ALERT = 5_000
+
 FINISHED = ("completed", "partial_success", "failed")
 
 
@@ -55,6 +59,25 @@ def performance(jobs: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def throughput_by_tenant(results: DataFrame) -> DataFrame:
+    """Per tenant and day: records per minute of chunk processing, and API calls per record."""
+    speed = F.col("records_per_minute")
+    rating = (
+        F.when(speed >= THROUGHPUT_TARGET, "on_target")
+        .when(speed >= THROUGHPUT_ALERT, "below_target")
+        .when(speed.isNotNull(), "alert")
+    )
+    measures = ["records_processed", "processing_time", "api_calls"]
+    return (
+        attempts(results.dropna(subset="tenant_id"), "tenant_id", "ended_at", *measures)
+        .groupBy("tenant_id", utc_day("ended_at").alias("run_day"))
+        .agg(*[total(name).alias(name) for name in measures])
+        .withColumn("records_per_minute", 60 * ratio("records_processed", "processing_time"))
+        .withColumn("calls_per_record", ratio("api_calls", "records_processed"))
+        .withColumn("rating", rating)
+    )
+
+
 def cost_by_tenant(
     jobs: DataFrame,
     results: DataFrame,

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,23 +16,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from deskmill.session import is_local
+from deskmill.sources.storage import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 4
 
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the folder that all executors share."""
+
+def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="deskmill-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the folder that all executors share."""
+    return f"{_scoped_scratch.get() or _shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized in this block when it ends. Results must be written by then."""
+    with Folder(spark, _shared_root(spark)).temporary_subfolder() as path:
+        token = _scoped_scratch.set(path)
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,7 +82,10 @@ def side_by_side(
 ) -> list[Result]:
     """Submit independent Spark work together, so one table's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

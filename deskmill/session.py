@@ -14,16 +14,32 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles larger methods, and forty-column rows easily generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One sync generates several hundred classes; the default cache would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column operation dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing folders needs no job and even small writes should use every core.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("deskmill")
+    builder = SparkSession.builder.appName("deskmill").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and is_local(master):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether everything runs in one process, as with `local` or `local[8]`."""
+    return master.split("[")[0] == "local"

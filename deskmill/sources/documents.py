@@ -19,7 +19,7 @@ def _section(name: str) -> Column:
     return F.col("document")[name]
 
 
-def read_mapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_mappings(spark: SparkSession, folder: str) -> DataFrame:
     """`field_mappings` rows from a folder with one `<table>.json` per canonical table.
 
     A document has `scd_type`, `field_types` (field to type, in column order) and, under each
@@ -50,7 +50,7 @@ def read_mapping_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_endpoint_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """One row per endpoint, from a folder with one document of `endpoints` per service."""
     settings = """map<string, struct<
         enabled: boolean, table_name: string, canonical_table: string, sync_frequency: string,
@@ -63,6 +63,15 @@ def read_endpoint_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("settings.sync_frequency", r"^(\d+) ?([a-z]+)$", group) for group in (1, 2)
     )
     minutes = count.try_cast("int") * F.expr(_MINUTES_PER_UNIT)[unit]
-    return endpoints.select("service", "path", "settings.*", minutes.alias("sync_minutes")).drop(
-        "sync_frequency"
-    )
+    listed = endpoints.select("service", "path", "settings.*", minutes.alias("sync_minutes"))
+    return listed.drop("sync_frequency")
+
+
+def with_standard_endpoints(services: DataFrame, standard: DataFrame) -> DataFrame:
+    """Give tenants that list no endpoints for a service those of `read_endpoints`."""
+    never_synced = F.lit(None).cast("timestamp").alias("last_updated")
+    settings = ["path", "table_name", "canonical_table", "enabled", "sync_minutes", never_synced]
+    lists = standard.groupBy("service").agg(F.collect_list(F.struct(*settings)).alias("standard"))
+    joined = services.join(lists, "service", "left")
+    completed = joined.withColumn("endpoints", F.coalesce("endpoints", F.sort_array("standard")))
+    return completed.select(*services.columns)

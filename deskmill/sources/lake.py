@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from deskmill.mappings import Mappings
 from deskmill.model import NESTED_TICKETS, WAREHOUSE_TABLES
-from deskmill.runtime import scratch_folder
+from deskmill.operators.schema import with_present_names
+from deskmill.runtime import scratch_folder, scratch_scope
+from deskmill.sources import documents
 from deskmill.sources.schemas import SCHEMAS
 from deskmill.sources.storage import Folder, escape_glob
 from deskmill.sources.table import MAX_RECORDS_PER_FILE, Step, Table
@@ -25,6 +27,8 @@ class Lake:
     The input folder holds `<name>.parquet` files or folders, which are never changed. Jobs publish
     `<name>/` tables in the output folder, and from then on that table is the one that is read. The
     two folders may be the same. Without an output folder, a new one in scratch space is used.
+
+    Settings may also be JSON documents in the input folder's `mappings/` and `endpoints/`.
     """
 
     def __init__(
@@ -57,12 +61,17 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. Input files are read with the table's declared schema."""
+        if name == "field_mappings" and self._input.has("mappings"):
+            return documents.read_mappings(self.spark, f"{self.data_dir}/mappings")
         rows = self._read(name, SCHEMAS.get(name))
+        if name == "tenant_services" and self._input.has("endpoints"):
+            standard = documents.read_endpoints(self.spark, f"{self.data_dir}/endpoints")
+            return documents.with_standard_endpoints(rows, standard)
         return _with_row_seq(rows) if name in WAREHOUSE_TABLES else rows
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with the columns it really has, for jobs that inspect or rewrite it."""
-        return self._read(name, None)
+        return with_present_names(self._read(name, None))
 
     def warehouse(self, names: Sequence[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
@@ -122,11 +131,12 @@ class Lake:
         if done := table.version_of(step):
             return table.written(done)
         stored = _with_row_seq(self.read_as_stored(name))
-        if tenants is None or not table.exists:
-            return table.written(table.replace(change(stored), step, notes))
-        touched = partition_values(tenants, "tenant_id")
-        changed = change(stored.where(F.col("tenant_id").isin(touched)))
-        return table.written(table.replace_partitions(touched, changed, step, notes))
+        with scratch_scope(self.spark):
+            if tenants is None or not table.exists:
+                return table.written(table.replace(change(stored), step, notes))
+            touched = partition_values(tenants, "tenant_id")
+            changed = change(stored.where(F.col("tenant_id").isin(touched)))
+            return table.written(table.replace_partitions(touched, changed, step, notes))
 
     def _published(self, name: str) -> Table | None:
         tables = (Table(self.spark, f"{root}/{name}") for root in (self.out_dir, self.data_dir))

@@ -11,19 +11,23 @@ from deskmill.operators.latest import latest_by_key
 from deskmill.sources.table import Table
 
 
-def not_yet_in(rows: DataFrame, table: Table, keys: Sequence[str], time: str) -> DataFrame:
-    """The rows whose key the table lacks.
+def _known_keys(table: Table, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Repeats of a row have the same `time`, so only that stretch of the table has to be read."""
+    span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
+    return table.read().where(F.col(time).between(first, last)).select(*keys)
+
 
-    Repeats of a row have the same `time`, so only that stretch of an ever-growing table is read.
-    """
+def not_yet_in(rows: DataFrame, table: Table, keys: Sequence[str], time: str) -> DataFrame:
+    """Of rows with distinct keys, those that the table lacks."""
     if not table.folders:
         return rows
-    span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
-    known = table.read().where(F.col(time).between(first, last)).select(*keys)
-    return rows.join(known, list(keys), "left_anti")
+    return rows.join(_known_keys(table, rows, keys, time), list(keys), "left_anti")
 
 
 def first_sightings(rows: DataFrame, table: Table, keys: Sequence[str], time: str) -> DataFrame:
-    """One copy of each row that is `not_yet_in` the table."""
-    return not_yet_in(latest_by_key(rows, keys, [time]), table, keys, time)
+    """Of rows that may repeat, one copy of each that the table lacks."""
+    single = latest_by_key(rows, keys, [time])
+    if not table.folders:
+        return single
+    return single.join(_known_keys(table, rows, keys, time), list(keys), "left_anti")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -51,6 +53,15 @@ class Folder:
         status = self._files.getFileStatus(self._child(name))
         return status.getLen() if status.isFile() else None
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a subfolder with a new random name, which is removed afterwards."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._child(name))
         try:

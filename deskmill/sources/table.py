@@ -75,6 +75,11 @@ class Table:
         """The folders of the current version. All others are needed only to read older ones."""
         return self._pointer(self.version)["folders"] if self.exists else []
 
+    def last_step(self, writer: str) -> int | None:
+        """The number of that writer's latest step, if it has taken any."""
+        steps = self._pointer(self.version)["steps"] if self.exists else {}
+        return steps[writer]["number"] if writer in steps else None
+
     def version_of(self, step: Step | None) -> int | None:
         """The version made by this step or a later one of its writer; None if it is still to do."""
         if step is None or not self.exists:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from deskmill.runtime import scratch_scope
 from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.lake import Lake
 from deskmill.sources.table import Step
@@ -25,11 +26,16 @@ def start_stream(
     Its checkpoint lies beside its tables. After a stop Spark replays the last batch under the same
     step, which tables that already took it ignore.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with scratch_scope(lake.spark):
+            write(batch, Step(f"stream-{name}", number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{lake.out_dir}/stream_checkpoints/{name}")
-        .foreachBatch(lambda batch, number: write(batch, Step(f"stream-{name}", number)))
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )
