@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.reports import chunks, logs
-from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.lake import Lake
 
 
 def close_jobs(lake: Lake, results: DataFrame) -> DataFrame:
     """Upsert each tenant's summary and each job's final status. Returns these jobs' statuses."""
-    summaries = KeyedTable(lake.table("job_tenant_summaries"), ["job_id", "tenant_id"])
+    summaries = lake.keyed_table("job_tenant_summaries", ["job_id"])
     tenants = summaries.written(summaries.upsert(chunks.tenant_outcomes(results)))
-    statuses = KeyedTable(lake.table("job_statuses"), ["job_id"])
+    statuses = lake.keyed_table("job_statuses", ["job_id"])
     return statuses.written(statuses.upsert(chunks.job_outcomes(tenants)))
 
 

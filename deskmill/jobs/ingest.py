@@ -34,7 +34,7 @@ def raw_zone(lake: Lake) -> Table:
 
 
 def _watermarks(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("sync_watermarks"), TENANT_SOURCE)
+    return lake.keyed_table("sync_watermarks", TENANT_SOURCE)
 
 
 def current_endpoints(lake: Lake) -> DataFrame:

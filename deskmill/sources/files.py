@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmill.operators.latest import union_all
@@ -34,9 +35,21 @@ def list_files(
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.load([sources] if isinstance(sources, str) else list(sources))
     if modified_after is None:
-        return sorted(map(unquote, listing.inputFiles()))
-    recent = listing.where(listing.modificationTime > modified_after.astimezone(timezone.utc))
-    return sorted(row.path for row in recent.select("path").collect())
+        return sorted(map(_as_path, listing.inputFiles()))
+    recent = listing.where(F.col("modificationTime") > modified_after).select("_metadata.file_path")
+    return sorted(_as_path(row.file_path) for row in recent.collect())
+
+
+def _as_path(uri: str) -> str:
+    """One spelling for a file, which Spark gives now as file:/a%20b and now as file:///a%20b."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def _format_of(file: str) -> str:
+    """By the extension of the file or, if it has none, by that of its folder."""
+    folder, _, name = file.lower().rpartition("/")
+    return "parquet" if (name if "." in name else folder).endswith(".parquet") else "json"
 
 
 def read_files(
@@ -53,8 +66,7 @@ def read_files(
     columns = StructType.fromDDL(schema)
     by_format: dict[str, list[str]] = {}
     for file in list_files(spark, sources, modified_after):
-        is_parquet = file.lower().endswith(".parquet")
-        by_format.setdefault("parquet" if is_parquet else "json", []).append(file)
+        by_format.setdefault(_format_of(file), []).append(file)
 
     parts, unreadable = [], []
     for file_format, files in by_format.items():
@@ -80,8 +92,7 @@ def _readable(
     else:
         rows = reader.schema(StructType(list(columns)).add(_DAMAGE, "string")).json(paths)
         # Hashing every column makes Spark parse them all, as the real read will.
-        parsed = "hash(to_json(struct(*))) AS parsed"
-        checked = rows.selectExpr("_metadata.file_path", _DAMAGE, parsed)
-        verdicts = checked.groupBy("file_path").agg({_DAMAGE: "count", "parsed": "max"})
-        found = verdicts.where(f"`count({_DAMAGE})` = 0")
-    return {unquote(row.file_path) for row in found.collect()}
+        parsed = F.max(F.hash(F.to_json(F.struct(*columns.names))))
+        counts = rows.groupBy("_metadata.file_path").agg(F.count(_DAMAGE).alias("damaged"), parsed)
+        found = counts.where("damaged = 0")
+    return {_as_path(row.file_path) for row in found.collect()}

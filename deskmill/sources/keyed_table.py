@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskmill.operators.latest import latest_by_key
 from deskmill.sources.table import Step, Table
 
 COMPACT_AFTER_WRITES = 24
@@ -17,21 +14,23 @@ _REVISION = "revision"
 
 
 class KeyedTable:
-    """One row per key. Upserts are appended, readers take each key's newest row.
+    """Upserts into a table with a `key`. They are appended, and readers take each key's newest.
 
     Once `compact_after` writes have piled up they are folded into one, so the cost of an upsert
     follows the size of the change and the cost of a read stays near that of the table.
     """
 
-    def __init__(self, table: Table, key: Sequence[str], compact_after: int = COMPACT_AFTER_WRITES):
+    def __init__(self, table: Table, compact_after: int = COMPACT_AFTER_WRITES):
         self.table = table
-        self.key = list(key)
         self.compact_after = compact_after
 
     @property
     def exists(self) -> bool:
         return self.table.exists
 
+    def has_taken(self, step: Step) -> bool:
+        return self.table.version_of(step) is not None
+
     def ensure(self, schema: StructType) -> KeyedTable:
         """Create the table empty unless it exists."""
         self.table.ensure(schema)
@@ -42,9 +41,9 @@ class KeyedTable:
         return self._newest(matching).drop(_REVISION)
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> int:
-        """Insert or replace rows, of which there must be one per key. Returns the new version."""
+        """Put `rows` in the place of all rows with the same keys. Returns the new version."""
         version = self.table.append(rows.withColumn(_REVISION, F.lit(self.table.version + 1)), step)
-        if self._writes() > self.compact_after:
+        if self._writes(self.table.version) > self.compact_after:
             self.table.replace(self._newest(None))
         return version
 
@@ -52,11 +51,15 @@ class KeyedTable:
         """The rows of the upsert that made that version."""
         return self.table.written(version).drop(_REVISION)
 
-    def _writes(self) -> int:
-        return len({folder.split("/")[0] for folder in self.table.folders})
+    def _writes(self, version: int) -> int:
+        return len({folder.split("/")[0] for folder in self.table.folders_of(version)})
 
     def _newest(self, matching: DataFrame | None) -> DataFrame:
-        rows = self.table.read()
+        version = self.table.version
+        rows = self.table.read(version)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        return latest_by_key(rows, self.key, [_REVISION]) if self._writes() > 1 else rows
+        if self._writes(version) < 2:
+            return rows
+        age = F.rank().over(Window.partitionBy(*self.table.key).orderBy(F.desc(_REVISION)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

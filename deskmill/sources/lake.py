@@ -13,6 +13,7 @@ from deskmill.model import NESTED_TICKETS, WAREHOUSE_TABLES
 from deskmill.operators.schema import with_present_names
 from deskmill.runtime import scratch_folder, scratch_scope
 from deskmill.sources import documents
+from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.schemas import SCHEMAS
 from deskmill.sources.storage import Folder, escape_glob
 from deskmill.sources.table import MAX_RECORDS_PER_FILE, Step, Table
@@ -51,6 +52,11 @@ class Lake:
         path = f"{self.out_dir}/{name}"
         return Table(self.spark, path, partition_by, self.max_records_per_file, file_format)
 
+    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table of the output folder that is changed by upserts."""
+        path = f"{self.out_dir}/{name}"
+        return KeyedTable(Table(self.spark, path, (), self.max_records_per_file, key=key))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of a table and read them back."""
         table = self.table(name)
@@ -139,12 +145,13 @@ class Lake:
             return table.written(table.replace_partitions(touched, changed, step, notes))
 
     def _published(self, name: str) -> Table | None:
-        tables = (Table(self.spark, f"{root}/{name}") for root in (self.out_dir, self.data_dir))
-        return next((table for table in tables if table.exists), None)
+        roots = (self.out_dir, self.data_dir)
+        tables = (Table.find(self.spark, f"{root}/{name}") for root in roots)
+        return next(filter(None, tables), None)
 
     def _read(self, name: str, schema: str | None) -> DataFrame:
         if published := self._published(name):
-            return published.read()
+            return KeyedTable(published).read() if published.key else published.read()
         path = escape_glob(f"{self.data_dir}/{name}.parquet")
         return self.spark.read.load(path, "parquet", schema, mergeSchema=True)
 

@@ -49,14 +49,26 @@ class Table:
         partition_by: Sequence[str] = (),
         max_records_per_file: int = MAX_RECORDS_PER_FILE,
         file_format: str = "parquet",
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self.max_records_per_file = max_records_per_file
         self.file_format = file_format
+        self.key = list(key)
         self._versions = Folder(spark, f"{path}/_versions")
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table that is published at a path, in the layout that it was written with."""
+        table = cls(spark, path)
+        return cls(spark, path, **table._pointer(table.version)["layout"]) if table.exists else None
+
+    @property
+    def layout(self) -> dict:
+        return {"partition_by": self.partition_by, "file_format": self.file_format, "key": self.key}
+
     @property
     def version(self) -> int:
         """The number of the current version; 0 before the first write."""
@@ -73,7 +85,10 @@ class Table:
     @property
     def folders(self) -> list[str]:
         """The folders of the current version. All others are needed only to read older ones."""
-        return self._pointer(self.version)["folders"] if self.exists else []
+        return self.folders_of(self.version)
+
+    def folders_of(self, version: int) -> list[str]:
+        return self._pointer(version)["folders"] if version else []
 
     def last_step(self, writer: str) -> int | None:
         """The number of that writer's latest step, if it has taken any."""
@@ -90,13 +105,13 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
         pointer = self._pointer(version or self.version)
-        return self._scan(pointer["folders"], pointer["schema"], pointer["partition_by"])
+        return self._scan(pointer["folders"], pointer["schema"], pointer["layout"])
 
     def written(self, version: int) -> DataFrame:
         """Just the rows that were written to make that version, with their notes."""
         pointer = self._pointer(version)
         write = pointer["write"]
-        return self._scan(write["folders"], write["schema"], pointer["partition_by"])
+        return self._scan(write["folders"], write["schema"], pointer["layout"])
 
     def create(self, schema: StructType) -> int:
         """Start over as an empty table with these columns."""
@@ -142,7 +157,7 @@ class Table:
         if done := self.version_of(step):
             return done
         base = self.version
-        kept = [folder for folder in self.folders if keep(folder)]
+        kept = [folder for folder in self.folders_of(base) if keep(folder)]
         schema = StructType([column for column in rows.schema if column.name not in notes])
         if kept:
             schema = self._widened(schema)
@@ -159,8 +174,8 @@ class Table:
 
     def _widened(self, incoming: StructType) -> StructType:
         """The stored columns and any new ones. Old and new files must stay readable together."""
-        if self._pointer(self.version)["partition_by"] != self.partition_by:
-            raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
+        if self._pointer(self.version)["layout"] != self.layout:
+            raise ValueError(f"{self.path} was not written as {self.layout}")
         columns = {column.name: column for column in self.schema}
         for column in incoming:
             stored = columns.setdefault(column.name, column)
@@ -183,7 +198,7 @@ class Table:
             steps[step.writer] = {"number": step.number, "version": version}
         pointer = {
             "schema": schema.jsonValue(),
-            "partition_by": self.partition_by,
+            "layout": self.layout,
             "folders": [*kept, *new],
             "write": {"folders": new, "schema": (new_schema or schema).jsonValue()},
             "steps": steps,
@@ -196,15 +211,15 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return self._versions.read_json(numbered_name(version))
 
-    def _scan(self, folders: list[str], schema_json: dict, partition_by: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str], schema_json: dict, layout: dict) -> DataFrame:
         schema = StructType.fromJson(schema_json)
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls)
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
+        rows = self.spark.read.load(paths, layout["file_format"], schema, basePath=self.path)
         # Spark reads an empty partition value back as null.
-        texts = [name for name in partition_by if schema[name].dataType == StringType()]
+        texts = [name for name in layout["partition_by"] if schema[name].dataType == StringType()]
         rows = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
         return rows.selectExpr(*map(quoted, schema.names))
 

@@ -22,15 +22,15 @@ from deskmill.streaming.runner import start_publishing, start_stream
 
 def live_table(lake: Lake, name: str) -> KeyedTable:
     """A type 1 table as the stream keeps it; `origin` tells stored rows from incoming ones."""
-    return KeyedTable(lake.table(f"live/{name}"), ENTITY_KEY)
+    return lake.keyed_table(f"live/{name}", ENTITY_KEY)
 
 
 def live_history(lake: Lake, name: str) -> KeyedTable:
-    return KeyedTable(lake.table(f"live_history/{name}"), [*ENTITY_KEY, "record_version"])
+    return lake.keyed_table(f"live_history/{name}", [*ENTITY_KEY, "record_version"])
 
 
 def ticket_board(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("ticket_board"), ENTITY_KEY)
+    return lake.keyed_table("ticket_board", ENTITY_KEY)
 
 
 def start_upserts(

@@ -30,7 +30,7 @@ _PERIOD = ["function_name", "period_start"]
 
 
 def _window_parts(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("metric_windows"), [*_WINDOW, "held_from"])
+    return lake.keyed_table("metric_windows", [*_WINDOW, "held_from"])
 
 
 def start_metric_windows(
@@ -79,7 +79,7 @@ def metric_windows(lake: Lake) -> DataFrame:
 
 def error_alarms(lake: Lake) -> KeyedTable:
     """Each function's error rate and alarm state per period."""
-    return KeyedTable(lake.table("error_alarms"), _PERIOD)
+    return lake.keyed_table("error_alarms", _PERIOD)
 
 
 def _line_counts(lines: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def start_error_alarms(lake: Lake, logs: DataFrame, every: str | None = None) ->
 
 
 def _progress(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("job_progress"), ["job_id"])
+    return lake.keyed_table("job_progress", ["job_id"])
 
 
 def start_job_progress(lake: Lake, results: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -48,7 +48,7 @@ def start_publishing(
     table.ensure(aggregate.schema)
 
     def write(changed: DataFrame, step: Step) -> None:
-        if table.table.version_of(step):
+        if table.has_taken(step):
             # Spark saves a batch's state only while its rows are read, even if nobody needs them.
             changed.write.format("noop").mode("append").save()
         else:

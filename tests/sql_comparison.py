@@ -10,6 +10,7 @@ import pyarrow as pa
 
 from deskmill.plans.catalog import columns_without_sql, equivalent_sql
 from deskmill.sources.schemas import SCHEMAS
+from tests.builders import arrow_table
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -20,6 +21,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            else:
+                connection.register(name, arrow_table(name, []))
         return pa.table(connection.sql(sql))
 
 
