@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.basics import total
 from deskmill.functions.times import in_range, utc_day
 from deskmill.jobs.load import loadable_or_quarantined
+from deskmill.jobs.rewrite import partition_values
 from deskmill.jobs.runs import Run, job_run
 from deskmill.mappings import TableMapping
 from deskmill.model import ENTITY_KEY, WAREHOUSE_TABLES
@@ -22,7 +23,7 @@ from deskmill.operators.schema import align
 from deskmill.reports.planning import services_to_backfill
 from deskmill.reports.tenant_scope import for_tenant
 from deskmill.runtime import cached, side_by_side
-from deskmill.sources.lake import Lake, partition_values
+from deskmill.sources.lake import Lake
 from deskmill.sources.table import Step
 
 # This many chunks are written together, and are the most that a stop makes a table redo.
@@ -170,6 +171,6 @@ def reprocess_window(
             align(fresh, stored.schema, keep=["record_seq"]),
             incoming_wins_ties=True,
         )
-        written = table.written(table.replace_partitions(months, merged, run.step, ["action"]))
+        written = table.written(table.write(merged, months, run.step, notes=["action"]))
     origin = F.when(F.col("action").isin("inserted", "updated"), "reprocessed").otherwise("stored")
     return written.where(in_window).withColumn("origin", origin)

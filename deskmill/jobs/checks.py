@@ -18,7 +18,7 @@ from deskmill.sources.storage import Folder
 def write_verdicts(lake: Lake, table: str, verdicts: DataFrame) -> DataFrame:
     """Publish `validation/<table>`, with the failing records in a partition of their own."""
     results = lake.table(f"validation/{table}", ["is_valid"])
-    return results.read(results.replace(verdicts)).drop("raw_record")
+    return results.read(results.write(verdicts, replacing=None, gather=False)).drop("raw_record")
 
 
 def validate_warehouse(lake: Lake, names: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:

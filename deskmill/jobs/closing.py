@@ -29,4 +29,4 @@ def write_daily_log_report(lake: Lake, lines: DataFrame, day: date) -> DataFrame
     """Put a day's report in `daily_log_reports`, in the place of an earlier one for that day."""
     reports = lake.table("daily_log_reports", ["report_day"])
     report = logs.daily_report(lines, day).withColumn("report_day", F.lit(day.isoformat()))
-    return reports.written(reports.replace_partitions([day.isoformat()], report)).drop("report_day")
+    return reports.written(reports.write(report, replacing=[day.isoformat()])).drop("report_day")

@@ -10,13 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.jobs.rewrite import rewrite
 from deskmill.jobs.runs import Run, job_run
 from deskmill.jobs.schema import ensure_table
 from deskmill.jobs.transform import canonical_zone, stamped, write_quarantine
 from deskmill.mappings import TableMapping
 from deskmill.model import ENTITY_KEY, TYPE_2
 from deskmill.operators.canonical import is_loadable
-from deskmill.operators.latest import union_all
+from deskmill.operators.latest import contested_entities, union_all
 from deskmill.operators.scd import append_versions, merge_type1, merge_type2
 from deskmill.operators.schema import SchemaDiff, align, required_columns
 from deskmill.runtime import cached
@@ -27,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 
 def merge_records(lake: Lake, table: TableMapping, records: DataFrame, run: Run) -> DataFrame:
-    """Merge loadable records by the table's SCD type. Returns the rows written, with `action`."""
+    """Merge loadable records by the table's SCD type. Returns the new table, with `action`."""
 
     def merged(stored: DataFrame) -> DataFrame:
         incoming = align(records, stored.schema, keep=["record_seq"])
@@ -39,26 +40,34 @@ def merge_records(lake: Lake, table: TableMapping, records: DataFrame, run: Run)
         return merge_type1(stored, incoming)
 
     ensure_table(lake, table)
-    return lake.rewrite(table.name, merged, records, run.step, notes=["action"])
+    changing = _changing_entities(lake, table, records)
+    return rewrite(lake, table.name, merged, changing, {"action": "untouched"}, run.step)
+
+
+def _changing_entities(lake: Lake, table: TableMapping, records: DataFrame) -> DataFrame:
+    """Those with a record, and in a type 1 table those whose surplus rows a load clears away."""
+    arrived = records.select(*ENTITY_KEY)
+    if table.scd_type == TYPE_2:
+        return arrived
+    return arrived.union(contested_entities(lake.read(table.name)))
 
 
 def load_counts(written: DataFrame, records: DataFrame) -> DataFrame:
     """Per tenant: ids inserted, updated and skipped, and the versions written for them."""
     action = F.col("action")
-    changed = action.isin("inserted", "updated")
     marks = [
-        written.select(*ENTITY_KEY, action),
-        records.select(*ENTITY_KEY, F.lit(True).alias("arrived")),
+        written.where(action.isin("inserted", "updated")).select(*ENTITY_KEY, action),
+        records.select(*ENTITY_KEY),
     ]
-    entities = union_all(marks).groupBy(*ENTITY_KEY).agg(
-        F.count_if(action == "inserted").alias("inserts"),
-        F.count_if(changed).alias("changes"),
-        F.bool_or("arrived").alias("arrived"),
+    entities = (
+        union_all(marks)
+        .groupBy(*ENTITY_KEY)
+        .agg(F.count_if(action == "inserted").alias("inserts"), F.count(action).alias("changes"))
     )
     return entities.groupBy("tenant_id").agg(
         F.count_if(F.expr("inserts > 0")).alias("inserted"),
         F.count_if(F.expr("changes > inserts")).alias("updated"),
-        F.count_if(F.expr("arrived AND changes = 0")).alias("skipped"),
+        F.count_if(F.expr("changes = 0")).alias("skipped"),
         F.sum("changes").alias("versions_written"),
     )
 
@@ -113,4 +122,5 @@ def append_from_raw(lake: Lake, name: str, now: datetime) -> DataFrame:
             run.counts |= {"dropped_columns": diff.extra, "missing_columns": diff.missing}
             return append_versions(stored, align(records, stored.schema, keep=["record_seq"]))
 
-        return lake.rewrite(name, appended, records, run.step, notes=["origin"])
+        changing = _changing_entities(lake, table, records)
+        return rewrite(lake, name, appended, changing, {"origin": "stored"}, run.step)

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.basics import total
+from deskmill.jobs.rewrite import rewrite
 from deskmill.jobs.runs import job_run
+from deskmill.model import ENTITY_KEY
 from deskmill.operators.canonical import loadable_records
-from deskmill.operators.latest import union_all
+from deskmill.operators.latest import contested_entities
 from deskmill.operators.repair import (
     RETENTION_YEARS,
     expire_oldest_first,
+    is_orphan,
     is_past_retention,
     repair_history,
 )
@@ -39,60 +42,62 @@ def maintain_history(
     The findings and the statistics afterwards are published under `maintenance/<name>`.
     """
     before = lake.read_as_stored(name)
-    result = unchanged = before.withColumn("action", F.lit("kept"))
     if "is_current" not in before.columns:
         logger.info("%s is not a type 2 table; nothing to maintain", name)
-        return unchanged
+        return _all_kept(before)
 
     with job_run(lake, "maintenance", now, table=name, retention_years=retention_years) as run:
-        checked = lake.table(f"maintenance/{name}/integrity")
-        version = checked.replace(integrity(before, run.now, retention_years), run.step)
-        findings = checked.read(version)
-        repairable = F.col("orphaned") + F.col("overlapping_current")
-        run.counts = findings.agg(
-            total("total_issues").alias("issues"),
-            total(repairable).alias("repairable_issues"),
-            total("past_retention").alias("deleted_rows"),
-        ).first().asDict()
+        findings = lake.table(f"maintenance/{name}/integrity")
+        version = findings.replace(integrity(before, run.now, retention_years), run.step)
+        run.counts = _workload(findings.read(version))
+        is_due = is_past_retention(run.now, retention_years)
 
         def mended(stored: DataFrame) -> DataFrame:
-            if run.counts["repairable_issues"]:
-                stored = repair_history(stored, run.now)
-            else:
-                stored = stored.withColumn("action", F.lit("kept"))
-            return stored.where(~is_past_retention(run.now, retention_years))
-
-        if not lake.warehouse_table(name).exists:
-            result = lake.rewrite(name, mended, step=run.step, notes=["action"])
-        elif run.counts["repairable_issues"] or run.counts["deleted_rows"]:
-            tenants = findings.where(repairable + F.col("past_retention") > 0).select("tenant_id")
-            written = lake.rewrite(name, mended, tenants, run.step, notes=["action"])
-            parts = [
-                written.join(tenants, "tenant_id", "left_semi"),
-                unchanged.join(tenants, "tenant_id", "left_anti"),
-            ]
-            result = union_all(parts)
-        lake.table(f"maintenance/{name}/statistics").replace(statistics(result))
-    return result
+            needs_repair = run.counts["repairable_issues"] > 0
+            judged = repair_history(stored, run.now) if needs_repair else _all_kept(stored)
+            return judged.where(~is_due)
+
+        has_work = run.counts["repairable_issues"] or run.counts["deleted_rows"]
+        if has_work or not lake.warehouse_table(name).exists:
+            ended = before.where(is_orphan() | is_due).select(*ENTITY_KEY)
+            damaged = ended.union(contested_entities(before))
+            after = rewrite(lake, name, mended, damaged, {"action": "kept"}, run.step)
+        else:
+            after = _all_kept(before)
+        lake.table(f"maintenance/{name}/statistics").replace(statistics(after))
+    return after
+
+
+def _all_kept(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("action", F.lit("kept"))
+
+
+def _workload(findings: DataFrame) -> dict[str, int]:
+    sums = findings.agg(
+        total("total_issues").alias("issues"),
+        total(F.col("orphaned") + F.col("overlapping_current")).alias("repairable_issues"),
+        total("past_retention").alias("deleted_rows"),
+    )
+    return sums.first().asDict()
 
 
 def repair_oldest_first(
     lake: Lake, name: str, now: datetime, passes: int | None = None
 ) -> DataFrame:
     """Apply the oldest-first overlap repair to a table. Returns the rows that it expired."""
-    stored = lake.read(name)
-    damaged = integrity(stored, now).where("overlapping_current > 0")
-    notes = ["pass_no", "current_left"]
     repair = partial(expire_oldest_first, now=now, passes=passes)
-    written = lake.rewrite(name, repair, damaged, notes=notes)
-    return written.where("pass_no IS NOT NULL")
+    notes = {"pass_no": None, "current_left": None}
+    repaired = rewrite(lake, name, repair, contested_entities(lake.read(name)), notes)
+    return repaired.where("pass_no IS NOT NULL")
 
 
 def compact_table(lake: Lake, name: str) -> DataFrame:
     """Reduce a type 1 table to each entity's live row. Returns those, with what they replaced."""
-    if "is_current" in lake.read(name).columns:
+    stored = lake.read(name)
+    if "is_current" in stored.columns:
         raise ValueError(f"{name} holds a history, which compaction would discard")
-    return lake.rewrite(name, compact, notes=["rows_removed", "version_count"])
+    notes = {"rows_removed": 0, "version_count": 1}
+    return rewrite(lake, name, compact, contested_entities(stored), notes)
 
 
 def rebuild_history(lake: Lake, name: str, feeds: Sequence[DataFrame]) -> DataFrame:

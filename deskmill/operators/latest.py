@@ -63,6 +63,11 @@ def entity_summary(table: DataFrame, *values: Column | str) -> DataFrame:
     )
 
 
+def contested_entities(table: DataFrame) -> DataFrame:
+    """The keys that have more than one current row."""
+    return current_rows(table).groupBy(*ENTITY_KEY).count().where("count > 1").drop("count")
+
+
 def newest_records(records: DataFrame, keys: Sequence[str] = tuple(ENTITY_KEY)) -> DataFrame:
     """Each entity's newest fetched record."""
     return latest_by_key(records, keys, ["last_updated", "record_seq"])

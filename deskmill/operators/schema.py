@@ -53,6 +53,13 @@ def with_present_names(table: DataFrame) -> DataFrame:
     return renamed.withColumns(changes)
 
 
+def with_row_seq(table: DataFrame) -> DataFrame:
+    """Tables created from the mappings have no insert numbers, as merges never leave ties."""
+    if "row_seq" in table.columns:
+        return table
+    return table.withColumn("row_seq", F.lit(None).cast("bigint"))
+
+
 def align(rows: DataFrame, target: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The target's columns in its order and types, null where absent, followed by `keep`."""
     have = {column.name: column.dataType for column in rows.schema}

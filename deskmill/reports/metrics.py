@@ -17,11 +17,10 @@ SERIES = ["metric_name", "table_name"]
 # An estimated percentile is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 2_000
 
-# The modified z-score of Iglewicz and Hoaglin: its cutoff, and the factors that turn the median
-# and the mean absolute deviation of normal data into a standard deviation.
+# The modified z-score of Iglewicz and Hoaglin: its cutoff, and the factor that turns the median
+# absolute deviation of normal data into a standard deviation.
 ANOMALY_SCORE = 3.5
 MEDIAN_DEVIATION_TO_SIGMA = 1.4826
-MEAN_DEVIATION_TO_SIGMA = 1.2533
 
 # How much history a series needs to be judged at all, and an hour of the day for its own level.
 MIN_PERIODS = 12
@@ -155,10 +154,10 @@ def anomalies(
     hourly = F.when(days_known >= MIN_DAYS_PER_HOUR, F.median("level").over(same_hour))
 
     departure = F.col("level") - F.col("normal")
-    # A series that mostly sits at one value has no median deviation; the mean one stands in.
+    # A series that mostly sits at one value has no median deviation; the standard one stands in.
     spread = F.coalesce(
         F.nullifzero(F.median(F.abs(departure)).over(series)) * MEDIAN_DEVIATION_TO_SIGMA,
-        F.avg(F.abs(departure)).over(series) * MEAN_DEVIATION_TO_SIGMA,
+        F.sqrt(F.avg(departure * departure).over(series)),
     )
     learned = (
         _period_means(points, minutes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from deskmill.mappings import Mappings
 from deskmill.model import NESTED_TICKETS, WAREHOUSE_TABLES
-from deskmill.operators.schema import with_present_names
-from deskmill.runtime import scratch_folder, scratch_scope
+from deskmill.operators.schema import with_present_names, with_row_seq
+from deskmill.runtime import scratch_folder
 from deskmill.sources import documents
 from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.schemas import SCHEMAS
 from deskmill.sources.storage import Folder, escape_glob
-from deskmill.sources.table import MAX_RECORDS_PER_FILE, Step, Table
+from deskmill.sources.table import MAX_RECORDS_PER_FILE, Table
 
 # A Parquet file up to this size is usually one row group, which only one task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -73,7 +73,7 @@ class Lake:
         if name == "tenant_services" and self._input.has("endpoints"):
             standard = documents.read_endpoints(self.spark, f"{self.data_dir}/endpoints")
             return documents.with_standard_endpoints(rows, standard)
-        return _with_row_seq(rows) if name in WAREHOUSE_TABLES else rows
+        return with_row_seq(rows) if name in WAREHOUSE_TABLES else rows
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with the columns it really has, for jobs that inspect or rewrite it."""
@@ -121,29 +121,6 @@ class Lake:
             table.replace(self.read_as_stored(name))
         return table
 
-    def rewrite(
-        self,
-        name: str,
-        change: Callable[[DataFrame], DataFrame],
-        tenants: DataFrame | None = None,
-        step: Step | None = None,
-        notes: Sequence[str] = (),
-    ) -> DataFrame:
-        """Pass a warehouse table through `change`, publish the result and return what was written.
-
-        Of a published table only the tenants that occur in `tenants` are read and replaced.
-        """
-        table = self.warehouse_table(name)
-        if done := table.version_of(step):
-            return table.written(done)
-        stored = _with_row_seq(self.read_as_stored(name))
-        with scratch_scope(self.spark):
-            if tenants is None or not table.exists:
-                return table.written(table.replace(change(stored), step, notes))
-            touched = partition_values(tenants, "tenant_id")
-            changed = change(stored.where(F.col("tenant_id").isin(touched)))
-            return table.written(table.replace_partitions(touched, changed, step, notes))
-
     def _published(self, name: str) -> Table | None:
         roots = (self.out_dir, self.data_dir)
         tables = (Table.find(self.spark, f"{root}/{name}") for root in roots)
@@ -164,19 +141,7 @@ class Lake:
         return rows.repartition(self.spark.sparkContext.defaultParallelism)
 
 
-def _with_row_seq(table: DataFrame) -> DataFrame:
-    """Tables created from the mappings have no insert numbers, as merges never leave ties."""
-    if "row_seq" in table.columns:
-        return table
-    return table.withColumn("row_seq", F.lit(None).cast("bigint"))
-
-
 def label_nested_tickets(tickets: DataFrame) -> DataFrame:
     """Add the `service` and `endpoint` columns that JSON records carry."""
     source = NESTED_TICKETS._asdict()
     return tickets.withColumns({name: F.lit(value) for name, value in source.items()})
-
-
-def partition_values(rows: DataFrame, partition_column: str) -> list[str]:
-    """The partitions that rows fall into: one short value per folder of the table."""
-    return [row[0] for row in rows.select(partition_column).distinct().collect()]

@@ -10,8 +10,9 @@ the table. Readers see the old version or the new one, and nothing is ever delet
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -26,6 +27,7 @@ MAX_RECORDS_PER_FILE = 2_000_000
 
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NOTE = "note__"
 
 
 class Step(NamedTuple):
@@ -36,11 +38,7 @@ class Step(NamedTuple):
 
 
 class Table:
-    """A published table with one writer at a time.
-
-    Each write returns the version it made. Its `notes` are columns that describe that write, such
-    as what a merge did to each row: `written` returns them, but they don't join the table.
-    """
+    """A published table with one writer at a time. Each write returns the version that it made."""
 
     def __init__(
         self,
@@ -111,7 +109,14 @@ class Table:
         """Just the rows that were written to make that version, with their notes."""
         pointer = self._pointer(version)
         write = pointer["write"]
-        return self._scan(write["folders"], write["schema"], pointer["layout"])
+        rows = self._scan(write["folders"], write["schema"], pointer["layout"])
+        return rows.toDF(*[name.removeprefix(_NOTE) for name in rows.columns])
+
+    def carried_over(self, version: int) -> DataFrame:
+        """The other rows of that version."""
+        pointer = self._pointer(version)
+        older = sorted(set(pointer["folders"]) - set(pointer["write"]["folders"]))
+        return self._scan(older, pointer["schema"], pointer["layout"])
 
     def create(self, schema: StructType) -> int:
         """Start over as an empty table with these columns."""
@@ -130,44 +135,49 @@ class Table:
         return self._publish(self.version, schema, kept=self.folders)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> int:
-        return self._write(rows, lambda folder: True, step, notes=())
-
-    def replace(self, rows: DataFrame, step: Step | None = None, notes: Sequence[str] = ()) -> int:
-        return self._write(rows, lambda folder: False, step, notes)
+        return self.write(rows, replacing=(), step=step)
 
-    def replace_partitions(
-        self,
-        values: Collection[str],
-        rows: DataFrame,
-        step: Step | None = None,
-        notes: Sequence[str] = (),
-    ) -> int:
-        """Put `rows` in the place of the partitions with those values of the first column."""
-        values = set(values)
-        return self._write(rows, lambda folder: _partition(folder) not in values, step, notes)
+    def replace(self, rows: DataFrame, step: Step | None = None) -> int:
+        return self.write(rows, replacing=None, step=step)
 
     def drop_partitions(self, values: Collection[str], step: Step | None = None) -> int:
         """Leave those partitions out from now on."""
-        kept = [folder for folder in self.folders if _partition(folder) not in values]
+        kept = _outside(self.folders, values)
         return self.version_of(step) or self._publish(self.version, self.schema, kept, step=step)
 
-    def _write(
-        self, rows: DataFrame, keep: Callable[[str], bool], step: Step | None, notes: Sequence[str]
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together into few files, yet split one that is very large."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def write(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] | None,
+        step: Step | None = None,
+        notes: Collection[str] = (),
+        gather: bool = True,
     ) -> int:
+        """Put `rows` in the place of those values of the first partition column, or of everything.
+
+        `notes` are columns that describe this write, such as what a merge did to each row:
+        `written` returns them, but they don't become part of the table.
+        """
         if done := self.version_of(step):
             return done
         base = self.version
-        kept = [folder for folder in self.folders_of(base) if keep(folder)]
+        kept = [] if replacing is None else _outside(self.folders_of(base), replacing)
         schema = StructType([column for column in rows.schema if column.name not in notes])
         if kept:
             schema = self._widened(schema)
 
         name = f"write={uuid.uuid4().hex}"
-        # Rebalancing gathers each partition into few files, yet splits one that is very large.
-        grouped = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        writer = grouped.write.option("maxRecordsPerFile", self.max_records_per_file)
-        writer.save(f"{self.path}/{name}", self.file_format, partitionBy=self.partition_by)
-
+        rows = rows.withColumnsRenamed({note: _NOTE + note for note in notes})
+        (self.gather(rows) if gather else rows).write.save(
+            f"{self.path}/{name}",
+            self.file_format,
+            partitionBy=self.partition_by,
+            maxRecordsPerFile=self.max_records_per_file,
+        )
         pattern = "/".join([name, *[f"{column}=*" for column in self.partition_by]])
         new = Folder(self.spark, self.path).find(pattern)
         return self._publish(base, schema, kept, new, rows.schema, step)
@@ -224,6 +234,9 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
 
-def _partition(folder: str) -> str:
-    value = folder.split("/")[1].partition("=")[2]
-    return "" if value == _EMPTY_PARTITION else unquote(value)
+def _outside(folders: Sequence[str], values: Collection[str]) -> list[str]:
+    """The folders whose first partition column has none of those values."""
+    names = {value or _EMPTY_PARTITION for value in values}
+    if not names:
+        return list(folders)
+    return [folder for folder in folders if unquote(re.split("[/=]", folder)[3]) not in names]

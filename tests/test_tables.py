@@ -26,14 +26,14 @@ def table(spark, tmp_path):
 
 def test_odd_partition_values_survive_and_can_be_replaced(spark, table):
     table.replace(numbers(spark, kept=0, **dict.fromkeys(ODD_TENANTS, 1)))
-    table.replace_partitions(ODD_TENANTS, numbers(spark, **dict.fromkeys(ODD_TENANTS, 2)))
+    table.write(numbers(spark, **dict.fromkeys(ODD_TENANTS, 2)), replacing=ODD_TENANTS)
     assert rows_of(table.read()) == sorted([("kept", 0), *[(name, 2) for name in ODD_TENANTS]])
 
 
 def test_replacing_partitions_rewrites_no_other_and_can_empty_one(spark, table):
     first = table.replace(numbers(spark, a=1, b=2, c=3))
     untouched = [folder for folder in table.folders if folder.endswith("=c")]
-    table.replace_partitions(["a", "b"], numbers(spark, a=4))
+    table.write(numbers(spark, a=4), replacing=["a", "b"])
     assert rows_of(table.read()) == [("a", 4), ("c", 3)]
     assert set(untouched) < set(table.folders)
     assert rows_of(table.read(first)) == [("a", 1), ("b", 2), ("c", 3)]
@@ -62,8 +62,8 @@ def test_two_writers_cannot_both_publish_the_same_version(spark, table):
 
 
 def test_notes_and_added_columns(spark, table):
-    version = table.replace(numbers(spark, a=1).withColumn("why", F.lit("new")), notes=["why"])
-    table.add_columns({"extra": "double"})
+    version = table.write(numbers(spark, a=1).withColumn("why", F.lit("new")), None, notes=["why"])
+    table.add_columns({"why": "double"})
     assert rows_of(table.written(version)) == [("a", 1, "new")]
     assert rows_of(table.read()) == [("a", 1, None)]
 
