@@ -5,7 +5,6 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 from pyspark.sql import Column
@@ -63,8 +62,7 @@ def is_blank(text: Column | str) -> Column:
 
 def contains_ignoring_case(text: Column | str, term: str) -> Column:
     """Substring search that folds ASCII letters only, so no locale can change its result."""
-    folded = term.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
-    literal = "".join(f"\\x{{{ord(character):x}}}" for character in folded)
+    literal = "".join(f"\\x{{{ord(character):x}}}" for character in term)
     return column(text).rlike(f"(?i){literal}")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,11 +39,15 @@ def parse_object(payload: str, value_type: str) -> Column:
     return F.expr(_object(quoted(payload), value_type))
 
 
-def texts_at(payload: str, layouts: Layouts, layout: str = "0", ignore_case: bool = True) -> Column:
+def texts_at(
+    payload: str, layouts: Layouts, layout: str = "0", exact: Collection[int] = ()
+) -> Column:
     """An array with the text at each path; null if the payload column holds no JSON object.
 
-    `layout` is a SQL expression for the index of the row's own layout.
+    `layout` is a SQL expression for the index of the row's own layout. The paths at the positions
+    in `exact` don't fall back on keys in another case.
     """
+    tolerant = f"i NOT IN ({', '.join(map(str, exact))})" if exact else "true"
     payload = quoted(payload)
     parsed = " ".join(
         f"WHEN {index} THEN {_by_schema(payload, paths)}" for index, paths in enumerate(layouts)
@@ -51,7 +55,7 @@ def texts_at(payload: str, layouts: Layouts, layout: str = "0", ignore_case: boo
     searched = f"""
         transform(array({_members(payload)}), top -> IF(top IS NULL, NULL,
             transform({_constant(layouts)}[{layout}], (path, i) ->
-                coalesce(known.texts[i], {_follow("path", ignore_case)}.text))))[0]"""
+                coalesce(known.texts[i], {_follow("path", tolerant)}.text))))[0]"""
     return F.expr(
         f"""transform(array(CASE {layout} {parsed} END), known ->
                 IF(known.is_final, known.texts, {searched}))[0]"""
@@ -65,7 +69,7 @@ def text_at(payload: str, path: str, default: str | None = None) -> Column:
 
 def is_string_at(payload: str, paths: Sequence[Path | None], layout: str = "0") -> Column:
     """Whether the value at the layout's path is a JSON string, not a number, flag or container."""
-    member = _follow(f"{_constant([paths])}[0][{layout}]", ignore_case=True)
+    member = _follow(f"{_constant([paths])}[0][{layout}]")
     return F.expr(f"transform(array({_members(quoted(payload))}), top -> {_is_string(member)})[0]")
 
 
@@ -89,19 +93,20 @@ def _by_schema(payload: str, paths: Sequence[Path | None]) -> str:
     Null if the record doesn't have the expected shape.
     """
     tree: dict = {}
-    declared = [path for path in paths if path and _declare(tree, path)]
+    declared = [path for path in dict.fromkeys(paths) if path and _declare(tree, path)]
     texts = [_field(path) if path in declared else "string(NULL)" for path in paths]
     is_final = _leaves_no_doubt(payload, declared) if set(paths) <= {None, *declared} else "false"
     schema = _literal(f"items array<{_struct_type(tree)}>, damage string")
     document = f"""'{{"items":[' || {payload} || ',null]}}'"""
+    reading = f"named_struct('texts', array({', '.join(texts)}), 'is_final', {is_final})"
     return f"""
         transform(array(from_json({document}, {schema}, {_STRICT})), parsed -> IF(
-            parsed.damage IS NULL AND size(parsed.items) = 2 AND parsed.items[0] IS NOT NULL,
-            named_struct('texts', array({", ".join(texts)}), 'is_final', {is_final}), NULL))[0]"""
+            parsed.damage IS NULL AND size(parsed.items) = 2,
+            transform(parsed.items, item -> IF(item IS NULL, NULL, {reading}))[0], NULL))[0]"""
 
 
 def _field(path: Path) -> str:
-    return ".".join(["parsed.items[0]", *map(quoted, path)])
+    return ".".join(["item", *map(quoted, path)])
 
 
 def _leaves_no_doubt(payload: str, paths: Sequence[Path]) -> str:
@@ -140,26 +145,26 @@ def _struct_type(tree: dict | None) -> str:
 
 def _members(text: str) -> str:
     """An object's members in written order, each both as text and with its JSON type."""
+    with_types = f"coalesce(from_json({text}, 'map<string,variant>'), map())"
     return f"""
-        map_zip_with({_object(text, "string")}, from_json({text}, 'map<string,variant>'),
+        map_zip_with({_object(text, "string")}, {with_types},
             (name, text, typed) -> named_struct('text', text, 'typed', typed))"""
 
 
-def _member(members: str, key: str, ignore_case: bool) -> str:
-    exact = f"{members}[{key}]"
+def _member(members: str, key: str, tolerant: str) -> str:
     alike = f"map_filter({members}, (name, member) -> lower(name) = lower({key}))"
-    return f"coalesce({exact}, get(map_values({alike}), 0))" if ignore_case else exact
+    return f"coalesce({members}[{key}], IF({tolerant}, get(map_values({alike}), 0), NULL))"
 
 
 def _is_string(member: str) -> str:
     return f"schema_of_variant({member}.typed) = 'STRING'"
 
 
-def _follow(path: str, ignore_case: bool) -> str:
+def _follow(path: str, tolerant: str = "true") -> str:
     """The member at the end of a path that starts from the members in `top`."""
     inner = _members("parent.text")
     return f"""
         aggregate(filter({path}, (key, depth) -> depth > 0),
-            {_member("top", f"{path}[0]", ignore_case)},
+            {_member("top", f"{path}[0]", tolerant)},
             (parent, key) -> IF(parent IS NULL OR {_is_string("parent")}, NULL,
-                transform(array({inner}), inside -> {_member("inside", "key", ignore_case)})[0]))"""
+                transform(array({inner}), inside -> {_member("inside", "key", tolerant)})[0]))"""

@@ -30,7 +30,7 @@ logger = logging.getLogger(__name__)
 def merge_records(lake: Lake, table: TableMapping, records: DataFrame, run: Run) -> DataFrame:
     """Merge loadable records by the table's SCD type. Returns the new table, with `action`."""
 
-    def merged(stored: DataFrame) -> DataFrame:
+    def merge(stored: DataFrame) -> DataFrame:
         incoming = align(records, stored.schema, keep=["record_seq"])
         if table.scd_type == TYPE_2:
             fields = [name for name in stored.columns if name in table.canonical_types]
@@ -41,7 +41,7 @@ def merge_records(lake: Lake, table: TableMapping, records: DataFrame, run: Run)
 
     ensure_table(lake, table)
     changing = _changing_entities(lake, table, records)
-    return rewrite(lake, table.name, merged, changing, {"action": "untouched"}, run.step)
+    return rewrite(lake, table.name, merge, changing, {"action": "untouched"}, run.step)
 
 
 def _changing_entities(lake: Lake, table: TableMapping, records: DataFrame) -> DataFrame:
@@ -52,11 +52,11 @@ def _changing_entities(lake: Lake, table: TableMapping, records: DataFrame) -> D
     return arrived.union(contested_entities(lake.read(table.name)))
 
 
-def load_counts(written: DataFrame, records: DataFrame) -> DataFrame:
+def load_counts(merged: DataFrame, records: DataFrame) -> DataFrame:
     """Per tenant: ids inserted, updated and skipped, and the versions written for them."""
     action = F.col("action")
     marks = [
-        written.where(action.isin("inserted", "updated")).select(*ENTITY_KEY, action),
+        merged.where(action.isin("inserted", "updated")).select(*ENTITY_KEY, action),
         records.select(*ENTITY_KEY),
     ]
     entities = (
@@ -91,9 +91,9 @@ def merge_from_raw(
         job_run(lake, "merge", now, table=name) as run,
         loadable_or_quarantined(lake, table, run, feeds) as records,
     ):
-        written = merge_records(lake, table, records, run)
-        lake.table(f"load_counts/{name}").replace(load_counts(written, records), run.step)
-    return written
+        merged = merge_records(lake, table, records, run)
+        lake.table(f"load_counts/{name}").replace(load_counts(merged, records), run.step)
+    return merged
 
 
 def merge_latest_batch(lake: Lake, name: str, now: datetime) -> DataFrame:
@@ -115,7 +115,7 @@ def append_from_raw(lake: Lake, name: str, now: datetime) -> DataFrame:
         loadable_or_quarantined(lake, table, run) as records,
     ):
 
-        def appended(stored: DataFrame) -> DataFrame:
+        def append(stored: DataFrame) -> DataFrame:
             supplied = [*table.mapped_fields, *required_columns(table.scd_type), "row_seq"]
             diff = SchemaDiff.between(supplied, stored.columns)
             logger.info("%s: dropping %s, leaving %s null", name, diff.extra, diff.missing)
@@ -123,4 +123,4 @@ def append_from_raw(lake: Lake, name: str, now: datetime) -> DataFrame:
             return append_versions(stored, align(records, stored.schema, keep=["record_seq"]))
 
         changing = _changing_entities(lake, table, records)
-        return rewrite(lake, name, appended, changing, {"origin": "stored"}, run.step)
+        return rewrite(lake, name, append, changing, {"origin": "stored"}, run.step)

@@ -20,7 +20,6 @@ from deskmill.jobs.transform import (
     write_quarantine,
 )
 from deskmill.mappings import TableMapping
-from deskmill.model import WAREHOUSE_TABLES
 from deskmill.operators.canonical import is_loadable
 from deskmill.operators.latest import current_rows, union_all
 from deskmill.reports.planning import enabled_endpoints
@@ -44,7 +43,7 @@ def full_sync(
     Tables are synced side by side. Every write is tied to the run, so after a stop the same call
     does only what is left.
     """
-    names = list(tables or lake.mappings or WAREHOUSE_TABLES)
+    names = list(tables or lake.mappings)
     mappings = [lake.mappings[name] for name in names]
     enabled = enabled_endpoints(lake.read("tenant_services")).select(*TENANT_SOURCE)
 
@@ -97,16 +96,14 @@ def _sync(lake: Lake, table: TableMapping, feeds: list[DataFrame], run: Run) ->
         rejects = write_quarantine(lake, table.name, rows.where(~is_loadable()), run.step)
     records = canonical_zone(lake, table.name).written(batch)
     rejected = quarantine_zone(lake, table.name).written(rejects)
-    written = merge_records(lake, table, records, run)
+    merged = merge_records(lake, table, records, run)
 
     inputs = (
         union_all([records.select("tenant_id"), rejected.select("tenant_id", "reason")])
         .groupBy("tenant_id")
         .agg(F.count("*").alias("raw_rows"), F.count("reason").alias("rejected_rows"))
     )
-    # A tenant whose records were all rejected wasn't rewritten, but still has its live rows.
-    stored = lake.read(table.name)
-    live = current_rows(stored).groupBy("tenant_id").agg(F.count_distinct("id").alias("live_ids"))
-    loaded = load_counts(written, records)
+    live = current_rows(merged).groupBy("tenant_id").agg(F.count_distinct("id").alias("live_ids"))
+    loaded = load_counts(merged, records)
     counts = inputs.join(loaded, "tenant_id", "left").join(live, "tenant_id", "left")
     return counts.fillna(0).withColumn("table_name", F.lit(table.name))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from deskmill.field_types import FieldType, infer_type
 from deskmill.functions.basics import quoted
 from deskmill.model import (
+    COMPANIES,
     ENTITIES,
     HISTORY_COLUMNS,
     METADATA_COLUMNS,
@@ -106,4 +107,8 @@ class Mappings(dict[str, TableMapping]):
                 table.typed_by[source].add(row.canonical_field)
             if row.field_no is not None:
                 table.places[row.canonical_field] = row.field_no
+        # Older company mappings call the id `company_id`.
+        for fields in mappings[COMPANIES.name].paths.values():
+            if "company_id" in fields:
+                fields.setdefault("id", fields["company_id"])
         return mappings

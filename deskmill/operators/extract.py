@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -46,13 +46,16 @@ def extract(
 
 
 def extract_where(
-    raw: DataFrame, readings: list[Reading], names: Iterable[str], ignore_case: bool = True
+    raw: DataFrame, readings: list[Reading], names: Iterable[str], exact: Collection[str] = ()
 ) -> Extracted:
-    """Like `extract`, with any condition in the place of a source. Each row is parsed once."""
+    """Like `extract`, with any condition in the place of a source. Each row is parsed once.
+
+    In JSON text, the values named in `exact` are found only under keys of the same case.
+    """
     readings = readings or [(F.lit(False), {})]
     rows = raw.where(any_of(applies for applies, _ in readings))
     if "payload" in raw.columns:
-        return _from_json(rows, readings, list(names), ignore_case)
+        return _from_json(rows, readings, list(names), exact)
     return _from_columns(rows, readings, list(names))
 
 
@@ -62,31 +65,30 @@ def _choose(readings: list[Reading], values: list[Any]) -> Column:
 
 
 def _from_json(
-    rows: DataFrame, readings: list[Reading], names: list[str], ignore_case: bool
+    rows: DataFrame, readings: list[Reading], names: list[str], exact: Collection[str]
 ) -> Extracted:
     layouts = [
         [None if paths.get(name) is None else split_path(paths[name]) for name in names]
         for _, paths in readings
     ]
-    found = "_texts" if ignore_case else "_exact_texts"
-    texts = json_paths.texts_at("payload", layouts, "_layout", ignore_case)
+    texts = json_paths.texts_at("payload", layouts, "_layout", list(map(names.index, exact)))
     rows = rows.withColumn("_layout", _choose(readings, list(range(len(readings)))))
     # Filters can't be pushed through a generator. Without one, each would repeat the parsing.
-    rows = rows.select("*", F.explode_outer(F.array(texts)).alias(found))
+    rows = rows.select("*", F.explode_outer(F.array(texts)).alias("_texts"))
 
     def is_text(index: int) -> Column:
         return json_paths.is_string_at("payload", [paths[index] for paths in layouts], "_layout")
 
     values = {
-        name: SourceValue(F.expr(f"{found}[{index}]"), partial(is_text, index))
+        name: SourceValue(F.expr(f"_texts[{index}]"), partial(is_text, index))
         for index, name in enumerate(names)
     }
-    return Extracted(rows, values, F.col(found).isNotNull())
+    return Extracted(rows, values, F.col("_texts").isNotNull())
 
 
 def _from_columns(rows: DataFrame, readings: list[Reading], names: list[str]) -> Extracted:
     def value(name: str) -> SourceValue:
-        options = [nested_value(rows.schema, paths.get(name)) for _, paths in readings]
+        options = [_nested_value(rows.schema, paths.get(name)) for _, paths in readings]
         return SourceValue(
             _choose(readings, [option.text for option in options]),
             lambda: _choose(readings, [option.is_text() for option in options]),
@@ -95,7 +97,7 @@ def _from_columns(rows: DataFrame, readings: list[Reading], names: list[str]) ->
     return Extracted(rows, {name: value(name) for name in names}, F.lit(True))
 
 
-def nested_value(schema: StructType, path: str | None) -> SourceValue:
+def _nested_value(schema: StructType, path: str | None) -> SourceValue:
     """The value at a path of nested columns; null if the schema has no such path."""
     resolved = None if path is None else _resolve(schema, split_path(path))
     if resolved is None:

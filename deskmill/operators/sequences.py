@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deskmill.functions.basics import column
 from deskmill.operators.skew import Groups
 from deskmill.runtime import materialize
 
@@ -150,14 +149,12 @@ def first_rows(
 
     Spark cuts short lists before the shuffle. Longer ones are numbered in slices.
     """
-    grouped = rows.withColumn("_list", F.struct(F.lit(0), *keys))
-    short = limit <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
-    if short:
-        if not keys:
-            grouped = grouped.orderBy(*order).limit(limit)
-        window = Window.partitionBy(*keys or ["_list"]).orderBy(*order)
-        numbered = grouped.withColumn("place", F.row_number().over(window))
+    if limit > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        listed = rows.withColumn("_list", F.struct(F.lit(0), *keys))
+        numbered = in_sequence(listed, Groups.measure(listed, ["_list"]), order, place=position())
     else:
-        numbered = in_sequence(grouped, Groups.measure(grouped, ["_list"]), order, place=position())
-    first = numbered.where(F.col("place") <= limit)
-    return first.withColumn("place", column("place").cast("int")).drop("_list")
+        candidates = rows if keys else rows.orderBy(*order).limit(limit)
+        window = Window.partitionBy(*keys).orderBy(*order)
+        numbered = candidates.withColumn("place", F.row_number().over(window))
+    place = F.col("place")
+    return numbered.where(place <= limit).select(*rows.columns, place.cast("int"))

@@ -12,7 +12,7 @@ from deskmill.operators.flatten import flatten_columns, flatten_json
 from deskmill.operators.latest import latest_by_key
 from deskmill.plans import SNAPSHOT_TIME
 from deskmill.reports import planning, raw_zone
-from deskmill.sources.lake import Lake
+from deskmill.sources.lake import Lake, label_nested_tickets
 
 
 def sync_plan(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -49,7 +49,8 @@ def raw_zone_inventory(
 ) -> DataFrame:
     """Files and records per source, with the latest file and the last 72 hours' arrivals."""
     lake = Lake(spark, data_dir)
-    return raw_zone.inventory([lake.read("raw_records"), lake.raw_tickets()], now)
+    feeds = [lake.read("raw_records"), label_nested_tickets(lake.read("raw_tickets"))]
+    return raw_zone.inventory(feeds, now)
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.basics import is_blank, is_empty, names_where
-from deskmill.functions.conversions import is_number_zero, to_double, to_iso_timestamp
+from deskmill.functions.conversions import is_number_zero, to_double
+from deskmill.functions.scores import completeness, date_accuracy, is_bad_date
 from deskmill.mappings import TableMapping
 from deskmill.operators.canonical import raw_record
 from deskmill.operators.extract import extract
@@ -24,17 +25,6 @@ COMPANY_CREATED_PATH = "_info__dateEntered"
 LONG_HOURS = 24
 
 
-def is_bad_date(text: Column) -> Column:
-    """Present, but not ISO text that names a real moment."""
-    return text.isNotNull() & to_iso_timestamp(text).isNull()
-
-
-def scored(checks: Mapping[str, Column]) -> tuple[Column, Column]:
-    """The names of the failing checks, and the share of checks that pass."""
-    failing = names_where(checks)
-    return failing, 1 - F.size(failing) / len(checks)
-
-
 def _verdicts(rows: DataFrame, findings: Mapping[str, Column], is_valid: Column) -> DataFrame:
     found = rows.select(
         "record_seq",
@@ -100,15 +90,15 @@ def check_tickets(raw_tickets: DataFrame) -> DataFrame:
     """A ticket needs an id and a summary. Empty fields and bad dates only lower its scores."""
     fields = ["id", "summary", "status.name", "priority.name"]
     dates = ["dateentered", "requireddate", "closeddate", "_info.lastupdated"]
-    empty_fields, completeness = scored({path.split(".")[0]: is_blank(path) for path in fields})
-    bad_dates, accuracy = scored({path.split(".")[-1]: is_bad_date(F.col(path)) for path in dates})
+    filled = completeness({path.split(".")[0]: path for path in fields})
+    dated = date_accuracy({path.split(".")[-1]: path for path in dates})
     findings = {
         "id": F.col("id"),
         "is_valid": ~is_empty("id") & ~is_empty("summary"),
-        "empty_fields": empty_fields,
-        "completeness_score": completeness,
-        "bad_dates": bad_dates,
-        "date_accuracy": accuracy,
+        "empty_fields": filled.failing,
+        "completeness_score": filled.share,
+        "bad_dates": dated.failing,
+        "date_accuracy": dated.share,
     }
     return _verdicts(raw_tickets, findings, F.col("is_valid"))
 

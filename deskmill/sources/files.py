@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskmill.model import Source
 from deskmill.operators.latest import union_all
 from deskmill.runtime import local_frame
 from deskmill.sources.storage import escape_glob
@@ -81,6 +82,30 @@ def read_files(
     return FileRead(union_all(parts or [local_frame(spark, [], schema)]), sorted(unreadable))
 
 
+def read_service_files(
+    spark: SparkSession, source: Source, files: str | Sequence[str]
+) -> DataFrame:
+    """A feed for the transform, from Parquet files that hold one endpoint's own columns.
+
+    They must lie in `<tenant>/raw/<service>/<table>/`, as the tenant is taken from the path. Files
+    may differ in which columns they have.
+    """
+    paths = [files] if isinstance(files, str) else files
+    file = F.col("_metadata.file_path")
+    folder = F.regexp_extract(file, r"([^/]+)/raw/[^/]+/[^/]+/[^/]+$", 1)
+    tenant = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    misplaced = F.raise_error(F.concat(F.lit("no tenant in the path of "), file))
+    origin = {
+        "record_seq": F.xxhash64(file, "_metadata.row_index"),
+        "tenant_id": F.when(folder != "", tenant).otherwise(misplaced),
+        "service": F.lit(source.service),
+        "endpoint": F.lit(source.endpoint),
+        "file_key": file,
+        "fetched_at": F.col("_metadata.file_modification_time"),
+    }
+    return spark.read.parquet(*paths, mergeSchema=True).withColumns(origin)
+
+
 def _readable(
     spark: SparkSession, files: list[str], file_format: str, columns: StructType
 ) -> set[str]:

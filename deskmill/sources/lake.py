@@ -92,7 +92,7 @@ class Lake:
 
     def raw_tickets(self) -> DataFrame:
         """The tickets that are stored as nested columns, labelled with their source."""
-        return label_nested_tickets(self.read("raw_tickets"))
+        return label_nested_tickets(self._spread("raw_tickets", self.read("raw_tickets")))
 
     def raw_feeds(self, table: str | None = None) -> list[DataFrame]:
         """The raw tables that can hold records of a canonical table, or of any."""
@@ -108,7 +108,7 @@ class Lake:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source wants a folder or a pattern; this pattern fits a single file as well.
         rows = reader.parquet(f"{escape_glob(self.data_dir)}/{{{name}.parquet}}")
-        return self._spread(name, rows) if name == "raw_records" else rows
+        return self._spread(name, rows) if name.startswith("raw_") else rows
 
     def warehouse_table(self, name: str) -> Table:
         """A warehouse table of the output folder; they are all partitioned by tenant."""
@@ -133,7 +133,7 @@ class Lake:
         return self.spark.read.load(path, "parquet", schema, mergeSchema=True)
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a lone small file, because parsing its JSON costs far more than moving it."""
+        """Share out a lone small file, as mapping its records costs far more than moving them."""
         file = f"{name}.parquet"
         size = self._input.file_size(file) if self._input.has(file) else None
         if size is None or size > ROW_GROUP_BYTES:

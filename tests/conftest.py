@@ -23,7 +23,7 @@ def spark():
         # Far from UTC and with daylight saving: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     with scratch_scope(session):
         yield session

@@ -33,6 +33,7 @@ TRICKY = [
     '{"owner": {"Name": "first", "NAME": "second"}}',
     '{"owner": "{\\"name\\": \\"only text\\"}"}',
     '{"owner": "", "id": 3}',
+    '{"ID": 4, "other": {"twice": 1, "twice": 2}}',
     '{"owner": [{"name": "listed"}]}',
     '{"owner": null, "OWNER": {"name": "hidden"}}',
     '{"\\u0049D": "escaped key"}',
@@ -91,7 +92,8 @@ def records(spark):
 )
 def test_texts_equal_a_walk_by_hand(records, paths, ignore_case):
     steps = [split_path(path) for path in paths]
-    found = records.select("payload", texts_at("payload", [steps], ignore_case=ignore_case))
+    exact = [] if ignore_case else range(len(steps))
+    found = records.select("payload", texts_at("payload", [steps], exact=exact))
     for payload, texts in found.collect():
         record = parse(payload)
         wanted = [as_text(walk(record, path, ignore_case)) for path in steps]

@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from deskmill.jobs.transform import transform
+from deskmill.mappings import Mappings
+from deskmill.model import Source
 from deskmill.plans import raw_zone, warehouse
-from deskmill.sources.files import read_files
-from tests.builders import NOW, arrow_table, fetched, june, rows_of
+from deskmill.sources.files import read_files, read_service_files
+from tests.builders import NOW, arrow_table, fetched, frame, june, rows_of
 
 SCHEMA = "n bigint, name string"
 
@@ -96,3 +99,29 @@ def test_a_history_with_older_column_names_is_adopted(site):
     adopted = site.lake.adopt("tickets").read()
     validity = ["effective_date", "expiration_date", "record_version"]
     assert rows_of(adopted, *validity) == [(june(1), None, 1)]
+
+
+def test_files_in_a_services_own_columns_can_be_transformed(site, tmp_path):
+    files = {
+        "dorvu labs": ("ID bigint, name string", {"ID": 1, "name": "A"}),
+        "b+c": ("ID bigint, name string, status struct<name: string>", {"ID": 2, "name": "B"}),
+    }
+    for tenant, (schema, row) in files.items():
+        folder = tmp_path / tenant / "raw" / "psa" / "companies"
+        folder.mkdir(parents=True)
+        records = arrow_table(schema, [row | {"status": {"name": "On"}}])
+        pq.write_table(records, folder / "1.parquet")
+
+    source = Source("psa", "company/companies")
+    feed = read_service_files(site.spark, source, f"{tmp_path}/*/raw/psa/companies/*")
+    assert rows_of(transform(site.lake, "companies", NOW, [feed]), "tenant_id", "id", "status") == [
+        ("b+c", "2", "On"),
+        ("dorvu labs", "1", None),
+    ]
+
+
+def test_an_older_company_mapping_supplies_the_id(spark):
+    row = {"canonical_table": "companies", "service": "s", "endpoint": "e", "source_path": "key"}
+    rows = frame(spark, "field_mappings", [row | {"canonical_field": "company_id"}])
+    mappings = Mappings.from_rows(rows)
+    assert mappings["companies"].paths[Source("s", "e")]["id"] == "key"
