@@ -10,13 +10,12 @@ the table. Readers see the old version or the new one, and nothing is ever delet
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -172,7 +171,8 @@ class Table:
 
         name = f"write={uuid.uuid4().hex}"
         rows = rows.withColumnsRenamed({note: _NOTE + note for note in notes})
-        (self.gather(rows) if gather else rows).write.save(
+        arranged = self.gather(rows) if gather else rows
+        arranged.withColumns(_recoded(rows.schema, self.partition_by, F.url_encode)).write.save(
             f"{self.path}/{name}",
             self.file_format,
             partitionBy=self.partition_by,
@@ -228,10 +228,20 @@ class Table:
             return self.spark.range(0).select(*nulls)
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
         rows = self.spark.read.load(paths, layout["file_format"], schema, basePath=self.path)
-        # Spark reads an empty partition value back as null.
-        texts = [name for name in layout["partition_by"] if schema[name].dataType == StringType()]
-        rows = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
-        return rows.selectExpr(*map(quoted, schema.names))
+        decoded = rows.withColumns(_recoded(schema, layout["partition_by"], _decode))
+        return decoded.selectExpr(*map(quoted, schema.names))
+
+
+def _recoded(
+    schema: StructType, partition_by: Sequence[str], code: Callable[[str], Column]
+) -> dict[str, Column]:
+    """Text in folder names is URL-encoded, because not every machine can store other letters."""
+    return {name: code(name) for name in partition_by if schema[name].dataType == StringType()}
+
+
+def _decode(name: str) -> Column:
+    """Spark reads an empty partition value back as null."""
+    return F.url_decode(F.coalesce(name, F.lit("")))
 
 
 def _outside(folders: Sequence[str], values: Collection[str]) -> list[str]:
@@ -239,4 +249,5 @@ def _outside(folders: Sequence[str], values: Collection[str]) -> list[str]:
     names = {value or _EMPTY_PARTITION for value in values}
     if not names:
         return list(folders)
-    return [folder for folder in folders if unquote(re.split("[/=]", folder)[3]) not in names]
+    first_values = {folder: unquote(folder.split("/")[1].partition("=")[2]) for folder in folders}
+    return [folder for folder, value in first_values.items() if unquote_plus(value) not in names]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.functions.basics import percent
-from deskmill.functions.times import period_start, seconds_between
+from deskmill.functions.times import EPOCH, period_start, seconds_between
 from deskmill.operators.alarms import PERIOD_MINUTES, recent_breaches
 from deskmill.operators.latest import union_all
 from deskmill.reports.chunks import ATTEMPT_KEY, job_progress
@@ -43,9 +43,11 @@ def start_metric_windows(
     """
     measured = points.where("metric_value IS NOT NULL")
     is_late = seconds_between("ts", "received_at") > ALLOWED_DELAY_MINUTES * 60
+    # The watermark starts at the epoch and would drop anything before it.
+    event_time = F.greatest(F.least("ts", "received_at"), F.lit(EPOCH))
     parts = (
         measured.where(~is_late)
-        .withColumn("event_time", F.least("ts", "received_at"))
+        .withColumn("event_time", event_time)
         .withWatermark("event_time", f"{ALLOWED_DELAY_MINUTES} minutes")
         .groupBy(
             "metric_name",
