@@ -18,9 +18,6 @@ from deskmill.sources.schemas import SCHEMAS
 from deskmill.sources.storage import Folder, escape_glob
 from deskmill.sources.table import MAX_RECORDS_PER_FILE, Table
 
-# A Parquet file up to this size is usually one row group, which only one task can read.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 class Lake:
     """Named tables in an input folder and an output folder.
@@ -133,12 +130,10 @@ class Lake:
         return self.spark.read.load(path, "parquet", schema, mergeSchema=True)
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a lone small file, as mapping its records costs far more than moving them."""
-        file = f"{name}.parquet"
-        size = self._input.file_size(file) if self._input.has(file) else None
-        if size is None or size > ROW_GROUP_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        """Share out a lone file that too few tasks could read; mapping costs more than moving."""
+        cores = self.spark.sparkContext.defaultParallelism
+        readers = self._input.row_groups(f"{name}.parquet")
+        return rows.repartition(cores) if readers and readers < cores / 2 else rows
 
 
 def label_nested_tickets(tickets: DataFrame) -> DataFrame:

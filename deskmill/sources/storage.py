@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,7 +28,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -48,10 +49,14 @@ class Folder:
         paths = (entry.getPath().toString() for entry in self._matches(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def file_size(self, name: str) -> int | None:
-        """The bytes of a file, or None for a folder."""
-        status = self._files.getFileStatus(self._child(name))
-        return status.getLen() if status.isFile() else None
+    def row_groups(self, name: str) -> int | None:
+        """How many row groups a Parquet file has; None if there is no single file of that name."""
+        if not self._files.isFile(self._child(name)):
+            return None
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._child(name), self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
@@ -63,11 +68,8 @@ class Folder:
             self._files.delete(self._child(name), True)
 
     def read_json(self, name: str) -> Any:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def append_json(self, document: Any) -> None:
         """Add a document under the next number."""
@@ -81,11 +83,8 @@ class Folder:
     def write_json(self, name: str, document: Any) -> None:
         """Create a document that appears whole or not at all. An existing one is never replaced."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(document, indent=1, default=str).encode())
-        finally:
-            stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
