@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.basics import total
-from deskmill.functions.times import in_range, utc_day
-from deskmill.jobs.load import loadable_or_quarantined
-from deskmill.jobs.rewrite import partition_values
+from deskmill.functions.times import in_range
+from deskmill.jobs.load import loadable_or_quarantined, merge_records
+from deskmill.jobs.rewrite import MONTH, with_month
 from deskmill.jobs.runs import Run, job_run
 from deskmill.mappings import TableMapping
 from deskmill.model import ENTITY_KEY, WAREHOUSE_TABLES
 from deskmill.operators.canonical import loadable_records
-from deskmill.operators.date_windows import DateWindows
+from deskmill.operators.date_windows import CHUNK_DAYS, DateWindows
 from deskmill.operators.latest import live_rows, newest_records, union_all
-from deskmill.operators.scd import merge_type1
-from deskmill.operators.schema import align
+from deskmill.operators.schema import with_row_seq
 from deskmill.reports.planning import services_to_backfill
 from deskmill.reports.tenant_scope import for_tenant
 from deskmill.runtime import cached, side_by_side
@@ -27,67 +28,56 @@ from deskmill.sources.lake import Lake
 from deskmill.sources.table import Step
 
 # This many chunks are written together, and are the most that a stop makes a table redo.
-CHUNKS_PER_WRITE = 25
+CHUNKS_PER_WRITE = 13
 
 _OWNER = ["tenant_id", "service", "table_name", "master_data", "total_chunks"]
 
 
-def backfill(
-    lake: Lake,
-    windows: DateWindows,
-    now: datetime,
-    tenant: str | None = None,
-    service: str | None = None,
-    tables: Sequence[str] = WAREHOUSE_TABLES,
-    chunks_per_write: int = CHUNKS_PER_WRITE,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Backfill:
+    """What to backfill: by default two years of everything, without loading it afterwards."""
+
+    tenant: str | None = None
+    service: str | None = None
+    tables: Sequence[str] = WAREHOUSE_TABLES
+    start: datetime | None = None
+    end: datetime | None = None
+    chunk_days: int = CHUNK_DAYS
+    chunks_per_write: int = CHUNKS_PER_WRITE
+    load: bool = False
+
+    def windows(self, now: datetime) -> DateWindows:
+        end = self.end or now
+        return DateWindows(self.start or DateWindows.before(end).start, end, self.chunk_days)
+
+    def feeds(self, lake: Lake, table: str) -> list[DataFrame]:
+        chosen = lake.raw_feeds(table)
+        if self.tenant is not None:
+            chosen = [for_tenant(raw, self.tenant) for raw in chosen]
+        if self.service is not None:
+            chosen = [raw.where(F.col("service") == self.service) for raw in chosen]
+        return chosen
+
+
+def run_backfill(lake: Lake, job: Backfill, now: datetime) -> DataFrame:
     """Write each entity's newest record to its chunk. Returns a row per tenant, service and table.
 
     Master data forms one chunk; other records go to the window of their date, if they lie in one.
     Rows, progress per chunk and JSON metadata are published under `backfills/<run id>`.
     """
-    mappings = [lake.mappings[name] for name in tables]
-
-    def feeds(table: TableMapping) -> list[DataFrame]:
-        chosen = lake.raw_feeds(table.name)
-        if tenant is not None:
-            chosen = [for_tenant(raw, tenant) for raw in chosen]
-        if service is not None:
-            chosen = [raw.where(F.col("service") == service) for raw in chosen]
-        return chosen
-
-    scope = {"tenant": tenant, "service": service, "tables": list(tables), "windows": windows}
-    with job_run(lake, "backfill", now, chunks_per_write=chunks_per_write, **scope) as run:
-
-        def load(table: TableMapping) -> DataFrame:
-            return _load_chunks(lake, run, table, feeds(table), windows, chunks_per_write)
-
-        progress = union_all(side_by_side(lake.spark, load, mappings))
-        in_chunk = F.col("chunk_number").isNotNull()
-        summary = progress.groupBy(*_OWNER).agg(
-            F.count("chunk_number").cast("int").alias("chunks_with_rows"),
-            total("records", in_chunk).alias("records_processed"),
-            total("records", ~in_chunk).alias("records_outside"),
-            F.max(F.when(in_chunk, F.col("records")).otherwise(0)).alias("largest_chunk"),
-        )
+    mappings = [lake.mappings[name] for name in job.tables]
+    with job_run(lake, "backfill", now, **asdict(job)) as run:
+        progress = side_by_side(lake.spark, partial(_backfill_table, lake, job, run), mappings)
         metadata = lake.table(f"backfills/{run.id}/metadata", file_format="json")
-        return metadata.read(metadata.replace(summary, run.step))
+        return metadata.read(metadata.replace(_summary(union_all(progress)), run.step))
 
 
-def _load_chunks(
-    lake: Lake,
-    run: Run,
-    table: TableMapping,
-    feeds: list[DataFrame],
-    windows: DateWindows,
-    chunks_per_write: int,
-) -> DataFrame:
+def _backfill_table(lake: Lake, job: Backfill, run: Run, table: TableMapping) -> DataFrame:
     """Write one table's unfinished chunks. Its progress counts rows outside under a null chunk."""
-    dated_by = table.entity.activity_date
+    windows, dated_by = job.windows(run.now), table.entity.activity_date
     chunks = windows.count if dated_by else 1
-    number = F.col("chunk_number")
-    kept = newest_records(loadable_records(feeds, table), [*ENTITY_KEY, "source_system"])
-    kept = kept.withColumns(
+    records = loadable_records(job.feeds(lake, table.name), table)
+    kept = newest_records(records, [*ENTITY_KEY, "source_system"]).withColumns(
         {
             "ingestion_timestamp": F.lit(run.now),
             "chunk_number": windows.number_of(dated_by) if dated_by else F.lit(1),
@@ -97,10 +87,10 @@ def _load_chunks(
 
     rows = lake.table(f"backfills/{run.id}/{table.name}", ["chunk_number"])
     progress = lake.table(f"backfills/{run.id}/progress/{table.name}")
+    number = F.col("chunk_number")
     with cached(kept):
-        for first in range(1, chunks + 1, chunks_per_write):
-            step = Step(run.id, first)
-            last = first + chunks_per_write - 1
+        for first in range(1, chunks + 1, job.chunks_per_write):
+            step, last = Step(run.id, first), first + job.chunks_per_write - 1
             part = kept.where(F.coalesce(number, F.lit(1)).between(first, last))
             rows.append(part.where(number.isNotNull()), step)
             counts = part.groupBy("tenant_id", F.col("source_system").alias("service"), number).agg(
@@ -108,9 +98,21 @@ def _load_chunks(
                 *[F.lit(value).alias(name) for name, value in about.items()],
             )
             progress.append(counts, step)
+    if job.load:
+        merge_records(lake, table, rows.read(), run)
     return progress.read()
 
 
+def _summary(progress: DataFrame) -> DataFrame:
+    in_chunk = F.col("chunk_number").isNotNull()
+    return progress.groupBy(*_OWNER).agg(
+        F.count("chunk_number").cast("int").alias("chunks_with_rows"),
+        total("records", in_chunk).alias("records_processed"),
+        total("records", ~in_chunk).alias("records_outside"),
+        F.max(F.when(in_chunk, F.col("records")).otherwise(0)).alias("largest_chunk"),
+    )
+
+
 def open_backfills(lake: Lake, now: datetime) -> DataFrame:
     """Add a pending job to `backfill_jobs` for each new service without one. Returns the new jobs.
 
@@ -137,40 +139,26 @@ def open_backfills(lake: Lake, now: datetime) -> DataFrame:
     return opened.written(opened.append(new_jobs))
 
 
-def _month(moment: str) -> Column:
-    return F.coalesce(F.substring(utc_day(moment).cast("string"), 1, 7), F.lit("undated"))
-
-
 def reprocess_window(
     lake: Lake, name: str, start: datetime, end: datetime, now: datetime
 ) -> DataFrame:
     """Reload one date window of a type 1 table from raw records; they win on equal change times.
 
-    The table is kept as `by_month/<name>`, one row per entity, and only the months that the
-    window's entities enter or leave are rewritten. Returns the window's rows with their `origin`.
+    Only the partitions that the window's entities enter or leave are replaced. A table that isn't
+    published yet is first written by month, which keeps those few. Returns the window's rows with
+    their `origin`.
     """
     mapping = lake.mappings[name]
-    dated_by = mapping.entity.activity_date
-    in_window = in_range(dated_by, start, end)
-    table = lake.table(f"by_month/{name}", ["month"])
+    in_window = in_range(mapping.entity.activity_date, start, end)
+    table = lake.warehouse_table(name, partition_by=MONTH)
     if not table.exists:
-        table.replace(live_rows(lake.read(name)).withColumn("month", _month(dated_by)))
+        table.replace(with_month(live_rows(with_row_seq(lake.read_as_stored(name))), name))
 
     with (
         job_run(lake, "reprocess", now, table=name, start=start, end=end) as run,
         loadable_or_quarantined(lake, mapping, run) as records,
     ):
-        stored = table.read()
-        fresh = newest_records(records).where(in_window).withColumn("month", _month(dated_by))
-        replaced = stored.join(fresh, ENTITY_KEY, "left_semi")
-        affected = [rows.select("month") for rows in (fresh, replaced, stored.where(in_window))]
-        months = partition_values(union_all(affected), "month")
-
-        merged = merge_type1(
-            stored.where(F.col("month").isin(months)),
-            align(fresh, stored.schema, keep=["record_seq"]),
-            incoming_wins_ties=True,
-        )
-        written = table.written(table.write(merged, months, run.step, notes=["action"]))
+        fresh = newest_records(records).where(in_window)
+        merged = merge_records(lake, mapping, fresh, run, incoming_wins_ties=True)
     origin = F.when(F.col("action").isin("inserted", "updated"), "reprocessed").otherwise("stored")
-    return written.where(in_window).withColumn("origin", origin)
+    return merged.where(in_window).withColumn("origin", origin)

@@ -27,7 +27,9 @@ from deskmill.sources.table import Step
 logger = logging.getLogger(__name__)
 
 
-def merge_records(lake: Lake, table: TableMapping, records: DataFrame, run: Run) -> DataFrame:
+def merge_records(
+    lake: Lake, table: TableMapping, records: DataFrame, run: Run, incoming_wins_ties: bool = False
+) -> DataFrame:
     """Merge loadable records by the table's SCD type. Returns the new table, with `action`."""
 
     def merge(stored: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def merge_records(lake: Lake, table: TableMapping, records: DataFrame, run: Run)
             return merge_type2(stored, incoming, fields, run.now)
         if "is_current" in stored.columns:
             raise ValueError(f"{table.name} holds a history, which a type 1 merge would discard")
-        return merge_type1(stored, incoming)
+        return merge_type1(stored, incoming, incoming_wins_ties)
 
     ensure_table(lake, table)
     changing = _changing_entities(lake, table, records)

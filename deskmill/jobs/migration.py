@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,12 @@ from deskmill.sources.table import Step, Table
 
 
 class MigrationError(RuntimeError):
-    """A copy differs from its source. The shared tables still hold the tenant."""
+    """The dedicated tables don't hold exactly the tenant's rows. Nothing more was removed."""
 
 
 def dedicated_table(lake: Lake, tenant: str, name: str) -> Table:
-    return lake.table(f"dedicated/tenant-{quote(tenant, safe='')}/{name}")
+    """A table in the tenant's own folder, which jobs for that tenant then use as their output."""
+    return lake.warehouse_table(f"dedicated/tenant-{quote(tenant, safe='')}/{name}")
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
@@ -39,35 +41,51 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
 def migrate_tenant(lake: Lake, tenant: str, names: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
     """Copy and verify all tables, and only then take the tenant out of the shared ones.
 
-    Taking it out rewrites nothing: the next version just leaves out the tenant's folders. A rerun
-    finds the tables that are done and checks them against the version before that one.
+    A rerun finds the tables that are done, and checks them against their version before removal.
     """
-    removal = Step(f"migration-{tenant}", 1)
-
-    def copy(name: str) -> DataFrame:
-        shared, dedicated = lake.adopt(name), dedicated_table(lake, tenant, name)
-        if removed_in := shared.version_of(removal):
-            source = shared.read(removed_in - 1)
-        else:
-            source = shared.read()
-            dedicated.replace(for_tenant(source, tenant))
-        if not same_rows(for_tenant(source, tenant), dedicated.read()):
-            raise MigrationError(f"the dedicated {name} of {tenant} differ from the shared ones")
-        return source
-
-    sources = dict(zip(names, side_by_side(lake.spark, copy, names)))
-
-    def remove(name: str) -> DataFrame:
-        shared = lake.warehouse_table(name)
-        shared.drop_partitions([tenant], removal)
-        moved = dedicated_table(lake, tenant, name).read()
-        return _figures(name, sources[name], moved, shared.read())
-
-    figures = union_all(side_by_side(lake.spark, remove, names))
-    return _report(figures)
+    sources = side_by_side(lake.spark, partial(_copy_and_verify, lake, tenant), names)
+    remainders = side_by_side(lake.spark, partial(_remove, lake, tenant), names)
+    figures = union_all(
+        _figures(name, before, dedicated_table(lake, tenant, name).read(), remaining)
+        for name, before, remaining in zip(names, sources, remainders)
+    )
+    filled = [F.max(name).alias(name) for name in figures.columns if name != "table_name"]
+    return figures.groupBy("table_name").agg(*filled, F.lit(True).alias("verified"))
+
+
+def _removal(tenant: str) -> Step:
+    return Step(f"migration-{tenant}", 1)
+
+
+def _copy_and_verify(lake: Lake, tenant: str, name: str) -> DataFrame:
+    """Returns the shared table as it was before the tenant left."""
+    shared, dedicated = lake.adopt(name), dedicated_table(lake, tenant, name)
+    if removed_in := shared.version_of(_removal(tenant)):
+        if not for_tenant(shared.read(), tenant).isEmpty():
+            raise MigrationError(f"{tenant} was moved, but has new rows in the shared {name}")
+        source = shared.read(removed_in - 1)
+    else:
+        source = shared.read()
+        dedicated.write(for_tenant(source, tenant), replacing=None, gather=False)
+    if not same_rows(for_tenant(source, tenant), dedicated.read()):
+        raise MigrationError(f"the dedicated {name} of {tenant} differ from the shared ones")
+    return source
+
+
+def _remove(lake: Lake, tenant: str, name: str) -> DataFrame:
+    """A table that is partitioned by tenant just leaves out the tenant's folders."""
+    shared = lake.warehouse_table(name)
+    if shared.partition_by == ["tenant_id"]:
+        shared.drop_partitions([tenant], _removal(tenant))
+    else:
+        others = shared.read().where(F.col("tenant_id") != tenant)
+        shared.write(others, replacing=None, step=_removal(tenant), gather=False)
+    return shared.read()
 
 
 def _figures(name: str, before: DataFrame, moved: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Three rows that each fill some of a table's figures."""
+    tenants = remaining.groupBy("tenant_id").count()
     parts = [
         before.agg(F.count("*").alias("rows_before")),
         moved.agg(
@@ -75,13 +93,6 @@ def _figures(name: str, before: DataFrame, moved: DataFrame, remaining: DataFram
             F.count_distinct("id").alias("moved_ids"),
             F.max("last_updated").alias("newest_update"),
         ),
-        remaining.groupBy("tenant_id").count().agg(
-            total("count").alias("remaining_rows"), F.count("*").alias("remaining_tenants")
-        ),
+        tenants.agg(total("count"), F.count("*")).toDF("remaining_rows", "remaining_tenants"),
     ]
     return union_all(parts).withColumn("table_name", F.lit(name))
-
-
-def _report(figures: DataFrame) -> DataFrame:
-    merged = [F.max(name).alias(name) for name in figures.columns if name != "table_name"]
-    return figures.groupBy("table_name").agg(*merged, F.lit(True).alias("verified"))

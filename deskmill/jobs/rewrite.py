@@ -1,4 +1,7 @@
-"""Change some entities of a warehouse table while moving as little of the rest as possible."""
+"""Change some entities of a warehouse table while moving as little of the rest as possible.
+
+A table is partitioned by tenant, or by the `month` of its activity date.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.model import ENTITY_KEY
+from deskmill.functions.times import utc_day
+from deskmill.model import ENTITY_KEY, entity
 from deskmill.operators.latest import union_all
 from deskmill.operators.schema import with_row_seq
 from deskmill.runtime import materialize, scratch_scope
@@ -17,12 +21,15 @@ from deskmill.sources.table import Step, Table
 # Up to this many keys of changing entities are broadcast.
 FEW_ENTITIES = 2_000_000
 
+MONTH = "month"
+
 Change = Callable[[DataFrame], DataFrame]
 
 
-def partition_values(rows: DataFrame, partition_column: str) -> list[str]:
-    """The partitions that rows fall into: one short value per folder of the table."""
-    return [row[0] for row in rows.select(partition_column).distinct().collect()]
+def with_month(rows: DataFrame, name: str) -> DataFrame:
+    """Add the partition column for a transactional table that is kept by month."""
+    day = utc_day(entity(name).activity_date).cast("string")
+    return rows.withColumn(MONTH, F.coalesce(F.substring(day, 1, 7), F.lit("undated")))
 
 
 def rewrite(
@@ -39,34 +46,50 @@ def rewrite(
     with its value for rows that were left alone.
     """
     table = lake.warehouse_table(name)
+
+    def changed(rows: DataFrame) -> DataFrame:
+        return with_month(change(rows), name) if MONTH in table.partition_by else change(rows)
+
     version = table.version_of(step)
     if version is None:
         stored = with_row_seq(lake.read_as_stored(name))
         with scratch_scope(lake.spark):
-            if table.exists:
-                tenants, rows = _changed_tenants(table, stored, change, entities)
-            else:
-                tenants, rows = None, table.gather(change(stored))
-            version = table.write(rows, tenants, step, notes, gather=False)
+            keys = materialize(entities.select(*ENTITY_KEY).distinct()) if table.exists else None
+            partitions, rows = _replacement(table, stored, changed, keys)
+            version = table.write(rows, partitions, step, notes, gather=False)
     whole = union_all([table.written(version), table.carried_over(version)])
     return whole.withColumns({note: F.coalesce(note, F.lit(idle)) for note, idle in notes.items()})
 
 
-def _changed_tenants(
-    table: Table, stored: DataFrame, change: Change, entities: DataFrame
-) -> tuple[list[str], DataFrame]:
-    """The tenants that have one of the entities, and their new rows, arranged for writing.
+def _replacement(
+    table: Table, stored: DataFrame, change: Change, keys: DataFrame | None
+) -> tuple[list[str] | None, DataFrame]:
+    """The partitions to replace, or None for all, and their new rows arranged for writing.
 
-    Other tenants aren't read. If few entities change, as on an ordinary day, the rest of these
-    tenants' rows go straight from their old files to the new ones without being shuffled.
+    If few entities change, as on an ordinary day, the other rows of their partitions go straight
+    from the old files to the new ones without being shuffled.
     """
-    keys = materialize(entities.select(*ENTITY_KEY).distinct())
-    tenants = partition_values(keys, "tenant_id")
-    stored = stored.where(F.col("tenant_id").isin(tenants))
-    if keys.count() > FEW_ENTITIES:
-        return tenants, table.gather(change(stored))
-    concerned, others = (
-        stored.join(F.broadcast(keys), ENTITY_KEY, how).select(*stored.columns)
-        for how in ("left_semi", "left_anti")
-    )
-    return tenants, union_all([table.gather(change(concerned)), others])
+    by_month = MONTH in table.partition_by
+    few = keys is not None and keys.count() <= FEW_ENTITIES
+    if keys is None or (by_month and not few):
+        return None, table.gather(change(stored))
+
+    partitions = _values(keys, "tenant_id")
+    theirs = stored.where(F.col("tenant_id").isin(partitions))
+    if not few:
+        return partitions, table.gather(change(theirs))
+
+    concerned = theirs.join(F.broadcast(keys), ENTITY_KEY, "left_semi").select(*stored.columns)
+    changed = change(concerned)
+    if by_month:
+        # An entity may leave one month for another.
+        changed = materialize(changed)
+        partitions = _values(union_all([concerned, changed]), MONTH)
+    neighbours = stored.where(F.col(table.partition_by[0]).isin(partitions))
+    others = neighbours.join(F.broadcast(keys), ENTITY_KEY, "left_anti")
+    return partitions, union_all([table.gather(changed), others])
+
+
+def _values(rows: DataFrame, partition_column: str) -> list[str]:
+    """The tenants or months of some rows: one short value per folder that a table can have."""
+    return [row[0] for row in rows.select(partition_column).distinct().collect()]

@@ -58,12 +58,9 @@ def _map_feed(raw: DataFrame, table: TableMapping, types: dict[str, str]) -> Dat
         f"missing_{required}": values[required].text.isNull(),
         UNDATED: fields["last_updated"].isNull(),
     }
-    mapped = rows.select(
-        *[F.expr(f"{raw_name} AS {name}") for name, raw_name in ORIGIN_COLUMNS.items()],
-        *[value.alias(name) for name, value in fields.items()],
-        F.get(names_where(defects), 0).alias("defect"),
-        raw_record(raw).alias("raw_record"),
-    )
+    findings = {"defect": F.get(names_where(defects), 0), "raw_record": raw_record(raw)}
+    columns = ORIGIN_COLUMNS | fields | findings
+    mapped = rows.select(*columns.values()).toDF(*columns)
     return mapped.withColumn("raw_record", F.expr("IF(defect IS NULL, NULL, raw_record)"))
 
 

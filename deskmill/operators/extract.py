@@ -103,7 +103,7 @@ def _nested_value(schema: StructType, path: str | None) -> SourceValue:
     if resolved is None:
         return typed_value(F.expr("CAST(NULL AS string)"), StringType())
     names, data_type = resolved
-    return typed_value(F.col(".".join(map(quoted, names))), data_type)
+    return typed_value(F.expr(".".join(map(quoted, names))), data_type)
 
 
 def typed_value(value: Column, data_type: DataType) -> SourceValue:

@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmill.jobs.backfill import backfill, open_backfills, reprocess_window
+from deskmill.jobs.backfill import Backfill, open_backfills, reprocess_window, run_backfill
 from deskmill.model import ENTITY_KEY, WAREHOUSE_TABLES
-from deskmill.operators.date_windows import CHUNK_DAYS, LOOKBACK_DAYS, DateWindows
+from deskmill.operators.date_windows import CHUNK_DAYS, DateWindows
 from deskmill.plans import SNAPSHOT_TIME
 from deskmill.reports import chunks, planning
 from deskmill.sources.lake import Lake
@@ -41,11 +41,11 @@ def backfill_run(
     start: datetime | None = None,
     end: datetime | None = None,
     chunk_days: int = CHUNK_DAYS,
+    load: bool = False,
 ) -> DataFrame:
-    """Load history, by default two years: master data whole and the rest in resumable chunks."""
-    end = end or now
-    windows = DateWindows(start or end - timedelta(days=LOOKBACK_DAYS), end, chunk_days)
-    return backfill(Lake(spark, data_dir, out_dir), windows, now, tenant, service, tables)
+    """Write history, by default two years, in resumable chunks; with `load`, merge it as well."""
+    job = Backfill(tenant, service, tables, start, end, chunk_days, load=load)
+    return run_backfill(Lake(spark, data_dir, out_dir), job, now)
 
 
 def backfill_reprocess_window(

@@ -1,4 +1,8 @@
-"""Streams that run until their input is used up. With the same `out_dir` they go on from there."""
+"""Streams over the files of an input table.
+
+Each runs until its input is used up, or without end on a schedule such as `every="15 minutes"`.
+With the same `out_dir` it goes on where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -12,66 +16,107 @@ from deskmill.streaming.runner import await_all
 
 
 def stream_canonical_transform(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Transform raw records into the canonical zone as they arrive, each exactly once."""
     lake = Lake(spark, data_dir, out_dir)
-    canonical.start_canonical_transform(lake, lake.stream("raw_records"), every).awaitTermination()
+    raw = lake.stream("raw_records", files_per_batch)
+    canonical.start_canonical_transform(lake, raw, every).awaitTermination()
     return canonical.outcome_ledger(lake).read().drop("fetched_at")
 
 
 def stream_upsert_contacts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the contacts current from a stream of raw records, skipping late ones."""
     lake = Lake(spark, data_dir, out_dir)
-    entities.start_upserts(lake, "contacts", lake.stream("raw_records"), every).awaitTermination()
+    raw = lake.stream("raw_records", files_per_batch)
+    entities.start_upserts(lake, "contacts", raw, every).awaitTermination()
     contacts = entities.live_table(lake, "contacts").read()
     return contacts.select("tenant_id", *CONTACTS.fields, "origin")
 
 
 def stream_ticket_history(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a type 2 ticket history fetch by fetch, skipping identical and late records."""
     lake = Lake(spark, data_dir, out_dir)
-    raw = label_nested_tickets(lake.stream("raw_tickets"))
+    raw = label_nested_tickets(lake.stream("raw_tickets", files_per_batch))
     entities.start_history(lake, "tickets", raw, every).awaitTermination()
     shown = ["record_version", "record_seq", "status", "priority", "actual_hours", "last_updated"]
     return entities.live_history(lake, "tickets").read().select(*ENTITY_KEY, *shown, *VALIDITY)
 
 
 def stream_ticket_state(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each ticket's latest state from the change feed, for a live board."""
     lake = Lake(spark, data_dir, out_dir)
-    entities.start_ticket_board(lake, lake.stream("raw_tickets"), every).awaitTermination()
+    raw = lake.stream("raw_tickets", files_per_batch)
+    entities.start_ticket_board(lake, raw, every).awaitTermination()
     return entities.ticket_board(lake).read()
 
 
 def stream_metric_windows(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Live five-minute metric windows per tenant, with points that come too late set aside."""
     lake = Lake(spark, data_dir, out_dir)
-    await_all(monitoring.start_metric_windows(lake, lake.stream("metric_points"), every))
+    points = lake.stream("metric_points", files_per_batch)
+    await_all(monitoring.start_metric_windows(lake, points, every))
     return monitoring.metric_windows(lake)
 
 
 def stream_error_alarm(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Raise an alarm when a function's share of error lines stays high for three periods."""
     lake = Lake(spark, data_dir, out_dir)
-    monitoring.start_error_alarms(lake, lake.stream("app_logs"), every).awaitTermination()
+    lines = lake.stream("app_logs", files_per_batch)
+    monitoring.start_error_alarms(lake, lines, every).awaitTermination()
     return monitoring.error_alarms(lake).read()
 
 
 def stream_job_progress(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Track every job's progress from the stream of chunk results."""
     lake = Lake(spark, data_dir, out_dir)
-    monitoring.start_job_progress(lake, lake.stream("chunk_results"), every).awaitTermination()
+    results = lake.stream("chunk_results", files_per_batch)
+    monitoring.start_job_progress(lake, results, every).awaitTermination()
     return monitoring.live_job_progress(lake)

@@ -107,9 +107,10 @@ class Lake:
         rows = reader.parquet(f"{escape_glob(self.data_dir)}/{{{name}.parquet}}")
         return self._spread(name, rows) if name.startswith("raw_") else rows
 
-    def warehouse_table(self, name: str) -> Table:
-        """A warehouse table of the output folder; they are all partitioned by tenant."""
-        return self.table(name, ["tenant_id"])
+    def warehouse_table(self, name: str, partition_by: str = "tenant_id") -> Table:
+        """A warehouse table of the output folder, partitioned as it is or else as given."""
+        found = Table.find(self.spark, f"{self.out_dir}/{name}")
+        return self.table(name, found.partition_by if found else [partition_by])
 
     def adopt(self, name: str) -> Table:
         """The warehouse table, first copied from the input folder if it isn't published yet."""

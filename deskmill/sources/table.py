@@ -224,8 +224,8 @@ class Table:
     def _scan(self, folders: list[str], schema_json: dict, layout: dict) -> DataFrame:
         schema = StructType.fromJson(schema_json)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls)
+            blank = F.lit(None).cast(schema.toNullable()).alias("row")
+            return self.spark.range(0).select(blank).select("row.*").limit(0)
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
         rows = self.spark.read.load(paths, layout["file_format"], schema, basePath=self.path)
         decoded = rows.withColumns(_recoded(schema, layout["partition_by"], _decode))

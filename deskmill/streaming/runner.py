@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskmill.runtime import scratch_scope
 from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.lake import Lake
+from deskmill.sources.storage import Folder
 from deskmill.sources.table import Step
 
 
@@ -26,15 +27,18 @@ def start_stream(
     Its checkpoint lies beside its tables. After a stop Spark replays the last batch under the same
     step, which tables that already took it ignore.
     """
+    checkpoint = Folder(lake.spark, f"{lake.out_dir}/stream_checkpoints/{name}")
 
     def handle(batch: DataFrame, number: int) -> None:
+        # Batch numbers start over with a new checkpoint, so its id is part of the step.
+        writer = f"{name}-{checkpoint.read_json('metadata')['id']}"
         with scratch_scope(lake.spark):
-            write(batch, Step(f"stream-{name}", number))
+            write(batch, Step(writer, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{lake.out_dir}/stream_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint.path)
         .foreachBatch(handle)
         .trigger(**trigger)
         .start()

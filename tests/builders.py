@@ -113,7 +113,11 @@ class Site:
             folder = Path(self.data_dir, f"{name}.parquet")
             folder.mkdir(exist_ok=True)
             table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-            pq.write_table(table, folder / f"part-{next(_numbers):06d}.parquet")
+            number = next(_numbers)
+            file = folder / f"part-{number:06d}.parquet"
+            pq.write_table(table, file)
+            # Streams take files by age, and two written in the same millisecond would tie.
+            os.utime(file, (0, NOW.timestamp() + number))
 
     def run(self, plan, **parameters) -> DataFrame:
         return plan(self.spark, self.data_dir, out_dir=self.out_dir, **parameters)

@@ -106,5 +106,6 @@ def test_a_job_vanishes_when_its_only_chunk_moves_on(site):
     attempt = {"chunk_id": "c", "status": "failed", "records_processed": 1, "ended_at": june(1)}
     for number, job in ((2, "first"), (3, "second"), (1, "first")):
         site.put(chunk_results=[attempt | {"attempt": number, "job_id": job}])
-        progress = site.run(streams.stream_job_progress)
+    progress = site.run(streams.stream_job_progress, files_per_batch=1)
+    assert len(site.lake.table("seen_attempts").folders) == 3
     assert rows_of(progress, "job_id", "records_processed") == [("second", 3)]

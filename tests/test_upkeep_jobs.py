@@ -5,14 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from deskmill.jobs import migration
-from deskmill.jobs.backfill import backfill as run_backfill
+from deskmill.jobs import migration, rewrite
+from deskmill.jobs.backfill import Backfill, run_backfill
 from deskmill.jobs.maintenance import compact_table, maintain_history
 from deskmill.jobs.runs import run_history
-from deskmill.operators.date_windows import DateWindows
 from deskmill.plans import backfill, history, warehouse
 from deskmill.plans.catalog import PLANS
-from tests.builders import NOW, Stop, june, psa_service, raw, rows_of, stored, version
+from tests.builders import NOW, Stop, frame, june, psa_service, raw, rows_of, stored, version
 
 
 @pytest.fixture
@@ -76,6 +75,11 @@ def test_a_migration_stopped_while_removing_can_be_finished(stocked, stop_before
     assert set(rows_of(report.drop("table_name"))) == {(3, 2, 1, june(2), 1, 1, True)}
     assert rows_of(stocked.lake.read("tickets"), "tenant_id") == [("a-it",)]
 
+    shared = stocked.lake.warehouse_table("contacts")
+    shared.append(frame(stocked.spark, "contacts", [stored("late", 3)]))
+    with pytest.raises(migration.MigrationError, match="new rows"):
+        migration.migrate_tenant(stocked.lake, "a", ["contacts"])
+
 
 def test_a_tenant_stays_if_its_copy_cannot_be_verified(stocked, monkeypatch):
     rows = stocked.lake.read("companies")
@@ -95,20 +99,19 @@ def entry(entry_id, changed, entered, hours=1):
 def test_a_resumed_backfill_does_not_redo_finished_chunks(site, stop_before):
     entered = [1, 10.5, 11, 25, 26, None]
     site.put(raw_records=[entry(n, 1, day) for n, day in enumerate(entered)])
-    windows = DateWindows(june(1), june(26), days=10)
-
-    def run():
-        return run_backfill(site.lake, windows, NOW, "a", "psa", ["time_entries"], 1)
+    job = Backfill("a", "psa", ["time_entries"], june(1), None, 10, chunks_per_write=1, load=True)
 
     stop_before("progress/time_entries", skip=1)
     with pytest.raises(Stop):
-        run()
-    assert rows_of(run()) == [("a", "psa", "time_entries", False, 3, 3, 4, 2, 2)]
+        run_backfill(site.lake, job, now=june(26))
+    resumed_later = run_backfill(site.lake, job, now=NOW)
+    assert rows_of(resumed_later) == [("a", "psa", "time_entries", False, 3, 3, 4, 2, 2)]
+    assert site.lake.read("time_entries").count() == 4
 
     (folder,) = Path(site.out_dir, "backfills").iterdir()
     written = site.lake.read(f"backfills/{folder.name}/time_entries")
     assert rows_of(written, "id", "chunk_number") == [("0", 1), ("1", 1), ("2", 2), ("3", 3)]
-    assert len(list(folder.glob("time_entries/write=*"))) == windows.count
+    assert len(list(folder.glob("time_entries/write=*"))) == 3
     (metadata,) = folder.glob("metadata/write=*/*.json")
     assert json.loads(metadata.read_text())["records_processed"] == 4
 
@@ -132,8 +135,22 @@ def test_reprocessing_rewrites_only_the_months_it_affects(site):
 
     for _ in range(2):
         site.run(backfill.backfill_reprocess_window)
-        table = site.lake.table("by_month/time_entries")
+        table = site.lake.warehouse_table("time_entries")
         hours = rows_of(table.read(), "id", "actual_hours")
         assert hours == [("far", 1), ("moves in", 3), ("newer", 1), ("tie", 2)]
     untouched = {file for file in table.read(1).inputFiles() if "month=2024-11" in file}
     assert untouched and untouched < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("few_entities", [0, rewrite.FEW_ENTITIES])
+def test_other_jobs_go_on_with_a_table_that_is_kept_by_month(site, monkeypatch, few_entities):
+    rows = [stored("1", 1, date_entered=june(-40), tenant_id=tenant) for tenant in "ab"]
+    site.put(time_entries=rows, raw_records=[entry(1, 2, -100)])
+    site.run(backfill.backfill_reprocess_window)
+
+    monkeypatch.setattr(rewrite, "FEW_ENTITIES", few_entities)
+    site.run(warehouse.merge_time_entries_type1)
+    table = site.lake.warehouse_table("time_entries")
+    assert rows_of(table.read(), "tenant_id", "month") == [("a", "2025-02"), ("b", "2025-04")]
+    migration.migrate_tenant(site.lake, "a", ["time_entries"])
+    assert rows_of(table.read(), "tenant_id") == [("b",)]
