@@ -9,6 +9,9 @@ from datetime import date, datetime, timezone
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
+
+from deskmill.plans import SAMPLE_TENANT, SNAPSHOT_TIME
 from deskmill.plans.catalog import PLANS
 from deskmill.session import build_session
 
@@ -29,7 +32,7 @@ def flag(text: str) -> bool:
 _READERS = {datetime: moment, date: date.fromisoformat, bool: flag}
 
 
-def _option(annotation: Any) -> dict[str, Any]:
+def _reader(annotation: Any) -> dict[str, Any]:
     """How to read a parameter of that type. An optional one is unset by giving it empty text."""
     kinds = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
     if get_origin(kinds[0]) is Sequence:
@@ -42,32 +45,40 @@ def _option(annotation: Any) -> dict[str, Any]:
     return {"type": optional if NoneType in kinds else read}
 
 
+def _default(parameter: inspect.Parameter) -> dict[str, Any]:
+    """A plan's own default, except that real runs get neither the sample's time nor its tenant."""
+    if parameter.default == SAMPLE_TENANT:
+        return {"required": True}
+    default = "now" if parameter.default == SNAPSHOT_TIME else parameter.default
+    return {"default": default, "help": "default: %(default)s"}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deskmill", description=__doc__)
     commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in PLANS.items():
-        command = commands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
+        summary = plan.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=plan.__doc__)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
-        hints = get_type_hints(plan)
         for parameter in inspect.signature(plan).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
-                    help="default: %(default)s",
-                    **_option(hints[parameter.name]),
-                )
+                hint = get_type_hints(plan)[parameter.name]
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, **_reader(hint), **_default(parameter))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     plan, master, save, show = (options.pop(key) for key in ("plan", "master", "save", "show"))
-    result = PLANS[plan](build_session(master), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=40)
+    try:
+        result = PLANS[plan](build_session(master), **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=40)
+    except (AnalysisException, ValueError) as error:
+        raise SystemExit(f"deskmill {plan}: {error}") from error

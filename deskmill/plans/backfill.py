@@ -18,14 +18,21 @@ from deskmill.sources.lake import Lake
 def backfill_detect(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Open a backfill job for each newly added service that has none under way."""
+    """Make sure that a service added in the last day gets its history loaded.
+
+    Returns the pending jobs that it opened. A service whose backfill is waiting or running gets
+    none.
+    """
     return open_backfills(Lake(spark, data_dir, out_dir), now)
 
 
 def backfill_plan(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The numbered date windows in which each enabled endpoint's history would be loaded."""
+    """Lay out the work of a backfill before running it.
+
+    One row per enabled endpoint and date window; master data gets a single row without bounds.
+    """
     return planning.backfill_windows(Lake(spark, data_dir).read("tenant_services"), now)
 
 
@@ -43,7 +50,11 @@ def backfill_run(
     chunk_days: int = CHUNK_DAYS,
     load: bool = False,
 ) -> DataFrame:
-    """Write history, by default two years, in resumable chunks; with `load`, merge it as well."""
+    """Write past records in chunks that a stopped run needn't repeat; by default two years.
+
+    One row per tenant, service and table, with its chunks and the records inside and outside the
+    range. With `load`, they are merged into the warehouse too.
+    """
     job = Backfill(tenant, service, tables, start, end, chunk_days, load=load)
     return run_backfill(Lake(spark, data_dir, out_dir), job, now)
 
@@ -57,7 +68,10 @@ def backfill_reprocess_window(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """Reload one window of time entries, by default the last 30 days, and replace only that."""
+    """Redo a stretch of time entries, as after a mapping was corrected; by default 30 days.
+
+    Returns the entries of the window, each marked as reprocessed or stored.
+    """
     end = end or now
     start = start or end - timedelta(days=CHUNK_DAYS)
     window = reprocess_window(Lake(spark, data_dir, out_dir), "time_entries", start, end, now)
@@ -68,12 +82,19 @@ def backfill_reprocess_window(
 def backfill_window_coverage(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Stored tickets and time entries per tenant and backfill window, which exposes gaps."""
+    """Find the stretches of history that a backfill may have missed.
+
+    One row per transactional table, tenant and window, with its live records and the length of the
+    empty run that it lies in.
+    """
     tables = Lake(spark, data_dir).warehouse(["tickets", "time_entries"])
     return planning.window_coverage(tables, DateWindows.before(now))
 
 
 def backfill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chunks done, records, errors and status of each backfill job per table."""
+    """See how far each backfill got.
+
+    One row per backfill job and table, with its completed chunks, records and errors.
+    """
     lake = Lake(spark, data_dir)
     return chunks.backfill_progress(lake.read("processing_jobs"), lake.read("chunk_results"))

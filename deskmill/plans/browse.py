@@ -27,7 +27,10 @@ def tenant_ticket_query(
     descending: bool = True,
     limit: int = 100,
 ) -> DataFrame:
-    """One tenant's first current tickets that meet a condition, typed for the API."""
+    """Answer one tenant's request for tickets.
+
+    Its first current rows that meet the SQL condition, with times as text as the API sends them.
+    """
     order = [F.desc(order_by) if descending else F.asc(order_by), insert_order().desc(), "id"]
     found = tenant_query(Lake(spark, data_dir).read("tickets"), tenant, where, order, limit)
     fields = ["summary", "status", "priority", "company_name", "actual_hours", "approved"]
@@ -44,7 +47,11 @@ def company_list_pages(
     page: int | None = None,
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Search every tenant's companies and split the hits into numbered pages."""
+    """The company search of every tenant.
+
+    One row per live company whose name or identifier holds the search text, with its place and page
+    by name.
+    """
     companies = Lake(spark, data_dir).read("companies")
     return lists.list_companies(companies, search, status, page, limit)
 
@@ -59,7 +66,10 @@ def contact_list_pages(
     page: int | None = None,
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The contacts of every company in numbered pages."""
+    """The contact list of every company.
+
+    One row per live contact that names a company, with its place and page by name.
+    """
     contacts = Lake(spark, data_dir).read("contacts")
     return lists.list_contacts(contacts, search, company_id, status, page, limit, per_company=True)
 
@@ -77,7 +87,10 @@ def ticket_list_page(
     page: int = 1,
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
-    """One page of a filtered ticket search for every tenant, with the number of hits."""
+    """The ticket search of every tenant.
+
+    One page of the live tickets that pass the filters, newest first, with the number of all hits.
+    """
     tickets = Lake(spark, data_dir).read("tickets")
     hits = lists.list_tickets(
         tickets, search, company_id, status, priorities, first_day, last_day, page, limit
@@ -100,7 +113,10 @@ def time_entry_list_pages(
     page: int | None = None,
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Every tenant's time entries in numbered pages, newest first."""
+    """The time sheet of every tenant.
+
+    One row per live entry that passes the filters, with its place and page, newest first.
+    """
     entries = Lake(spark, data_dir).read("time_entries")
     return lists.list_time_entries(
         entries, ticket_id, member_id, company_id, first_day, last_day, billable, page, limit
@@ -110,12 +126,20 @@ def time_entry_list_pages(
 def company_detail(
     spark: SparkSession, data_dir: str, *, tenant: str | None = None, company_id: str | None = None
 ) -> DataFrame:
-    """Every company, or one, with its contacts, tickets and logged hours."""
+    """A customer at a glance.
+
+    One row per company, or just the one asked for, with its contacts, tickets, hours and newest
+    ticket ids.
+    """
     return details.company_details(Lake(spark, data_dir).warehouse(), tenant, company_id)
 
 
 def ticket_detail(
     spark: SparkSession, data_dir: str, *, tenant: str | None = None, ticket_id: str | None = None
 ) -> DataFrame:
-    """Every ticket, or one, with its company's and contact's present names and its work."""
+    """A ticket at a glance.
+
+    One row per ticket, or just the one asked for, with the work on it. Names come from the company
+    and contact tables, as the ticket's copies go stale.
+    """
     return details.ticket_details(Lake(spark, data_dir).warehouse(), tenant, ticket_id)

@@ -22,70 +22,111 @@ def _transformed(lake: Lake, table: str, now: datetime) -> DataFrame:
 def transform_companies(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Write every service's company records to the canonical zone."""
+    """Bring the company records of all services into one schema.
+
+    Returns the batch that was added to the canonical zone. Records without an id or a name go to
+    quarantine.
+    """
     return _transformed(Lake(spark, data_dir, out_dir), "companies", now)
 
 
 def transform_contacts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Write every service's contact records to the canonical zone."""
+    """Bring the contact records of all services into one schema.
+
+    Returns the batch that was added to the canonical zone. Records without an id or a first name go
+    to quarantine.
+    """
     return _transformed(Lake(spark, data_dir, out_dir), "contacts", now)
 
 
 def transform_tickets(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Write nested tickets and JSON incidents to the canonical zone in one schema."""
+    """Bring nested tickets and JSON incidents into one schema.
+
+    Returns the batch that was added to the canonical zone. Records without an id or a summary go to
+    quarantine.
+    """
     return _transformed(Lake(spark, data_dir, out_dir), "tickets", now)
 
 
 def transform_time_entries(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Write every service's time records to the canonical zone."""
+    """Bring the time records of all services into one schema.
+
+    Returns the batch that was added to the canonical zone. Records without an id or hours go to
+    quarantine; unreadable hours become null.
+    """
     return _transformed(Lake(spark, data_dir, out_dir), "time_entries", now)
 
 
 def mapping_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the mappings before a run: SCD types, field types, fields without type or source."""
+    """Catch mistakes in the mappings before they reach data.
+
+    One row per canonical table: whether its SCD type is the usual one, and its fields with no type,
+    an unknown type or no source.
+    """
     return conformance.mapping_problems(Lake(spark, data_dir).read("field_mappings"))
 
 
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each mapped path finds a value, exactly or only by ignoring case."""
+    """Find mapped paths that seldom or never match.
+
+    One row per endpoint and field, counting the records in which the path hits exactly, hits only
+    in another case, or misses.
+    """
     lake = Lake(spark, data_dir)
     return conformance.path_coverage(lake.raw_records(), lake.mappings.values())
 
 
 def conform_errors(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write down the values that type conversion would silently turn into nulls."""
+    """Make visible the times and numbers that conversion turns into null.
+
+    One row per record and lost value, published as `conversion_errors`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     errors = conformance.conversion_errors(lake.raw_records(), lake.mappings.values())
     return lake.publish("conversion_errors", errors)
 
 
 def conform_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand-entered acquisition dates and birthdays as real dates."""
+    """Read the acquisition dates and birthdays that people typed by hand.
+
+    One row per company or contact record. A slashed date is taken month first where that is
+    possible.
+    """
     return conformance.hand_entered_dates(Lake(spark, data_dir).raw_records())
 
 
 def conform_numbers_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies' loosely typed staff counts, revenues and lead flags in their proper types."""
+    """Read staff counts, revenues and lead flags, however a company record spells them.
+
+    One row per record, naming the fields that had a value but couldn't be read.
+    """
     return conformance.typed_fields(Lake(spark, data_dir).raw_records())
 
 
 def normalize_datetimes(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Raw tickets' change times in one ISO form, with each record's age."""
+    """Put raw tickets' change times into one spelling, so that they compare as text.
+
+    One row per record, with its age in seconds. Text in an unknown form is kept.
+    """
     return conformance.change_times(Lake(spark, data_dir).read("raw_tickets"), now)
 
 
 def validate_companies(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Check raw companies for an id, a name and valid dates, and keep those that fail."""
+    """Tell tenants which of their company records need fixing.
+
+    One row per record with its errors: no id, no name or an invalid date. Failing records are kept
+    in `validation/companies`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     verdicts = validation.check_companies(lake.raw_records(), lake.mappings["companies"])
     return write_verdicts(lake, "companies", verdicts)
@@ -94,7 +135,11 @@ def validate_companies(
 def validate_contacts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Check raw contacts for an id, both names and a proper email, and keep those that fail."""
+    """Tell tenants which of their contact records need fixing.
+
+    One row per record with its errors: no id, a missing name or a malformed email. Failing records
+    are kept in `validation/contacts`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     verdicts = validation.check_contacts(lake.raw_records(), lake.mappings["contacts"])
     return write_verdicts(lake, "contacts", verdicts)
@@ -103,7 +148,11 @@ def validate_contacts(
 def validate_tickets(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Check raw tickets for required fields, and score their completeness and dates."""
+    """Judge how well each raw ticket is filled in.
+
+    One row per record, with its blank fields, its invalid dates and a score for each. Those without
+    an id or summary fail and are kept in `validation/tickets`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     return write_verdicts(lake, "tickets", validation.check_tickets(lake.read("raw_tickets")))
 
@@ -111,12 +160,19 @@ def validate_tickets(
 def validate_time_entries(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Check raw time records for an id and plausible hours, and keep those that fail."""
+    """Catch time records that would distort billing.
+
+    One row per record with its errors, and a warning above 24 hours. Failing records are kept in
+    `validation/time_entries`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     verdicts = validation.check_time_entries(lake.raw_records(), lake.mappings["time_entries"])
     return write_verdicts(lake, "time_entries", verdicts)
 
 
 def validate_tenant_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every tenant's settings for required values and a safe tenant id."""
+    """Find tenant settings that a sync couldn't work with.
+
+    One row per tenant and service with its errors: an unsafe id, no company name, or not enabled.
+    """
     return validation.check_tenant_settings(Lake(spark, data_dir).read("tenant_services"))

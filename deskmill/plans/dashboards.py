@@ -15,14 +15,21 @@ from deskmill.sources.lake import Lake
 def dashboard_summary(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Total, current and recent records of the four entities, per tenant and period."""
+    """The counters at the top of a dashboard.
+
+    One row per tenant, entity and period, with its stored rows, live entities and recent ones.
+    """
     return dashboards.entity_counts(Lake(spark, data_dir).warehouse(), now)
 
 
 def ticket_status_distribution(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, chart: bool = False
 ) -> DataFrame:
-    """Tickets and hours by status per tenant and period; with `chart`, as name and value rows."""
+    """Where a tenant's tickets stand.
+
+    One row per tenant, period of creation and status, with tickets and hours; with `chart`, just
+    name and value.
+    """
     counts = dashboards.status_distribution(Lake(spark, data_dir).read("tickets"), now)
     if chart:
         return dashboards.chart_rows(counts, "status", "ticket_count", ["tenant_id", "period"])
@@ -37,7 +44,10 @@ def top_companies(
     period: str = "30d",
     limit: int = 10,
 ) -> DataFrame:
-    """Each tenant's busiest companies of a period, by tickets and by hours."""
+    """The customers that keep a tenant busiest.
+
+    Two rankings per tenant, by tickets created in the period and by the hours on those.
+    """
     lake = Lake(spark, data_dir)
     tickets, companies = lake.read("tickets"), lake.read("companies")
     return dashboards.busiest_companies(tickets, companies, now, period, limit)
@@ -46,28 +56,42 @@ def top_companies(
 def time_entry_summary(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, period: str = "30d"
 ) -> DataFrame:
-    """Total and billable hours of a period per member, company and work type."""
+    """Where a tenant's hours went, and how many can be billed.
+
+    One row per tenant and member, company or work type with entries in the period.
+    """
     return dashboards.hours_by_group(Lake(spark, data_dir).read("time_entries"), now, period)
 
 
 def time_daily_summary(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, period: str = "30d"
 ) -> DataFrame:
-    """Each tenant's billable and other hours per day of a period."""
+    """A tenant's workload day by day.
+
+    One row per tenant and day with work, split into billable and other hours.
+    """
     return dashboards.hours_by_day(Lake(spark, data_dir).read("time_entries"), now, period)
 
 
 def ticket_trend(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, days: int = 30
 ) -> DataFrame:
-    """Tickets created per day, with how many are closed and their mean hours."""
+    """Whether demand is rising.
+
+    One row per tenant and day with new tickets, with how many of them are closed and their mean
+    hours.
+    """
     return dashboards.tickets_by_day(Lake(spark, data_dir).read("tickets"), now, days)
 
 
 def company_analytics(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Companies changed this year per tenant, with staff and revenue from their raw records."""
+    """The size of a tenant's customer base.
+
+    One row per tenant, over its companies changed this year. Staff and revenue come from raw
+    records, as the warehouse doesn't store them.
+    """
     lake = Lake(spark, data_dir)
     fields = ["status", "number_of_employees", "annual_revenue"]
     records = loadable_records([lake.raw_records()], lake.mappings["companies"], fields)
@@ -77,6 +101,10 @@ def company_analytics(
 def kpi_period_change(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, days: int = 30
 ) -> DataFrame:
-    """Each tenant's KPI cards: the latest period against the one before."""
+    """Whether the last `days` days went better than those before.
+
+    Three cards per tenant: tickets created, tickets closed and hours logged, each with its change
+    and its text for display.
+    """
     lake = Lake(spark, data_dir)
     return dashboards.kpi_cards(lake.read("tickets"), lake.read("time_entries"), now, days)

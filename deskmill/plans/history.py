@@ -24,7 +24,11 @@ MID_JUNE = datetime(2025, 6, 15, tzinfo=timezone.utc)
 
 
 def ticket_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint each arriving ticket record and class it as new, changed, identical or late."""
+    """Show what each fetched ticket record really brings.
+
+    One row per record with its fingerprint, classed as new, changed, identical or late against the
+    newest state that arrived before it.
+    """
     lake = Lake(spark, data_dir)
     return detect_changes(loadable_records([lake.raw_tickets()], lake.mappings["tickets"]))
 
@@ -32,7 +36,10 @@ def ticket_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_history_build(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Build a complete type 2 history from the raw ticket feed, despite repeats and late rows."""
+    """Reconstruct the ticket history from the raw feed alone, by the source's own change times.
+
+    One row per version, without gaps or overlaps, whatever order the records came in.
+    """
     lake = Lake(spark, data_dir, out_dir)
     built = rebuild_history(lake, "tickets", [lake.raw_tickets()])
     return built.select(*ENTITY_KEY, "record_version", "record_seq", *TICKET_OVERVIEW, *VALIDITY)
@@ -41,12 +48,19 @@ def ticket_history_build(
 def scd_integrity(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Each tenant's history defects and versions past retention, with a verdict."""
+    """Tell whether a tenant's ticket history can be trusted.
+
+    One row per tenant, counting tickets with several current rows, versions without an end, future
+    starts and backward ranges.
+    """
     return history.integrity(Lake(spark, data_dir).read("tickets"), now)
 
 
 def scd_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the ticket history: overall, per tenant and per current version number."""
+    """Watch the ticket history grow.
+
+    Current and past rows in total and per tenant, and current rows per version number.
+    """
     return history.statistics(Lake(spark, data_dir).read("tickets"))
 
 
@@ -58,7 +72,11 @@ def scd_maintenance(
     now: datetime = SNAPSHOT_TIME,
     retention_years: int = RETENTION_YEARS,
 ) -> DataFrame:
-    """Close orphans and overlaps in the ticket history, and purge versions past retention."""
+    """The routine upkeep of the ticket history.
+
+    Gives open-ended old versions an end, leaves each ticket one current row and drops versions past
+    retention. Returns the remaining rows with each one's `action`.
+    """
     remaining = maintain_history(Lake(spark, data_dir, out_dir), "tickets", now, retention_years)
     return remaining.select("row_seq", *ENTITY_KEY, "record_version", "status", *VALIDITY, "action")
 
@@ -71,7 +89,11 @@ def scd_overlap_repair(
     now: datetime = SNAPSHOT_TIME,
     passes: int | None = None,
 ) -> DataFrame:
-    """Expire the oldest of a ticket's current rows, pass after pass, until at most one is left."""
+    """Resolve tickets with several current rows by expiring the oldest first.
+
+    Returns the expired rows with the pass that took each. Rows that began at the same moment go
+    together.
+    """
     expired = repair_oldest_first(Lake(spark, data_dir, out_dir), "tickets", now, passes)
     return expired.select(
         "row_seq", *ENTITY_KEY, "effective_date", "expiration_date", "pass_no", "current_left"
@@ -79,30 +101,49 @@ def scd_overlap_repair(
 
 
 def tickets_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = MID_JUNE) -> DataFrame:
-    """Every ticket as the warehouse knew it at a past moment."""
+    """Look at the tickets as they stood at a past moment.
+
+    One row per ticket that had a valid version then. `valid_rows` above 1 points to a damaged
+    history.
+    """
     values = ["row_seq", "record_version", *TICKET_OVERVIEW, "effective_date"]
     return snapshot(Lake(spark, data_dir).read("tickets"), moment, values)
 
 
 def time_entries_ticket_at_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time entry with the version of its ticket that was valid when the work began."""
+    """Relate work to the status, priority and owner that its ticket had at the time.
+
+    One row per live time entry on a ticket; `matched` is false if no version was valid when it
+    began.
+    """
     lake = Lake(spark, data_dir)
     return history.entries_with_ticket_version(lake.read("time_entries"), lake.read("tickets"))
 
 
 def ticket_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which field changed between versions of a ticket, from what to what, and by whom."""
+    """Answer who changed what on a ticket, and when.
+
+    One row per stored version and audited field that differs from the version before.
+    """
     return history.field_changes(Lake(spark, data_dir).read("tickets"))
 
 
 def ticket_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each tenant's tickets stay in each status."""
+    """Find where tickets wait.
+
+    One row per tenant and status, with its finished and open stays and the hours that the finished
+    ones took.
+    """
     return history.status_durations(Lake(spark, data_dir).read("tickets"))
 
 
 def ticket_backlog_daily(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, days: int = 90
 ) -> DataFrame:
-    """How many tickets each tenant had open and overdue at the start of each recent day."""
+    """Show whether a tenant's backlog is growing.
+
+    One row per tenant and day, with the tickets that were known, open and overdue at that day's
+    start.
+    """
     last_day = now.astimezone(timezone.utc).date()
     return history.daily_backlog(Lake(spark, data_dir).read("tickets"), last_day, days)

@@ -17,7 +17,11 @@ from deskmill.sources.rules import read_alarm_rules
 def job_result_rollup(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Close each run: roll its chunks up to tenants and record the job's final status."""
+    """Settle the outcome of runs from what their chunks reported.
+
+    One row per job, with the tenants that succeeded and failed. The status is upserted into
+    `job_statuses`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     return closing.close_jobs(lake, lake.read("chunk_results"))
 
@@ -25,55 +29,87 @@ def job_result_rollup(
 def chunk_completion_rollup(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """The files of completed chunks per job and source table, for the transform to read next."""
+    """Hand the output of finished fetches on to the transform.
+
+    One row per job, tenant, service and table with its files, which are also published as
+    `files_to_transform`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     return closing.hand_over_files(lake, lake.read("chunk_results"))
 
 
 def chunk_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a stop: the unfinished chunks, where each resumes and whether to retry it."""
+    """Pick up fetching where it broke off.
+
+    One row per unfinished chunk, with its next offset and whether to continue, retry or give up.
+    """
     return chunks.resume_plan(Lake(spark, data_dir).read("chunk_results"))
 
 
 def chunk_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each tenant's failed chunks a retry recovered, and how quickly."""
+    """Tell whether retries work.
+
+    One row per tenant with failed chunks: how many were completed later, and how long after the
+    first failure.
+    """
     return chunks.recovery_times(Lake(spark, data_dir).read("chunk_results"))
 
 
 def chunk_metric_facts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write chunk results as long metric rows with dimensions and units."""
+    """Feed chunk results to the metric store.
+
+    One row per attempt and metric, with its dimensions and unit, published as `chunk_metrics`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     return lake.publish("chunk_metrics", chunks.metric_facts(lake.read("chunk_results")))
 
 
 def job_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's real record count, throughput and API efficiency."""
+    """Compare runs by speed and by their use of the services' APIs.
+
+    One row per job. Where a job reported no records itself, its chunks' count is used.
+    """
     lake = Lake(spark, data_dir)
     return runs.performance(lake.read("processing_jobs"), lake.read("chunk_results"))
 
 
 def tenant_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tenant's daily records per minute and API calls per record, against the speed goal."""
+    """Find tenants whose syncs are slow.
+
+    One row per tenant and day, with records per minute rated against the goal, and API calls per
+    record.
+    """
     return runs.throughput_by_tenant(Lake(spark, data_dir).read("chunk_results"))
 
 
 def tenant_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost of all runs charged to tenants, and each tenant's cost per record."""
+    """Tell what each tenant costs to serve.
+
+    One row per tenant. Shared runs are split by records, so the rows add up to the cost of all
+    runs.
+    """
     lake = Lake(spark, data_dir)
     return runs.cost_by_tenant(lake.read("processing_jobs"), lake.read("chunk_results"))
 
 
 def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily share of finished runs that met the time limit of their size class."""
+    """Report on the promise that 95 percent of syncs finish in time.
+
+    One row per day and size class. A run that failed, wholly or in part, counts as late.
+    """
     return runs.compliance_by_day(Lake(spark, data_dir).read("processing_jobs"))
 
 
 def job_duration_model(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Predict the last day's run times from earlier runs, and publish the error."""
+    """Forecast run times from experience.
+
+    Trains on the syncs before the last day and returns one row per sync since. The error is
+    published as `duration_error`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     scored = durations.holdout_predictions(lake.read("processing_jobs"), now - timedelta(days=1))
     shown = ["job_id", "table_name", "tenant_count", "actual_seconds", "predicted_seconds"]
@@ -85,55 +121,89 @@ def job_duration_model(
 def daily_log_analysis(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Write yesterday's log report: frequent errors, time per operation, memory per function."""
+    """The morning digest of yesterday's log.
+
+    Three sections: the most frequent errors by type and tenant, time per operation, and memory per
+    function.
+    """
     lake = Lake(spark, data_dir, out_dir)
     yesterday = now.astimezone(timezone.utc).date() - timedelta(days=1)
     return closing.write_daily_log_report(lake, lake.read("app_logs"), yesterday)
 
 
 def error_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tenant's logged errors as API, processing, infrastructure or other errors."""
+    """Tell whether a tenant's trouble lies with its service, its data or the platform.
+
+    One row per tenant and category of logged errors, with its share and when it was first and last
+    seen.
+    """
     return logs.errors_by_category(Lake(spark, data_dir).read("app_logs"))
 
 
 def api_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Response time and throughput of source API calls per endpoint and status code."""
+    """Find the slow endpoints of the services.
+
+    One row per endpoint, and one per endpoint and status code, with response times and records per
+    second.
+    """
     return logs.api_calls(Lake(spark, data_dir).read("app_logs"))
 
 
 def function_memory_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of its memory each function used per day, to size the allocations."""
+    """Size the memory of the fetching functions.
+
+    One row per function and day, with the share of its allocation that it used and how often it
+    came near the limit.
+    """
     return logs.memory_use(Lake(spark, data_dir).read("app_logs"))
 
 
 def slow_operations(
     spark: SparkSession, data_dir: str, *, seconds: float = logs.SLOW_SECONDS, limit: int = 100
 ) -> DataFrame:
-    """The most recent operations that took too long."""
+    """Somewhere to start when things feel slow.
+
+    The latest log lines whose operation took longer than `seconds`.
+    """
     return logs.latest_slow_operations(Lake(spark, data_dir).read("app_logs"), seconds, limit)
 
 
 def metric_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum, mean and extremes of every metric per minute, five minutes and hour."""
+    """The series behind the monitoring charts.
+
+    One row per metric, table and window of one, five or sixty minutes, with count, sum, mean and
+    extremes.
+    """
     return metrics.window_statistics(Lake(spark, data_dir).read("metric_points"))
 
 
 def metric_percentiles_approx(
     spark: SparkSession, data_dir: str, *, metric: str = "ChunkProcessingTime"
 ) -> DataFrame:
-    """Estimated 95th and 99th percentiles of a metric per five minutes, hour and day."""
+    """The slow tail of a metric, which its mean hides.
+
+    One row per window of five minutes, an hour or a day, with estimates of the 95th and 99th
+    percentile.
+    """
     return metrics.window_percentiles(Lake(spark, data_dir).read("metric_points"), metric)
 
 
 def hourly_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tenant's hourly success rate of chunk processing, beside that of the hour before."""
+    """Spot the hour in which a tenant's chunks began to fail.
+
+    One row per tenant and hour with activity, beside the rate of the hour directly before.
+    """
     return metrics.success_by_hour(Lake(spark, data_dir).read("metric_points"))
 
 
 def metric_alarms(
     spark: SparkSession, data_dir: str, *, environment: str = "dev", rules_file: str | None = None
 ) -> DataFrame:
-    """Evaluate the M-of-N quality alarms over every five-minute period."""
+    """Replay the alarms over the metric history.
+
+    One row per series with a rule and five-minute period, saying whether it breaches and whether
+    the alarm is on.
+    """
     rules = read_alarm_rules(spark, rules_file) if rules_file else metrics.alarm_rules(environment)
     return metrics.alarm_states(Lake(spark, data_dir).read("metric_points"), rules)
 
@@ -145,5 +215,9 @@ def metric_anomaly_detection(
     minutes: int = PERIOD_MINUTES,
     cutoff: float = metrics.ANOMALY_SCORE,
 ) -> DataFrame:
-    """Learn what is normal for each metric series, and flag the periods that depart from it."""
+    """Find incidents for which nobody has set a threshold.
+
+    One row per series and period, with the band that is normal for it, a signed score and
+    `is_anomaly`.
+    """
     return metrics.anomalies(Lake(spark, data_dir).read("metric_points"), minutes, cutoff)

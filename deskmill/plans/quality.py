@@ -30,7 +30,11 @@ def quality_monitor_run(
     tables: Sequence[str] = WAREHOUSE_TABLES,
     rules_file: str | None = None,
 ) -> DataFrame:
-    """Score all four stages, publish metrics and alerts, and roll the health scores up."""
+    """The scheduled health check of ingestion, transformation, loading and validation.
+
+    Publishes metrics and alerts, and returns mean scores per stage and table, with `ALL` for the
+    totals.
+    """
     rules = read_alert_rules(spark, rules_file) if rules_file else ALERT_RULES
     return monitor.monitor(Lake(spark, data_dir, out_dir), now, tables, rules).health
 
@@ -44,7 +48,11 @@ def quality_alerts(
     tables: Sequence[str] = WAREHOUSE_TABLES,
     rules_file: str | None = None,
 ) -> DataFrame:
-    """The quality thresholds that each table breaks at each stage."""
+    """Run the health check and return what needs attention.
+
+    One row per stage, table and figure beyond its limit. Fails if a stage can't be scored, so that
+    silence means health.
+    """
     rules = read_alert_rules(spark, rules_file) if rules_file else ALERT_RULES
     findings = monitor.monitor(Lake(spark, data_dir, out_dir), now, tables, rules)
     if findings.failures:
@@ -55,46 +63,69 @@ def quality_alerts(
 def ingestion_quality(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Score the last day's ingestion per table by job success and error rates."""
+    """Rate how well the last day's fetching went.
+
+    One row per table, from the share of its jobs that completed and their errors per record.
+    """
     return monitor.score_ingestion(Lake(spark, data_dir), now, WAREHOUSE_TABLES)
 
 
 def transformation_quality(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Score the last day's transformation per table by failed calls and unmappable records."""
+    """Rate how well the last day's records could be mapped.
+
+    One row per table, from the share of invocations without error and of records that are loadable.
+    """
     return monitor.score_transformation(Lake(spark, data_dir), now, WAREHOUSE_TABLES)
 
 
 def loading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each warehouse table by its share of duplicated keys."""
+    """Rate how cleanly the warehouse was loaded.
+
+    One row per table; every entity with more than one current row lowers its score.
+    """
     return per_table(Lake(spark, data_dir).warehouse(), loading_score)
 
 
 def validation_quality(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Score each warehouse table by its freshness and the completeness of its keys."""
+    """Rate whether the warehouse is fit to be shown.
+
+    One row per table, from the age of its newest change and the share of rows that have an id and a
+    tenant.
+    """
     return monitor.score_validation(Lake(spark, data_dir), now, WAREHOUSE_TABLES)
 
 
 def warehouse_validation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """After a load, check every tenant's tables for duplicate keys and broken history."""
+    """The gate after a load: does every tenant's data have the structure of its SCD type?
+
+    One row per table and tenant with a verdict. A JSON report with the overall status is written
+    too.
+    """
     return validate_warehouse(Lake(spark, data_dir, out_dir))
 
 
 def zone_reconciliation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """How many raw entities survive mapping, and how many of those are in the warehouse."""
+    """Find the step at which a tenant's entities get lost.
+
+    One row per tenant and table, counting ids in the raw input, after mapping and in the warehouse.
+    """
     lake = Lake(spark, data_dir, out_dir)
     return lake.publish("reconciliation", reconcile(_identities(lake), lake.warehouse()))
 
 
 def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw entities that never reached the warehouse or are stored only in an older version."""
+    """Name the entities that need loading again.
+
+    One row per loadable entity that the warehouse lacks or holds only in an older state.
+    """
     lake = Lake(spark, data_dir)
     return missing_entities(_identities(lake), lake.warehouse())
 
@@ -104,18 +135,29 @@ def _identities(lake: Lake) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls per column, duplicate rows and distinct ids of each warehouse table."""
+    """Get to know the stored tables.
+
+    One row per table and column with its nulls, beside the table's duplicate rows and distinct ids.
+    """
     lake = Lake(spark, data_dir)
     return per_table({name: lake.read_as_stored(name) for name in WAREHOUSE_TABLES}, profile)
 
 
 def table_stats_approx(spark: SparkSession, data_dir: str, *, exact: bool = False) -> DataFrame:
-    """Row counts and date ranges per table and tenant, with an estimate of distinct entities."""
+    """Size figures that are cheap enough to take often.
+
+    One row per table and tenant. `unique_entities` is an estimate, within about 2 percent, unless
+    `exact` is set.
+    """
     return per_table(Lake(spark, data_dir).warehouse(), lambda rows: table_statistics(rows, exact))
 
 
 def tenant_isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unregistered tenants, shared ids, and links that only another tenant could satisfy."""
+    """Show where a query without a tenant filter would mix tenants up.
+
+    One row per table and tenant: whether it is registered, ids that others use too, and links to
+    companies that only others have.
+    """
     lake = Lake(spark, data_dir)
     return isolation_audit(lake.warehouse(), lake.read("tenant_services"))
 
@@ -123,7 +165,10 @@ def tenant_isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_freshness(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The age of each tenant's data and last successful sync, against the freshness targets."""
+    """Show whose data is stale right now.
+
+    One row per tenant and table, with the age of its newest change and of its last completed sync.
+    """
     lake = Lake(spark, data_dir)
     return freshness(lake.warehouse(), lake.read("chunk_results"), now)
 
@@ -131,6 +176,10 @@ def sync_freshness(
 def data_availability(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, days: int = 7
 ) -> DataFrame:
-    """The share of the last week in which each tenant's table was fresh."""
+    """Report on the promise that data is fresh 99.9 percent of the time.
+
+    One row per tenant and table, with its fresh time and longest stale stretch in the last `days`
+    days.
+    """
     results = Lake(spark, data_dir).read("chunk_results")
     return availability(results, now - timedelta(days=days), now)

@@ -16,19 +16,31 @@ from deskmill.sources.lake import Lake, label_nested_tickets
 
 
 def sync_plan(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Which enabled endpoints are due for a sync, and whether it is full or incremental."""
+    """Decide what to fetch next.
+
+    One row per enabled endpoint. It is due once its interval has passed since its watermark, and
+    needs a full sync if it has none.
+    """
     lake = Lake(spark, data_dir)
     return planning.due_syncs(lake.read("tenant_services"), lake.read("field_mappings"), now)
 
 
 def raw_zone_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Land new records of enabled endpoints in the raw zone and advance their watermarks."""
+    """Store freshly fetched records and move the watermarks past them.
+
+    One row per enabled endpoint, with the records seen, written and without a change time. Records
+    at or before the watermark are passed over, which keeps later steps small.
+    """
     lake = Lake(spark, data_dir, out_dir)
     return ingest(lake, lake.raw_records())
 
 
 def limited_sync(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
-    """A trial sync: each tenant's first tickets in the service's id order."""
+    """Preview a sync that stops after a few records, as when trying out a new tenant.
+
+    Each tenant's lowest-numbered tickets in their last fetched state, with how many there are in
+    all.
+    """
     return raw_zone.first_tickets(Lake(spark, data_dir).read("raw_tickets"), limit)
 
 
@@ -39,7 +51,11 @@ def load_latest_batch(
     out_dir: str | None = None,
     sources: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Stage each source's newest batch out of files, folders or patterns of raw records."""
+    """Stage every source's most recent delivery, for a load that wasn't told which to take.
+
+    `sources` may be files, folders or patterns, in Parquet or JSON. Returns the staged records;
+    files that can't be read are listed in `unreadable_files`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     return stage_latest_batch(lake, sources or f"{lake.data_dir}/raw_records.parquet")
 
@@ -47,24 +63,38 @@ def load_latest_batch(
 def raw_zone_inventory(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Files and records per source, with the latest file and the last 72 hours' arrivals."""
+    """See which sources are delivering.
+
+    One row per tenant and endpoint: files and records in all and in the last 72 hours, and the
+    newest file.
+    """
     lake = Lake(spark, data_dir)
     feeds = [lake.read("raw_records"), label_nested_tickets(lake.read("raw_tickets"))]
     return raw_zone.inventory(feeds, now)
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-level fields that a source starts or stops sending from one day to the next."""
+    """Notice when a service changes the shape of its records, before a mapping goes quiet.
+
+    One row per source, day and top-level key that wasn't there on the source's previous day or is
+    no longer there.
+    """
     return raw_zone.schema_drift(Lake(spark, data_dir).raw_records())
 
 
 def flatten_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested raw tickets as plain parent__child columns, for export."""
+    """Export nested tickets to tools that know only flat tables.
+
+    Every row stays as it is, with `parent__child` columns for structs and JSON text for lists.
+    """
     return flatten_columns(Lake(spark, data_dir).read("raw_tickets"))
 
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON records of any shape as one row per leaf value, to explore what a service sends."""
+    """Explore what a service really sends, for writing its mapping.
+
+    One row per record and leaf value, at any depth, with the value's path and JSON kind.
+    """
     raw = Lake(spark, data_dir).read("raw_records")
     records = latest_by_key(raw, ["record_seq"], ["fetched_at"])
     return flatten_json(records, "payload", keep=["record_seq", "tenant_id"])

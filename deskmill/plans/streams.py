@@ -23,7 +23,10 @@ def stream_canonical_transform(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Transform raw records into the canonical zone as they arrive, each exactly once."""
+    """Fill the canonical zone continuously, taking repeated records only once.
+
+    Returns what became of every record so far: written, rejected or unmapped.
+    """
     lake = Lake(spark, data_dir, out_dir)
     raw = lake.stream("raw_records", files_per_batch)
     canonical.start_canonical_transform(lake, raw, every).awaitTermination()
@@ -38,7 +41,10 @@ def stream_upsert_contacts(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the contacts current from a stream of raw records, skipping late ones."""
+    """Follow contact changes as they come in, in `live/contacts`.
+
+    Returns one row per contact. An older record never replaces a newer one.
+    """
     lake = Lake(spark, data_dir, out_dir)
     raw = lake.stream("raw_records", files_per_batch)
     entities.start_upserts(lake, "contacts", raw, every).awaitTermination()
@@ -54,7 +60,10 @@ def stream_ticket_history(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a type 2 ticket history fetch by fetch, skipping identical and late records."""
+    """Version tickets as they are fetched, in `live_history/tickets`.
+
+    Returns one row per version, valid from its fetch until the next change was fetched.
+    """
     lake = Lake(spark, data_dir, out_dir)
     raw = label_nested_tickets(lake.stream("raw_tickets", files_per_batch))
     entities.start_history(lake, "tickets", raw, every).awaitTermination()
@@ -70,7 +79,10 @@ def stream_ticket_state(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each ticket's latest state from the change feed, for a live board."""
+    """Feed a live board with every ticket's newest state, in `ticket_board`.
+
+    Returns one row per ticket, with when it was first and last fetched.
+    """
     lake = Lake(spark, data_dir, out_dir)
     raw = lake.stream("raw_tickets", files_per_batch)
     entities.start_ticket_board(lake, raw, every).awaitTermination()
@@ -85,7 +97,11 @@ def stream_metric_windows(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Live five-minute metric windows per tenant, with points that come too late set aside."""
+    """Keep the monitoring charts filling as points arrive.
+
+    Returns one row per metric, tenant and five minutes. Points over an hour late go to
+    `late_metric_points`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     points = lake.stream("metric_points", files_per_batch)
     await_all(monitoring.start_metric_windows(lake, points, every))
@@ -100,7 +116,10 @@ def stream_error_alarm(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Raise an alarm when a function's share of error lines stays high for three periods."""
+    """Sound the alarm when over a fifth of a function's log lines are errors for 15 minutes.
+
+    Returns one row per function and five minutes; late lines correct earlier periods.
+    """
     lake = Lake(spark, data_dir, out_dir)
     lines = lake.stream("app_logs", files_per_batch)
     monitoring.start_error_alarms(lake, lines, every).awaitTermination()
@@ -115,7 +134,10 @@ def stream_job_progress(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Track every job's progress from the stream of chunk results."""
+    """Drive the progress bars of running jobs.
+
+    Returns one row per job, with its completed, failed and open chunks.
+    """
     lake = Lake(spark, data_dir, out_dir)
     results = lake.stream("chunk_results", files_per_batch)
     monitoring.start_job_progress(lake, results, every).awaitTermination()

@@ -30,39 +30,58 @@ def full_sync_run(
     tenant: str | None = None,
     tables: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Carry enabled tenants' raw records through the canonical zone into the warehouse."""
+    """Bring the warehouse up to date from all raw records of enabled tenants.
+
+    One row per tenant and table: rows read and rejected, ids inserted, updated and skipped, and
+    live ids afterwards. After a stop, make the same call again.
+    """
     return full_sync(Lake(spark, data_dir, out_dir), now, tenant, tables)
 
 
 def incremental_sync_run(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Land the JSON records that changed since the watermarks, and load just those."""
+    """The scheduled sync: land the JSON records past the watermarks and load just those.
+
+    Returns the same counts as a full sync.
+    """
     lake = Lake(spark, data_dir, out_dir)
     return incremental_sync(lake, lake.raw_records(), now)
 
 
 def schema_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored table's size, and how its columns differ from what the mappings would create."""
+    """See whether the stored tables still fit the mappings, without changing them.
+
+    One row per table, with its size and its missing and extra columns.
+    """
     return compare_with_mappings(Lake(spark, data_dir))
 
 
 def schema_init(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, recreate: bool = False
 ) -> DataFrame:
-    """Create the warehouse tables and their current views from the mappings."""
+    """Set up an empty warehouse from the mappings, with a `<table>_current` view for each table.
+
+    One row per column. Tables that the output folder already has are emptied only with `recreate`.
+    """
     return create_tables(Lake(spark, data_dir, out_dir), recreate)
 
 
 def schema_evolve(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Add the columns that the mappings name and the stored tables lack."""
+    """Make room in the stored tables for newly mapped fields.
+
+    One row per column afterwards, saying whether it was added and how many rows fill it.
+    """
     return evolve_tables(Lake(spark, data_dir, out_dir))
 
 
 def append_load_contacts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Append raw contacts to the stored ones, keeping every version once."""
+    """Load contacts without overwriting, so that every version stays available.
+
+    Returns the new table. A version that is loaded a second time replaces its first copy.
+    """
     loaded = append_from_raw(Lake(spark, data_dir, out_dir), "contacts", now)
     return loaded.select("tenant_id", *CONTACTS.fields, "origin")
 
@@ -70,7 +89,10 @@ def append_load_contacts(
 def load_canonical_contacts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Upsert the newest canonical batch of contacts; without any batch, transform first."""
+    """Upsert the newest canonical batch of contacts, as a step apart from the transform.
+
+    If the zone has no batch yet, one is made first. Returns the new table with each row's `action`.
+    """
     lake = Lake(spark, data_dir, out_dir)
     if not canonical_zone(lake, "contacts").exists:
         transform(lake, "contacts", now)
@@ -80,7 +102,11 @@ def load_canonical_contacts(
 def merge_companies_type1(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Overwrite stored companies with their newer raw records and insert new ones."""
+    """Keep one up-to-date row per company.
+
+    Returns the new table with each row's `action`. A raw record wins only if it is newer than the
+    stored row.
+    """
     merged = merge_from_raw(Lake(spark, data_dir, out_dir), "companies", now)
     return merged.select("tenant_id", *COMPANIES.fields, "action")
 
@@ -88,7 +114,11 @@ def merge_companies_type1(
 def merge_time_entries_type1(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Upsert raw time entries, and say per tenant what the load did."""
+    """Keep one up-to-date row per time entry.
+
+    As the table is large, the result is one row per tenant: what the load did, and the rows and
+    hours afterwards.
+    """
     merged = merge_from_raw(Lake(spark, data_dir, out_dir), "time_entries", now)
     actions = ["inserted", "updated", "skipped", "untouched"]
     return merged.groupBy("tenant_id").agg(
@@ -102,7 +132,11 @@ def merge_time_entries_type1(
 def merge_tickets_type2(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Add a version for each changed raw ticket and expire the one that it replaces."""
+    """Extend the ticket history with what changed in the nested raw tickets.
+
+    Returns the new history. New versions take effect at `now` and have no `row_seq`; late and
+    identical records leave no trace.
+    """
     lake = Lake(spark, data_dir, out_dir)
     merged = merge_from_raw(lake, "tickets", now, [lake.raw_tickets()])
     version = ["row_seq", *ENTITY_KEY, "record_version"]
@@ -112,7 +146,10 @@ def merge_tickets_type2(
 def dedup_latest_time_entries(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Compact the time entries to the newest row of each."""
+    """Clear out the outdated rows that appending has left among the time entries.
+
+    Returns the new table, with how many rows and versions each entry had.
+    """
     kept = compact_table(Lake(spark, data_dir, out_dir), "time_entries")
     counts = ["rows_removed", "version_count"]
     return kept.select("row_seq", "tenant_id", *TIME_ENTRIES.fields, *counts)
@@ -121,5 +158,9 @@ def dedup_latest_time_entries(
 def tenant_migration(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, tenant: str = SAMPLE_TENANT
 ) -> DataFrame:
-    """Move a tenant to dedicated tables, verify the copy, then drop it from the shared ones."""
+    """Give a tenant that has outgrown the shared tables its own.
+
+    One row per table, with the rows moved and remaining. The shared tables change only after all
+    copies are verified.
+    """
     return migrate_tenant(Lake(spark, data_dir, out_dir), tenant)

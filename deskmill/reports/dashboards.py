@@ -29,6 +29,8 @@ TIME_GROUPS = ("member", "company", "work_type")
 
 def in_period(moment: Column | str, period: str, now: datetime) -> Column:
     """At or after the start of a trailing dashboard period."""
+    if period not in PERIOD_DAYS:
+        raise ValueError(f"period must be one of {', '.join(PERIOD_DAYS)}")
     return in_range(moment, now - timedelta(days=PERIOD_DAYS[period]), None)
 
 

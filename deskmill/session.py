@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The ticket board keeps state for every ticket, which need not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The JVM never compiles larger methods, and forty-column rows easily generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One sync generates several hundred classes; the default cache would compile them repeatedly.

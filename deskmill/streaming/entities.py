@@ -68,7 +68,7 @@ def start_history(
 ) -> StreamingQuery:
     """Keep a type 2 history by fetch time from a stream that arrives in that order.
 
-    A batch reads only the versions of its own entities. Its counts of inserted, versioned and
+    A batch shuffles only the versions of its own entities. Its counts of inserted, versioned and
     skipped records are added to `live_history_counts/<name>`.
     """
     records = loadable_records([raw], lake.mappings[name])
@@ -76,8 +76,8 @@ def start_history(
     history = live_history(lake, name).ensure(records.withColumns(validity).schema)
 
     def write(batch: DataFrame, step: Step) -> None:
-        with cached(batch):
-            current = history.read(batch.select(*ENTITY_KEY).distinct()).where("is_current")
+        entities = batch.select(*ENTITY_KEY).distinct()
+        with cached(batch), cached(history.read(entities).where("is_current")) as current:
             written = history.written(history.upsert(extend_history(current, batch), step))
             counts = _history_counts(batch, written).withColumn("batch", F.lit(step.number))
             lake.table(f"live_history_counts/{name}").append(counts, step)

@@ -1,6 +1,9 @@
 from datetime import date
 
+import pytest
+
 from deskmill import cli
+from deskmill.plans import SNAPSHOT_TIME
 from tests.builders import june, rows_of, version
 
 
@@ -11,6 +14,13 @@ def test_options_follow_the_plans_parameters():
     assert (options.page, options.search, options.limit) == (3, None, 20)
 
 
+def test_the_samples_time_and_tenant_are_no_defaults():
+    parser = cli.build_parser()
+    assert parser.parse_args(["ticket_trend", "data"]).now != SNAPSHOT_TIME
+    with pytest.raises(SystemExit):
+        parser.parse_args(["tenant_migration", "data"])
+
+
 def test_a_result_can_be_saved(site, monkeypatch, tmp_path):
     monkeypatch.setattr(cli, "build_session", lambda master: site.spark)
     site.put(tickets=[version("1", 1, 5), version("2", 5)])
