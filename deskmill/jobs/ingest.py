@@ -16,7 +16,7 @@ from deskmill.runtime import cached, local_frame
 from deskmill.sources.files import read_files
 from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.lake import Lake
-from deskmill.sources.ledger import not_yet_in
+from deskmill.sources.ledger import Ledger
 from deskmill.sources.schemas import RAW_RECORDS
 from deskmill.sources.table import Table
 
@@ -74,7 +74,7 @@ def ingest(
     zone = raw_zone(lake)
     with cached(latest_by_key(assessed, ["record_seq"], ["fetched_at"])) as records:
         due = records.where("is_due").drop("is_due")
-        zone.append(not_yet_in(due, zone, ["record_seq"], "fetched_at"))
+        zone.append(Ledger(zone, ["record_seq"], "fetched_at").unseen(due, distinct=True))
         report = lake.publish("ingest_report", _report(endpoints, records))
     _watermarks(lake).upsert(report.selectExpr(*TENANT_SOURCE, "new_watermark AS watermark"))
     return report

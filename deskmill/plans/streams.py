@@ -30,7 +30,7 @@ def stream_canonical_transform(
     lake = Lake(spark, data_dir, out_dir)
     raw = lake.stream("raw_records", files_per_batch)
     canonical.start_canonical_transform(lake, raw, every).awaitTermination()
-    return canonical.outcome_ledger(lake).read().drop("fetched_at")
+    return canonical.record_outcomes(lake).read().drop("fetched_at")
 
 
 def stream_upsert_contacts(

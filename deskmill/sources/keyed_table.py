@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskmill.sources.table import Step, Table
-
-COMPACT_AFTER_WRITES = 24
+from deskmill.sources.table import FOLD_AFTER_WRITES, Step, Table
 
 _REVISION = "revision"
 
@@ -16,13 +14,13 @@ _REVISION = "revision"
 class KeyedTable:
     """Upserts into a table with a `key`. They are appended, and readers take each key's newest.
 
-    Once `compact_after` writes have piled up they are folded into one, so the cost of an upsert
-    follows the size of the change and the cost of a read stays near that of the table.
+    Writes that pile up are folded together, so the cost of an upsert follows the size of the change
+    and the cost of a read stays near that of the table.
     """
 
-    def __init__(self, table: Table, compact_after: int = COMPACT_AFTER_WRITES):
+    def __init__(self, table: Table, fold_after: int = FOLD_AFTER_WRITES):
         self.table = table
-        self.compact_after = compact_after
+        self.fold_after = fold_after
 
     @property
     def exists(self) -> bool:
@@ -38,28 +36,24 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or those equal to a row of `matching`, whose columns are part of the key."""
-        return self._newest(matching).drop(_REVISION)
+        version = self.table.version
+        rows = self.table.read(version)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        if len(self.table.folders_of(version)) > 1:
+            rows = self._newest(rows)
+        return rows.drop(_REVISION)
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> int:
         """Put `rows` in the place of all rows with the same keys. Returns the new version."""
         version = self.table.append(rows.withColumn(_REVISION, F.lit(self.table.version + 1)), step)
-        if self._writes(self.table.version) > self.compact_after:
-            self.table.replace(self._newest(None))
+        self.table.fold(self._newest, self.fold_after)
         return version
 
     def written(self, version: int) -> DataFrame:
         """The rows of the upsert that made that version."""
         return self.table.written(version).drop(_REVISION)
 
-    def _writes(self, version: int) -> int:
-        return len({folder.split("/")[0] for folder in self.table.folders_of(version)})
-
-    def _newest(self, matching: DataFrame | None) -> DataFrame:
-        version = self.table.version
-        rows = self.table.read(version)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if self._writes(version) < 2:
-            return rows
+    def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.table.key).orderBy(F.desc(_REVISION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,33 +1,40 @@
-"""Recognise records that a table has been given before."""
+"""Recognise records that were delivered before, however long ago."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.operators.latest import latest_by_key
-from deskmill.sources.table import Table
-
-
-def _known_keys(table: Table, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Repeats of a row have the same `time`, so only that stretch of the table has to be read."""
-    span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
-    return table.read().where(F.col(time).between(first, last)).select(*keys)
-
-
-def not_yet_in(rows: DataFrame, table: Table, keys: Sequence[str], time: str) -> DataFrame:
-    """Of rows with distinct keys, those that the table lacks."""
-    if not table.folders:
-        return rows
-    return rows.join(_known_keys(table, rows, keys, time), list(keys), "left_anti")
-
-
-def first_sightings(rows: DataFrame, table: Table, keys: Sequence[str], time: str) -> DataFrame:
-    """Of rows that may repeat, one copy of each that the table lacks."""
-    single = latest_by_key(rows, keys, [time])
-    if not table.folders:
-        return single
-    return single.join(_known_keys(table, rows, keys, time), list(keys), "left_anti")
+from deskmill.sources.table import Step, Table
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """A table that holds each record once, by `keys`.
+
+    Repeats of a record have the same `time`, so only that stretch of the table has to be read.
+    """
+
+    table: Table
+    keys: Sequence[str]
+    time: str
+
+    def unseen(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
+        """One copy of each row that the table lacks. `distinct` promises that there is only one."""
+        single = rows if distinct else latest_by_key(rows, self.keys, [self.time])
+        if not self.table.folders:
+            return single
+        span = rows.agg(F.unix_micros(F.min(self.time)), F.unix_micros(F.max(self.time))).first()
+        first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
+        known = self.table.read().where(F.col(self.time).between(first, last))
+        return single.join(known.select(*self.keys), list(self.keys), "left_anti")
+
+    def enter(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Add unseen rows. Returns what this step added, also when it is a replay."""
+        version = self.table.append(rows, step)
+        self.table.fold(lambda entries: entries.sortWithinPartitions(self.time))
+        return self.table.written(version)

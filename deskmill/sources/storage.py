@@ -49,6 +49,10 @@ class Folder:
         paths = (entry.getPath().toString() for entry in self._matches(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def row_groups(self, name: str) -> int | None:
         """How many row groups a Parquet file has; None if there is no single file of that name."""
         if not self._files.isFile(self._child(name)):

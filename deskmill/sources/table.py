@@ -23,6 +23,7 @@ from deskmill.functions.basics import quoted
 from deskmill.sources.storage import Folder, escape_glob, numbered_name
 
 MAX_RECORDS_PER_FILE = 2_000_000
+FOLD_AFTER_WRITES = 24
 
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -165,14 +166,38 @@ class Table:
             return done
         base = self.version
         kept = [] if replacing is None else _outside(self.folders_of(base), replacing)
+        return self._add(base, kept, self.gather(rows) if gather else rows, step, notes)
+
+    def fold(self, merge: Callable[[DataFrame], DataFrame], after: int = FOLD_AFTER_WRITES) -> None:
+        """Once an unpartitioned table has over `after` writes, `merge` the newest ones into one.
+
+        A write that is larger than all later ones together stays, so old data is seldom rewritten.
+        """
+        base = self.version
+        pointer = self._pointer(base)
+        folders = pointer["folders"]
+        if len(folders) <= after:
+            return
+        sizes = list(map(Folder(self.spark, self.path).size, folders))
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+        rows = self._scan(folders[first:], pointer["schema"], pointer["layout"])
+        self._add(base, folders[:first], merge(rows))
+
+    def _add(
+        self,
+        base: int,
+        kept: Sequence[str],
+        rows: DataFrame,
+        step: Step | None = None,
+        notes: Collection[str] = (),
+    ) -> int:
         schema = StructType([column for column in rows.schema if column.name not in notes])
         if kept:
             schema = self._widened(schema)
 
         name = f"write={uuid.uuid4().hex}"
         rows = rows.withColumnsRenamed({note: _NOTE + note for note in notes})
-        arranged = self.gather(rows) if gather else rows
-        arranged.withColumns(_recoded(rows.schema, self.partition_by, F.url_encode)).write.save(
+        rows.withColumns(_recoded(rows.schema, self.partition_by, F.url_encode)).write.save(
             f"{self.path}/{name}",
             self.file_format,
             partitionBy=self.partition_by,

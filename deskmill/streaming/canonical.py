@@ -24,7 +24,7 @@ from deskmill.operators.latest import union_all
 from deskmill.operators.schema import align
 from deskmill.runtime import cached, side_by_side
 from deskmill.sources.lake import Lake
-from deskmill.sources.ledger import first_sightings
+from deskmill.sources.ledger import Ledger
 from deskmill.sources.table import Step, Table
 from deskmill.streaming.runner import start_stream
 
@@ -32,7 +32,7 @@ OUTCOMES = """record_seq bigint, tenant_id string, outcome string, canonical_tab
               id string, last_updated timestamp, fetched_at timestamp"""
 
 
-def outcome_ledger(lake: Lake) -> Table:
+def record_outcomes(lake: Lake) -> Table:
     """What became of every record so far: written, rejected or unmapped."""
     return lake.table("record_outcomes")
 
@@ -47,14 +47,14 @@ def start_canonical_transform(
     """
     tables = list(lake.mappings.values())
     is_mapped = any_of(comes_from(source) for table in tables for source in table.paths)
-    ledger = outcome_ledger(lake).ensure(OUTCOMES)
+    ledger = Ledger(record_outcomes(lake).ensure(OUTCOMES), ["record_seq"], "fetched_at")
 
     def write(batch: DataFrame, step: Step) -> None:
-        with cached(first_sightings(batch, ledger, ["record_seq"], "fetched_at")) as new:
+        with cached(ledger.unseen(batch)) as new:
             mapped = side_by_side(lake.spark, partial(_transform, lake, new, step), tables)
             unmapped = new.where(~is_mapped).withColumn("outcome", F.lit("unmapped"))
-            outcomes = (align(part, ledger.schema) for part in [*mapped, unmapped])
-            ledger.append(union_all(outcomes).hint("rebalance"), step)
+            outcomes = (align(part, ledger.table.schema) for part in [*mapped, unmapped])
+            ledger.enter(union_all(outcomes).hint("rebalance"), step)
 
     return start_stream(lake, "canonical_transform", records, write, every)
 

@@ -15,7 +15,7 @@ from deskmill.reports.logs import has_marker
 from deskmill.runtime import materialize
 from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.lake import Lake
-from deskmill.sources.ledger import first_sightings
+from deskmill.sources.ledger import Ledger
 from deskmill.sources.table import Step
 from deskmill.streaming.runner import start_publishing, start_stream
 
@@ -114,12 +114,12 @@ def start_error_alarms(lake: Lake, logs: DataFrame, every: str | None = None) ->
     """
     is_error = has_marker("ERROR").alias("is_error")
     lines = logs.select("log_id", "logged_at", "function_name", is_error)
-    seen = lake.table("seen_log_lines").ensure(lines.schema)
-    alarms = error_alarms(lake).ensure(_alarm_states(_line_counts(seen.read())).schema)
+    seen = Ledger(lake.table("seen_log_lines").ensure(lines.schema), ["log_id"], "logged_at")
+    alarms = error_alarms(lake).ensure(_alarm_states(_line_counts(seen.table.read())).schema)
     reach = ALARM_PERIODS - 1
 
     def write(batch: DataFrame, step: Step) -> None:
-        new = seen.written(seen.append(first_sightings(batch, seen, ["log_id"], "logged_at"), step))
+        new = seen.enter(seen.unseen(batch), step)
         added = _line_counts(new)
         known = alarms.read(_periods_around(added, reach, reach)).select(*added.columns)
         counts = union_all([known, added]).groupBy(*_PERIOD).agg(
@@ -142,12 +142,12 @@ def start_job_progress(lake: Lake, results: DataFrame, every: str | None = None)
     chunks has ever belonged to.
     """
     reports = results.select(*ATTEMPT_KEY, "job_id", "status", "records_processed", "ended_at")
-    seen = lake.table("seen_attempts").ensure(reports.schema)
-    progress = _progress(lake).ensure(job_progress(seen.read()).schema)
+    seen = Ledger(lake.table("seen_attempts").ensure(reports.schema), ATTEMPT_KEY, "ended_at")
+    progress = _progress(lake).ensure(job_progress(seen.table.read()).schema)
 
     def write(batch: DataFrame, step: Step) -> None:
-        new = seen.written(seen.append(first_sightings(batch, seen, ATTEMPT_KEY, "ended_at"), step))
-        attempts = seen.read()
+        new = seen.enter(seen.unseen(batch), step)
+        attempts = seen.table.read()
 
         def sharing(column: str, rows: DataFrame) -> DataFrame:
             return attempts.join(rows.select(column).distinct(), column, "left_semi")

@@ -74,8 +74,8 @@ def test_a_column_cannot_change_its_type(spark, table):
         table.append(numbers(spark, b=2).withColumn("n", F.lit("text")))
 
 
-def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
-    keyed = KeyedTable(Table(spark, str(tmp_path), key=["tenant_id"]), compact_after=2)
+def test_upserts_read_the_same_before_and_after_folding(spark, tmp_path):
+    keyed = KeyedTable(Table(spark, str(tmp_path), key=["tenant_id"]), fold_after=2)
     expected = {}
     for change in ({"a": 1, "b": 1}, {"a": 2}, {"c": 3}, {"a": 0}):
         keyed.upsert(numbers(spark, **change))
@@ -84,6 +84,18 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
         assert len(keyed.table.folders) <= 2
 
 
+def test_folding_leaves_large_old_writes_and_steps_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(10, 50_000))
+    (large,) = table.folders
+    for n in range(3):
+        table.append(spark.range(n, n + 1), Step("stream", n))
+    table.fold(lambda rows: rows, after=3)
+    assert len(table.folders) == 2 and table.folders[0] == large
+    assert table.read().distinct().count() == table.read().count() == 49_993
+    assert rows_of(table.written(table.version_of(Step("stream", 2)))) == [(2,)]
+
+
 def test_scratch_is_discarded_with_its_scope(spark):
     with scratch_scope(spark):
         file = Path(materialize(spark.range(1, numPartitions=1)).inputFiles()[0].split(":")[1])
