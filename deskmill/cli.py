@@ -54,6 +54,7 @@ def _default(parameter: inspect.Parameter) -> dict[str, Any]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per plan."""
     parser = argparse.ArgumentParser(prog="deskmill", description=__doc__)
     commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in PLANS.items():
@@ -72,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the chosen plan, then print or save its result."""
     options = vars(build_parser().parse_args(arguments))
     plan, master, save, show = (options.pop(key) for key in ("plan", "master", "save", "show"))
     try:

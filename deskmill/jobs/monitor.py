@@ -26,19 +26,23 @@ Stage = Callable[[Lake, datetime, Sequence[str]], DataFrame]
 
 
 def score_ingestion(lake: Lake, now: datetime, tables: Sequence[str]) -> DataFrame:
+    """Scores from the records of the fetching jobs."""
     return quality.ingestion_scores(lake.read("processing_jobs"), now, tables)
 
 
 def score_transformation(lake: Lake, now: datetime, tables: Sequence[str]) -> DataFrame:
+    """Scores from the invocation metrics and from mapping the raw records."""
     identities = record_identities(lake.raw_feeds(), [lake.mappings[name] for name in tables])
     return quality.transformation_scores(lake.read("metric_points"), identities, now, tables)
 
 
 def score_loading(lake: Lake, now: datetime, tables: Sequence[str]) -> DataFrame:
+    """Scores from the keys of the stored tables, which are the same at any time."""
     return per_table(lake.warehouse(tables), quality.loading_score)
 
 
 def score_validation(lake: Lake, now: datetime, tables: Sequence[str]) -> DataFrame:
+    """Scores from the age and completeness of the stored tables."""
     return per_table(lake.warehouse(tables), lambda rows: quality.validation_score(rows, now))
 
 

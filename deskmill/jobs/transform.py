@@ -22,6 +22,7 @@ def canonical_zone(lake: Lake, table: str) -> Table:
 
 
 def quarantine_zone(lake: Lake, table: str) -> Table:
+    """Every run adds the records that it rejected here."""
     return lake.table(f"quarantine/{table}")
 
 
@@ -32,6 +33,7 @@ def stamped(feeds: Sequence[DataFrame], table: TableMapping, now: datetime) -> D
 
 
 def write_canonical(lake: Lake, table: str, rows: DataFrame, step: Step) -> int:
+    """Add rows to the canonical zone as one batch, and return its version."""
     return canonical_zone(lake, table).append(rows.drop("defect", "raw_record"), step)
 
 

@@ -30,6 +30,7 @@ class Extracted(NamedTuple):
 
 
 def comes_from(source: Source) -> Column:
+    """A raw row of that service and endpoint."""
     return (F.col("service") == source.service) & (F.col("endpoint") == source.endpoint)
 
 

@@ -33,6 +33,7 @@ def precedence() -> Column:
 
 
 def is_valid_at(moment: Column | datetime) -> Column:
+    """A version that had begun by then and not yet ended."""
     ends = F.col("expiration_date")
     return (F.col("effective_date") <= moment) & (ends.isNull() | (ends > moment))
 

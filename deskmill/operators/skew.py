@@ -18,10 +18,6 @@ HOT_KEY_ROWS = 100_000
 _OBSERVATIONS = 500
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Groups:
     """Key columns, and the hot keys among their values: hash of the key to tasks it needs.
@@ -40,7 +36,7 @@ class Groups:
         cheapest frame that has the keys, such as a table before its duplicates are removed.
         """
         least = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-        partitions = shuffle_partitions(rows)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, _OBSERVATIONS / least)
         observed = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
         counted = observed.rollup("key").count().where(F.col("count") > least * fraction)

@@ -148,7 +148,7 @@ def validate_contacts(
 def validate_tickets(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge how well each raw ticket is filled in.
+    """Rate how well each raw ticket is filled in.
 
     One row per record, with its blank fields, its invalid dates and a score for each. Those without
     an id or summary fail and are kept in `validation/tickets`.

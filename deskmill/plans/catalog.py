@@ -46,6 +46,7 @@ _SQL = files("deskmill.plans") / "sql"
 
 
 def has_sql(name: str) -> bool:
+    """False for the plans that learn from the data."""
     return (_SQL / f"{name}.sql").is_file()
 
 

@@ -35,6 +35,7 @@ def in_period(moment: Column | str, period: str, now: datetime) -> Column:
 
 
 def is_billable() -> Column:
+    """A time entry whose option is "billable" in any case; never null."""
     return F.lower("billable_option").eqNullSafe("billable")
 
 

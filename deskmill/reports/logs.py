@@ -25,6 +25,7 @@ ERROR_CATEGORIES = {
 
 
 def has_marker(marker: str) -> Column:
+    """A log line with that word anywhere in its message, in the same case."""
     return F.col("message").contains(marker)
 
 

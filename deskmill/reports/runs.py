@@ -26,6 +26,7 @@ FINISHED = ("completed", "partial_success", "failed")
 
 
 def run_seconds() -> Column:
+    """The time from a job's start to its last report."""
     return seconds_between("created_at", "updated_at")
 
 

@@ -26,10 +26,12 @@ def live_table(lake: Lake, name: str) -> KeyedTable:
 
 
 def live_history(lake: Lake, name: str) -> KeyedTable:
+    """A type 2 history as the stream keeps it."""
     return lake.keyed_table(f"live_history/{name}", [*ENTITY_KEY, "record_version"])
 
 
 def ticket_board(lake: Lake) -> KeyedTable:
+    """Every ticket's latest state."""
     return lake.keyed_table("ticket_board", ENTITY_KEY)
 
 
@@ -90,8 +92,10 @@ def _history_counts(batch: DataFrame, written: DataFrame) -> DataFrame:
         batch.select("record_seq", F.lit(1).alias("copies")),
         written.select("record_seq", "record_version"),
     ]
-    records = union_all(marks).groupBy("record_seq").agg(
-        F.sum("copies").alias("copies"), F.max("record_version").alias("version")
+    records = (
+        union_all(marks)
+        .groupBy("record_seq")
+        .agg(F.sum("copies").alias("copies"), F.max("record_version").alias("version"))
     )
     return records.where("copies > 0").agg(
         F.count_if(F.col("version") == 1).alias("inserted"),

@@ -71,7 +71,8 @@ def start_metric_windows(
 
 def metric_windows(lake: Lake) -> DataFrame:
     """The windows as far as they have filled."""
-    return _window_parts(lake).read().groupBy(*_WINDOW).agg(
+    parts = _window_parts(lake).read()
+    return parts.groupBy(*_WINDOW).agg(
         F.sum("samples").alias("sample_count"),
         F.sum("sum").alias("value_sum"),
         (F.sum("sum") / F.sum("samples")).alias("value_avg"),
@@ -122,7 +123,8 @@ def start_error_alarms(lake: Lake, logs: DataFrame, every: str | None = None) ->
         new = seen.enter(seen.unseen(batch), step)
         added = _line_counts(new)
         known = alarms.read(_periods_around(added, reach, reach)).select(*added.columns)
-        counts = union_all([known, added]).groupBy(*_PERIOD).agg(
+        both = union_all([known, added])
+        counts = both.groupBy(*_PERIOD).agg(
             F.sum("line_count").alias("line_count"), F.sum("error_lines").alias("error_lines")
         )
         changed = _alarm_states(counts).join(_periods_around(added, 0, reach), _PERIOD, "left_semi")
