@@ -16,8 +16,6 @@ from tests.builders import Stop, Site
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many short plans once each, so the optimising compiler would only hold them up.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving: no result may depend on the session's zone.
