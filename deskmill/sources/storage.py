@@ -62,6 +62,12 @@ class Folder:
         with closing(parquet.ParquetFileReader.open(file)) as reader:
             return reader.getRowGroups().size()
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that end in `old` the ending `new`, for formats that Spark misnames."""
+        for name in self.find(f"*{old}"):
+            if not self._files.rename(self._child(name), self._child(name.removesuffix(old) + new)):
+                raise OSError(f"can't rename {self.path}/{name}")
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """The path of a subfolder with a new random name, which is removed afterwards."""
