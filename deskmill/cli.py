@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 
 from deskmill.plans import SAMPLE_TENANT, SNAPSHOT_TIME
 from deskmill.plans.catalog import PLANS
+from deskmill.runtime import scratch_scope
 from deskmill.session import build_session
 
 
@@ -53,11 +54,11 @@ def _default(parameter: inspect.Parameter) -> dict[str, Any]:
     return {"default": default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(plans: Mapping[str, Callable] = PLANS) -> argparse.ArgumentParser:
     """One subcommand per plan."""
     parser = argparse.ArgumentParser(prog="deskmill", description=__doc__)
     commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
-    for name, plan in PLANS.items():
+    for name, plan in plans.items():
         summary = plan.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=plan.__doc__)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -72,15 +73,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the chosen plan, then print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, plans: Mapping[str, Callable] = PLANS) -> None:
+    """Run the chosen plan, print or save its result, and discard its scratch files."""
+    options = vars(build_parser(plans).parse_args(arguments))
     plan, master, save, show = (options.pop(key) for key in ("plan", "master", "save", "show"))
+    spark = build_session(master)
     try:
-        result = PLANS[plan](build_session(master), **options)
-        if save:
-            result.write.parquet(save)
-        else:
-            result.show(show, truncate=40)
+        with scratch_scope(spark):
+            result = plans[plan](spark, **options)
+            if save:
+                result.write.parquet(save)
+            else:
+                result.show(show, truncate=40)
     except (AnalysisException, ValueError) as error:
         raise SystemExit(f"deskmill {plan}: {error}") from error

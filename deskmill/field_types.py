@@ -26,7 +26,6 @@ SPARK_TYPES = {
 
 # Types of fields that no mapping declares, by the first pattern that matches the name.
 TYPES_BY_NAME = (
-    (r"^(date_acquired|birth_day|anniversary)$", "date"),
     (r"^number_of_employees$", "bigint"),
     (r"_id$", "string"),
     (r"_flag$", "boolean"),

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskmill.functions.basics import quoted
 
@@ -28,6 +30,16 @@ Layouts = Sequence[Sequence[Path | None]]
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'damage')"""
 
+# Spark ignores whatever follows a complete value, so a text is parsed as the first item of a list
+# whose second item has this key. No text can know it, and so none can close the list by itself.
+_SEAL = f"seal{uuid.uuid4().hex[:16]}"
+
+# The next number with a fraction or an exponent that is outside strings, and all before it.
+_NEXT_FRACTION = (
+    r'''(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'''
+    r"(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+
 
 def split_path(path: str) -> Path:
     """The keys of a path written as `a__b` or `a.b`."""
@@ -39,32 +51,63 @@ def parse_object(payload: str, value_type: str) -> Column:
     return F.expr(_object(quoted(payload), value_type))
 
 
+def parse_records(text: str, columns: StructType) -> Column:
+    """The rows of a JSON object or array in a column; null unless all of it is well-formed and fits."""
+    text = f"trim(LEADING '\\uFEFF' FROM {quoted(text)})"
+    listed = f"IF({text} RLIKE r'^\\s*\\[', {text}, '[' || {text} || ']')"
+    document = f"""'{{"{_SEAL}":[' || {listed} || ',[{{"{_SEAL}":1}}]]}}'"""
+    record = f"struct<{columns.toDDL()}, {_SEAL} int>"
+    schema = _literal(f"{_SEAL} array<array<{record}>>, damage string")
+    is_sealed = f"size(parsed.{_SEAL}) = 2 AND get(parsed.{_SEAL}[1], 0).{_SEAL} = 1"
+    records = F.expr(
+        f"""transform(array(from_json({document}, {schema}, {_STRICT})), parsed ->
+                IF(parsed.damage IS NULL AND {is_sealed}, parsed.{_SEAL}[0], NULL))[0]"""
+    )
+    return F.transform(records, lambda record: record.dropFields(_SEAL))
+
+
 def texts_at(
-    payload: str, layouts: Layouts, layout: str = "0", exact: Collection[int] = ()
+    payload: str,
+    layouts: Layouts,
+    layout: str = "0",
+    exact: Collection[int] = (),
+    verbatim: Collection[int] = (),
 ) -> Column:
     """An array with the text at each path; null if the payload column holds no JSON object.
 
     `layout` is a SQL expression for the index of the row's own layout. The paths at the positions
-    in `exact` don't fall back on keys in another case.
+    in `exact` don't fall back on keys in another case. The parser respells fractions, so that 1.50
+    becomes 1.5; a row that has one at a position in `verbatim` is read again with them in quotes.
     """
     tolerant = f"i NOT IN ({', '.join(map(str, exact))})" if exact else "true"
     payload = quoted(payload)
     parsed = " ".join(
         f"WHEN {index} THEN {_by_schema(payload, paths)}" for index, paths in enumerate(layouts)
     )
-    searched = f"""
-        transform(array({_members(payload)}), top -> IF(top IS NULL, NULL,
-            transform({_constant(layouts)}[{layout}], (path, i) ->
-                coalesce(known.texts[i], {_follow("path", tolerant)}.text))))[0]"""
+
+    def searched(document: str, found: str) -> str:
+        return f"""
+            transform(array({_members(document)}), top -> IF(top IS NULL, NULL,
+                transform({_constant(layouts)}[{layout}], (path, i) ->
+                    coalesce({found}, {_follow("path", tolerant)}.text))))[0]"""
+
+    texts = f"""transform(array(CASE {layout} {parsed} END), known ->
+                    IF(known.is_final, known.texts, {searched(payload, "known.texts[i]")}))[0]"""
+    if not verbatim:
+        return F.expr(texts)
+    is_respelled = f"""i IN ({", ".join(map(str, verbatim))}) AND contains(texts[i], '.')
+                       AND texts[i] RLIKE r'^-?[0-9]+[.][0-9E-]+$'"""
+    in_quotes = f"""regexp_replace({payload}, {_literal(_NEXT_FRACTION)}, '$1"$2"')"""
+    again = searched(in_quotes, f"IF({is_respelled}, NULL, texts[i])")
     return F.expr(
-        f"""transform(array(CASE {layout} {parsed} END), known ->
-                IF(known.is_final, known.texts, {searched}))[0]"""
+        f"""transform(array({texts}), texts ->
+                IF(size(filter(texts, (text, i) -> {is_respelled})) > 0, {again}, texts))[0]"""
     )
 
 
 def text_at(payload: str, path: str, default: str | None = None) -> Column:
     """The text at one path, or `default` if there is no value."""
-    return F.coalesce(texts_at(payload, [[split_path(path)]])[0], F.lit(default))
+    return F.coalesce(texts_at(payload, [[split_path(path)]], verbatim=[0])[0], F.lit(default))
 
 
 def is_string_at(payload: str, paths: Sequence[Path | None], layout: str = "0") -> Column:
@@ -82,9 +125,10 @@ def _constant(layouts: Sequence) -> str:
 
 
 def _object(text: str, value_type: str) -> str:
-    # Spark ignores whatever follows a complete value. Inside a list, such a tail is an error.
-    items = f"from_json('[' || {text} || ',null]', 'array<map<string,{value_type}>>', {_STRICT})"
-    return f"transform(array({items}), items -> IF(size(items) = 2, items[0], NULL))[0]"
+    document = f"""'[' || {text} || ',{{"{_SEAL}":1}}]'"""
+    items = f"from_json({document}, 'array<map<string,{value_type}>>', {_STRICT})"
+    is_sealed = f"size(items) = 2 AND map_contains_key(items[1], '{_SEAL}')"
+    return f"transform(array({items}), items -> IF({is_sealed}, items[0], NULL))[0]"
 
 
 def _by_schema(payload: str, paths: Sequence[Path | None]) -> str:
@@ -96,13 +140,14 @@ def _by_schema(payload: str, paths: Sequence[Path | None]) -> str:
     declared = [path for path in dict.fromkeys(paths) if path and _declare(tree, path)]
     texts = [_field(path) if path in declared else "string(NULL)" for path in paths]
     is_final = _leaves_no_doubt(payload, declared) if set(paths) <= {None, *declared} else "false"
-    schema = _literal(f"items array<{_struct_type(tree)}>, damage string")
-    document = f"""'{{"items":[' || {payload} || ',null]}}'"""
+    schema = _literal(f"{_SEAL} array<{_struct_type(tree | {_SEAL: None})}>, damage string")
+    document = f"""'{{"{_SEAL}":[' || {payload} || ',{{"{_SEAL}":""}}]}}'"""
     reading = f"named_struct('texts', array({', '.join(texts)}), 'is_final', {is_final})"
+    items = f"parsed.{_SEAL}"
     return f"""
         transform(array(from_json({document}, {schema}, {_STRICT})), parsed -> IF(
-            parsed.damage IS NULL AND size(parsed.items) = 2,
-            transform(parsed.items, item -> IF(item IS NULL, NULL, {reading}))[0], NULL))[0]"""
+            parsed.damage IS NULL AND size({items}) = 2 AND {items}[1].{_SEAL} = '',
+            transform(array({items}[0]), item -> IF(item IS NULL, NULL, {reading}))[0], NULL))[0]"""
 
 
 def _field(path: Path) -> str:

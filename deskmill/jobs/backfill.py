@@ -13,23 +13,23 @@ from pyspark.sql import functions as F
 from deskmill.functions.basics import total
 from deskmill.functions.times import in_range
 from deskmill.jobs.load import loadable_or_quarantined, merge_records
-from deskmill.jobs.rewrite import MONTH, with_month
 from deskmill.jobs.runs import Run, job_run
 from deskmill.mappings import TableMapping
 from deskmill.model import ENTITY_KEY, WAREHOUSE_TABLES
 from deskmill.operators.canonical import loadable_records
 from deskmill.operators.date_windows import CHUNK_DAYS, DateWindows
-from deskmill.operators.latest import live_rows, newest_records, union_all
-from deskmill.operators.schema import with_row_seq
+from deskmill.operators.latest import live_rows_where, newest_records, union_all
 from deskmill.reports.planning import services_to_backfill
 from deskmill.reports.tenant_scope import for_tenant
-from deskmill.runtime import cached, side_by_side
+from deskmill.runtime import side_by_side
 from deskmill.sources.lake import Lake
 from deskmill.sources.table import Step
 
 # This many chunks are written together, and are the most that a stop makes a table redo.
 CHUNKS_PER_WRITE = 13
 
+# The chunk under which rows outside the date range are staged.
+_OUTSIDE = 0
 _OWNER = ["tenant_id", "service", "table_name", "master_data", "total_chunks"]
 
 
@@ -73,31 +73,34 @@ def run_backfill(lake: Lake, job: Backfill, now: datetime) -> DataFrame:
 
 
 def _backfill_table(lake: Lake, job: Backfill, run: Run, table: TableMapping) -> DataFrame:
-    """Write one table's unfinished chunks. Its progress counts rows outside under a null chunk."""
+    """Write one table's unfinished chunks. Its progress counts rows outside under a null chunk.
+
+    Raw records are parsed and deduplicated once, into a staging table that is partitioned by chunk.
+    A resumed run starts from that and reads only the chunks that are left.
+    """
     windows, dated_by = job.windows(run.now), table.entity.activity_date
     chunks = windows.count if dated_by else 1
-    records = loadable_records(job.feeds(lake, table.name), table)
-    kept = newest_records(records, [*ENTITY_KEY, "source_system"]).withColumns(
-        {
-            "ingestion_timestamp": F.lit(run.now),
-            "chunk_number": windows.number_of(dated_by) if dated_by else F.lit(1),
-        }
-    )
+    staged = lake.table(f"backfills/{run.id}/staged/{table.name}", ["chunk_number"])
+    if not staged.exists:
+        records = loadable_records(job.feeds(lake, table.name), table)
+        chunk = F.coalesce(windows.number_of(dated_by), F.lit(_OUTSIDE)) if dated_by else F.lit(1)
+        marks = {"ingestion_timestamp": F.lit(run.now), "chunk_number": chunk}
+        staged.replace(newest_records(records, [*ENTITY_KEY, "source_system"]).withColumns(marks))
+    kept, number = staged.read(), F.col("chunk_number")
     about = {"table_name": table.name, "master_data": dated_by is None, "total_chunks": chunks}
 
     rows = lake.table(f"backfills/{run.id}/{table.name}", ["chunk_number"])
     progress = lake.table(f"backfills/{run.id}/progress/{table.name}")
-    number = F.col("chunk_number")
-    with cached(kept):
-        for first in range(1, chunks + 1, job.chunks_per_write):
-            step, last = Step(run.id, first), first + job.chunks_per_write - 1
-            part = kept.where(F.coalesce(number, F.lit(1)).between(first, last))
-            rows.append(part.where(number.isNotNull()), step)
-            counts = part.groupBy("tenant_id", F.col("source_system").alias("service"), number).agg(
-                F.count("*").alias("records"),
-                *[F.lit(value).alias(name) for name, value in about.items()],
-            )
-            progress.append(counts, step)
+    for first in range(1, chunks + 1, job.chunks_per_write):
+        step, last = Step(run.id, first), first + job.chunks_per_write - 1
+        rows.append(kept.where(number.between(first, last)), step)
+        counted = kept.where(number.between(first if first > 1 else _OUTSIDE, last))
+        owner = ["tenant_id", F.col("source_system").alias("service")]
+        counts = counted.groupBy(*owner, F.nullif(number, F.lit(_OUTSIDE)).alias("chunk_number")).agg(
+            F.count("*").alias("records"),
+            *[F.lit(value).alias(name) for name, value in about.items()],
+        )
+        progress.append(counts, step)
     if job.load:
         merge_records(lake, table, rows.read(), run)
     return progress.read()
@@ -144,21 +147,18 @@ def reprocess_window(
 ) -> DataFrame:
     """Reload one date window of a type 1 table from raw records; they win on equal change times.
 
-    Only the partitions that the window's entities enter or leave are replaced. A table that isn't
-    published yet is first written by month, which keeps those few. Returns the window's rows with
-    their `origin`.
+    Only the partitions that the window's entities enter or leave are replaced. Returns the window's
+    rows with their `origin`.
     """
     mapping = lake.mappings[name]
     in_window = in_range(mapping.entity.activity_date, start, end)
-    table = lake.warehouse_table(name, partition_by=MONTH)
-    if not table.exists:
-        table.replace(with_month(live_rows(with_row_seq(lake.read_as_stored(name))), name))
-
     with (
         job_run(lake, "reprocess", now, table=name, start=start, end=end) as run,
         loadable_or_quarantined(lake, mapping, run) as records,
     ):
         fresh = newest_records(records).where(in_window)
-        merged = merge_records(lake, mapping, fresh, run, incoming_wins_ties=True)
+        merged = merge_records(
+            lake, mapping, fresh, run, incoming_wins_ties=True, for_all_tenants=True
+        )
     origin = F.when(F.col("action").isin("inserted", "updated"), "reprocessed").otherwise("stored")
-    return merged.where(in_window).withColumn("origin", origin)
+    return live_rows_where(merged.whole_table(), in_window).withColumn("origin", origin)

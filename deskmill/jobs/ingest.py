@@ -4,82 +4,125 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.functions.basics import any_of
 from deskmill.functions.conversions import to_timestamp
-from deskmill.operators.extract import extract_where
-from deskmill.operators.latest import latest_by_key
-from deskmill.reports.planning import enabled_endpoints, sync_mode
+from deskmill.jobs.transform import report_unreadable
+from deskmill.model import Source
+from deskmill.operators.canonical import ORIGIN_COLUMNS
+from deskmill.operators.extract import Reading, comes_from, extract_where
+from deskmill.operators.latest import latest_by_key, union_all
+from deskmill.reports.planning import enabled_endpoints, sync_mode, with_moved_watermarks
 from deskmill.reports.raw_zone import TENANT_SOURCE, latest_batch
-from deskmill.runtime import cached, local_frame
+from deskmill.runtime import cached, materialize, scratch_scope
+from deskmill.services import Service
 from deskmill.sources.files import read_files
-from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.lake import Lake
 from deskmill.sources.ledger import Ledger
 from deskmill.sources.schemas import RAW_RECORDS
 from deskmill.sources.table import Table
 
-# Where each service puts the time of a record's last change.
-CHANGE_TIME_PATHS = {
-    "psa": "_info__lastUpdated",
-    "itsm": "sys_updated_on",
-    "crm": "LastModifiedDate",
-}
+_WATERMARKS = "sync_watermarks"
+_ORIGIN = list(ORIGIN_COLUMNS.values())
 
 
 def raw_zone(lake: Lake) -> Table:
-    """Records as the services sent them; every ingest adds one version."""
+    """Records as the services sent them, in `payload` or in `nested`; every ingest adds a version."""
     return lake.table("raw_zone", ["tenant_id", "service", "table_name"])
 
 
-def _watermarks(lake: Lake) -> KeyedTable:
-    return lake.keyed_table("sync_watermarks", TENANT_SOURCE)
+def as_feeds(landed: DataFrame) -> list[DataFrame]:
+    """Rows of the raw zone in the shapes in which they were fetched."""
+    if "nested" not in landed.columns:
+        return [landed]
+    return [
+        landed.where("nested IS NULL").drop("nested"),
+        landed.where("nested IS NOT NULL").select(*_ORIGIN, "nested.*"),
+    ]
 
 
-def current_endpoints(lake: Lake) -> DataFrame:
-    """The enabled endpoints, with their watermarks as far as earlier runs have moved them."""
-    endpoints = enabled_endpoints(lake.read("tenant_services"))
-    endpoints = endpoints.select(*TENANT_SOURCE, "table_name", "watermark")
-    if not _watermarks(lake).exists:
-        return endpoints
-    moved = _watermarks(lake).read().withColumnRenamed("watermark", "moved")
-    joined = endpoints.join(moved, TENANT_SOURCE, "left")
-    return joined.withColumn("watermark", F.greatest("watermark", "moved")).drop("moved")
+def moved_watermarks(lake: Lake) -> DataFrame | None:
+    """The watermarks that earlier syncs have stored, if there were any."""
+    return lake.read(_WATERMARKS) if lake.has(_WATERMARKS) else None
 
 
-def ingest(
-    lake: Lake, fetched: DataFrame, change_time_paths: Mapping[str, str] = CHANGE_TIME_PATHS
-) -> DataFrame:
+def ingest(lake: Lake, feeds: Sequence[DataFrame]) -> DataFrame:
     """Store the new records of enabled endpoints, then advance the watermarks; report on each.
 
     Watermarks move only after the records are stored, and stored records are recognised by their
-    number, so a run that stops in between neither loses nor repeats any.
+    number, so a run that stops in between neither loses nor repeats any. It fails on a record of an
+    endpoint that has a watermark but no `incremental_field` to compare it with.
     """
-    endpoints = lake.publish("sync_endpoints", current_endpoints(lake))
-    readings = [
-        (F.col("service") == service, {"changed": path})
-        for service, path in change_time_paths.items()
-    ]
-    rows, values, is_object = extract_where(
-        fetched.join(endpoints, TENANT_SOURCE), [*readings, (F.lit(True), {})], ["changed"]
-    )
-    is_due = is_object & F.expr("watermark IS NULL OR (changed_at > watermark) IS TRUE")
-    assessed = (
-        rows.withColumn("changed_at", to_timestamp(values["changed"].text))
-        .withColumns({"is_due": is_due, "payload": F.when(is_due, F.col("payload"))})
-        .select(*fetched.columns, "table_name", "changed_at", "is_due")
-    )
+    endpoints = enabled_endpoints(lake.read("tenant_services"))
+    endpoints = with_moved_watermarks(endpoints, moved_watermarks(lake))
+    endpoints = lake.publish("sync_endpoints", endpoints.select(*TENANT_SOURCE, "table_name", "watermark"))
+    assessed = union_all(_assess(feed, endpoints, lake.services) for feed in feeds)
 
     zone = raw_zone(lake)
+    zone.fold()
     with cached(latest_by_key(assessed, ["record_seq"], ["fetched_at"])) as records:
         due = records.where("is_due").drop("is_due")
         zone.append(Ledger(zone, ["record_seq"], "fetched_at").unseen(due, distinct=True))
         report = lake.publish("ingest_report", _report(endpoints, records))
-    _watermarks(lake).upsert(report.selectExpr(*TENANT_SOURCE, "new_watermark AS watermark"))
+    moved = report.selectExpr(*TENANT_SOURCE, "new_watermark AS watermark")
+    lake.keyed_table(_WATERMARKS, TENANT_SOURCE).upsert(moved)
     return report
 
 
+def ingest_new_files(lake: Lake) -> None:
+    """Ingest the raw tables without parsing again what an earlier call took from the same file."""
+    file = F.struct("_metadata.file_path", "_metadata.file_modification_time")
+    feeds = [feed.withColumn("input_file", file) for feed in lake.raw_feeds()]
+    part = ["input_file", *TENANT_SOURCE]
+    taken = lake.table("ingested_files").ensure(feeds[0].select(*part).schema)
+    with scratch_scope(lake.spark):
+        parts = union_all(feed.select(*part) for feed in feeds).distinct()
+        new = materialize(parts.join(taken.read(), part, "left_anti"))
+        report = ingest(lake, [feed.join(new, part, "left_semi").drop("input_file") for feed in feeds])
+        # Records of other endpoints wait in their files until these are enabled.
+        taken.append(new.join(report, TENANT_SOURCE, "left_semi"))
+    taken.fold()
+
+
+def _change_time_readings(services: Mapping[str, Service]) -> list[Reading]:
+    """Where a record's change time is; an endpoint's own field comes before its service's."""
+    readings = []
+    for name, service in services.items():
+        for endpoint, path in service.incremental_fields.items():
+            readings.append((comes_from(Source(name, endpoint)), {"changed": path}))
+        if service.incremental_field:
+            readings.append((F.col("service") == name, {"changed": service.incremental_field}))
+    return readings
+
+
+def _assess(feed: DataFrame, endpoints: DataFrame, services: Mapping[str, Service]) -> DataFrame:
+    """The records of those endpoints with `changed_at`; only one that `is_due` keeps its content."""
+    readings = _change_time_readings(services)
+    rows, values, is_object = extract_where(
+        feed.join(endpoints, TENANT_SOURCE), [*readings, (F.lit(True), {})], ["changed"]
+    )
+    complaint = F.concat_ws(" ", "service", "endpoint", F.lit("needs an incremental_field"))
+    is_new = (
+        F.when(F.col("watermark").isNull(), True)
+        .when(any_of(applies for applies, _ in readings), F.expr("(changed_at > watermark) IS TRUE"))
+        .otherwise(F.raise_error(complaint))
+    )
+    return (
+        rows.withColumn("changed_at", to_timestamp(values["changed"].text))
+        .withColumn("is_due", is_object & is_new)
+        .select(*_ORIGIN, _content(feed), "table_name", "changed_at", "is_due")
+    )
+
+
+def _content(feed: DataFrame) -> Column:
+    if "payload" in feed.columns:
+        return F.when(F.col("is_due"), F.col("payload")).alias("payload")
+    own = F.struct(*(name for name in feed.columns if name not in _ORIGIN))
+    return F.when(F.col("is_due"), own).alias("nested")
+
+
 def _report(endpoints: DataFrame, records: DataFrame) -> DataFrame:
     counts = {
         "records_seen": F.count("*"),
@@ -97,10 +140,9 @@ def _report(endpoints: DataFrame, records: DataFrame) -> DataFrame:
 
 def stage_latest_batch(lake: Lake, sources: str | Sequence[str]) -> DataFrame:
     """Copy each source's newest batch from loose files to `staging`; list unreadable files."""
-    rows, unreadable = read_files(lake.spark, sources, RAW_RECORDS)
-    skipped = lake.table("unreadable_files")
-    if unreadable or skipped.exists:
-        skipped.replace(local_frame(lake.spark, zip(unreadable), "file string"))
     batch = ["batch", "batch_files", "file_key", "file_format"]
-    staged = latest_batch(rows).select(*TENANT_SOURCE, *batch, "record_seq", "payload")
-    return lake.publish("staging", staged)
+    with scratch_scope(lake.spark):
+        rows, unreadable = read_files(lake.spark, sources, RAW_RECORDS)
+        report_unreadable(lake, "staging", unreadable)
+        staged = latest_batch(rows).select(*TENANT_SOURCE, *batch, "record_seq", "payload")
+        return lake.publish("staging", staged)

@@ -10,15 +10,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.jobs.rewrite import rewrite
+from deskmill.jobs.rewrite import Rewritten, rewrite
 from deskmill.jobs.runs import Run, job_run
 from deskmill.jobs.schema import ensure_table
-from deskmill.jobs.transform import canonical_zone, stamped, write_quarantine
+from deskmill.jobs.transform import stamped, write_quarantine
 from deskmill.mappings import TableMapping
-from deskmill.model import ENTITY_KEY, TYPE_2
+from deskmill.model import ENTITY_KEY, TYPE_2, scd_type_of
 from deskmill.operators.canonical import is_loadable
-from deskmill.operators.latest import contested_entities, union_all
-from deskmill.operators.scd import append_versions, merge_type1, merge_type2
+from deskmill.operators.latest import (
+    contested_entities,
+    insert_order,
+    latest_by_key,
+    live_rows,
+    union_all,
+)
+from deskmill.operators.scd import (
+    VERSION_KEY,
+    append_versions,
+    merge_batches,
+    merge_type1,
+    merge_type2,
+)
 from deskmill.operators.schema import SchemaDiff, align, required_columns
 from deskmill.runtime import cached
 from deskmill.sources.lake import Lake
@@ -26,32 +38,61 @@ from deskmill.sources.table import Step
 
 logger = logging.getLogger(__name__)
 
+_ORDERING = ("record_seq", "batch")
+
 
 def merge_records(
-    lake: Lake, table: TableMapping, records: DataFrame, run: Run, incoming_wins_ties: bool = False
-) -> DataFrame:
-    """Merge loadable records by the table's SCD type. Returns the new table, with `action`."""
+    lake: Lake,
+    table: TableMapping,
+    records: DataFrame,
+    run: Run,
+    incoming_wins_ties: bool = False,
+    for_all_tenants: bool = False,
+) -> Rewritten:
+    """Merge loadable records by the table's SCD type. Rows get the note `action`.
+
+    Records with a `batch` take effect batch by batch.
+    """
 
     def merge(stored: DataFrame) -> DataFrame:
-        incoming = align(records, stored.schema, keep=["record_seq"])
+        if scd_type_of(stored.columns) != table.scd_type:
+            raise ValueError(f"{table.name} is mapped as {table.scd_type}; migrate it to that first")
+        incoming, fields = aligned(records, stored), compared_fields(table, stored)
+        if "batch" in records.columns:
+            return merge_batches(stored, incoming, fields, run.now)
         if table.scd_type == TYPE_2:
-            fields = [name for name in stored.columns if name in table.canonical_types]
             return merge_type2(stored, incoming, fields, run.now)
-        if "is_current" in stored.columns:
-            raise ValueError(f"{table.name} holds a history, which a type 1 merge would discard")
         return merge_type1(stored, incoming, incoming_wins_ties)
 
     ensure_table(lake, table)
-    changing = _changing_entities(lake, table, records)
+    changing = _changing_entities(lake, table, records, for_all_tenants)
     return rewrite(lake, table.name, merge, changing, {"action": "untouched"}, run.step)
 
 
-def _changing_entities(lake: Lake, table: TableMapping, records: DataFrame) -> DataFrame:
-    """Those with a record, and in a type 1 table those whose surplus rows a load clears away."""
+def aligned(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Records in the columns and types of their table, with what orders them."""
+    return align(records, stored.schema, [name for name in _ORDERING if name in records.columns])
+
+
+def compared_fields(table: TableMapping, stored: DataFrame) -> list[str]:
+    """The fields that make a record a change although its time is that of the live row."""
+    fields = table.canonical_types if table.scd_type == TYPE_2 else ()
+    return [name for name in stored.columns if name in fields]
+
+
+def _changing_entities(
+    lake: Lake, table: TableMapping, records: DataFrame, for_all_tenants: bool
+) -> DataFrame:
+    """Those with a record, and in a type 1 table those whose surplus rows a load clears away.
+
+    It does that for the tenants with records. Only a load `for_all_tenants` that has to copy the
+    whole table from the input folder anyway clears up after the others too.
+    """
     arrived = records.select(*ENTITY_KEY)
     if table.scd_type == TYPE_2:
         return arrived
-    return arrived.union(contested_entities(lake.read(table.name)))
+    copies_all = for_all_tenants and not lake.homes(table.name)[-1].is_laid_out
+    return arrived.union(contested_entities(lake.read(table.name, None if copies_all else arrived)))
 
 
 def load_counts(merged: DataFrame, records: DataFrame) -> DataFrame:
@@ -93,17 +134,10 @@ def merge_from_raw(
         job_run(lake, "merge", now, table=name) as run,
         loadable_or_quarantined(lake, table, run, feeds) as records,
     ):
-        merged = merge_records(lake, table, records, run)
-        lake.table(f"load_counts/{name}").replace(load_counts(merged, records), run.step)
-    return merged
-
-
-def merge_latest_batch(lake: Lake, name: str, now: datetime) -> DataFrame:
-    """Merge the newest batch of the canonical zone into its table, unless that has been done."""
-    zone = canonical_zone(lake, name)
-    run = Run(Step("canonical_batch", zone.version), now)
-    records = zone.written(run.step.number).where("last_updated IS NOT NULL")
-    return merge_records(lake, lake.mappings[name], records, run)
+        merged = merge_records(lake, table, records, run, for_all_tenants=True)
+        lake.table(f"load_counts/{name}").replace(load_counts(merged.changed, records), run.step)
+    rows = merged.whole_table()
+    return rows if table.scd_type == TYPE_2 else live_rows(rows)
 
 
 def append_from_raw(lake: Lake, name: str, now: datetime) -> DataFrame:
@@ -124,5 +158,6 @@ def append_from_raw(lake: Lake, name: str, now: datetime) -> DataFrame:
             run.counts |= {"dropped_columns": diff.extra, "missing_columns": diff.missing}
             return append_versions(stored, align(records, stored.schema, keep=["record_seq"]))
 
-        changing = _changing_entities(lake, table, records)
-        return rewrite(lake, name, append, changing, {"origin": "stored"}, run.step)
+        changing = _changing_entities(lake, table, records, for_all_tenants=True)
+        appended = rewrite(lake, name, append, changing, {"origin": "stored"}, run.step)
+    return latest_by_key(appended.whole_table(), VERSION_KEY, [insert_order()])

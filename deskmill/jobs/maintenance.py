@@ -25,6 +25,7 @@ from deskmill.operators.repair import (
 )
 from deskmill.operators.scd import build_history, compact
 from deskmill.reports.history import integrity, statistics
+from deskmill.runtime import cached, scratch_scope
 from deskmill.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def maintain_history(
 ) -> DataFrame:
     """Validate, repair and purge a table. Returns the remaining rows with what was done to each.
 
-    Only tenants with something to do are rewritten, and a table without history is left alone.
+    Only partitions with something to do are rewritten, and a table without history is left alone.
     The findings and the statistics afterwards are published under `maintenance/<name>`.
     """
     before = lake.read_as_stored(name)
@@ -58,10 +59,10 @@ def maintain_history(
             return judged.where(~is_due)
 
         has_work = run.counts["repairable_issues"] or run.counts["deleted_rows"]
-        if has_work or not lake.warehouse_table(name).exists:
+        if has_work or not lake.homes(name)[-1].is_laid_out:
             ended = before.where(is_orphan() | is_due).select(*ENTITY_KEY)
             damaged = ended.union(contested_entities(before))
-            after = rewrite(lake, name, mended, damaged, {"action": "kept"}, run.step)
+            after = rewrite(lake, name, mended, damaged, {"action": "kept"}, run.step).whole_table()
         else:
             after = _all_kept(before)
         lake.table(f"maintenance/{name}/statistics").replace(statistics(after))
@@ -88,7 +89,7 @@ def repair_oldest_first(
     repair = partial(expire_oldest_first, now=now, passes=passes)
     notes = {"pass_no": None, "current_left": None}
     repaired = rewrite(lake, name, repair, contested_entities(lake.read(name)), notes)
-    return repaired.where("pass_no IS NOT NULL")
+    return repaired.changed.where("pass_no IS NOT NULL")
 
 
 def compact_table(lake: Lake, name: str) -> DataFrame:
@@ -97,11 +98,12 @@ def compact_table(lake: Lake, name: str) -> DataFrame:
     if "is_current" in stored.columns:
         raise ValueError(f"{name} holds a history, which compaction would discard")
     notes = {"rows_removed": 0, "version_count": 1}
-    return rewrite(lake, name, compact, contested_entities(stored), notes)
+    return rewrite(lake, name, compact, contested_entities(stored), notes).whole_table()
 
 
 def rebuild_history(lake: Lake, name: str, feeds: Sequence[DataFrame]) -> DataFrame:
     """Publish `history/<name>`: the type 2 history that the raw change feeds amount to."""
     table = lake.mappings[name]
     tracked = [field for field in table.canonical_types if field not in UNTRACKED_FIELDS]
-    return lake.publish(f"history/{name}", build_history(loadable_records(feeds, table), tracked))
+    with scratch_scope(lake.spark), cached(loadable_records(feeds, table)) as records:
+        return lake.publish(f"history/{name}", build_history(records, tracked))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +14,14 @@ from deskmill.model import WAREHOUSE_TABLES
 from deskmill.operators.latest import union_all
 from deskmill.reports.tenant_scope import for_tenant
 from deskmill.runtime import side_by_side
-from deskmill.sources.lake import Lake
-from deskmill.sources.table import Step, Table
+from deskmill.sources.lake import Lake, departure
+from deskmill.sources.table import Step
 
 
 class MigrationError(RuntimeError):
     """The dedicated tables don't hold exactly the tenant's rows. Nothing more was removed."""
 
 
-def dedicated_table(lake: Lake, tenant: str, name: str) -> Table:
-    """A table in the tenant's own folder, which jobs for that tenant then use as their output."""
-    return lake.warehouse_table(f"dedicated/tenant-{quote(tenant, safe='')}/{name}")
-
-
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether both hold the same rows equally often. Only their SHA-256 digests are shuffled."""
     signed = [
@@ -41,46 +35,32 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
 def migrate_tenant(lake: Lake, tenant: str, names: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
     """Copy and verify all tables, and only then take the tenant out of the shared ones.
 
-    A rerun finds the tables that are done, and checks them against their version before removal.
+    From that step on, loads and queries find the tenant in its dedicated tables. A rerun finds the
+    tables that are done, and checks their copies against the shared version before removal.
     """
-    sources = side_by_side(lake.spark, partial(_copy_and_verify, lake, tenant), names)
-    remainders = side_by_side(lake.spark, partial(_remove, lake, tenant), names)
-    figures = union_all(
-        _figures(name, before, dedicated_table(lake, tenant, name).read(), remaining)
-        for name, before, remaining in zip(names, sources, remainders)
-    )
+    copies = side_by_side(lake.spark, partial(_copy_and_verify, lake, tenant), names)
+    parts = []
+    for name, (before, moved) in zip(names, copies, strict=True):
+        shared = lake.warehouse_table(name)
+        remaining = shared.read(shared.drop_partitions([tenant], departure(tenant)))
+        parts.append(_figures(name, before, moved, remaining))
+    figures = union_all(parts)
     filled = [F.max(name).alias(name) for name in figures.columns if name != "table_name"]
     return figures.groupBy("table_name").agg(*filled, F.lit(True).alias("verified"))
 
 
-def _removal(tenant: str) -> Step:
-    return Step(f"migration-{tenant}", 1)
-
-
-def _copy_and_verify(lake: Lake, tenant: str, name: str) -> DataFrame:
-    """Returns the shared table as it was before the tenant left."""
-    shared, dedicated = lake.adopt(name), dedicated_table(lake, tenant, name)
-    if removed_in := shared.version_of(_removal(tenant)):
-        if not for_tenant(shared.read(), tenant).isEmpty():
-            raise MigrationError(f"{tenant} was moved, but has new rows in the shared {name}")
-        source = shared.read(removed_in - 1)
-    else:
-        source = shared.read()
-        dedicated.write(for_tenant(source, tenant), replacing=None, gather=False)
-    if not same_rows(for_tenant(source, tenant), dedicated.read()):
+def _copy_and_verify(lake: Lake, tenant: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Returns the shared table as it was before the tenant left, and the copy of the tenant's rows."""
+    shared, dedicated = lake.adopt(name), lake.warehouse_table(name, tenant)
+    removed_in = shared.version_of(departure(tenant))
+    if removed_in and not shared.read_partitions([tenant]).isEmpty():
+        raise MigrationError(f"{tenant} was moved, but has new rows in the shared {name}")
+    version = removed_in - 1 if removed_in else shared.version
+    own = for_tenant(shared.read_partitions([tenant], version), tenant)
+    copy = dedicated.read(dedicated.replace(own, Step("copy", version)))
+    if not same_rows(own, copy):
         raise MigrationError(f"the dedicated {name} of {tenant} differ from the shared ones")
-    return source
-
-
-def _remove(lake: Lake, tenant: str, name: str) -> DataFrame:
-    """A table that is partitioned by tenant just leaves out the tenant's folders."""
-    shared = lake.warehouse_table(name)
-    if shared.partition_by == ["tenant_id"]:
-        shared.drop_partitions([tenant], _removal(tenant))
-    else:
-        others = shared.read().where(F.col("tenant_id") != tenant)
-        shared.write(others, replacing=None, step=_removal(tenant), gather=False)
-    return shared.read()
+    return shared.read(version), copy
 
 
 def _figures(name: str, before: DataFrame, moved: DataFrame, remaining: DataFrame) -> DataFrame:

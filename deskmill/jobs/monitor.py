@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,36 +14,40 @@ from pyspark.sql import functions as F
 
 from deskmill.jobs.runs import job_run
 from deskmill.model import WAREHOUSE_TABLES
+from deskmill.operators.alarms import AlarmRule
 from deskmill.operators.canonical import record_identities
 from deskmill.operators.latest import per_table, union_all
 from deskmill.reports import quality
-from deskmill.runtime import materialize, side_by_side
+from deskmill.runtime import materialize, scratch_scope, side_by_side
 from deskmill.sources.lake import Lake
+from deskmill.sources.table import Step
 
 logger = logging.getLogger(__name__)
 
-Stage = Callable[[Lake, datetime, Sequence[str]], DataFrame]
+_HISTORY = "quality_metrics"
 
+Stage = Callable[[Lake, Sequence[datetime], Sequence[str]], DataFrame]
 
-def score_ingestion(lake: Lake, now: datetime, tables: Sequence[str]) -> DataFrame:
+
+def score_ingestion(lake: Lake, runs: Sequence[datetime], tables: Sequence[str]) -> DataFrame:
     """Scores from the records of the fetching jobs."""
-    return quality.ingestion_scores(lake.read("processing_jobs"), now, tables)
+    return quality.ingestion_scores(lake.read("processing_jobs"), runs, tables)
 
 
-def score_transformation(lake: Lake, now: datetime, tables: Sequence[str]) -> DataFrame:
+def score_transformation(lake: Lake, runs: Sequence[datetime], tables: Sequence[str]) -> DataFrame:
     """Scores from the invocation metrics and from mapping the raw records."""
     identities = record_identities(lake.raw_feeds(), [lake.mappings[name] for name in tables])
-    return quality.transformation_scores(lake.read("metric_points"), identities, now, tables)
+    return quality.transformation_scores(lake.read("metric_points"), identities, runs, tables)
 
 
-def score_loading(lake: Lake, now: datetime, tables: Sequence[str]) -> DataFrame:
-    """Scores from the keys of the stored tables, which are the same at any time."""
-    return per_table(lake.warehouse(tables), quality.loading_score)
+def score_loading(lake: Lake, runs: Sequence[datetime], tables: Sequence[str]) -> DataFrame:
+    """Scores from the keys of the stored tables."""
+    return per_table(lake.warehouse(tables), lambda rows: quality.loading_score(rows, runs))
 
 
-def score_validation(lake: Lake, now: datetime, tables: Sequence[str]) -> DataFrame:
+def score_validation(lake: Lake, runs: Sequence[datetime], tables: Sequence[str]) -> DataFrame:
     """Scores from the age and completeness of the stored tables."""
-    return per_table(lake.warehouse(tables), lambda rows: quality.validation_score(rows, now))
+    return per_table(lake.warehouse(tables), lambda rows: quality.validation_score(rows, runs))
 
 
 STAGES: dict[str, Stage] = {
@@ -73,10 +77,11 @@ def monitor(
     A stage that can't be scored is recorded with the run and left out; the others still report.
     """
     with job_run(lake, "monitor", now, tables=list(tables)) as run:
-        metrics, failures = _score_stages(lake, run.now, tables)
+        scored, failures = _score_stages(lake, [run.now], tables)
+        _add_to_history(lake, scored, run.step)
+        metrics = scored.drop("run_at")
         run.counts = {"stages_scored": len(STAGES) - len(failures), "failures": failures}
         outputs = {
-            "quality_metrics": metrics,
             "quality_health": quality.health_rollup(metrics),
             "quality_alerts": quality.alerts(metrics, rules),
         }
@@ -85,18 +90,56 @@ def monitor(
             table, rows = lake.table(name), outputs[name].withColumn("measured_at", F.lit(run.now))
             return table.written(table.append(rows, run.step)).drop("measured_at")
 
-        _, health, alerts = side_by_side(lake.spark, record, outputs)
+        health, alerts = side_by_side(lake.spark, record, outputs)
     return Findings(health, alerts, failures)
 
 
+def replay_alarms(
+    lake: Lake, runs: Sequence[datetime], rules: Mapping[str, AlarmRule]
+) -> DataFrame:
+    """Score the scheduled runs that `quality_metrics` lacks, then publish `quality_alarm_states`.
+
+    Alarms are judged on all runs in that history from the first to the last of `runs`, whoever
+    published them. A stage that can't be scored is an error, so that no gap enters the history.
+    """
+    measured_at = F.col("measured_at")
+    missing = list(runs)
+    if lake.table(_HISTORY).exists:
+        known = lake.read(_HISTORY).agg(*[F.count_if(measured_at == each) for each in runs]).first()
+        missing = [each for each, count in zip(runs, known, strict=True) if not count]
+    if missing:
+        with scratch_scope(lake.spark):
+            # The last run is always scored, since it tells the others that they lie in the past.
+            scored, failures = _score_stages(lake, sorted({*missing, max(runs)}), WAREHOUSE_TABLES)
+            if failures:
+                raise RuntimeError(f"the monitor's runs can't be replayed: {failures}")
+            _add_to_history(lake, scored.where(F.col("run_at").isin(missing)))
+    figures = (
+        lake.read(_HISTORY)
+        .where(measured_at.between(min(runs), max(runs)))
+        .groupBy(measured_at.alias("run_at"), "stage", "table_name", "metric")
+        .agg(F.max_by("observed", F.struct("edition")).alias("observed"))
+    )
+    states = quality.run_alarms(quality.alarm_metrics(figures), rules)
+    return lake.publish("quality_alarm_states", states)
+
+
+def _add_to_history(lake: Lake, scored: DataFrame, step: Step | None = None) -> None:
+    """If a moment is scored again, the figures with the highest `edition` count."""
+    history = lake.table(_HISTORY)
+    history.fold()
+    rows = scored.withColumnRenamed("run_at", "measured_at")
+    history.append(rows.withColumn("edition", F.lit(history.version + 1)), step)
+
+
 def _score_stages(
-    lake: Lake, now: datetime, tables: Sequence[str]
+    lake: Lake, runs: Sequence[datetime], tables: Sequence[str]
 ) -> tuple[DataFrame, dict[str, str]]:
     failures: dict[str, str] = {}
 
     def figures(stage: str) -> DataFrame | None:
         try:
-            return materialize(quality.as_metrics(stage, STAGES[stage](lake, now, tables)))
+            return materialize(quality.as_metrics(stage, STAGES[stage](lake, runs, tables)))
         except (PySparkException, Py4JJavaError) as error:
             logger.exception("the %s stage could not be scored", stage)
             failures[stage] = str(error)

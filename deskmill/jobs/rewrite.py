@@ -1,95 +1,101 @@
-"""Change some entities of a warehouse table while moving as little of the rest as possible.
-
-A table is partitioned by tenant, or by the `month` of its activity date.
-"""
+"""Change some entities of a warehouse table, and rewrite only the partitions in which rows differ."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.times import utc_day
-from deskmill.model import ENTITY_KEY, entity
+from deskmill.functions.basics import all_of
+from deskmill.model import ENTITY_KEY
 from deskmill.operators.latest import union_all
 from deskmill.operators.schema import with_row_seq
 from deskmill.runtime import materialize, scratch_scope
-from deskmill.sources.lake import Lake
+from deskmill.sources.lake import Home, Lake
+from deskmill.sources.layout import PARTITION_BY, with_first_periods, with_periods
 from deskmill.sources.table import Step, Table
 
-# Up to this many keys of changing entities are broadcast.
-FEW_ENTITIES = 2_000_000
-
-MONTH = "month"
-
 Change = Callable[[DataFrame], DataFrame]
+Notes = Mapping[str, str | int | None]
 
+# The note on a row that a record was compared with, but didn't replace.
+SKIPPED = "skipped"
 
-def with_month(rows: DataFrame, name: str) -> DataFrame:
-    """Add the partition column for a transactional table that is kept by month."""
-    day = utc_day(entity(name).activity_date).cast("string")
-    return rows.withColumn(MONTH, F.coalesce(F.substring(day, 1, 7), F.lit("undated")))
 
+@dataclass(frozen=True)
+class Rewritten:
+    """The outcome of a rewrite. `changed` has the rows of the entities that it looked at."""
 
-def rewrite(
-    lake: Lake,
-    name: str,
-    change: Change,
-    entities: DataFrame,
-    notes: Mapping[str, str | int | None],
-    step: Step | None = None,
-) -> DataFrame:
-    """Publish a table after a change that leaves all but `entities` as they are.
+    lake: Lake
+    name: str
+    notes: Notes
+    changed: DataFrame
 
-    Returns the whole new table. `notes` names the columns in which `change` says what it did, each
-    with its value for rows that were left alone.
-    """
-    table = lake.warehouse_table(name)
+    def whole_table(self) -> DataFrame:
+        """All rows afterwards, with the notes."""
+        stored = with_row_seq(self.lake.read_as_stored(self.name))
+        others = stored.join(self.changed.select(*ENTITY_KEY), ENTITY_KEY, "left_anti")
+        idle = {note: F.lit(value) for note, value in self.notes.items()}
+        return union_all([self.changed, others.withColumns(idle)])
 
-    def changed(rows: DataFrame) -> DataFrame:
-        return with_month(change(rows), name) if MONTH in table.partition_by else change(rows)
 
-    version = table.version_of(step)
-    if version is None:
-        stored = with_row_seq(lake.read_as_stored(name))
-        with scratch_scope(lake.spark):
-            keys = materialize(entities.select(*ENTITY_KEY).distinct()) if table.exists else None
-            partitions, rows = _replacement(table, stored, changed, keys)
-            version = table.write(rows, partitions, step, notes, gather=False)
-    whole = union_all([table.written(version), table.carried_over(version)])
-    return whole.withColumns({note: F.coalesce(note, F.lit(idle)) for note, idle in notes.items()})
+def rewrite(
+    lake: Lake, name: str, change: Change, entities: DataFrame, notes: Notes, step: Step | None = None
+) -> Rewritten:
+    """Apply `change` to the stored rows of `entities`, wherever their tenants are kept.
 
+    `notes` names the columns in which `change` says what it did, each with its value for rows that
+    it left alone. Its result is logged in `changes/<table>/<version>`. The work follows the size of
+    the change: only these entities' tenants are read, and if no row differs, none is written.
+    """
+    changed = [_rewrite(lake, home, change, entities, notes, step) for home in lake.homes(name)]
+    return Rewritten(lake, name, notes, union_all(changed))
 
-def _replacement(
-    table: Table, stored: DataFrame, change: Change, keys: DataFrame | None
-) -> tuple[list[str] | None, DataFrame]:
-    """The partitions to replace, or None for all, and their new rows arranged for writing.
 
-    If few entities change, as on an ordinary day, the other rows of their partitions go straight
-    from the old files to the new ones without being shuffled.
-    """
-    by_month = MONTH in table.partition_by
-    few = keys is not None and keys.count() <= FEW_ENTITIES
-    if keys is None or (by_month and not few):
-        return None, table.gather(change(stored))
-
-    partitions = _values(keys, "tenant_id")
-    theirs = stored.where(F.col("tenant_id").isin(partitions))
-    if not few:
-        return partitions, table.gather(change(theirs))
-
-    concerned = theirs.join(F.broadcast(keys), ENTITY_KEY, "left_semi").select(*stored.columns)
-    changed = change(concerned)
-    if by_month:
-        # An entity may leave one month for another.
-        changed = materialize(changed)
-        partitions = _values(union_all([concerned, changed]), MONTH)
-    neighbours = stored.where(F.col(table.partition_by[0]).isin(partitions))
-    others = neighbours.join(F.broadcast(keys), ENTITY_KEY, "left_anti")
-    return partitions, union_all([table.gather(changed), others])
-
-
-def _values(rows: DataFrame, partition_column: str) -> list[str]:
-    """The tenants or months of some rows: one short value per folder that a table can have."""
-    return [row[0] for row in rows.select(partition_column).distinct().collect()]
+def _rewrite(
+    lake: Lake, home: Home, change: Change, entities: DataFrame, notes: Notes, step: Step | None
+) -> DataFrame:
+    table = home.table
+
+    def log(version: int) -> Table:
+        return lake.table(f"changes{table.path.removeprefix(lake.out_dir)}/{version}")
+
+    if version := table.version_of(step):
+        return log(version).read()
+    with scratch_scope(lake.spark):
+        keys = materialize(entities.where(home.holds).select(*ENTITY_KEY).distinct())
+        is_laid_out = home.is_laid_out
+        stored = table.read(like=keys.select("tenant_id")) if is_laid_out else lake.rows_in(home)
+        stored = with_row_seq(stored)
+        before = stored.join(keys, ENTITY_KEY, "left_semi").select(*stored.columns)
+        logged = log(table.version + 1)
+        after = logged.read(logged.replace(with_periods(change(before).where(home.holds), home.name)))
+
+        if is_laid_out:
+            partitions = materialize(_differing_partitions(before, after, notes))
+            replacing = table.partitions_like(partitions)
+            stored = table.read(like=partitions)
+            placed = after.join(partitions, PARTITION_BY, "left_semi").select(*after.columns)
+        else:
+            replacing, placed = None, after
+        rows = union_all([placed.drop(*notes), stored.join(keys, ENTITY_KEY, "left_anti")])
+        if not is_laid_out:
+            rows = with_first_periods(rows, home.name, dated_like=union_all([stored, after]))
+        table.write(rows, replacing, step)
+    return after
+
+
+def _differing_partitions(before: DataFrame, after: DataFrame, notes: Notes) -> DataFrame:
+    """The partitions that gain a row, or in which not every row is left as it was."""
+    is_idle = all_of(
+        F.col(note).eqNullSafe(value) | F.col(note).cast("string").eqNullSafe(SKIPPED)
+        for note, value in notes.items()
+    )
+    marks = [
+        before.select(*PARTITION_BY, F.lit(1).alias("lost"), F.lit(False).alias("gained")),
+        after.select(*PARTITION_BY, (-is_idle.cast("int")).alias("lost"), (~is_idle).alias("gained")),
+    ]
+    balance = union_all(marks).groupBy(*PARTITION_BY).agg(F.expr("sum(lost) != 0 OR max(gained) AS differs"))
+    return balance.where("differs").select(*PARTITION_BY)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.basics import translate
 from deskmill.mappings import TableMapping
-from deskmill.model import TYPE_1, TYPE_2, WAREHOUSE_TABLES
-from deskmill.operators.latest import current_rows, union_all
+from deskmill.model import WAREHOUSE_TABLES, scd_type_of
+from deskmill.operators.latest import union_all
 from deskmill.operators.schema import SchemaDiff
 from deskmill.reports.tables import filled_counts
 from deskmill.runtime import local_frame, side_by_side
-from deskmill.sources.lake import Lake
+from deskmill.sources.lake import DECLARATION, Lake
+from deskmill.sources.layout import PERIOD
 
 logger = logging.getLogger(__name__)
 
@@ -38,25 +39,24 @@ def ensure_table(lake: Lake, table: TableMapping) -> None:
     """Create the table empty if neither folder has it."""
     if not lake.has(table.name):
         check_types([table])
-        lake.warehouse_table(table.name).create(table.warehouse_schema())
-
-
-def create_current_view(lake: Lake, name: str) -> None:
-    """Offer the current rows of the table's present version to SQL as `<name>_current`."""
-    current_rows(lake.read(name)).createOrReplaceTempView(f"{name}_current")
+        lake.warehouse_table(table.name).create(table.warehouse_schema(), DECLARATION)
 
 
 def create_tables(lake: Lake, recreate: bool = False, strict: bool = False) -> DataFrame:
-    """Create each mapped table in the output folder, and describe the tables that are there now.
+    """Create each mapped table and its view, and describe the output folder's tables afterwards.
 
-    A table that exists in that folder is left alone unless `recreate` empties it.
+    A table in that folder is left alone, and one in the input folder goes on being read in the
+    place of the new empty one until a job copies it over. Only `recreate` empties either.
     """
     check_types(lake.mappings.values(), strict)
     target = Lake(lake.spark, lake.out_dir, lake.out_dir)
     for name, mapping in lake.mappings.items():
-        if recreate or not target.has(name):
-            target.warehouse_table(name).create(mapping.warehouse_schema())
-        create_current_view(target, name)
+        if recreate:
+            for home in lake.homes(name):
+                home.table.create(mapping.warehouse_schema())
+        elif not target.has(name):
+            lake.warehouse_table(name).create(mapping.warehouse_schema(), DECLARATION)
+        lake.create_current_view(name)
     return describe_tables(target, list(lake.mappings))
 
 
@@ -65,8 +65,9 @@ def describe_tables(lake: Lake, names: Sequence[str] = WAREHOUSE_TABLES) -> Data
     columns = []
     for name in names:
         table = lake.warehouse_table(name)
-        schema = table.schema if table.exists else lake.read_as_stored(name).schema
-        about = (TYPE_2 if "is_current" in schema.names else TYPE_1, len(schema))
+        stored = table.schema if table.exists else lake.read_as_stored(name).schema
+        schema = [field for field in stored if field.name != PERIOD]
+        about = (scd_type_of(stored.names), len(schema))
         columns += [
             (name, field.name, place, field.dataType.simpleString(), field.nullable, *about)
             for place, field in enumerate(schema, start=1)
@@ -111,12 +112,13 @@ def _evolve(lake: Lake, mapping: TableMapping) -> DataFrame:
     table = lake.adopt(mapping.name)
     diff = SchemaDiff.between(table.schema.names, mapping.mapped_fields)
     added = {name: mapping.type_of(name) for name in diff.missing}
-    if added:
-        table.add_columns(added)
+    for home in lake.homes(mapping.name):
+        if lacking := {name: kind for name, kind in added.items() if name not in home.table.schema.names}:
+            home.table.add_columns(lacking)
 
     column = F.col("column_name")
     state = F.when(column.isin(diff.missing), "added").when(column.isin(diff.common), "common")
-    return filled_counts(table.read()).select(
+    return filled_counts(lake.read_as_stored(mapping.name)).select(
         F.lit(mapping.name).alias("table_name"),
         column,
         state.otherwise("extra").alias("column_state"),

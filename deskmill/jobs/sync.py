@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.basics import total
-from deskmill.jobs.ingest import ingest, raw_zone
+from deskmill.jobs.ingest import as_feeds, ingest_new_files, raw_zone
 from deskmill.jobs.load import load_counts, merge_records
 from deskmill.jobs.runs import Run, job_run
 from deskmill.jobs.transform import (
@@ -58,21 +58,21 @@ def full_sync(
     return counts
 
 
-def incremental_sync(lake: Lake, fetched: DataFrame, now: datetime) -> DataFrame:
+def incremental_sync(lake: Lake, now: datetime) -> DataFrame:
     """Land the records that changed since the watermarks, and carry just those to the warehouse.
 
     Every delivery to the raw zone is one step, so deliveries that an earlier call landed but didn't
     finish are loaded first. Returns the counts of this call's own delivery.
     """
-    ingest(lake, fetched)
+    ingest_new_files(lake)
     zone = raw_zone(lake)
 
     def load(delivery: int) -> DataFrame:
-        landed = [zone.written(delivery)]
+        landed = as_feeds(zone.written(delivery))
         run = Run(Step(_INCREMENTAL, delivery), now)
         return _sync_tables(lake, list(lake.mappings.values()), lambda _: landed, run)
 
-    loaded = lake.table(_REPORTS).last_step(_INCREMENTAL) or 0
+    loaded = lake.table(_REPORTS).last_steps.get(_INCREMENTAL, 0)
     for delivery in range(loaded + 1, zone.version):
         load(delivery)
     return load(zone.version)
@@ -103,7 +103,8 @@ def _sync(lake: Lake, table: TableMapping, feeds: list[DataFrame], run: Run) ->
         .groupBy("tenant_id")
         .agg(F.count("*").alias("raw_rows"), F.count("reason").alias("rejected_rows"))
     )
-    live = current_rows(merged).groupBy("tenant_id").agg(F.count_distinct("id").alias("live_ids"))
-    loaded = load_counts(merged, records)
+    theirs = current_rows(lake.read(table.name, tenants=inputs))
+    live = theirs.groupBy("tenant_id").agg(F.count_distinct("id").alias("live_ids"))
+    loaded = load_counts(merged.changed, records)
     counts = inputs.join(loaded, "tenant_id", "left").join(live, "tenant_id", "left")
     return counts.fillna(0).withColumn("table_name", F.lit(table.name))

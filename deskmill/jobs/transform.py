@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from deskmill.runtime import cached
 from deskmill.sources.lake import Lake
 from deskmill.sources.table import Step, Table
 
+logger = logging.getLogger(__name__)
+
 
 def canonical_zone(lake: Lake, table: str) -> Table:
     """Every run adds one batch of canonical rows here, by tenant."""
@@ -34,14 +37,25 @@ def stamped(feeds: Sequence[DataFrame], table: TableMapping, now: datetime) -> D
 
 def write_canonical(lake: Lake, table: str, rows: DataFrame, step: Step) -> int:
     """Add rows to the canonical zone as one batch, and return its version."""
-    return canonical_zone(lake, table).append(rows.drop("defect", "raw_record"), step)
+    zone = canonical_zone(lake, table)
+    zone.fold()
+    return zone.append(rows.drop("defect", "raw_record"), step)
 
 
 def write_quarantine(lake: Lake, table: str, rows: DataFrame, step: Step) -> int:
     """Keep rejected rows with the `reason` and the record as it came."""
     reason = F.col("defect").alias("reason")
     rejected = rows.select(*ORIGIN_COLUMNS, "ingestion_timestamp", reason, "raw_record")
-    return quarantine_zone(lake, table).append(rejected.hint("rebalance"), step)
+    zone = quarantine_zone(lake, table)
+    zone.fold()
+    return zone.append(rejected.hint("rebalance"), step)
+
+
+def report_unreadable(lake: Lake, origin: str, files: DataFrame, step: Step | None = None) -> None:
+    """Add files that were passed over, if there are any, to `unreadable_files/<origin>`."""
+    if example := files.first():
+        logger.warning("passed over unreadable files, such as %s (%s)", *example)
+        lake.table(f"unreadable_files/{origin}").append(files, step)
 
 
 def transform(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -150,3 +151,8 @@ WAREHOUSE_TABLES = tuple(ENTITIES)
 def entity(name: str) -> Entity:
     """The entity of that name; a table known only from mappings needs just an id and a time."""
     return ENTITIES.get(name, Entity(name))
+
+
+def scd_type_of(columns: Collection[str]) -> str:
+    """A stored table's type shows in whether it has the history columns."""
+    return TYPE_2 if "is_current" in columns else TYPE_1

@@ -45,7 +45,8 @@ def canonicalize(
 
 
 def _map_feed(raw: DataFrame, table: TableMapping, types: dict[str, str]) -> DataFrame:
-    rows, values, is_object = extract(raw, table.paths, types)
+    texts = [name for name, data_type in types.items() if data_type == "string"]
+    rows, values, is_object = extract(raw, table.paths, types, verbatim=texts)
     fields = {name: convert(values[name], data_type) for name, data_type in types.items()}
     for name, default in table.defaults.items():
         if name in fields:
@@ -98,7 +99,7 @@ def record_identities(feeds: Sequence[DataFrame], tables: Iterable[TableMapping]
             paths[source] = fields | {"required": fields.get(table.entity.required_field)}
 
     def identify(raw: DataFrame) -> DataFrame:
-        rows, values, _ = extract(raw, paths, ["id", "required", "last_updated"])
+        rows, values, _ = extract(raw, paths, ["id", "required", "last_updated"], verbatim=["id"])
         return rows.select(
             by_source(names).cast("string").alias("table_name"),
             "tenant_id",

@@ -40,14 +40,25 @@ def by_source(values: Mapping[Source, Any]) -> Column:
 
 
 def extract(
-    raw: DataFrame, paths: Mapping[Source, Mapping[str, str | None]], names: Iterable[str]
+    raw: DataFrame,
+    paths: Mapping[Source, Mapping[str, str | None]],
+    names: Iterable[str],
+    verbatim: Collection[str] = (),
 ) -> Extracted:
-    """The rows of those sources and their values. A value without a path is null."""
-    return extract_where(raw, [(comes_from(source), paths[source]) for source in paths], names)
+    """The rows of those sources and their values. A value without a path is null.
+
+    The values named in `verbatim` are wanted as text, so their numbers keep their written form.
+    """
+    readings = [(comes_from(source), paths[source]) for source in paths]
+    return extract_where(raw, readings, names, verbatim=verbatim)
 
 
 def extract_where(
-    raw: DataFrame, readings: list[Reading], names: Iterable[str], exact: Collection[str] = ()
+    raw: DataFrame,
+    readings: list[Reading],
+    names: Iterable[str],
+    exact: Collection[str] = (),
+    verbatim: Collection[str] = (),
 ) -> Extracted:
     """Like `extract`, with any condition in the place of a source. Each row is parsed once.
 
@@ -56,7 +67,7 @@ def extract_where(
     readings = readings or [(F.lit(False), {})]
     rows = raw.where(any_of(applies for applies, _ in readings))
     if "payload" in raw.columns:
-        return _from_json(rows, readings, list(names), exact)
+        return _from_json(rows, readings, list(names), exact, verbatim)
     return _from_columns(rows, readings, list(names))
 
 
@@ -66,13 +77,18 @@ def _choose(readings: list[Reading], values: list[Any]) -> Column:
 
 
 def _from_json(
-    rows: DataFrame, readings: list[Reading], names: list[str], exact: Collection[str]
+    rows: DataFrame,
+    readings: list[Reading],
+    names: list[str],
+    exact: Collection[str],
+    verbatim: Collection[str],
 ) -> Extracted:
     layouts = [
         [None if paths.get(name) is None else split_path(paths[name]) for name in names]
         for _, paths in readings
     ]
-    texts = json_paths.texts_at("payload", layouts, "_layout", list(map(names.index, exact)))
+    positions = (list(map(names.index, chosen)) for chosen in (exact, verbatim))
+    texts = json_paths.texts_at("payload", layouts, "_layout", *positions)
     rows = rows.withColumn("_layout", _choose(readings, list(range(len(readings)))))
     # Filters can't be pushed through a generator. Without one, each would repeat the parsing.
     rows = rows.select("*", F.explode_outer(F.array(texts)).alias("_texts"))

@@ -17,7 +17,7 @@ from deskmill.model import ENTITY_KEY
 from deskmill.operators.latest import insert_order, union_all
 from deskmill.operators.sequences import in_sequence, max_before
 from deskmill.operators.skew import Groups, lookup
-from deskmill.runtime import materialize
+from deskmill.runtime import materialize, side_by_side
 
 # Histories up to this length are searched as an array; longer ones by sorting.
 SHORT_HISTORY = 64
@@ -65,9 +65,11 @@ def join_valid_at(
     """
     version = F.struct(precedence(), "expiration_date", F.struct(*values).alias("values"))
     usable = history.where(is_valid_at(F.col("effective_date")))
-    versions = usable.select(*ENTITY_KEY, version.alias("version"))
+    # Both sides are looked at several times, so their few needed columns are read out once.
+    narrow = (facts, usable.select(*ENTITY_KEY, version.alias("version")))
+    facts, versions = side_by_side(facts.sparkSession, materialize, narrow)
 
-    lengths = usable.groupBy(*ENTITY_KEY).count()
+    lengths = versions.groupBy(*ENTITY_KEY).count()
     long = materialize(lengths.where(F.col("count") > short_history).drop("count"))
     if long.isEmpty():
         found = _search_arrays(facts, versions, time)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.hashing import record_hash
@@ -17,6 +17,7 @@ from deskmill.functions.times import MICROS_PER_SECOND, micros
 from deskmill.model import ENTITY_KEY
 from deskmill.operators.latest import (
     insert_order,
+    is_current,
     latest_by_key,
     live_rows,
     newest_records,
@@ -77,7 +78,68 @@ def merge_type2(
     `action` is inserted for versions of an entity that had no live row, updated for other new
     versions, expired for the current rows that these replace, and untouched for the rest.
     """
-    versions = materialize(_new_versions(stored, incoming, fields, now))
+    entities = Groups.measure(incoming, ENTITY_KEY)
+    states = newest_records(entities.colocate(incoming), VERSION_KEY)
+    candidates = lookup(states, _stored_state(stored, fields), entities)
+    action = _action(F.col("live"), _content(incoming, fields))
+    changes = candidates.withColumn("action", action).where("action != 'skipped'")
+    return _with_versions(stored, changes, entities, ["last_updated"], now)
+
+
+def judge_batches(stored: DataFrame, incoming: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each entity's newest record of every `batch`, with the `action` of loading batches in turn.
+
+    That takes one pass, because the live row after any batch is the newest record so far. A record
+    as old as the live row replaces it only if it differs in `fields`.
+    """
+    newest = newest_records(incoming, [*ENTITY_KEY, "batch"])
+    state = F.struct("last_updated", "batch", _content(incoming, fields).alias("content"))
+    # An entity has a row per batch by now, so none is hot.
+    preceded = in_sequence(newest, Groups(ENTITY_KEY), ["batch"], earlier=max_before(state))
+    stored_is_newest = F.expr("earlier IS NULL OR live.last_updated > earlier.last_updated")
+    live = F.when(stored_is_newest, F.struct("live.last_updated", "live.content")).otherwise(
+        F.struct("earlier.last_updated", "earlier.content")
+    )
+    compared = preceded.join(_stored_state(stored, fields), ENTITY_KEY, "left")
+    return compared.withColumn("action", _action(live, state["content"]))
+
+
+def merge_batches(
+    stored: DataFrame, incoming: DataFrame, fields: Sequence[str], now: datetime
+) -> DataFrame:
+    """The table after loading each `batch` in turn; a history gets a version per entity and batch."""
+    if "is_current" not in stored.columns:
+        by_batch = Window.partitionBy(*VERSION_KEY).orderBy("batch", F.desc("record_seq"))
+        firsts = incoming.withColumn("_rank", F.row_number().over(by_batch)).where("_rank = 1")
+        return merge_type1(stored, firsts)
+    changes = judge_batches(stored, incoming, fields).where("action != 'skipped'")
+    return _with_versions(stored, changes, Groups(ENTITY_KEY), ["batch"], now)
+
+
+def _content(rows: DataFrame, fields: Sequence[str]) -> Column:
+    """Stored hashes may come from other loaders, so contents are hashed afresh on both sides."""
+    return record_hash(rows, fields) if fields else F.lit("")
+
+
+def _stored_state(stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+    live = F.struct("last_updated", insert_order(), _content(stored, fields).alias("content"))
+    version = F.col("record_version") if "record_version" in stored.columns else F.lit(0)
+    return stored.groupBy(*ENTITY_KEY).agg(
+        F.max(version).alias("top_version"), F.max(F.when(is_current(stored), live)).alias("live")
+    )
+
+
+def _action(live: Column, content: Column) -> Column:
+    theirs, ours = F.col("last_updated"), live["last_updated"]
+    replaces = (theirs > ours) | ((theirs == ours) & (content != live["content"]))
+    return F.when(ours.isNull(), "inserted").when(replaces, "updated").otherwise("skipped")
+
+
+def _with_versions(
+    stored: DataFrame, changes: DataFrame, entities: Groups, order: Sequence[str], now: datetime
+) -> DataFrame:
+    versions = _new_versions(changes, entities, order, now)
+    versions = materialize(versions.select(*stored.columns, "action", "is_first"))
     starts = versions.where("is_first").select(*ENTITY_KEY, F.col("effective_date").alias("ends"))
     # Only current rows can change, so the rest of the history bypasses the join.
     current = stored.where("is_current").join(starts, ENTITY_KEY, "left")
@@ -93,21 +155,9 @@ def merge_type2(
 
 
 def _new_versions(
-    stored: DataFrame, incoming: DataFrame, fields: Sequence[str], now: datetime
+    changes: DataFrame, entities: Groups, order: Sequence[str], now: datetime
 ) -> DataFrame:
-    # Stored hashes may come from other loaders, so contents are hashed afresh on both sides.
-    live = F.struct("last_updated", insert_order(), record_hash(stored, fields).alias("content"))
-    state = stored.groupBy(*ENTITY_KEY).agg(
-        F.max("record_version").alias("top_version"),
-        F.max(F.when(F.col("is_current"), live)).alias("live"),
-    )
-    entities = Groups.measure(incoming, ENTITY_KEY)
-    candidates = lookup(newest_records(entities.colocate(incoming), VERSION_KEY), state, entities)
-
-    theirs, ours = F.col("last_updated"), F.col("live.last_updated")
-    differs = record_hash(incoming, fields) != F.col("live.content")
-    changes = candidates.where(ours.isNull() | (theirs > ours) | ((theirs == ours) & differs))
-    numbered = in_sequence(changes, entities, ["last_updated"], nth=position(), added=group_size())
+    numbered = in_sequence(changes, entities, order, nth=position(), added=group_size())
 
     # Versions of one load end at `now` and lie a second apart, so that no range is empty.
     followers = F.col("added") - F.col("nth")
@@ -121,10 +171,14 @@ def _new_versions(
             "effective_date": seconds_ago(followers),
             "expiration_date": F.when(followers > 0, seconds_ago(followers - 1)),
             "is_current": followers == 0,
-            "action": F.when(ours.isNull(), "inserted").otherwise("updated"),
             "is_first": F.col("nth") == 1,
         }
-    ).select(*stored.columns, "action", "is_first")
+    )
+
+
+def as_history(rows: DataFrame, entities: Groups) -> DataFrame:
+    """Make every row a version that lasts until its entity's next; no two may share a time."""
+    return _chain(rows, entities, "last_updated", F.lit(1))
 
 
 def build_history(records: DataFrame, tracked: Sequence[str]) -> DataFrame:

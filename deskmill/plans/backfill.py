@@ -7,7 +7,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmill.jobs.backfill import Backfill, open_backfills, reprocess_window, run_backfill
+from deskmill.jobs.backfill import (
+    CHUNKS_PER_WRITE,
+    Backfill,
+    open_backfills,
+    reprocess_window,
+    run_backfill,
+)
 from deskmill.model import ENTITY_KEY, WAREHOUSE_TABLES
 from deskmill.operators.date_windows import CHUNK_DAYS, DateWindows
 from deskmill.plans import SNAPSHOT_TIME
@@ -33,7 +39,8 @@ def backfill_plan(
 
     One row per enabled endpoint and date window; master data gets a single row without bounds.
     """
-    return planning.backfill_windows(Lake(spark, data_dir).read("tenant_services"), now)
+    lake = Lake(spark, data_dir)
+    return planning.backfill_windows(lake.read("tenant_services"), now, lake.services)
 
 
 def backfill_run(
@@ -48,6 +55,7 @@ def backfill_run(
     start: datetime | None = None,
     end: datetime | None = None,
     chunk_days: int = CHUNK_DAYS,
+    chunks_per_write: int = CHUNKS_PER_WRITE,
     load: bool = False,
 ) -> DataFrame:
     """Write past records in chunks that a stopped run needn't repeat; by default two years.
@@ -55,7 +63,7 @@ def backfill_run(
     One row per tenant, service and table, with its chunks and the records inside and outside the
     range. With `load`, they are merged into the warehouse too.
     """
-    job = Backfill(tenant, service, tables, start, end, chunk_days, load=load)
+    job = Backfill(tenant, service, tables, start, end, chunk_days, chunks_per_write, load)
     return run_backfill(Lake(spark, data_dir, out_dir), job, now)
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.model import CLOSED_STATUS, ENTITY_KEY
+from deskmill.model import CLOSED_STATUS, ENTITY_KEY, METADATA_COLUMNS
 from deskmill.operators.latest import insert_order
 from deskmill.operators.paging import PAGE_SIZE
 from deskmill.plans import SAMPLE_TENANT
@@ -16,43 +16,52 @@ from deskmill.reports import details, lists
 from deskmill.reports.tenant_scope import tenant_query, typed_for_api
 from deskmill.sources.lake import Lake
 
+TICKET_ANSWER = """summary status priority company_name actual_hours approved created_date
+                   last_updated effective_date record_version""".split()
+
 
 def tenant_ticket_query(
     spark: SparkSession,
     data_dir: str,
     *,
     tenant: str = SAMPLE_TENANT,
-    where: str | None = f"status != '{CLOSED_STATUS}'",
+    table: str = "tickets",
+    where: str | None = None,
     order_by: str = "last_updated",
     descending: bool = True,
     limit: int = 100,
 ) -> DataFrame:
-    """Answer one tenant's request for tickets.
+    """Answer one tenant's request for tickets, or for the rows of another `table`.
 
     Its first current rows that meet the SQL condition, with times as text as the API sends them.
+    Without a condition, those are the tickets that aren't closed, and all rows of other tables.
     """
+    rows = Lake(spark, data_dir).read(table, tenant)
+    shown = [name for name in rows.columns if name not in (*ENTITY_KEY, *METADATA_COLUMNS, "row_seq")]
+    if table == "tickets":
+        where = where or f"status != '{CLOSED_STATUS}'"
+        shown = [name for name in TICKET_ANSWER if name in shown]
     order = [F.desc(order_by) if descending else F.asc(order_by), insert_order().desc(), "id"]
-    found = tenant_query(Lake(spark, data_dir).read("tickets"), tenant, where, order, limit)
-    fields = ["summary", "status", "priority", "company_name", "actual_hours", "approved"]
-    times = ["created_date", "last_updated", "effective_date"]
-    return typed_for_api(found.select("place", *ENTITY_KEY, *fields, *times, "record_version"))
+    found = tenant_query(rows, tenant, where, order, limit)
+    return typed_for_api(found.select("place", *ENTITY_KEY, *shown))
 
 
 def company_list_pages(
     spark: SparkSession,
     data_dir: str,
     *,
+    tenant: str | None = None,
     search: str | None = "tech",
     status: str = "all",
     page: int | None = None,
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The company search of every tenant.
+    """The company search of one tenant or of each.
 
     One row per live company whose name or identifier holds the search text, with its place and page
     by name.
     """
-    companies = Lake(spark, data_dir).read("companies")
+    companies = Lake(spark, data_dir).read("companies", tenant)
     return lists.list_companies(companies, search, status, page, limit)
 
 
@@ -60,6 +69,7 @@ def contact_list_pages(
     spark: SparkSession,
     data_dir: str,
     *,
+    tenant: str | None = None,
     search: str | None = None,
     company_id: str | None = None,
     status: str = "all",
@@ -70,7 +80,7 @@ def contact_list_pages(
 
     One row per live contact that names a company, with its place and page by name.
     """
-    contacts = Lake(spark, data_dir).read("contacts")
+    contacts = Lake(spark, data_dir).read("contacts", tenant)
     return lists.list_contacts(contacts, search, company_id, status, page, limit, per_company=True)
 
 
@@ -78,6 +88,7 @@ def ticket_list_page(
     spark: SparkSession,
     data_dir: str,
     *,
+    tenant: str | None = None,
     search: str | None = "printer",
     company_id: str | None = None,
     status: str | None = None,
@@ -87,11 +98,11 @@ def ticket_list_page(
     page: int = 1,
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The ticket search of every tenant.
+    """The ticket search of one tenant or of each.
 
     One page of the live tickets that pass the filters, newest first, with the number of all hits.
     """
-    tickets = Lake(spark, data_dir).read("tickets")
+    tickets = Lake(spark, data_dir).read("tickets", tenant)
     hits = lists.list_tickets(
         tickets, search, company_id, status, priorities, first_day, last_day, page, limit
     )
@@ -104,6 +115,7 @@ def time_entry_list_pages(
     spark: SparkSession,
     data_dir: str,
     *,
+    tenant: str | None = None,
     ticket_id: str | None = None,
     member_id: str | None = None,
     company_id: str | None = None,
@@ -113,11 +125,11 @@ def time_entry_list_pages(
     page: int | None = None,
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The time sheet of every tenant.
+    """The time sheet of one tenant or of each.
 
     One row per live entry that passes the filters, with its place and page, newest first.
     """
-    entries = Lake(spark, data_dir).read("time_entries")
+    entries = Lake(spark, data_dir).read("time_entries", tenant)
     return lists.list_time_entries(
         entries, ticket_id, member_id, company_id, first_day, last_day, billable, page, limit
     )
@@ -131,7 +143,8 @@ def company_detail(
     One row per company, or just the one asked for, with its contacts, tickets, hours and newest
     ticket ids.
     """
-    return details.company_details(Lake(spark, data_dir).warehouse(), tenant, company_id)
+    tables = Lake(spark, data_dir).warehouse(tenant=tenant)
+    return details.company_details(tables, tenant, company_id)
 
 
 def ticket_detail(
@@ -142,4 +155,27 @@ def ticket_detail(
     One row per ticket, or just the one asked for, with the work on it. Names come from the company
     and contact tables, as the ticket's copies go stale.
     """
-    return details.ticket_details(Lake(spark, data_dir).warehouse(), tenant, ticket_id)
+    tables = Lake(spark, data_dir).warehouse(tenant=tenant)
+    return details.ticket_details(tables, tenant, ticket_id)
+
+
+def contact_detail(
+    spark: SparkSession, data_dir: str, *, tenant: str | None = None, contact_id: str | None = None
+) -> DataFrame:
+    """A person at a glance.
+
+    One row per contact, or just the one asked for, with the name that their company has now.
+    """
+    tables = Lake(spark, data_dir).warehouse(["contacts", "companies"], tenant)
+    return details.contact_details(tables, tenant, contact_id)
+
+
+def time_entry_detail(
+    spark: SparkSession, data_dir: str, *, tenant: str | None = None, entry_id: str | None = None
+) -> DataFrame:
+    """A piece of logged work at a glance.
+
+    One row per time entry, or just the one asked for, with its ticket and company as they are now.
+    """
+    tables = Lake(spark, data_dir).warehouse(["time_entries", "tickets", "companies"], tenant)
+    return details.time_entry_details(tables, tenant, entry_id)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmill.jobs.checks import write_verdicts
+from deskmill.jobs.file_transform import FileChoice, transform_files
 from deskmill.jobs.transform import transform
 from deskmill.plans import SNAPSHOT_TIME
 from deskmill.reports import conformance, validation
@@ -63,6 +65,29 @@ def transform_time_entries(
     return _transformed(Lake(spark, data_dir, out_dir), "time_entries", now)
 
 
+def file_transform_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    tenant: str | None = None,
+    table: str | None = None,
+    files: Sequence[str] | None = None,
+    file_list: str | None = None,
+    max_age_hours: float = 72,
+    raw_dir: str | None = None,
+) -> DataFrame:
+    """Transform the named raw files, or else the recent ones, and say what became of each.
+
+    `file_list` names a table of files, such as the `files_to_transform` of a completion rollup. With
+    `raw_dir`, stored files are read in the place of the raw tables. One row per file, with the rows
+    written and rejected; absent and unreadable files are listed in `unreadable_files/raw`.
+    """
+    choice = FileChoice(tenant, table, files, file_list, timedelta(hours=max_age_hours), raw_dir)
+    return transform_files(Lake(spark, data_dir, out_dir), choice, now)
+
+
 def mapping_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch mistakes in the mappings before they reach data.
 

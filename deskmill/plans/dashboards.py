@@ -1,36 +1,47 @@
-"""What the tenants' dashboards show."""
+"""What the tenants' dashboards show. With `tenant`, only that tenant's data is read."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmill.operators.canonical import loadable_records
-from deskmill.plans import SNAPSHOT_TIME
+from deskmill.plans import SAMPLE_TENANT, SNAPSHOT_TIME
 from deskmill.reports import dashboards
+from deskmill.reports.tenant_scope import for_tenant
 from deskmill.sources.lake import Lake
 
 
 def dashboard_summary(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tenant: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """The counters at the top of a dashboard.
 
     One row per tenant, entity and period, with its stored rows, live entities and recent ones.
     """
-    return dashboards.entity_counts(Lake(spark, data_dir).warehouse(), now)
+    return dashboards.entity_counts(Lake(spark, data_dir).warehouse(tenant=tenant), now)
 
 
 def ticket_status_distribution(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, chart: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tenant: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    chart: bool = False,
 ) -> DataFrame:
     """Where a tenant's tickets stand.
 
     One row per tenant, period of creation and status, with tickets and hours; with `chart`, just
     name and value.
     """
-    counts = dashboards.status_distribution(Lake(spark, data_dir).read("tickets"), now)
+    counts = dashboards.status_distribution(Lake(spark, data_dir).read("tickets", tenant), now)
     if chart:
         return dashboards.chart_rows(counts, "status", "ticket_count", ["tenant_id", "period"])
     return counts
@@ -40,6 +51,7 @@ def top_companies(
     spark: SparkSession,
     data_dir: str,
     *,
+    tenant: str | None = None,
     now: datetime = SNAPSHOT_TIME,
     period: str = "30d",
     limit: int = 10,
@@ -49,43 +61,63 @@ def top_companies(
     Two rankings per tenant, by tickets created in the period and by the hours on those.
     """
     lake = Lake(spark, data_dir)
-    tickets, companies = lake.read("tickets"), lake.read("companies")
+    tickets, companies = lake.read("tickets", tenant), lake.read("companies", tenant)
     return dashboards.busiest_companies(tickets, companies, now, period, limit)
 
 
 def time_entry_summary(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, period: str = "30d"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tenant: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    period: str = "30d",
 ) -> DataFrame:
     """Where a tenant's hours went, and how many can be billed.
 
     One row per tenant and member, company or work type with entries in the period.
     """
-    return dashboards.hours_by_group(Lake(spark, data_dir).read("time_entries"), now, period)
+    entries = Lake(spark, data_dir).read("time_entries", tenant)
+    return dashboards.hours_by_group(entries, now, period)
 
 
 def time_daily_summary(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, period: str = "30d"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tenant: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    period: str = "30d",
 ) -> DataFrame:
     """A tenant's workload day by day.
 
     One row per tenant and day with work, split into billable and other hours.
     """
-    return dashboards.hours_by_day(Lake(spark, data_dir).read("time_entries"), now, period)
+    return dashboards.hours_by_day(Lake(spark, data_dir).read("time_entries", tenant), now, period)
 
 
 def ticket_trend(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tenant: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    days: int = 30,
 ) -> DataFrame:
     """Whether demand is rising.
 
     One row per tenant and day with new tickets, with how many of them are closed and their mean
     hours.
     """
-    return dashboards.tickets_by_day(Lake(spark, data_dir).read("tickets"), now, days)
+    return dashboards.tickets_by_day(Lake(spark, data_dir).read("tickets", tenant), now, days)
 
 
 def company_analytics(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tenant: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """The size of a tenant's customer base.
 
@@ -94,12 +126,18 @@ def company_analytics(
     """
     lake = Lake(spark, data_dir)
     fields = ["status", "number_of_employees", "annual_revenue"]
-    records = loadable_records([lake.raw_records()], lake.mappings["companies"], fields)
+    raw = lake.raw_records() if tenant is None else for_tenant(lake.raw_records(), tenant)
+    records = loadable_records([raw], lake.mappings["companies"], fields)
     return dashboards.company_figures(records, datetime(now.year, 1, 1, tzinfo=timezone.utc), now)
 
 
 def kpi_period_change(
-    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tenant: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    days: int = 30,
 ) -> DataFrame:
     """Whether the last `days` days went better than those before.
 
@@ -107,4 +145,23 @@ def kpi_period_change(
     and its text for display.
     """
     lake = Lake(spark, data_dir)
-    return dashboards.kpi_cards(lake.read("tickets"), lake.read("time_entries"), now, days)
+    tickets, entries = lake.read("tickets", tenant), lake.read("time_entries", tenant)
+    return dashboards.kpi_cards(tickets, entries, now, days)
+
+
+def tenant_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tenant: str = SAMPLE_TENANT,
+    now: datetime = SNAPSHOT_TIME,
+    period: str = "30d",
+    widgets: Sequence[str] = dashboards.WIDGETS,
+) -> DataFrame:
+    """One tenant's whole dashboard page in a single request.
+
+    One row per card and chart item: its live records of each kind, and its new tickets by status and
+    by company. A tenant that has moved is read from its dedicated tables.
+    """
+    tables = Lake(spark, data_dir).warehouse(tenant=tenant)
+    return dashboards.page_widgets(tables, tenant, now, period, widgets)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +14,12 @@ from deskmill.operators.canonical import record_identities
 from deskmill.operators.latest import per_table
 from deskmill.plans import SNAPSHOT_TIME
 from deskmill.reports.freshness import availability, freshness
-from deskmill.reports.quality import ALERT_RULES, loading_score
+from deskmill.reports.metrics import monitor_alarm_rules
+from deskmill.reports.quality import ALERT_RULES
 from deskmill.reports.reconciliation import missing_entities, reconcile
 from deskmill.reports.tables import isolation_audit, profile, table_statistics
 from deskmill.sources.lake import Lake
-from deskmill.sources.rules import read_alert_rules
+from deskmill.sources.rules import read_alarm_rules, read_alert_rules
 
 
 def quality_monitor_run(
@@ -60,6 +61,31 @@ def quality_alerts(
     return findings.alerts
 
 
+def quality_monitor_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    every_hours: int = 4,
+    lookback_hours: int = 48,
+    environment: str = "dev",
+    rules_file: str | None = None,
+) -> DataFrame:
+    """Watch the monitor's own figures for trouble that lasts, filling in runs that it missed.
+
+    One row per run, metric and stage or table: whether it breaks the environment's threshold, or
+    that of `rules_file`, and whether it has done so often enough to be in alarm.
+    """
+    runs = [now - timedelta(hours=hours) for hours in range(0, lookback_hours + 1, every_hours)]
+    rules = read_alarm_rules(spark, rules_file) if rules_file else monitor_alarm_rules(environment)
+    return monitor.replay_alarms(Lake(spark, data_dir, out_dir), runs, rules)
+
+
+def _scores(stage: str, lake: Lake, now: datetime) -> DataFrame:
+    return monitor.STAGES[stage](lake, [now], WAREHOUSE_TABLES).drop("run_at")
+
+
 def ingestion_quality(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -67,7 +93,7 @@ def ingestion_quality(
 
     One row per table, from the share of its jobs that completed and their errors per record.
     """
-    return monitor.score_ingestion(Lake(spark, data_dir), now, WAREHOUSE_TABLES)
+    return _scores("ingestion", Lake(spark, data_dir), now)
 
 
 def transformation_quality(
@@ -77,7 +103,7 @@ def transformation_quality(
 
     One row per table, from the share of invocations without error and of records that are loadable.
     """
-    return monitor.score_transformation(Lake(spark, data_dir), now, WAREHOUSE_TABLES)
+    return _scores("transformation", Lake(spark, data_dir), now)
 
 
 def loading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +111,7 @@ def loading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per table; every entity with more than one current row lowers its score.
     """
-    return per_table(Lake(spark, data_dir).warehouse(), loading_score)
+    return _scores("loading", Lake(spark, data_dir), datetime.now(timezone.utc))
 
 
 def validation_quality(
@@ -96,7 +122,7 @@ def validation_quality(
     One row per table, from the age of its newest change and the share of rows that have an id and a
     tenant.
     """
-    return monitor.score_validation(Lake(spark, data_dir), now, WAREHOUSE_TABLES)
+    return _scores("validation", Lake(spark, data_dir), now)
 
 
 def warehouse_validation(

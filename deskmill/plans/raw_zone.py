@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmill.jobs.ingest import ingest, stage_latest_batch
+from deskmill.jobs.ingest import ingest, moved_watermarks, stage_latest_batch
 from deskmill.operators.flatten import flatten_columns, flatten_json
 from deskmill.operators.latest import latest_by_key
 from deskmill.plans import SNAPSHOT_TIME
@@ -15,14 +15,17 @@ from deskmill.reports import planning, raw_zone
 from deskmill.sources.lake import Lake, label_nested_tickets
 
 
-def sync_plan(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def sync_plan(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Decide what to fetch next.
 
-    One row per enabled endpoint. It is due once its interval has passed since its watermark, and
-    needs a full sync if it has none.
+    One row per enabled endpoint. It is due once its interval has passed since its watermark, as far
+    as earlier syncs have moved that, and needs a full sync if it has none.
     """
-    lake = Lake(spark, data_dir)
-    return planning.due_syncs(lake.read("tenant_services"), lake.read("field_mappings"), now)
+    lake = Lake(spark, data_dir, out_dir)
+    settings = lake.read("tenant_services"), lake.read("field_mappings")
+    return planning.due_syncs(*settings, now, moved_watermarks(lake))
 
 
 def raw_zone_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +35,7 @@ def raw_zone_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     at or before the watermark are passed over, which keeps later steps small.
     """
     lake = Lake(spark, data_dir, out_dir)
-    return ingest(lake, lake.raw_records())
+    return ingest(lake, [lake.raw_records()])
 
 
 def limited_sync(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
@@ -54,7 +57,7 @@ def load_latest_batch(
     """Stage every source's most recent delivery, for a load that wasn't told which to take.
 
     `sources` may be files, folders or patterns, in Parquet or JSON. Returns the staged records;
-    files that can't be read are listed in `unreadable_files`.
+    files that can't be read are listed in `unreadable_files/staging`.
     """
     lake = Lake(spark, data_dir, out_dir)
     return stage_latest_batch(lake, sources or f"{lake.data_dir}/raw_records.parquet")

@@ -7,4 +7,5 @@ SELECT tenant_id, id, company_id, company_name, first_name, last_name, title, re
 FROM (FROM live_contacts UNION ALL BY NAME FROM mapped_contacts WHERE last_updated IS NOT NULL)
 WINDOW entity AS (PARTITION BY tenant_id, id)
 QUALIFY row_number() OVER (
-    entity ORDER BY last_updated DESC, row_seq NULLS LAST, record_seq DESC) = 1
+    entity ORDER BY last_updated DESC, row_seq NULLS LAST,
+                    (fetched_at AT TIME ZONE 'UTC')::DATE, record_seq DESC) = 1

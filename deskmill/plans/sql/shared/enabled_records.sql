@@ -8,4 +8,4 @@ WITH enabled AS (
 SELECT 'full' AS sync, * FROM enabled
 UNION ALL
 SELECT DISTINCT ON (record_seq) 'incremental', * FROM enabled
-WHERE NOT nested AND if(watermark IS NULL, document IS NOT NULL, times['changeTime'] > watermark)
+WHERE if(watermark IS NULL, document IS NOT NULL, times['changeTime'] > watermark)

@@ -7,8 +7,10 @@ With the same `out_dir` it goes on where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskmill.model import CONTACTS, ENTITY_KEY
+from deskmill.operators.latest import live_rows
 from deskmill.plans.history import VALIDITY
 from deskmill.sources.lake import Lake, label_nested_tickets
 from deskmill.streaming import canonical, entities, monitoring
@@ -21,15 +23,16 @@ def stream_canonical_transform(
     *,
     out_dir: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 1_000,
 ) -> DataFrame:
     """Fill the canonical zone continuously, taking repeated records only once.
 
-    Returns what became of every record so far: written, rejected or unmapped.
+    Returns what became of every record so far: written, rejected or unmapped. A file that can't be
+    read is listed in `unreadable_files/stream`.
     """
     lake = Lake(spark, data_dir, out_dir)
-    raw = lake.stream("raw_records", files_per_batch)
-    canonical.start_canonical_transform(lake, raw, every).awaitTermination()
+    files = lake.stream_files("raw_records", files_per_batch)
+    canonical.start_canonical_transform(lake, files, every).awaitTermination()
     return canonical.record_outcomes(lake).read().drop("fetched_at")
 
 
@@ -41,15 +44,16 @@ def stream_upsert_contacts(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow contact changes as they come in, in `live/contacts`.
+    """Follow contact changes as they come in, in the warehouse table itself.
 
     Returns one row per contact. An older record never replaces a newer one.
     """
     lake = Lake(spark, data_dir, out_dir)
     raw = lake.stream("raw_records", files_per_batch)
     entities.start_upserts(lake, "contacts", raw, every).awaitTermination()
-    contacts = entities.live_table(lake, "contacts").read()
-    return contacts.select("tenant_id", *CONTACTS.fields, "origin")
+    contacts = entities.with_streamed_seq(live_rows(lake.read("contacts")))
+    origin = F.when(F.col(entities.STREAMED_SEQ).isNull(), "stored").otherwise("incoming")
+    return contacts.select("tenant_id", *CONTACTS.fields, origin.alias("origin"))
 
 
 def stream_ticket_history(
@@ -59,14 +63,16 @@ def stream_ticket_history(
     out_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    load: bool = True,
 ) -> DataFrame:
     """Version tickets as they are fetched, in `live_history/tickets`.
 
-    Returns one row per version, valid from its fetch until the next change was fetched.
+    Returns one row per version, valid from its fetch until the next change was fetched. With
+    `load`, the changes also reach the warehouse and so the dashboards.
     """
     lake = Lake(spark, data_dir, out_dir)
     raw = label_nested_tickets(lake.stream("raw_tickets", files_per_batch))
-    entities.start_history(lake, "tickets", raw, every).awaitTermination()
+    entities.start_history(lake, "tickets", raw, every, load).awaitTermination()
     shown = ["record_version", "record_seq", "status", "priority", "actual_hours", "last_updated"]
     return entities.live_history(lake, "tickets").read().select(*ENTITY_KEY, *shown, *VALIDITY)
 

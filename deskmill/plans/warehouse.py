@@ -7,17 +7,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskmill.functions.basics import total
-from deskmill.jobs.load import append_from_raw, merge_from_raw, merge_latest_batch
+from deskmill.jobs.load import append_from_raw, merge_from_raw
 from deskmill.jobs.maintenance import compact_table
 from deskmill.jobs.migration import migrate_tenant
+from deskmill.jobs.pending import load_pending
+from deskmill.jobs.retype import change_scd_type
 from deskmill.jobs.schema import compare_with_mappings, create_tables, evolve_tables
 from deskmill.jobs.sync import full_sync, incremental_sync
-from deskmill.jobs.transform import canonical_zone, transform
-from deskmill.model import COMPANIES, CONTACTS, ENTITY_KEY, TIME_ENTRIES
+from deskmill.model import COMPANIES, CONTACTS, ENTITY_KEY, TIME_ENTRIES, TYPE_1, TYPE_2
+from deskmill.operators.latest import live_rows, union_all
+from deskmill.operators.schema import align
 from deskmill.plans import SAMPLE_TENANT, SNAPSHOT_TIME
 from deskmill.plans.history import TICKET_OVERVIEW, VALIDITY
+from deskmill.runtime import side_by_side
 from deskmill.sources.lake import Lake
 
 
@@ -41,12 +46,11 @@ def full_sync_run(
 def incremental_sync_run(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The scheduled sync: land the JSON records past the watermarks and load just those.
+    """The scheduled sync: land the records past the watermarks and load just those.
 
-    Returns the same counts as a full sync.
+    It takes JSON records and nested tickets alike, and returns the same counts as a full sync.
     """
-    lake = Lake(spark, data_dir, out_dir)
-    return incremental_sync(lake, lake.raw_records(), now)
+    return incremental_sync(Lake(spark, data_dir, out_dir), now)
 
 
 def schema_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def schema_init(
 ) -> DataFrame:
     """Set up an empty warehouse from the mappings, with a `<table>_current` view for each table.
 
-    One row per column. Tables that the output folder already has are emptied only with `recreate`.
+    One row per column. Rows that either folder holds stay, unless `recreate` empties the tables.
     """
     return create_tables(Lake(spark, data_dir, out_dir), recreate)
 
@@ -89,14 +93,30 @@ def append_load_contacts(
 def load_canonical_contacts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Upsert the newest canonical batch of contacts, as a step apart from the transform.
+    """Upsert the pending canonical batches of contacts, as a step apart from the transform.
 
     If the zone has no batch yet, one is made first. Returns the new table with each row's `action`.
     """
-    lake = Lake(spark, data_dir, out_dir)
-    if not canonical_zone(lake, "contacts").exists:
-        transform(lake, "contacts", now)
-    return merge_latest_batch(lake, "contacts", now).select("tenant_id", *CONTACTS.fields, "action")
+    load = load_pending(Lake(spark, data_dir, out_dir), now, tables=["contacts"])["contacts"]
+    return live_rows(load.merged.whole_table()).select("tenant_id", *CONTACTS.fields, "action")
+
+
+def load_pending_batches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    tenant: str | None = None,
+    tables: Sequence[str] | None = None,
+) -> DataFrame:
+    """Let the warehouse catch up with whatever transforms and streams left in the canonical zone.
+
+    One row per tenant, table and day of fetching that this call loaded, oldest first in effect, with
+    the ids inserted, updated and skipped. If the zone has no batch yet, raw records are mapped first.
+    """
+    loads = load_pending(Lake(spark, data_dir, out_dir), now, tenant, tables)
+    return union_all(load.batches for load in loads.values())
 
 
 def merge_companies_type1(
@@ -164,3 +184,32 @@ def tenant_migration(
     copies are verified.
     """
     return migrate_tenant(Lake(spark, data_dir, out_dir), tenant)
+
+
+def scd_type_migration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    to_type_2: Sequence[str] | None = None,
+    to_type_1: Sequence[str] | None = None,
+) -> DataFrame:
+    """Start keeping the history of some tables, or stop keeping that of others.
+
+    One row per stored row, saying whether it stays in the table or went to its archive. If no table
+    is named, companies get a history and tickets lose theirs.
+    """
+    lake = Lake(spark, data_dir, out_dir)
+    targets = dict.fromkeys(to_type_2 or (), TYPE_2) | dict.fromkeys(to_type_1 or (), TYPE_1)
+    targets = targets or {"companies": TYPE_2, "tickets": TYPE_1}
+    shown = StructType.fromDDL(
+        """table_name string, row_seq bigint, tenant_id string, id string, last_updated timestamp,
+           destination string, record_version int, effective_date timestamp,
+           expiration_date timestamp, is_current boolean"""
+    )
+
+    def convert(name: str) -> DataFrame:
+        rows = change_scd_type(lake, name, targets[name])
+        return align(rows.withColumn("table_name", F.lit(name)), shown)
+
+    return union_all(side_by_side(spark, convert, targets))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskmill.functions.basics import names_where, to_hundredths, total
 from deskmill.functions.formats import display_number
 from deskmill.functions.times import in_range, utc_day
-from deskmill.model import CLOSED_STATUS, entity
+from deskmill.model import CLOSED_STATUS, WAREHOUSE_TABLES, entity
 from deskmill.operators.latest import (
     current_rows,
     entity_summary,
@@ -19,13 +20,19 @@ from deskmill.operators.latest import (
     newest_records,
     union_all,
 )
+from deskmill.operators.schema import align
 from deskmill.operators.sequences import first_rows
+from deskmill.reports.tenant_scope import assert_isolated, for_tenant
 
 # The periods that a dashboard offers, in days before now.
 PERIOD_DAYS = {"7d": 7, "30d": 30, "90d": 90, "1y": 365}
 
 TIME_GROUPS = ("member", "company", "work_type")
 
+WIDGETS = (*(f"total_{name}" for name in WAREHOUSE_TABLES), "ticket_status", "top_companies")
+_PAGE_COLUMNS = """
+    tenant_id string, widget string, place int, company_id string, name string, value bigint"""
+
 
 def in_period(moment: Column | str, period: str, now: datetime) -> Column:
     """At or after the start of a trailing dashboard period."""
@@ -229,3 +236,32 @@ def kpi_cards(tickets: DataFrame, entries: DataFrame, now: datetime, days: int =
             "display": display_number(F.col("current_value")),
         }
     )
+
+
+def page_widgets(
+    tables: Mapping[str, DataFrame], tenant: str, now: datetime, period: str, widgets: Sequence[str]
+) -> DataFrame:
+    """The items of some `WIDGETS` of one tenant's dashboard, each with its `place` and `value`."""
+    if not widgets or set(widgets) - set(WIDGETS):
+        raise ValueError(f"choose widgets among {', '.join(WIDGETS)}")
+    own = {name: for_tenant(rows, tenant) for name, rows in tables.items()}
+
+    def card(table: str) -> DataFrame:
+        count = current_rows(own[table]).agg(F.count_distinct("id").alias("value"))
+        return count.withColumns({"tenant_id": F.lit(tenant), "place": F.lit(1)})
+
+    def items(widget: str) -> DataFrame:
+        if widget == "top_companies":
+            ranked = busiest_companies(own["tickets"], own["companies"], now, period)
+            by_tickets = ranked.where(F.col("metric") == "tickets")
+            return chart_rows(by_tickets, "company_name", "ticket_count", ["tenant_id", "place", "company_id"])
+        if widget == "ticket_status":
+            recent = live_rows(own["tickets"]).where(in_period("created_date", period, now))
+            order = Window.partitionBy("tenant_id").orderBy(F.desc("count"), F.asc_nulls_last("status"))
+            counts = recent.groupBy("tenant_id", "status").count()
+            placed = counts.withColumn("place", F.row_number().over(order))
+            return chart_rows(placed, "status", "count", ["tenant_id", "place"])
+        return card(widget.removeprefix("total_"))
+
+    page = union_all(items(each).withColumn("widget", F.lit(each)) for each in dict.fromkeys(widgets))
+    return assert_isolated(align(page, StructType.fromDDL(_PAGE_COLUMNS)), tenant)

@@ -79,17 +79,12 @@ def ticket_details(
             F.max("time_start").alias("last_work"),
         )
     )
-    names = {
-        "company_id": live_rows(tables["companies"]).select(*ENTITY_KEY, "company_name"),
-        "contact_id": live_rows(tables["contacts"]).selectExpr(
-            *ENTITY_KEY, "first_name AS contact_first_name", "last_name AS contact_last_name"
-        ),
-    }
+    tickets = tables["tickets"]
     own = [*ENTITY_KEY, "summary", "status", "company_id", "contact_id", "budget_hours"]
-    details = live_rows(tables["tickets"]).select(*own).join(work, ENTITY_KEY, "left")
-    for link, dimension in names.items():
-        referrers = Groups.measure(current_rows(tables["tickets"]), ["tenant_id", link])
-        details = lookup(details, dimension.withColumnRenamed("id", link), referrers)
+    names = ["first_name AS contact_first_name", "last_name AS contact_last_name"]
+    details = live_rows(tickets).select(*own).join(work, ENTITY_KEY, "left")
+    details = _with_live(details, tickets, "company_id", tables["companies"], "company_name")
+    details = _with_live(details, tickets, "contact_id", tables["contacts"], *names)
 
     sums = ["entry_count", "member_count", "logged_hours", "billable_hours"]
     return details.fillna(0, sums).select(
@@ -105,3 +100,38 @@ def ticket_details(
         *sums,
         "last_work",
     )
+
+
+def contact_details(
+    tables: Mapping[str, DataFrame], tenant: str | None = None, contact_id: str | None = None
+) -> DataFrame:
+    """Contacts with the present name of their company."""
+    tables = _narrowed(tables, "contacts", tenant, contact_id)
+    contacts = tables["contacts"].drop("company_name")
+    details = _with_live(live_rows(contacts), contacts, "company_id", tables["companies"], "company_name")
+    person = ["first_name", "last_name", "title", "department", "relationship", "type"]
+    company = ["company_id", "company_name"]
+    return details.select(*ENTITY_KEY, *person, "inactive_flag", *company, "last_updated")
+
+
+def time_entry_details(
+    tables: Mapping[str, DataFrame], tenant: str | None = None, entry_id: str | None = None
+) -> DataFrame:
+    """Time entries with the present state of the ticket they are charged to, and of their company."""
+    tables = _narrowed(tables, "time_entries", tenant, entry_id)
+    entries = tables["time_entries"].drop("company_name").withColumn("ticket_id", charged_ticket())
+    ticket = ["summary AS ticket_summary", "status AS ticket_status"]
+    details = _with_live(live_rows(entries), entries, "ticket_id", tables["tickets"], *ticket)
+    details = _with_live(details, entries, "company_id", tables["companies"], "company_name")
+    links = ["ticket_id", "ticket_summary", "ticket_status", "company_id", "company_name"]
+    work = ["member_id", "member_name", "time_start", "time_end", "hours_deduct", "actual_hours"]
+    record = ["billable_option", "notes", "internal_notes", "date_entered", "last_updated"]
+    return details.select(*ENTITY_KEY, *links, *work, *record)
+
+
+def _with_live(
+    rows: DataFrame, source: DataFrame, link: str, linked: DataFrame, *values: str
+) -> DataFrame:
+    """Add values of the live row that `link` names. Hot links are measured on the rows' `source`."""
+    dimension = live_rows(linked).selectExpr("tenant_id", f"id AS {link}", *values)
+    return lookup(rows, dimension, Groups.measure(current_rows(source), ["tenant_id", link]))

@@ -22,9 +22,8 @@ PERCENTILE_ACCURACY = 2_000
 ANOMALY_SCORE = 3.5
 MEDIAN_DEVIATION_TO_SIGMA = 1.4826
 
-# How much history a series needs to be judged at all, and an hour of the day for its own level.
-MIN_PERIODS = 12
-MIN_DAYS_PER_HOUR = 5
+# An hour of the day is halfway to a level of its own once it has been seen on so many other days.
+DAYS_TO_TRUST_AN_HOUR = 2
 
 # Alarm limits per environment: overall health, table quality, error percent, hours of staleness.
 ALARM_LIMITS = {"dev": (70, 80, 5, 24), "staging": (75, 85, 3, 12), "prod": (80, 90, 1, 6)}
@@ -42,6 +41,14 @@ def alarm_rules(environment: str = "dev") -> dict[str, AlarmRule]:
     }
 
 
+def monitor_alarm_rules(environment: str = "dev") -> dict[str, AlarmRule]:
+    """The standard alarms, and those on the figures that only the quality monitor publishes."""
+    return alarm_rules(environment) | {
+        "StageHealthScore": AlarmRule(Threshold("below", 75), 2, 2),
+        "TransformationSuccessRate": AlarmRule(Threshold("below", 95), 2, 2),
+    }
+
+
 def _measured(points: DataFrame) -> DataFrame:
     return points.where("metric_value IS NOT NULL").select("*", "dims.table_name")
 
@@ -143,15 +150,20 @@ def anomalies(
 ) -> DataFrame:
     """Score each period by how far it lies from what is normal for its series.
 
-    Normal is the median, per hour of the day once enough days are known, and distance is counted in
-    median deviations. So the incidents being looked for don't move the yardstick. Values are
-    compared on an asinh scale, which keeps the long tail of times and counts from raising alarms.
+    Normal is the median of the period's hour of the day, shrunk toward that of the series while few
+    days are known. Distance is counted in median deviations, so the incidents being looked for don't
+    move the yardstick, and the band widens as periods get fewer. Values are compared on an asinh
+    scale, which keeps the long tail of times and counts from raising alarms. The only period of a
+    series has nothing to be compared with, and its score and `is_anomaly` are null.
     """
     series = Window.partitionBy(*SERIES)
     hour = F.pmod(F.floor(F.unix_seconds("period_start") / SECONDS_PER_HOUR), F.lit(24))
     same_hour = Window.partitionBy(*SERIES, hour)
-    days_known = F.size(F.collect_set(utc_day("period_start")).over(same_hour))
-    hourly = F.when(days_known >= MIN_DAYS_PER_HOUR, F.median("level").over(same_hour))
+    other_days = F.size(F.collect_set(utc_day("period_start")).over(same_hour)) - 1
+    trust = other_days / (other_days + DAYS_TO_TRUST_AN_HOUR)
+    normal = F.col("overall") + trust * (F.median("level").over(same_hour) - F.col("overall"))
+    # The leading term by which Student's t exceeds the normal distribution at the cutoff.
+    caution = 1 + F.try_divide(F.lit((cutoff**2 + 1) / 4), F.count("*").over(series) - 1)
 
     departure = F.col("level") - F.col("normal")
     # A series that mostly sits at one value has no median deviation; the standard one stands in.
@@ -163,8 +175,8 @@ def anomalies(
         _period_means(points, minutes)
         .withColumn("level", F.round(F.asinh("value_avg"), 9))
         .withColumn("overall", F.median("level").over(series))
-        .withColumn("normal", F.coalesce(hourly, "overall"))
-        .withColumn("spread", F.when(F.count("*").over(series) >= MIN_PERIODS, spread))
+        .withColumn("normal", normal)
+        .withColumn("spread", spread * caution)
     )
     score = F.when(F.col("spread") == 0, 0.0).otherwise(F.try_divide(departure, "spread"))
     margin = cutoff * F.col("spread")

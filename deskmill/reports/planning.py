@@ -11,46 +11,40 @@ from pyspark.sql import functions as F
 from deskmill.functions.basics import translate
 from deskmill.functions.times import MICROS_PER_SECOND, micros
 from deskmill.model import entity
-from deskmill.operators.date_windows import (
-    CHUNK_DAYS,
-    LOOKBACK_DAYS,
-    MICROS_PER_DAY,
-    DateWindows,
-    window_bounds,
-)
+from deskmill.operators.date_windows import MICROS_PER_DAY, DateWindows, window_bounds
 from deskmill.operators.latest import entity_summary, union_all
-
-# Backfill settings of the services that depart from the defaults, in days.
-SERVICE_LOOKBACK_DAYS = {"itsm": 365, "crm": 1095}
-SERVICE_CHUNK_DAYS = {"itsm": 14, "crm": 7}
-
-# Each service's master data, which has no useful date and is always loaded whole.
-MASTER_TABLES = {
-    "psa": ("contacts", "companies", "members"),
-    "itsm": ("contacts", "user_groups"),
-    "crm": ("contacts", "companies", "users"),
-}
+from deskmill.services import STANDARD_SERVICES, Service
 
 NEW_SERVICE_AGE = timedelta(hours=24)
 BACKFILL_UNDER_WAY = ("active", "pending")
 
 
-def enabled_endpoints(services: DataFrame) -> DataFrame:
-    """One row per enabled endpoint of an enabled service, with its table name and watermark."""
-    entries = services.where("enabled").withColumn("entry", F.explode("endpoints"))
+def listed_endpoints(services: DataFrame) -> DataFrame:
+    """One row per endpoint of a tenant's service, with its table name and watermark."""
     given = [F.nullif(f"entry.{name}", F.lit("")) for name in ("table_name", "canonical_table")]
-    return (
-        entries.where("entry.enabled")
-        .withColumns(
-            {
-                "endpoint": F.col("entry.path"),
-                "table_name": F.coalesce(*given, F.substring_index("entry.path", "/", -1)),
-                "sync_minutes": F.col("entry.sync_minutes"),
-                "watermark": F.col("entry.last_updated"),
-            }
-        )
-        .drop("entry", "endpoints")
-    )
+    settings = {
+        "endpoint": F.col("entry.path"),
+        "endpoint_enabled": F.col("entry.enabled"),
+        "table_name": F.coalesce(*given, F.substring_index("entry.path", "/", -1)),
+        "sync_minutes": F.col("entry.sync_minutes"),
+        "watermark": F.col("entry.last_updated"),
+    }
+    entries = services.withColumn("entry", F.explode("endpoints"))
+    return entries.withColumns(settings).drop("entry", "endpoints")
+
+
+def enabled_endpoints(services: DataFrame) -> DataFrame:
+    """The enabled endpoints of enabled services."""
+    return listed_endpoints(services).where("enabled AND endpoint_enabled").drop("endpoint_enabled")
+
+
+def with_moved_watermarks(endpoints: DataFrame, moved: DataFrame | None) -> DataFrame:
+    """Advance the configured watermarks to those that syncs have stored since."""
+    if moved is None:
+        return endpoints
+    stored = moved.withColumnRenamed("watermark", "moved")
+    joined = endpoints.join(stored, ["tenant_id", "service", "endpoint"], "left")
+    return joined.withColumn("watermark", F.greatest("watermark", "moved")).drop("moved")
 
 
 def sync_mode() -> Column:
@@ -58,11 +52,13 @@ def sync_mode() -> Column:
     return F.when(F.col("watermark").isNull(), "full").otherwise("incremental").alias("sync_mode")
 
 
-def due_syncs(services: DataFrame, field_mappings: DataFrame, now: datetime) -> DataFrame:
+def due_syncs(
+    services: DataFrame, field_mappings: DataFrame, now: datetime, moved: DataFrame | None = None
+) -> DataFrame:
     """For every enabled endpoint: the table it feeds, and when and how it is synced next."""
     siblings = F.sort_array(F.collect_set("service").over(Window.partitionBy("tenant_id")))
     enabled = services.where("enabled").withColumn("enabled_services", siblings)
-    endpoints = enabled_endpoints(enabled)
+    endpoints = with_moved_watermarks(enabled_endpoints(enabled), moved)
     feeds = field_mappings.groupBy("service", "endpoint").agg(
         F.min("canonical_table").alias("mapped_table")
     )
@@ -82,22 +78,25 @@ def due_syncs(services: DataFrame, field_mappings: DataFrame, now: datetime) ->
     )
 
 
-def backfill_windows(services: DataFrame, now: datetime) -> DataFrame:
+def backfill_windows(
+    services: DataFrame, now: datetime, known: Mapping[str, Service] = STANDARD_SERVICES
+) -> DataFrame:
     """Every enabled endpoint's numbered windows. A tenant's settings beat its service's."""
 
-    def setting(name: str, by_service: Mapping[str, int], default: int) -> Column:
-        inherited = translate("service", by_service, default)
+    def setting(name: str) -> Column:
+        by_service = {service: getattr(own, name) for service, own in known.items()}
+        inherited = translate("service", by_service, getattr(Service(), name))
         return F.when(F.col(name) > 0, F.col(name)).otherwise(inherited).alias(name)
 
-    masters = {service: F.col("table_name").isin(*own) for service, own in MASTER_TABLES.items()}
+    masters = {name: F.col("table_name").isin(list(own.master_tables)) for name, own in known.items()}
     settings = enabled_endpoints(services).select(
         "tenant_id",
         "service",
         "endpoint",
         "table_name",
         translate("service", masters, False).alias("master_data"),
-        setting("lookback_days", SERVICE_LOOKBACK_DAYS, LOOKBACK_DAYS),
-        setting("chunk_size_days", SERVICE_CHUNK_DAYS, CHUNK_DAYS),
+        setting("lookback_days"),
+        setting("chunk_size_days"),
     )
     lookback, days, dated = F.col("lookback_days"), F.col("chunk_size_days"), ~F.col("master_data")
     chunks = F.when(dated, F.ceil(lookback / days)).otherwise(1).cast("int")

@@ -1,18 +1,22 @@
-"""Health scores from 0 to 100 for the four stages that a record passes, and alerts on them."""
+"""Health scores from 0 to 100 for the four stages that a record passes, and alerts on them.
+
+Scores are worked out for one or more `runs` in a single pass, and carry their run's time as
+`run_at`. The last run is the present; earlier ones see only what had been loaded by then.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmill.functions.basics import percent, to_hundredths, total
-from deskmill.functions.times import SECONDS_PER_HOUR, in_range, seconds_between
+from deskmill.functions.basics import percent, to_hundredths, total, translate
+from deskmill.functions.times import SECONDS_PER_HOUR, seconds_between
 from deskmill.model import ENTITY_KEY, WAREHOUSE_TABLES
-from deskmill.operators.alarms import AlertRule, Threshold
-from deskmill.operators.latest import current_rows
+from deskmill.operators.alarms import AlarmRule, AlertRule, Threshold
+from deskmill.operators.latest import current_rows, union_all
 
 LOOKBACK = timedelta(hours=24)
 STALE_AFTER_HOURS = 24
@@ -33,12 +37,35 @@ ALERT_RULES = (
 )
 
 
-def _for_each_table(tables: Sequence[str], *counts: DataFrame) -> DataFrame:
-    """Counts by `table_name` side by side, with zeros for a table that saw no activity."""
-    names = F.explode(F.lit(list(tables))).alias("table_name")
-    rows = counts[0].sparkSession.range(1, numPartitions=1).select(names)
+def _in_each_run(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    return rows.withColumn("run_at", F.explode(F.lit(list(runs))))
+
+
+def _of_last_day(rows: DataFrame, time: str, runs: Sequence[datetime]) -> DataFrame:
+    """Each row under the runs that come at most a day after it."""
+    recent = _in_each_run(rows.where(F.col(time).between(min(runs) - LOOKBACK, max(runs))), runs)
+    return recent.where(seconds_between(time, "run_at").between(0, LOOKBACK.total_seconds()))
+
+
+def _as_loaded(table: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """Each current row under the runs that would have found it."""
+    rows, run_at = _in_each_run(current_rows(table), runs), F.col("run_at")
+    if len(runs) == 1:
+        return rows
+    was_there = F.col("ingestion_timestamp") <= run_at
+    if "is_current" in table.columns:
+        was_there &= F.col("effective_date") <= run_at
+    return rows.where(was_there | (run_at == max(runs)))
+
+
+def _for_each(runs: Sequence[datetime], tables: Sequence[str] | None, *counts: DataFrame) -> DataFrame:
+    """Counts by run and perhaps by table side by side, with zeros where nothing was counted."""
+    rows = _in_each_run(counts[0].sparkSession.range(1, numPartitions=1), runs).drop("id")
+    if tables is not None:
+        rows = rows.withColumn("table_name", F.explode(F.lit(list(tables))))
+    keys = rows.columns
     for figures in counts:
-        rows = rows.join(figures, "table_name", "left")
+        rows = rows.join(figures, keys, "left")
     return rows.fillna(0)
 
 
@@ -47,13 +74,13 @@ def _with_scores(counts: DataFrame, **scores: Column) -> DataFrame:
 
 
 def ingestion_scores(
-    jobs: DataFrame, now: datetime, tables: Sequence[str] = WAREHOUSE_TABLES
+    jobs: DataFrame, runs: Sequence[datetime], tables: Sequence[str] = WAREHOUSE_TABLES
 ) -> DataFrame:
     """The last day's jobs per table: 70 percent for their success, 30 for few record errors."""
     completed = F.col("status") == "completed"
     counts = (
-        jobs.where(F.col("created_at").between(now - LOOKBACK, now))
-        .groupBy("table_name")
+        _of_last_day(jobs, "created_at", runs)
+        .groupBy("run_at", "table_name")
         .agg(
             F.count("*").alias("total_jobs"),
             F.count_if(completed).alias("successful_jobs"),
@@ -65,7 +92,7 @@ def ingestion_scores(
     success_rate = percent("successful_jobs", "total_jobs", 100.0)
     error_rate = percent("ingestion_errors", "records_ingested", 0.0)
     return _with_scores(
-        _for_each_table(tables, counts),
+        _for_each(runs, tables, counts),
         success_rate=success_rate,
         error_rate=error_rate,
         health_score=0.7 * success_rate + 0.3 * (100 - F.least(error_rate, F.lit(100.0))),
@@ -75,28 +102,30 @@ def ingestion_scores(
 def transformation_scores(
     points: DataFrame,
     identities: DataFrame,
-    now: datetime,
+    runs: Sequence[datetime],
     tables: Sequence[str] = WAREHOUSE_TABLES,
 ) -> DataFrame:
     """The last day per table: 60 percent for invocations that worked, 40 for records that map."""
     metric = F.col("metric_name")
     calls = (
-        points.where(metric.isin("Invocations", "Errors") & in_range("ts", now - LOOKBACK, now))
-        .groupBy("dims.table_name")
+        _of_last_day(points.where(metric.isin("Invocations", "Errors")), "ts", runs)
+        .where("ts < run_at")
+        .groupBy("run_at", "dims.table_name")
         .agg(
             total("metric_value", metric == "Invocations").alias("invocations"),
             total("metric_value", metric == "Errors").alias("errors"),
         )
     )
     records = (
-        identities.where(in_range("fetched_at", now - LOOKBACK, now))
-        .groupBy("table_name")
+        _of_last_day(identities, "fetched_at", runs)
+        .where("fetched_at < run_at")
+        .groupBy("run_at", "table_name")
         .agg(F.count("*").alias("raw_rows"), F.count_if(~F.col("loadable")).alias("mapping_errors"))
     )
     success_rate = percent(F.col("invocations") - F.col("errors"), "invocations", 100.0)
     mapping_rate = percent(F.col("raw_rows") - F.col("mapping_errors"), "raw_rows", 100.0)
     scores = _with_scores(
-        _for_each_table(tables, calls, records),
+        _for_each(runs, tables, calls, records),
         success_rate=success_rate,
         mapping_success_rate=mapping_rate,
         health_score=0.6 * success_rate + 0.4 * mapping_rate,
@@ -105,36 +134,38 @@ def transformation_scores(
     return scores.select(*calls.columns, "success_rate", *mapping, "health_score")
 
 
-def loading_score(table: DataFrame) -> DataFrame:
-    """One row for a warehouse table, scored by its share of duplicated keys."""
+def loading_score(table: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """A warehouse table, scored by its share of duplicated keys."""
     duplicates = F.count_if(F.col("count") > 1)
     violations = duplicates if "is_current" in table.columns else F.lit(0).cast("bigint")
-    entities = current_rows(table).groupBy(*ENTITY_KEY).count()
-    counts = entities.agg(
+    entities = _as_loaded(table, runs).groupBy("run_at", *ENTITY_KEY).count()
+    counts = entities.groupBy("run_at").agg(
         total("count").alias("total_count"),
         duplicates.alias("duplicate_count"),
         violations.alias("scd_violations"),
     )
     share = percent("duplicate_count", "total_count", 0.0)
+    counts = _for_each(runs, None, counts)
     return _with_scores(counts, duplicate_percentage=share, health_score=100 - share)
 
 
-def validation_score(table: DataFrame, now: datetime) -> DataFrame:
-    """One row for a warehouse table: 60 percent for complete keys, 40 for recent changes."""
+def validation_score(table: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """A warehouse table: 60 percent for complete keys, 40 for recent changes."""
     changed = "effective_date" if "is_current" in table.columns else "last_updated"
-    counts = current_rows(table).agg(
+    counts = _as_loaded(table, runs).groupBy("run_at").agg(
         F.count("*").alias("total_records"),
         F.count_distinct("tenant_id").alias("tenant_count"),
         F.max(changed).alias("newest"),
         F.count_if(F.col("id") != "").alias("with_id"),
         F.count_if(F.col("tenant_id") != "").alias("with_tenant"),
     )
-    hours = F.coalesce(seconds_between("newest", now) / SECONDS_PER_HOUR, F.lit(HOURS_WITHOUT_ROWS))
+    age = seconds_between("newest", "run_at") / SECONDS_PER_HOUR
+    hours = F.coalesce(age, F.lit(HOURS_WITHOUT_ROWS))
     shares = [percent(filled, "total_records", 0.0) for filled in ("with_id", "with_tenant")]
     completeness = sum(shares) / len(shares)
     freshness = F.greatest(100 - 100 * hours / STALE_AFTER_HOURS, F.lit(0.0))
     return _with_scores(
-        counts,
+        _for_each(runs, None, counts),
         freshness_hours=hours,
         completeness=completeness,
         freshness_score=freshness,
@@ -143,8 +174,8 @@ def validation_score(table: DataFrame, now: datetime) -> DataFrame:
 
 
 def as_metrics(stage: str, scores: DataFrame) -> DataFrame:
-    """A stage's figures as rows of `stage`, `table_name`, `metric` and `observed`."""
-    figures = scores.unpivot("table_name", None, "metric", "observed")
+    """A stage's figures as rows of `stage`, `run_at`, `table_name`, `metric` and `observed`."""
+    figures = scores.unpivot(["run_at", "table_name"], None, "metric", "observed")
     return figures.select(F.lit(stage).alias("stage"), "*")
 
 
@@ -173,3 +204,45 @@ def alerts(metrics: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> Data
 
     verdicts = metrics.select("*", F.inline(F.array(*map(verdict, rules))))
     return verdicts.where("broken").drop("broken")
+
+
+def alarm_metrics(metrics: DataFrame) -> DataFrame:
+    """What alarms watch in each run's figures: `metric_name`, `scope` and `metric_value`."""
+    metric, stage, table = F.col("metric"), F.col("stage"), F.col("table_name")
+    health = metric == "health_score"
+    watched = {
+        "OverallHealthScore": (health, F.lit(ALL), F.avg),
+        "RecordsProcessedPerHour": (metric == "records_ingested", F.lit(ALL), F.sum),
+        "StageHealthScore": (health, stage, F.avg),
+        "DataQualityScore": (health, table, F.avg),
+        "IngestionErrorRate": (metric == "error_rate", table, F.avg),
+        "TransformationSuccessRate": (
+            (stage == "transformation") & (metric == "success_rate"),
+            table,
+            F.avg,
+        ),
+        "DataFreshness": (metric == "freshness_hours", table, F.avg),
+    }
+    return union_all(
+        metrics.where(chosen)
+        .groupBy("run_at", F.lit(name).alias("metric_name"), scope.alias("scope"))
+        .agg(combine("observed").alias("metric_value"))
+        for name, (chosen, scope, combine) in watched.items()
+    )
+
+
+def run_alarms(watched: DataFrame, rules: Mapping[str, AlarmRule]) -> DataFrame:
+    """Whether each of `alarm_metrics` that has a rule is `breached` and `in_alarm`, run by run."""
+    value, series = F.round("metric_value", 6), Window.partitionBy("metric_name", "scope")
+
+    def fires(rule: AlarmRule) -> Column:
+        recent = series.orderBy("run_at").rowsBetween(1 - rule.periods, 0)
+        return F.count_if("breached").over(recent) >= rule.breaches
+
+    breaks = {name: rule.threshold.broken_by(value) for name, rule in rules.items()}
+    alarms = {name: fires(rule) for name, rule in rules.items()}
+    return (
+        watched.where(F.col("metric_name").isin(*rules))
+        .withColumn("breached", translate("metric_name", breaks))
+        .withColumn("in_alarm", translate("metric_name", alarms))
+    )

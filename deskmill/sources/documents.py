@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmill.services import Service
+from deskmill.sources.storage import Folder
+
 _TEXTS = "map<string,string>"
 _MINUTES_PER_UNIT = "map('min', 1, 'h', 60, 'hour', 60, 'hours', 60, 'd', 1440, 'day', 1440)"
 
@@ -53,8 +59,7 @@ def read_mappings(spark: SparkSession, folder: str) -> DataFrame:
 def read_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """One row per endpoint, from a folder with one document of `endpoints` per service."""
     settings = """map<string, struct<
-        enabled: boolean, table_name: string, canonical_table: string, sync_frequency: string,
-        page_size: int, incremental_field: string>>"""
+        enabled: boolean, table_name: string, canonical_table: string, sync_frequency: string>>"""
     endpoints = _documents(spark, folder).select(
         F.coalesce(_section("service_name"), "name").alias("service"),
         F.explode(F.from_json(_section("endpoints"), settings)).alias("path", "settings"),
@@ -75,3 +80,27 @@ def with_standard_endpoints(services: DataFrame, standard: DataFrame) -> DataFra
     joined = services.join(lists, "service", "left")
     completed = joined.withColumn("endpoints", F.coalesce("endpoints", F.sort_array("standard")))
     return completed.select(*services.columns)
+
+
+def read_services(
+    spark: SparkSession, folder: str, standard: Mapping[str, Service]
+) -> dict[str, Service]:
+    """The `standard` services, changed and added to by the same documents as `read_endpoints`.
+
+    A document and each of its endpoints may have an `incremental_field`. Its `backfill` section may
+    have `lookback_days`, `chunk_size_days` and `master_tables`.
+    """
+    services, files = dict(standard), Folder(spark, folder)
+    for file in files.find("*.json"):
+        document = files.read_json(file)
+        name = document.get("service_name", file.removesuffix(".json"))
+        endpoints, backfill = (document.get(section, {}) for section in ("endpoints", "backfill"))
+        fields = {path: entry.get("incremental_field") for path, entry in endpoints.items()}
+        given = {
+            "incremental_field": document.get("incremental_field"),
+            "incremental_fields": {path: field for path, field in fields.items() if field},
+            **{key: backfill.get(key) for key in ("lookback_days", "chunk_size_days", "master_tables")},
+        }
+        changes = {key: value for key, value in given.items() if value is not None}
+        services[name] = replace(services.get(name, Service()), **changes)
+    return services

@@ -1,123 +1,99 @@
-"""Read loose Parquet and JSON files, named by a list, a folder or a pattern."""
+"""Read loose Parquet and JSON files, and say which of them can't be read.
+
+A file gives all its records or none. Which files are sound is worked out in DataFrames, so no list
+of them passes through Python.
+"""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from datetime import datetime
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskmill.model import Source
-from deskmill.operators.latest import union_all
-from deskmill.runtime import local_frame
-from deskmill.sources.storage import escape_glob
+from deskmill.functions.basics import quoted
+from deskmill.functions.json_paths import parse_records
+from deskmill.runtime import local_frame, materialize
+from deskmill.sources.storage import matches_anything
 
-logger = logging.getLogger(__name__)
+PROBLEMS = "file string, problem string"
+ABSENT = "absent"
+NO_RECORDS = "no readable records"
+DAMAGED = "damaged"
 
-_DAMAGE = "_corrupt_record"
+# By the extension of the file or, if it has none, by that of its folder.
+_PARQUET_NAME = r"(?i)\.parquet(/[^./]*)?$"
 
 
 class FileRead(NamedTuple):
-    """The rows of the readable files, and the files that were passed over."""
+    """The rows of the sound files, and each `file` that was passed over with its `problem`."""
 
     rows: DataFrame
-    unreadable: list[str]
+    unreadable: DataFrame
 
 
-def list_files(
-    spark: SparkSession, sources: str | Sequence[str], modified_after: datetime | None = None
-) -> list[str]:
-    """The files that the sources name, at any depth; optionally only recently changed ones."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load([sources] if isinstance(sources, str) else list(sources))
-    if modified_after is None:
-        return sorted(map(_as_path, listing.inputFiles()))
-    recent = listing.where(F.col("modificationTime") > modified_after).select("_metadata.file_path")
-    return sorted(_as_path(row.file_path) for row in recent.collect())
+def read_files(spark: SparkSession, sources: str | Sequence[str], schema: str) -> FileRead:
+    """Read files, folders or patterns: `.parquet` as Parquet, any other as a JSON object or array."""
+    columns = StructType.fromDDL(schema)
+    paths, absent = _split_absent(spark, [sources] if isinstance(sources, str) else sources)
+    rows, unreadable = local_frame(spark, [], schema), absent
+    if paths:
+        is_parquet = _path().rlike(_PARQUET_NAME)
+        for part in (
+            _read_parquet(spark, paths, columns, is_parquet, {"recursiveFileLookup": "true"}),
+            _read_json(spark, paths, columns, ~is_parquet),
+        ):
+            rows, unreadable = rows.union(part.rows), unreadable.union(part.unreadable)
+    return FileRead(rows, unreadable)
+
+
+def read_parquet_files(
+    spark: SparkSession, sources: Sequence[str], columns: StructType, **options: str
+) -> FileRead:
+    """Like `read_files`, for files that are Parquet whatever their names."""
+    paths, absent = _split_absent(spark, sources)
+    if not paths:
+        return FileRead(local_frame(spark, [], columns.toNullable().toDDL()), absent)
+    rows, unreadable = _read_parquet(spark, paths, columns, F.lit(True), options)
+    return FileRead(rows, unreadable.union(absent))
 
 
-def _as_path(uri: str) -> str:
-    """One spelling for a file, which Spark gives now as file:/a%20b and now as file:///a%20b."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+def _split_absent(spark: SparkSession, sources: Sequence[str]) -> tuple[list[str], DataFrame]:
+    found = {source: matches_anything(spark, source) for source in sources}
+    absent = [(source, ABSENT) for source, is_there in found.items() if not is_there]
+    return list(filter(found.get, found)), local_frame(spark, absent, PROBLEMS)
 
 
-def _format_of(file: str) -> str:
-    """By the extension of the file or, if it has none, by that of its folder."""
-    folder, _, name = file.lower().rpartition("/")
-    return "parquet" if (name if "." in name else folder).endswith(".parquet") else "json"
+def _path() -> Column:
+    """A condition on this is applied to the listing, so that other files aren't opened."""
+    return F.col("_metadata.file_path")
 
 
-def read_files(
-    spark: SparkSession,
-    sources: str | Sequence[str],
-    schema: str,
-    modified_after: datetime | None = None,
+def _read_parquet(
+    spark: SparkSession, paths: list[str], columns: StructType, chosen: Column, options: dict
 ) -> FileRead:
-    """Read `.parquet` files as Parquet, and any other as one JSON object or an array of them.
-
-    A first pass finds the files that give no records or broken ones; they are reported and left
-    out whole. The rest is read strictly, so a storage fault can't silently cut a file short.
-    """
-    columns = StructType.fromDDL(schema)
-    by_format: dict[str, list[str]] = {}
-    for file in list_files(spark, sources, modified_after):
-        by_format.setdefault(_format_of(file), []).append(file)
-
-    parts, unreadable = [], []
-    for file_format, files in by_format.items():
-        good = _readable(spark, files, file_format, columns)
-        unreadable += [file for file in files if file not in good]
-        if good:
-            paths = sorted(map(escape_glob, good))
-            strict = spark.read.options(multiLine=True, mode="FAILFAST")
-            parts.append(strict.load(paths, file_format, columns))
-    for file in unreadable:
-        logger.warning("no readable records in %s", file)
-    return FileRead(union_all(parts or [local_frame(spark, [], schema)]), sorted(unreadable))
-
-
-def read_service_files(
-    spark: SparkSession, source: Source, files: str | Sequence[str]
-) -> DataFrame:
-    """A feed for the transform, from Parquet files that hold one endpoint's own columns.
-
-    They must lie in `<tenant>/raw/<service>/<table>/`, as the tenant is taken from the path. Files
-    may differ in which columns they have.
-    """
-    paths = [files] if isinstance(files, str) else files
-    file = F.col("_metadata.file_path")
-    folder = F.regexp_extract(file, r"([^/]+)/raw/[^/]+/[^/]+/[^/]+$", 1)
-    tenant = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    misplaced = F.raise_error(F.concat(F.lit("no tenant in the path of "), file))
-    origin = {
-        "record_seq": F.xxhash64(file, "_metadata.row_index"),
-        "tenant_id": F.when(folder != "", tenant).otherwise(misplaced),
-        "service": F.lit(source.service),
-        "endpoint": F.lit(source.endpoint),
-        "file_key": file,
-        "fetched_at": F.col("_metadata.file_modification_time"),
-    }
-    return spark.read.parquet(*paths, mergeSchema=True).withColumns(origin)
-
-
-def _readable(
-    spark: SparkSession, files: list[str], file_format: str, columns: StructType
-) -> set[str]:
-    """One name per good file comes back, no more than the listing that Spark holds anyway."""
-    paths = list(map(escape_glob, files))
-    reader = spark.read.options(ignoreCorruptFiles=True, multiLine=True)
-    if file_format == "parquet":
-        found = reader.schema(columns).parquet(*paths).select("_metadata.file_path").distinct()
-    else:
-        rows = reader.schema(StructType(list(columns)).add(_DAMAGE, "string")).json(paths)
-        # Hashing every column makes Spark parse them all, as the real read will.
-        parsed = F.max(F.hash(F.to_json(F.struct(*columns.names))))
-        counts = rows.groupBy("_metadata.file_path").agg(F.count(_DAMAGE).alias("damaged"), parsed)
-        found = counts.where("damaged = 0")
-    return {_as_path(row.file_path) for row in found.collect()}
+    """Told to ignore damage, Spark silently cuts a file short; its footer's row count shows that."""
+    file = _path().alias("_file")
+    tolerant = spark.read.options(**options, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    scan = tolerant.load(paths, "parquet", columns).where(chosen)
+    decoded = materialize(scan.select(*map(quoted, columns.names), file))
+    listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where(chosen)
+    marks = (
+        listed.select(file, F.lit(0).alias("promised"), F.lit(0).alias("decoded"))
+        .union(scan.select(file, F.lit(1), F.lit(0)))
+        .union(decoded.select("_file", F.lit(0), F.lit(1)))
+    )
+    problem = F.when(F.sum("decoded") != F.sum("promised"), DAMAGED)
+    problem = problem.when(F.sum("promised") == 0, NO_RECORDS).alias("problem")
+    unreadable = materialize(marks.groupBy("_file").agg(problem).where("problem IS NOT NULL"))
+    rows = decoded.join(unreadable, "_file", "left_anti").drop("_file")
+    return FileRead(rows, unreadable.toDF("file", "problem"))
+
+
+def _read_json(spark: SparkSession, paths: list[str], columns: StructType, chosen: Column) -> FileRead:
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(chosen)
+    parsed = materialize(texts.select(_path().alias("file"), parse_records("value", columns).alias("records")))
+    unreadable = parsed.where("records IS NULL").select("file", F.lit(DAMAGED).alias("problem"))
+    return FileRead(parsed.select(F.inline("records")), unreadable)

@@ -35,9 +35,12 @@ class KeyedTable:
         return self
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those equal to a row of `matching`, whose columns are part of the key."""
+        """All rows, or those equal to a row of `matching`, whose columns are part of the key.
+
+        Of a partitioned table, only the partitions of the matching rows are read.
+        """
         version = self.table.version
-        rows = self.table.read(version)
+        rows = self.table.read(version, like=matching if self.table.partition_by else None)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         if len(self.table.folders_of(version)) > 1:

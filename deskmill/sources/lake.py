@@ -3,20 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.mappings import Mappings
-from deskmill.model import NESTED_TICKETS, WAREHOUSE_TABLES
+from deskmill.model import NESTED_TICKETS, WAREHOUSE_TABLES, scd_type_of
+from deskmill.operators.latest import current_rows, union_all
 from deskmill.operators.schema import with_present_names, with_row_seq
 from deskmill.runtime import scratch_folder
+from deskmill.services import STANDARD_SERVICES, Service
 from deskmill.sources import documents
 from deskmill.sources.keyed_table import KeyedTable
+from deskmill.sources.layout import PARTITION_BY, PERIOD, with_first_periods
 from deskmill.sources.schemas import SCHEMAS
 from deskmill.sources.storage import Folder, escape_glob
-from deskmill.sources.table import MAX_RECORDS_PER_FILE, Table
+from deskmill.sources.table import MAX_RECORDS_PER_FILE, Step, Table
+
+# Makes an empty table that only declares its columns, and hides no table of the input folder.
+DECLARATION = Step("declaration", 1)
+# The writer of the steps that change a table's SCD type.
+RETYPING = "retyping"
+
+_MOVE = "migration-"
+_VIEW_OWNER_SETTING = "spark.deskmill.viewOwner"
+
+
+def departure(tenant: str) -> Step:
+    """The step in which a shared table gives up a tenant. It is also the record of the move."""
+    return Step(_MOVE + tenant, 1)
+
+
+class Home(NamedTuple):
+    """Where some tenants' rows of the warehouse table `name` are kept, and which it `holds`."""
+
+    name: str
+    table: Table
+    holds: Column
+
+    @property
+    def is_laid_out(self) -> bool:
+        """Whether the rows are in `table` already, partitioned as `layout` describes."""
+        return self.table.exists and PERIOD in self.table.schema.names
 
 
 class Lake:
@@ -26,6 +57,8 @@ class Lake:
     `<name>/` tables in the output folder, and from then on that table is the one that is read. The
     two folders may be the same. Without an output folder, a new one in scratch space is used.
 
+    A warehouse table is read as a whole: the shared table with those of the tenants that have moved.
+
     Settings may also be JSON documents in the input folder's `mappings/` and `endpoints/`.
     """
 
@@ -49,10 +82,12 @@ class Lake:
         path = f"{self.out_dir}/{name}"
         return Table(self.spark, path, partition_by, self.max_records_per_file, file_format)
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> KeyedTable:
         """A table of the output folder that is changed by upserts."""
         path = f"{self.out_dir}/{name}"
-        return KeyedTable(Table(self.spark, path, (), self.max_records_per_file, key=key))
+        return KeyedTable(Table(self.spark, path, partition_by, self.max_records_per_file, key=key))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of a table and read them back."""
@@ -62,11 +97,15 @@ class Lake:
     def has(self, name: str) -> bool:
         return self._published(name) is not None or self._input.has(f"{name}.parquet")
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. Input files are read with the table's declared schema."""
+    def read(self, name: str, tenants: str | DataFrame | None = None) -> DataFrame:
+        """A table's rows. Input files are read with the table's declared schema.
+
+        `tenants` narrows a warehouse table to one tenant, or to those of some rows. Of a published
+        table, only their folders are then read.
+        """
         if name == "field_mappings" and self._input.has("mappings"):
             return documents.read_mappings(self.spark, f"{self.data_dir}/mappings")
-        rows = self._read(name, SCHEMAS.get(name))
+        rows = self._read(name, SCHEMAS.get(name), tenants)
         if name == "tenant_services" and self._input.has("endpoints"):
             standard = documents.read_endpoints(self.spark, f"{self.data_dir}/endpoints")
             return documents.with_standard_endpoints(rows, standard)
@@ -76,12 +115,24 @@ class Lake:
         """A table with the columns it really has, for jobs that inspect or rewrite it."""
         return with_present_names(self._read(name, None))
 
-    def warehouse(self, names: Sequence[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in names}
+    def warehouse(
+        self, names: Sequence[str] = WAREHOUSE_TABLES, tenant: str | None = None
+    ) -> dict[str, DataFrame]:
+        return {name: self.read(name, tenant) for name in names}
 
     @cached_property
     def mappings(self) -> Mappings:
-        return Mappings.from_rows(self.read("field_mappings"))
+        """The field mappings. A table whose SCD type was changed has the type it was given."""
+        mappings = Mappings.from_rows(self.read("field_mappings"))
+        for name, mapping in mappings.items():
+            if (table := self._published(name)) and RETYPING in table.last_steps:
+                mapping.scd_type = scd_type_of(table.schema.names)
+        return mappings
+
+    @cached_property
+    def services(self) -> dict[str, Service]:
+        """The settings of each service; what its document says beats the standard ones."""
+        return documents.read_services(self.spark, f"{self.data_dir}/endpoints", STANDARD_SERVICES)
 
     def raw_records(self) -> DataFrame:
         """The records that are stored as JSON text."""
@@ -103,32 +154,79 @@ class Lake:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source wants a folder or a pattern; this pattern fits a single file as well.
-        rows = reader.parquet(f"{escape_glob(self.data_dir)}/{{{name}.parquet}}")
+        rows = reader.parquet(self._stream_pattern(name))
         return self._spread(name, rows) if name.startswith("raw_") else rows
 
-    def warehouse_table(self, name: str, partition_by: str = "tenant_id") -> Table:
-        """A warehouse table of the output folder, partitioned as it is or else as given."""
-        found = Table.find(self.spark, f"{self.out_dir}/{name}")
-        return self.table(name, found.partition_by if found else [partition_by])
+    def stream_files(self, name: str, files_per_batch: int) -> DataFrame:
+        """Just the `path` of each of those files, for a stream that reads them warily itself."""
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(self._stream_pattern(name), "binaryFile", schema).select("path")
+
+    def _stream_pattern(self, name: str) -> str:
+        """The file source wants a folder or a pattern; this pattern fits a single file as well."""
+        return f"{escape_glob(self.data_dir)}/{{{name}.parquet}}"
+
+    def warehouse_table(self, name: str, tenant: str | None = None) -> Table:
+        """The shared warehouse table of the output folder, or the one dedicated to a tenant."""
+        return Table(
+            self.spark,
+            _warehouse_path(self.out_dir, name, tenant),
+            PARTITION_BY,
+            self.max_records_per_file,
+            on_publish=partial(self._refresh_view, name),
+        )
+
+    def homes(self, name: str) -> list[Home]:
+        """The tables that a change to a warehouse table goes to, the shared one last."""
+        shared, tenant = self.warehouse_table(name), F.col("tenant_id")
+        moved = _moved_tenants(shared)
+        dedicated = [Home(name, self.warehouse_table(name, each), tenant == each) for each in moved]
+        return [*dedicated, Home(name, shared, ~tenant.isin(moved))]
+
+    def rows_in(self, home: Home) -> DataFrame:
+        """The rows that belong in a home, also while they are still in the input folder."""
+        if home.is_laid_out:
+            return home.table.read().drop(PERIOD)
+        return self.read_as_stored(home.name).where(home.holds)
 
     def adopt(self, name: str) -> Table:
-        """The warehouse table, first copied from the input folder if it isn't published yet."""
-        table = self.warehouse_table(name)
-        if not table.exists:
-            table.replace(self.read_as_stored(name))
-        return table
+        """The shared table, first copied from the input folder if it isn't published yet."""
+        shared = self.homes(name)[-1]
+        if not shared.is_laid_out:
+            shared.table.replace(with_first_periods(self.rows_in(shared), name))
+        return shared.table
+
+    def create_current_view(self, name: str) -> None:
+        """Offer a table's current rows to SQL as `<name>_current`. It follows this session's writes."""
+        current_rows(self.read(name)).createOrReplaceTempView(f"{name}_current")
+        self.spark.conf.set(f"{_VIEW_OWNER_SETTING}.{name}", self.out_dir)
+
+    def _refresh_view(self, name: str) -> None:
+        if self.spark.conf.get(f"{_VIEW_OWNER_SETTING}.{name}", None) == self.out_dir:
+            self.create_current_view(name)
 
     def _published(self, name: str) -> Table | None:
         roots = (self.out_dir, self.data_dir)
-        tables = (Table.find(self.spark, f"{root}/{name}") for root in roots)
-        return next(filter(None, tables), None)
+        tables = [table for root in roots if (table := Table.find(self.spark, f"{root}/{name}"))]
+        if written := [table for table in tables if not _only_declared(table)]:
+            return written[0]
+        return tables[0] if tables and not self._input.has(f"{name}.parquet") else None
 
-    def _read(self, name: str, schema: str | None) -> DataFrame:
+    def _read(
+        self, name: str, schema: str | None, tenants: str | DataFrame | None = None
+    ) -> DataFrame:
+        if isinstance(tenants, str) and not tenants:
+            raise ValueError("a tenant is required")
         if published := self._published(name):
-            return KeyedTable(published).read() if published.key else published.read()
-        path = escape_glob(f"{self.data_dir}/{name}.parquet")
-        return self.spark.read.load(path, "parquet", schema, mergeSchema=True)
+            rows = _read_published(published, name, tenants)
+        else:
+            path = escape_glob(f"{self.data_dir}/{name}.parquet")
+            rows = self.spark.read.load(path, "parquet", schema, mergeSchema=True)
+            if isinstance(tenants, DataFrame):
+                theirs = rows.join(tenants.select("tenant_id").distinct(), "tenant_id", "left_semi")
+                return theirs.select(*rows.columns)
+        return rows.where(F.col("tenant_id") == tenants) if isinstance(tenants, str) else rows
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share out a lone file that too few tasks could read; mapping costs more than moving."""
@@ -137,6 +235,33 @@ class Lake:
         return rows.repartition(cores) if readers and readers < cores / 2 else rows
 
 
+def _warehouse_path(root: str, name: str, tenant: str | None) -> str:
+    folder = root if tenant is None else f"{root}/dedicated/tenant-{quote(tenant, safe='')}"
+    return f"{folder}/{name}"
+
+
+def _only_declared(table: Table) -> bool:
+    return table.version == 1 and table.version_of(DECLARATION) is not None
+
+
+def _moved_tenants(shared: Table) -> list[str]:
+    return [writer.removeprefix(_MOVE) for writer in shared.last_steps if writer.startswith(_MOVE)]
+
+
+def _read_published(table: Table, name: str, tenants: str | DataFrame | None) -> DataFrame:
+    if table.key:
+        return KeyedTable(table).read()
+    root = table.path.removesuffix(f"/{name}")
+    moved = (Table(table.spark, _warehouse_path(root, name, each)) for each in _moved_tenants(table))
+    if tenants is None:
+        parts = [each.read() for each in (table, *moved)]
+    else:
+        wanted = [tenants] if isinstance(tenants, str) else table.partitions_like(tenants.select("tenant_id"))
+        parts = [each.read_partitions(wanted) for each in (table, *moved)]
+    rows = union_all(parts)
+    return rows.drop(PERIOD) if PERIOD in table.partition_by else rows
+
+
 def label_nested_tickets(tickets: DataFrame) -> DataFrame:
     """Add the `service` and `endpoint` columns that JSON records carry."""
     source = NESTED_TICKETS._asdict()

@@ -19,6 +19,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder has this path or fits this pattern."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def numbered_name(number: int) -> str:
     return f"{number:010d}.json"
 
@@ -46,8 +52,12 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, in name order."""
         depth = pattern.count("/") + 1
-        paths = (entry.getPath().toString() for entry in self._matches(pattern))
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        if not (matches := self._matches(pattern)):
+            return []
+        # Joined inside the JVM, as fetching thousands of names one by one takes seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
 
     def size(self, name: str) -> int:
         """The bytes in a subfolder."""

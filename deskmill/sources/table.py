@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote, unquote_plus
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from deskmill.functions.basics import quoted
+from deskmill.sources.files import FileRead, read_parquet_files
 from deskmill.sources.storage import Folder, escape_glob, numbered_name
 
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -27,7 +29,9 @@ FOLD_AFTER_WRITES = 24
 
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_NOTE = "note__"
+
+# The values of a table's first partition columns. A lone text is a value of the first one.
+Partition = str | tuple[str, ...]
 
 
 class Step(NamedTuple):
@@ -48,6 +52,7 @@ class Table:
         max_records_per_file: int = MAX_RECORDS_PER_FILE,
         file_format: str = "parquet",
         key: Sequence[str] = (),
+        on_publish: Callable[[], None] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -55,6 +60,7 @@ class Table:
         self.max_records_per_file = max_records_per_file
         self.file_format = file_format
         self.key = list(key)
+        self._on_publish = on_publish
         self._versions = Folder(spark, f"{path}/_versions")
 
     @classmethod
@@ -88,10 +94,17 @@ class Table:
     def folders_of(self, version: int) -> list[str]:
         return self._pointer(version)["folders"] if version else []
 
-    def last_step(self, writer: str) -> int | None:
-        """The number of that writer's latest step, if it has taken any."""
+    @property
+    def last_steps(self) -> dict[str, int]:
+        """The number of the latest step of every writer that has taken any."""
         steps = self._pointer(self.version)["steps"] if self.exists else {}
-        return steps[writer]["number"] if writer in steps else None
+        return {writer: taken["number"] for writer, taken in steps.items()}
+
+    def step_of(self, version: int) -> Step | None:
+        """The step that made that version, if one did."""
+        steps = self._pointer(version)["steps"].items()
+        made = (Step(writer, taken["number"]) for writer, taken in steps if taken["version"] == version)
+        return next(made, None)
 
     def version_of(self, step: Step | None) -> int | None:
         """The version made by this step or a later one of its writer; None if it is still to do."""
@@ -100,27 +113,47 @@ class Table:
         taken = self._pointer(self.version)["steps"].get(step.writer)
         return taken["version"] if taken and taken["number"] >= step.number else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one."""
+    def read(self, version: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The rows of the current or an earlier version; optionally only `partitions_like` rows."""
+        if like is not None:
+            return self.read_partitions(self.partitions_like(like), version)
         pointer = self._pointer(version or self.version)
-        return self._scan(pointer["folders"], pointer["schema"], pointer["layout"])
+        # A write of which nothing was replaced is listed as one folder, which is much quicker.
+        intact = set(pointer.get("intact", ()))
+        folders = (_write_of(each) if _write_of(each) in intact else each for each in pointer["folders"])
+        return self._scan(list(dict.fromkeys(folders)), pointer["schema"], pointer["layout"])
+
+    def read_partitions(self, wanted: Collection[Partition], version: int | None = None) -> DataFrame:
+        """The rows of some partitions. The folders of the others aren't even listed."""
+        pointer = self._pointer(version or self.version)
+        return self._scan(_inside(pointer["folders"], wanted), pointer["schema"], pointer["layout"])
+
+    def partitions_like(self, rows: DataFrame) -> list[Partition]:
+        """The values that rows have in the first partition columns: at most one for each folder."""
+        columns = [name for name in self.partition_by if name in rows.columns]
+        return [tuple(map(str, row)) for row in rows.select(*columns).distinct().collect()]
 
     def written(self, version: int) -> DataFrame:
-        """Just the rows that were written to make that version, with their notes."""
+        """Just the rows that were added to make that version."""
         pointer = self._pointer(version)
-        write = pointer["write"]
-        rows = self._scan(write["folders"], write["schema"], pointer["layout"])
-        return rows.toDF(*[name.removeprefix(_NOTE) for name in rows.columns])
+        return self._scan(pointer["write"]["folders"], pointer["write"]["schema"], pointer["layout"])
 
-    def carried_over(self, version: int) -> DataFrame:
-        """The other rows of that version."""
-        pointer = self._pointer(version)
-        older = sorted(set(pointer["folders"]) - set(pointer["write"]["folders"]))
-        return self._scan(older, pointer["schema"], pointer["layout"])
+    def written_folders(
+        self, version: int, only: Collection[Partition] | None, without: Collection[Partition]
+    ) -> list[str]:
+        """The folders behind `written`, for some partitions or all, less some others."""
+        folders = self._pointer(version)["write"]["folders"]
+        return _outside(folders if only is None else _inside(folders, only), without)
 
-    def create(self, schema: StructType) -> int:
+    def salvage(self, folders: Sequence[str]) -> FileRead:
+        """The rows of some of the table's folders, passing over files that have been damaged."""
+        paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
+        rows, unreadable = read_parquet_files(self.spark, paths, self.schema, basePath=self.path)
+        return FileRead(rows.withColumns(_recoded(self.schema, self.partition_by, _decode)), unreadable)
+
+    def create(self, schema: StructType, step: Step | None = None) -> int:
         """Start over as an empty table with these columns."""
-        return self._publish(self.version, schema, kept=[])
+        return self._publish(self.version, schema, kept=[], step=step)
 
     def ensure(self, schema: StructType | str) -> Table:
         """Create the table empty unless it exists, so that it can be read before any write."""
@@ -140,72 +173,54 @@ class Table:
     def replace(self, rows: DataFrame, step: Step | None = None) -> int:
         return self.write(rows, replacing=None, step=step)
 
-    def drop_partitions(self, values: Collection[str], step: Step | None = None) -> int:
+    def drop_partitions(self, values: Collection[Partition], step: Step | None = None) -> int:
         """Leave those partitions out from now on."""
         kept = _outside(self.folders, values)
         return self.version_of(step) or self._publish(self.version, self.schema, kept, step=step)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together into few files, yet split one that is very large."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
     def write(
-        self,
-        rows: DataFrame,
-        replacing: Collection[str] | None,
-        step: Step | None = None,
-        notes: Collection[str] = (),
-        gather: bool = True,
+        self, rows: DataFrame, replacing: Collection[Partition] | None, step: Step | None = None
     ) -> int:
-        """Put `rows` in the place of those values of the first partition column, or of everything.
-
-        `notes` are columns that describe this write, such as what a merge did to each row:
-        `written` returns them, but they don't become part of the table.
-        """
+        """Put `rows` in the place of those partitions, or of everything."""
         if done := self.version_of(step):
             return done
         base = self.version
         kept = [] if replacing is None else _outside(self.folders_of(base), replacing)
-        return self._add(base, kept, self.gather(rows) if gather else rows, step, notes)
+        schema = self._widened(rows.schema) if kept else rows.schema
+        return self._publish(base, schema, kept, self._store(rows), rows.schema, step)
 
-    def fold(self, merge: Callable[[DataFrame], DataFrame], after: int = FOLD_AFTER_WRITES) -> None:
-        """Once an unpartitioned table has over `after` writes, `merge` the newest ones into one.
+    def fold(
+        self, merge: Callable[[DataFrame], DataFrame] | None = None, after: int | None = None
+    ) -> None:
+        """Once the table consists of over `after` writes, `merge` the newest ones into one.
 
         A write that is larger than all later ones together stays, so old data is seldom rewritten.
+        The version that this makes has no `written` rows.
         """
         base = self.version
-        pointer = self._pointer(base)
-        folders = pointer["folders"]
-        if len(folders) <= after:
+        writes = {name: list(own) for name, own in groupby(self.folders_of(base), _write_of)}
+        if len(writes) <= (after or FOLD_AFTER_WRITES):
             return
-        sizes = list(map(Folder(self.spark, self.path).size, folders))
+        pointer = self._pointer(base)
+        sizes = list(map(Folder(self.spark, self.path).size, writes))
         first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
-        rows = self._scan(folders[first:], pointer["schema"], pointer["layout"])
-        self._add(base, folders[:first], merge(rows))
-
-    def _add(
-        self,
-        base: int,
-        kept: Sequence[str],
-        rows: DataFrame,
-        step: Step | None = None,
-        notes: Collection[str] = (),
-    ) -> int:
-        schema = StructType([column for column in rows.schema if column.name not in notes])
-        if kept:
-            schema = self._widened(schema)
+        n_kept = sum(map(len, list(writes.values())[:first]))
+        kept, folded = pointer["folders"][:n_kept], pointer["folders"][n_kept:]
+        rows = self._scan(folded, pointer["schema"], pointer["layout"])
+        self._publish(base, self.schema, kept + self._store(merge(rows) if merge else rows))
 
+    def _store(self, rows: DataFrame) -> list[str]:
+        """Write rows to new folders: few files per partition, yet several for a very large one."""
         name = f"write={uuid.uuid4().hex}"
-        rows = rows.withColumnsRenamed({note: _NOTE + note for note in notes})
-        rows.withColumns(_recoded(rows.schema, self.partition_by, F.url_encode)).write.save(
+        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        gathered.withColumns(_recoded(rows.schema, self.partition_by, F.url_encode)).write.save(
             f"{self.path}/{name}",
             self.file_format,
             partitionBy=self.partition_by,
             maxRecordsPerFile=self.max_records_per_file,
         )
         pattern = "/".join([name, *[f"{column}=*" for column in self.partition_by]])
-        new = Folder(self.spark, self.path).find(pattern)
-        return self._publish(base, schema, kept, new, rows.schema, step)
+        return Folder(self.spark, self.path).find(pattern)
 
     def _widened(self, incoming: StructType) -> StructType:
         """The stored columns and any new ones. Old and new files must stay readable together."""
@@ -228,17 +243,23 @@ class Table:
         step: Step | None = None,
     ) -> int:
         version = base + 1
-        steps = self._pointer(base)["steps"] if base else {}
+        before = self._pointer(base) if base else {}
+        steps = before.get("steps", {})
+        reduced = set(map(_write_of, set(before.get("folders", ())) - set(kept)))
+        added = set(map(_write_of, [*kept, *new])) - set(map(_write_of, before.get("folders", ())))
         if step:
             steps[step.writer] = {"number": step.number, "version": version}
         pointer = {
             "schema": schema.jsonValue(),
             "layout": self.layout,
             "folders": [*kept, *new],
+            "intact": sorted(set(before.get("intact", ())) - reduced | added),
             "write": {"folders": new, "schema": (new_schema or schema).jsonValue()},
             "steps": steps,
         }
         self._versions.write_json(numbered_name(version), pointer)
+        if self._on_publish:
+            self._on_publish()
         return version
 
     def _pointer(self, version: int) -> dict:
@@ -269,10 +290,22 @@ def _decode(name: str) -> Column:
     return F.url_decode(F.coalesce(name, F.lit("")))
 
 
-def _outside(folders: Sequence[str], values: Collection[str]) -> list[str]:
-    """The folders whose first partition column has none of those values."""
-    names = {value or _EMPTY_PARTITION for value in values}
-    if not names:
-        return list(folders)
-    first_values = {folder: unquote(folder.split("/")[1].partition("=")[2]) for folder in folders}
-    return [folder for folder, value in first_values.items() if unquote_plus(value) not in names]
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _inside(folders: Sequence[str], partitions: Collection[Partition]) -> list[str]:
+    """The folders that belong to one of those partitions."""
+    wanted = {(each,) if isinstance(each, str) else each for each in partitions}
+
+    def belongs(folder: str) -> bool:
+        names = (unquote(part.partition("=")[2]) for part in folder.split("/")[1:])
+        values = tuple("" if name == _EMPTY_PARTITION else unquote_plus(name) for name in names)
+        return any(values[: depth + 1] in wanted for depth in range(len(values)))
+
+    return list(filter(belongs, folders))
+
+
+def _outside(folders: Sequence[str], partitions: Collection[Partition]) -> list[str]:
+    inside = set(_inside(folders, partitions))
+    return [folder for folder in folders if folder not in inside]

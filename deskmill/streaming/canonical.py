@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from deskmill.functions.basics import any_of
 from deskmill.jobs.transform import (
     canonical_zone,
     quarantine_zone,
+    report_unreadable,
     stamped,
     write_canonical,
     write_quarantine,
@@ -22,9 +24,12 @@ from deskmill.operators.canonical import is_accepted
 from deskmill.operators.extract import comes_from
 from deskmill.operators.latest import union_all
 from deskmill.operators.schema import align
-from deskmill.runtime import cached, side_by_side
+from deskmill.runtime import cached, materialize, side_by_side
+from deskmill.sources.files import read_parquet_files
 from deskmill.sources.lake import Lake
 from deskmill.sources.ledger import Ledger
+from deskmill.sources.schemas import RAW_RECORDS
+from deskmill.sources.storage import escape_glob
 from deskmill.sources.table import Step, Table
 from deskmill.streaming.runner import start_stream
 
@@ -38,9 +43,11 @@ def record_outcomes(lake: Lake) -> Table:
 
 
 def start_canonical_transform(
-    lake: Lake, records: DataFrame, every: str | None = None
+    lake: Lake, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Map a stream of raw records into the canonical zone and the quarantine.
+    """Map a stream of files, from `Lake.stream_files`, into the canonical zone and the quarantine.
+
+    A file that can't be read goes to `unreadable_files/stream` and holds up no other.
 
     Repeats may be any time apart, so they are recognised in the ledger and not in streaming state,
     which would grow without end. The ledger is written last: a replay finds the same records new.
@@ -50,13 +57,17 @@ def start_canonical_transform(
     ledger = Ledger(record_outcomes(lake).ensure(OUTCOMES), ["record_seq"], "fetched_at")
 
     def write(batch: DataFrame, step: Step) -> None:
-        with cached(ledger.unseen(batch)) as new:
-            mapped = side_by_side(lake.spark, partial(_transform, lake, new, step), tables)
-            unmapped = new.where(~is_mapped).withColumn("outcome", F.lit("unmapped"))
-            outcomes = (align(part, ledger.table.schema) for part in [*mapped, unmapped])
-            ledger.enter(union_all(outcomes).hint("rebalance"), step)
+        # The stream limits the files of a batch.
+        paths = [escape_glob(row.path) for row in batch.collect()]
+        records, unreadable = read_parquet_files(lake.spark, paths, StructType.fromDDL(RAW_RECORDS))
+        report_unreadable(lake, "stream", unreadable, step)
+        new = materialize(ledger.unseen(records))
+        mapped = side_by_side(lake.spark, partial(_transform, lake, new, step), tables)
+        unmapped = new.where(~is_mapped).withColumn("outcome", F.lit("unmapped"))
+        outcomes = (align(part, ledger.table.schema) for part in [*mapped, unmapped])
+        ledger.enter(union_all(outcomes).hint("rebalance"), step)
 
-    return start_stream(lake, "canonical_transform", records, write, every)
+    return start_stream(lake, "canonical_transform", files, write, every)
 
 
 def _transform(lake: Lake, records: DataFrame, step: Step, table: TableMapping) -> DataFrame:

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.functions.basics import total
 from deskmill.functions.conversions import to_timestamp
-from deskmill.model import ENTITY_KEY, HISTORY_COLUMNS
+from deskmill.jobs.load import merge_records
+from deskmill.jobs.rewrite import rewrite
+from deskmill.jobs.runs import Run
+from deskmill.jobs.schema import ensure_table
+from deskmill.model import ENTITY_KEY, HISTORY_COLUMNS, TYPE_2
 from deskmill.operators.canonical import loadable_records
-from deskmill.operators.latest import live_rows, newest_records, union_all
+from deskmill.operators.latest import insert_order, latest_by_key, newest_records, union_all
 from deskmill.operators.scd import extend_history
 from deskmill.operators.schema import align
-from deskmill.runtime import cached
+from deskmill.runtime import materialize
 from deskmill.sources.keyed_table import KeyedTable
 from deskmill.sources.lake import Lake
 from deskmill.sources.table import Step
 from deskmill.streaming.runner import start_publishing, start_stream
 
-
-def live_table(lake: Lake, name: str) -> KeyedTable:
-    """A type 1 table as the stream keeps it; `origin` tells stored rows from incoming ones."""
-    return lake.keyed_table(f"live/{name}", ENTITY_KEY)
+STREAMED_SEQ = "streamed_seq"
 
 
 def live_history(lake: Lake, name: str) -> KeyedTable:
     """A type 2 history as the stream keeps it."""
-    return lake.keyed_table(f"live_history/{name}", [*ENTITY_KEY, "record_version"])
+    return lake.keyed_table(f"live_history/{name}", [*ENTITY_KEY, "record_version"], ["tenant_id"])
 
 
 def ticket_board(lake: Lake) -> KeyedTable:
@@ -38,51 +42,68 @@ def ticket_board(lake: Lake) -> KeyedTable:
 def start_upserts(
     lake: Lake, name: str, raw: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert a stream into a table that starts as the warehouse table's live rows.
+    """Upsert a stream into a type 1 warehouse table, where every report sees it.
 
-    A record replaces a row if it is newer. On equal times the starting row stays, and among records
-    the higher number wins, so neither arrival order nor a replay changes the outcome.
+    A record replaces a row if it is newer. On equal times a row from elsewhere stays, and among
+    streamed records the higher number wins, so neither arrival order nor a replay changes the
+    outcome. For that, the table keeps the number of a streamed row in `streamed_seq`.
     """
-    table = live_table(lake, name)
-    stored = lake.read(name)
-    if not table.exists:
-        start = {"record_seq": F.lit(None).cast("bigint"), "origin": F.lit("stored")}
-        table.upsert(live_rows(stored).withColumns(start))
+    mapping = lake.mappings[name]
+    if mapping.scd_type == TYPE_2:
+        raise ValueError(f"{name} is versioned; stream its history instead")
+    ensure_table(lake, mapping)
 
     def write(batch: DataFrame, step: Step) -> None:
-        standing = F.expr("struct(last_updated, origin = 'stored' AS is_stored, record_seq)")
-        with cached(newest_records(batch)) as candidates:
-            rows = table.read(matching=candidates.select(*ENTITY_KEY))
-            held = rows.select(*ENTITY_KEY, standing.alias("held"))
-            compared = candidates.join(held, ENTITY_KEY, "left")
-            winners = compared.where(F.col("held").isNull() | (standing > F.col("held")))
-            table.upsert(winners.drop("held"), step)
-
-    records = loadable_records([raw], lake.mappings[name]).withColumns(
-        {"ingestion_timestamp": F.current_timestamp(), "origin": F.lit("incoming")}
+        candidates = materialize(newest_records(batch))
+        change = partial(_upserted, candidates.withColumnRenamed("record_seq", STREAMED_SEQ))
+        rewrite(lake, name, change, candidates, {"is_new": False}, step)
+
+    records = loadable_records([raw], mapping)
+    stamped = records.withColumn("ingestion_timestamp", F.current_timestamp())
+    return start_stream(lake, f"upsert_{name}", stamped, write, every)
+
+
+def _upserted(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    stored = with_streamed_seq(stored)
+    rows = union_all(
+        part.withColumn("is_new", F.lit(is_new))
+        for part, is_new in ((stored, False), (align(candidates, stored.schema), True))
     )
-    incoming = align(records, stored.schema, keep=["record_seq", "origin"])
-    return start_stream(lake, f"upsert_{name}", incoming, write, every)
+    standing = ["last_updated", F.col(STREAMED_SEQ).isNull(), STREAMED_SEQ, ~F.col("is_new")]
+    return latest_by_key(rows, ENTITY_KEY, [*standing, insert_order()])
+
+
+def with_streamed_seq(table: DataFrame) -> DataFrame:
+    """A table that no stream has written to has no streamed row."""
+    if STREAMED_SEQ in table.columns:
+        return table
+    return table.withColumn(STREAMED_SEQ, F.lit(None).cast("bigint"))
 
 
 def start_history(
-    lake: Lake, name: str, raw: DataFrame, every: str | None = None
+    lake: Lake, name: str, raw: DataFrame, every: str | None = None, load: bool = True
 ) -> StreamingQuery:
     """Keep a type 2 history by fetch time from a stream that arrives in that order.
 
-    A batch shuffles only the versions of its own entities. Its counts of inserted, versioned and
-    skipped records are added to `live_history_counts/<name>`.
+    A batch reads only its tenants' partitions and shuffles only the versions of its own entities.
+    Its counts of inserted, versioned and skipped records are added to `live_history_counts/<name>`.
+    With `load`, it is also merged into the warehouse table that the reports read.
     """
-    records = loadable_records([raw], lake.mappings[name])
+    mapping = lake.mappings[name]
+    records = loadable_records([raw], mapping)
     validity = {column: F.lit(None).cast(kind) for column, kind in HISTORY_COLUMNS.items()}
     history = live_history(lake, name).ensure(records.withColumns(validity).schema)
+    tally = lake.table(f"live_history_counts/{name}")
 
     def write(batch: DataFrame, step: Step) -> None:
-        entities = batch.select(*ENTITY_KEY).distinct()
-        with cached(batch), cached(history.read(entities).where("is_current")) as current:
-            written = history.written(history.upsert(extend_history(current, batch), step))
-            counts = _history_counts(batch, written).withColumn("batch", F.lit(step.number))
-            lake.table(f"live_history_counts/{name}").append(counts, step)
+        batch, now = materialize(batch), datetime.now(timezone.utc)
+        current = materialize(history.read(batch.select(*ENTITY_KEY).distinct()).where("is_current"))
+        written = history.written(history.upsert(extend_history(current, batch), step))
+        if load:
+            loaded = batch.withColumn("ingestion_timestamp", F.lit(now))
+            merge_records(lake, mapping, loaded, Run(step, now))
+        tally.append(_history_counts(batch, written).withColumn("batch", F.lit(step.number)), step)
+        tally.fold()
 
     return start_stream(lake, f"history_{name}", records, write, every)
 

@@ -55,7 +55,7 @@ def test_filters_do_not_repeat_the_parsing(spark, sample_dir, explain):
     lake = Lake(spark, sample_dir)
     table = lake.mappings["companies"]
     plan = explain(loadable_records([lake.raw_records()], table).where("city = 'x'"))
-    assert plan.count('{"items":[') == len(table.paths)
+    assert len(re.findall(r'{"seal\w+":\[', plan)) == len(table.paths)
     assert "EqualTo(endpoint,core_company)" in plan
 
 

@@ -16,7 +16,7 @@ from tests.sql_comparison import assert_matches_sql
 # Each stream's input, the column that orders its arrival, and a table at which it is made to die.
 STREAMS = {
     "stream_canonical_transform": ("raw_records", None, "record_outcomes"),
-    "stream_upsert_contacts": ("raw_records", None, "live/contacts"),
+    "stream_upsert_contacts": ("raw_records", None, "out/contacts"),
     "stream_ticket_history": ("raw_tickets", "fetched_at", "live_history_counts/tickets"),
     "stream_ticket_state": ("raw_tickets", None, "ticket_board"),
     "stream_metric_windows": ("metric_points", "received_at", "out/metric_windows"),

@@ -49,11 +49,11 @@ def test_full_sync_writes_every_zone_and_a_second_run_changes_nothing(syncable):
     rejected = lake.read("quarantine/tickets").first()
     assert (rejected.reason, json.loads(rejected.raw_record)["id"]) == ("missing_summary", "2")
 
-    folders_of_b = [folder for folder in lake.table("companies").folders if folder.endswith("=b")]
+    folders_of_b = [folder for folder in lake.table("companies").folders if "=b/" in folder]
     again = syncable.run(warehouse.full_sync_run, tables=TABLES, tenant="a")
     assert rows_of(again, "tenant_id", "inserted", "updated", "skipped") == [("a", 0, 0, 1)] * 2
     assert rows_of(lake.read("tickets"), *TICKET_COLUMNS) == SYNCED_TICKETS
-    assert set(folders_of_b) < set(lake.table("companies").folders)
+    assert folders_of_b and set(folders_of_b) < set(lake.table("companies").folders)
 
 
 @pytest.mark.parametrize("table", ["quarantine/tickets", "out/tickets", "sync_counts"])
@@ -91,7 +91,7 @@ def test_watermarks_wait_for_the_records_and_no_record_lands_twice(site, stop_be
 def test_files_hold_a_limited_number_of_records(site):
     site.put(tenant_services=[psa_service()], raw_records=[raw("contacts", n, 1) for n in range(5)])
     lake = Lake(site.spark, site.data_dir, site.out_dir, max_records_per_file=2)
-    ingest(lake, lake.raw_records())
+    ingest(lake, [lake.raw_records()])
     files = [file.removeprefix("file://") for file in lake.read("raw_zone").inputFiles()]
     assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 2, 2]
     assert all("/tenant_id=a/service=psa/table_name=contacts/" in file for file in files)

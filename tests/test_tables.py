@@ -61,10 +61,10 @@ def test_two_writers_cannot_both_publish_the_same_version(spark, table):
         table._publish(0, table.schema, kept=[])
 
 
-def test_notes_and_added_columns(spark, table):
-    version = table.write(numbers(spark, a=1).withColumn("why", F.lit("new")), None, notes=["why"])
+def test_added_columns_read_as_null_in_old_rows(spark, table):
+    version = table.replace(numbers(spark, a=1))
     table.add_columns({"why": "double"})
-    assert rows_of(table.written(version)) == [("a", 1, "new")]
+    assert rows_of(table.written(version)) == [("a", 1)]
     assert rows_of(table.read()) == [("a", 1, None)]
 
 

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from deskmill.jobs import migration, rewrite
-from deskmill.jobs.backfill import Backfill, run_backfill
+from deskmill.jobs import backfill as backfill_job
+from deskmill.jobs import migration
 from deskmill.jobs.maintenance import compact_table, maintain_history
 from deskmill.jobs.runs import run_history
 from deskmill.plans import backfill, history, warehouse
 from deskmill.plans.catalog import PLANS
+from deskmill.sources.layout import with_periods
 from tests.builders import NOW, Stop, frame, june, psa_service, raw, rows_of, stored, version
 
 
@@ -46,11 +47,11 @@ def test_maintenance_rewrites_only_damaged_tenants_and_then_nothing(site):
     ancient = version("2", -4000, -3000)
     site.put(tickets=[version("1", 1), version("1", 2), ancient, version("1", 1, tenant_id="ok")])
     table = site.lake.adopt("tickets")
-    healthy = [folder for folder in table.folders if folder.endswith("=ok")]
+    healthy = [folder for folder in table.folders if "=ok/" in folder]
 
     first = rows_of(site.run(history.scd_maintenance), "tenant_id", "action")
     assert first == [("a", "kept"), ("a", "overlap_closed"), ("ok", "kept")]
-    assert set(healthy) < set(table.folders)
+    assert healthy and set(healthy) < set(table.folders)
     assert run_history(site.lake, "maintenance")[-1]["counts"]["deleted_rows"] == 1
     totals = site.lake.read("maintenance/tickets/statistics").where("breakdown = 'total'")
     assert rows_of(totals, "total_records", "current_records") == [(3, 2)]
@@ -73,10 +74,10 @@ def test_a_migration_stopped_while_removing_can_be_finished(stocked, stop_before
         stocked.run(warehouse.tenant_migration, tenant="a")
     report = stocked.run(warehouse.tenant_migration, tenant="a")
     assert set(rows_of(report.drop("table_name"))) == {(3, 2, 1, june(2), 1, 1, True)}
-    assert rows_of(stocked.lake.read("tickets"), "tenant_id") == [("a-it",)]
+    assert rows_of(stocked.lake.warehouse_table("tickets").read(), "tenant_id") == [("a-it",)]
 
     shared = stocked.lake.warehouse_table("contacts")
-    shared.append(frame(stocked.spark, "contacts", [stored("late", 3)]))
+    shared.append(with_periods(frame(stocked.spark, "contacts", [stored("late", 3)]), "contacts"))
     with pytest.raises(migration.MigrationError, match="new rows"):
         migration.migrate_tenant(stocked.lake, "a", ["contacts"])
 
@@ -96,15 +97,17 @@ def entry(entry_id, changed, entered, hours=1):
     return raw("time_entries", entry_id, changed, body)
 
 
-def test_a_resumed_backfill_does_not_redo_finished_chunks(site, stop_before):
+def test_a_resumed_backfill_does_not_redo_finished_chunks(site, stop_before, monkeypatch):
     entered = [1, 10.5, 11, 25, 26, None]
     site.put(raw_records=[entry(n, 1, day) for n, day in enumerate(entered)])
-    job = Backfill("a", "psa", ["time_entries"], june(1), None, 10, chunks_per_write=1, load=True)
+    job = {"tenant": "a", "service": "psa", "tables": ["time_entries"], "start": june(1)}
+    job |= {"chunk_days": 10, "chunks_per_write": 1, "load": True}
 
     stop_before("progress/time_entries", skip=1)
     with pytest.raises(Stop):
-        run_backfill(site.lake, job, now=june(26))
-    resumed_later = run_backfill(site.lake, job, now=NOW)
+        site.run(backfill.backfill_run, now=june(26), **job)
+    monkeypatch.setattr(backfill_job, "loadable_records", lambda *_: pytest.fail("parsed again"))
+    resumed_later = site.run(backfill.backfill_run, now=NOW, **job)
     assert rows_of(resumed_later) == [("a", "psa", "time_entries", False, 3, 3, 4, 2, 2)]
     assert site.lake.read("time_entries").count() == 4
 
@@ -138,19 +141,17 @@ def test_reprocessing_rewrites_only_the_months_it_affects(site):
         table = site.lake.warehouse_table("time_entries")
         hours = rows_of(table.read(), "id", "actual_hours")
         assert hours == [("far", 1), ("moves in", 3), ("newer", 1), ("tie", 2)]
-    untouched = {file for file in table.read(1).inputFiles() if "month=2024-11" in file}
+    untouched = {file for file in table.read(1).inputFiles() if "period=2024" in file}
     assert untouched and untouched < set(table.read().inputFiles())
 
 
-@pytest.mark.parametrize("few_entities", [0, rewrite.FEW_ENTITIES])
-def test_other_jobs_go_on_with_a_table_that_is_kept_by_month(site, monkeypatch, few_entities):
+def test_a_row_moves_to_its_new_month_and_then_with_its_tenant(site):
     rows = [stored("1", 1, date_entered=june(-40), tenant_id=tenant) for tenant in "ab"]
     site.put(time_entries=rows, raw_records=[entry(1, 2, -100)])
     site.run(backfill.backfill_reprocess_window)
 
-    monkeypatch.setattr(rewrite, "FEW_ENTITIES", few_entities)
     site.run(warehouse.merge_time_entries_type1)
     table = site.lake.warehouse_table("time_entries")
-    assert rows_of(table.read(), "tenant_id", "month") == [("a", "2025-02"), ("b", "2025-04")]
+    assert rows_of(table.read(), "tenant_id", "period") == [("a", "2025-02"), ("b", "2025-04")]
     migration.migrate_tenant(site.lake, "a", ["time_entries"])
     assert rows_of(table.read(), "tenant_id") == [("b",)]
