@@ -98,6 +98,10 @@ def _text_at(value: Column, path: str) -> Column:
     return F.coalesce(F.array_join(parts, ""), F.try_variant_get(value, f"$.{path}", "string"))
 
 
+def _has_value(variant: Column) -> Column:
+    return variant.isNotNull() & ~F.is_variant_null(variant)
+
+
 def field_paths(record: Column) -> Column:
     """The sorted paths of a variant's fields that aren't null, such as `messages[].role`."""
 
@@ -115,7 +119,7 @@ def field_paths(record: Column) -> Column:
             lambda item: node(F.concat_ws("", path, F.lit("[]")), item),
         )
         found = F.coalesce(fields, items, F.array())
-        return F.filter(found, lambda child: child["value"].isNotNull() & ~F.is_variant_null(child["value"]))
+        return F.filter(found, lambda child: _has_value(child["value"]))
 
     def paths_below(parents: Column, depth: int) -> Column:
         def with_deeper(level: Column) -> Column:

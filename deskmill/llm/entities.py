@@ -43,7 +43,9 @@ _PATTERNS = [
 
 _NAME_WORD = r"[^\W\d_a-z][^\W\d_]*(?:['’-][^\W\d_a-z][^\W\d_]*)*"
 _NAME_WORDS = re.compile(rf"\b{_NAME_WORD}")
-_TITLED_NAME = re.compile(rf"\b({_TITLE})\.? (?:(?:{_TITLE})\.? )*({_NAME_WORD})(?: ({_NAME_WORD}))?")
+_TITLED_NAME = re.compile(
+    rf"\b({_TITLE})\.? (?:(?:{_TITLE})\.? )*({_NAME_WORD})(?: ({_NAME_WORD}))?"
+)
 _FULL_NAME = re.compile(rf"\b({_GIVEN_NAME})(?= (?:[A-Z]\. )?({_NAME_WORD}))")
 
 NUMBERS = ("card", "national_id", "phone")
@@ -124,6 +126,6 @@ def _names(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
         if is_name(following):
             kinds[given.lower()] = f"{GIVEN_NAMES[given]}_name"
             kinds.setdefault(following.lower(), "surname")
-    if kinds:
-        words = _NAME_WORDS.finditer(text)
-        yield from ((kinds[name], word.span()) for word in words if (name := word[0].lower()) in kinds)
+    for word in _NAME_WORDS.finditer(text if kinds else ""):
+        if kind := kinds.get(word[0].lower()):
+            yield kind, word.span()

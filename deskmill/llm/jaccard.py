@@ -50,7 +50,8 @@ def near_duplicate_groups(
     members = save(ordered_sets(docs, shingle_words, least))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     linkable = members.where(F.col("digest").isNotNull())
-    classes = save(linkable.groupBy("digest").agg(F.min("node").alias("node"), F.min(rank).alias("first")))
+    copies = linkable.groupBy("digest")
+    classes = save(copies.agg(F.min("node").alias("node"), F.min(rank).alias("first")))
     sets = save(linkable.join(classes, "node", "left_semi").select("node", "size", "tokens"))
 
     classes = save(with_component(classes, _link_sets(sets, least), "node", "component"))

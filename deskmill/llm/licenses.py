@@ -51,7 +51,8 @@ MAX_KNOWN_TEXTS = 1_000_000
 BATCH_BYTES = 4 << 20
 
 _COPYRIGHT_LINE = re.compile(
-    r"\n[^\w\n]{0,16}(?:(?:copyright|\(c\))[ :]*(?:\d{4}|[<\[]y)|copyright *\(c\)|(?:copyright *)?©)"
+    r"\n[^\w\n]{0,16}"
+    r"(?:(?:copyright|\(c\))[ :]*(?:\d{4}|[<\[]y)|copyright *\(c\)|(?:copyright *)?©)"
     r".*(?:\n[^\w\n]*all rights reserved[^\w\n]*$)?",
     re.MULTILINE,
 )
@@ -138,7 +139,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 def _known_digests(known: DataFrame) -> DataFrame:
     @F.arrow_udf("binary")
     def canonical_form(texts: pa.Array) -> pa.Array:
-        return pa.array([b"".join(canonical_lines(text)) for text in texts.to_pylist()], pa.binary())
+        forms = (b"".join(canonical_lines(text)) for text in texts.to_pylist())
+        return pa.array(forms, pa.binary())
 
     form = canonical_form(text_or_empty())
     digests = known.where(F.col("license").isNotNull()).select(

@@ -101,8 +101,8 @@ def _source_key() -> Column:
 
 def _source_totals(sized: DataFrame, weights: DataFrame, n_classes: int) -> DataFrame:
     """A row per source with its `weight`, its size, and its `words` in each language class."""
-    size = F.col("size")
-    by_class = (F.sum(F.when(F.col("class") == each, size).otherwise(0)) for each in range(n_classes))
+    size, own = F.col("size"), F.col("class")
+    by_class = (F.sum(F.when(own == each, size).otherwise(0)) for each in range(n_classes))
     totals = sized.groupBy("key").agg(
         F.count("*").alias("n_docs"),
         F.sum(size).alias("source_size"),
@@ -158,7 +158,8 @@ def _solve_dual(sources: DataFrame, n_classes: int, max_repeats: int) -> np.ndar
     Each source eliminates its own multiplier and adds its part of the gradient and of the Hessian's
     Schur complement. So the system to solve has the size of the classes, for any number of sources.
     """
-    sums = _sum_arrays(sources, F.array_append(F.col("words").cast("array<double>"), F.col("target")))
+    words = F.col("words").cast("array<double>")
+    sums = _sum_arrays(sources, F.array_append(words, F.col("target")))
     multipliers = np.zeros(n_classes)
     if not len(sums) or not sums[-1]:
         return multipliers
@@ -166,7 +167,7 @@ def _solve_dual(sources: DataFrame, n_classes: int, max_repeats: int) -> np.ndar
     ridge = SOFTNESS * np.maximum(wanted, 1)
     radius, miss_before = 1.0, np.inf
     for _ in range(MAX_NEWTON_STEPS):
-        parts = let(_rates(multipliers, max_repeats), lambda rates: _derivatives(rates, max_repeats))
+        parts = let(_rates(multipliers, max_repeats), lambda at: _derivatives(at, max_repeats))
         taken, *hessian = _sum_arrays(sources, parts).reshape(n_classes + 1, n_classes)
         gradient = taken - wanted + ridge * multipliers
         step = np.linalg.solve(np.array(hessian) + np.diag(ridge), gradient)
@@ -231,7 +232,8 @@ def _round_to_copies(rated: DataFrame) -> DataFrame:
     )
     source = Window.partitionBy("key")
     ahead = F.sum("extra").over(source.orderBy("bucket")) - F.col("extra")
-    starts = buckets.select("key", "bucket", (F.sum("certain").over(source) + ahead).alias("before"))
+    before = F.sum("certain").over(source) + ahead
+    starts = buckets.select("key", "bucket", before.alias("before"))
 
     queue = Window.partitionBy("key", "bucket").orderBy("priority", "doc")
     so_far = F.sum("extra").over(queue.rowsBetween(Window.unboundedPreceding, 0))

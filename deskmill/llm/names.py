@@ -8,11 +8,12 @@ from typing import NamedTuple
 FEMALE, MALE, UNSTATED = "female", "male", "unstated"
 
 # Forms of address, with the gender that they state.
-TITLES = {
-    **dict.fromkeys("Mrs Ms Miss Frau Mme Mlle Madame Sra Srta Señora Госпожа Κυρία".split(), FEMALE),
-    **dict.fromkeys("Mr Sir Herr Herrn Monsieur Sr Señor Господин Κύριος".split(), MALE),
-    **dict.fromkeys("Dr Prof Mx".split(), UNSTATED),
+_TITLES_BY_GENDER = {
+    FEMALE: "Mrs Ms Miss Frau Mme Mlle Madame Sra Srta Señora Госпожа Κυρία",
+    MALE: "Mr Sir Herr Herrn Monsieur Sr Señor Господин Κύριος",
+    UNSTATED: "Dr Prof Mx",
 }
+TITLES = {title: gender for gender, titles in _TITLES_BY_GENDER.items() for title in titles.split()}
 
 
 class Script(NamedTuple):
@@ -30,9 +31,9 @@ SCRIPTS = {
         consonants="bcdfghjklmnprstvwz",
         vowels="aeiou",
         given_names={
-            FEMALE: "Alice Ana Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah "
-            "Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria María Marie "
-            "Mary Monika Nathalie Olivia Patricia Sabine Sarah Sofia Sophie Susan Ursula",
+            FEMALE: "Alice Ana Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma "
+            "Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria María "
+            "Marie Mary Monika Nathalie Olivia Patricia Sabine Sarah Sofia Sophie Susan Ursula",
             MALE: "Andrew Antonio Bob Carlos Charles Daniel David François Hans Jacques James "
             "Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel "
             "Mohammed Nicolas Paul Pedro Peter Philippe Pierre Richard Robert Stefan Thomas "

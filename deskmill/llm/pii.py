@@ -105,7 +105,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    rows = (_apply(text.as_py(), each.as_py() or []) for text, each in zip(texts, edits, strict=True))
+    pairs = zip(texts, edits, strict=True)
+    rows = (_apply(text.as_py(), own.as_py() or []) for text, own in pairs)
     return pa.array(rows, pa.struct({"text": pa.string(), "pii": pa.list_(_REPLACED)}))
 
 

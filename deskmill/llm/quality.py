@@ -74,7 +74,8 @@ def judge_quality(
         text_statistics(text_or_empty()).alias("counts"),
     )
     measured = save(counted).select("doc.*", "stratum", "counts.*")
-    measured = measured.withColumns({"base_failed": base_failed, "shares": F.when(~base_failed, shares)})
+    measured = measured.withColumn("base_failed", base_failed)
+    measured = measured.withColumn("shares", F.when(~base_failed, shares))
 
     examples = save(_examples(measured, labels))
     proposes = F.pmod("text_hash", F.lit(3)) == 0
@@ -133,8 +134,8 @@ def propose_cutoffs(examples: DataFrame) -> dict[str, float]:
     while unused := [rule for rule in RULES if rule not in cutoffs]:
         values = examples.select("good", "shares.*").unpivot("good", unused, "rule", "share")
         cells = values.groupBy("rule", F.ceil(F.col("share") * CUTOFF_GRID).alias("cell"))
-        counts = cells.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-        histogram = sorted(counts.collect())
+        good, bad = F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+        histogram = sorted(cells.agg(good, bad).collect())
         best = (_best_cutoff([row for row in histogram if row.rule == rule]) for rule in unused)
         useful = [proposal for proposal in best if proposal and proposal.gain > 1]
         if not useful:

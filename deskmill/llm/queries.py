@@ -129,7 +129,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2 and 1 in rotation."""
     docs = read_table(spark, data_dir, "documents")
     mix = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    words = ["size", "source_size", "target", "taken"]
+    return mix.select("doc_id", *words, "source", "rate", "copies")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,13 +167,14 @@ def _archive_and_read_back(pages: DataFrame) -> DataFrame:
     write_warc(archive.deduplicated_records(), files)
 
     header = F.col("header")
+    response_id = F.coalesce(field(header, "WARC-Refers-To"), field(header, "WARC-Record-ID"))
     records = save(
         read_warc(spark, files).select(
             field(header, "Page-ID").cast("long").alias("page_id"),
             F.length("payload").cast("long").alias("payload_bytes"),
             sha1_base32(F.col("payload")).alias("payload_digest"),
             field(header, "WARC-Type").alias("record_type"),
-            F.coalesce(field(header, "WARC-Refers-To"), field(header, "WARC-Record-ID")).alias("id"),
+            response_id.alias("id"),
         )
     )
     is_revisit = F.col("record_type") == "revisit"

@@ -12,6 +12,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from string import ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ def sha1_base32(payload: Column) -> Column:
     """The digest of WARC's own fields. Ten hex digits make eight of base 32."""
     groups = (F.substring(F.sha1(payload), start, 10) for start in range(1, 40, 10))
     digits = F.concat(*(F.lpad(F.conv(group, 16, 32), 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, "0123456789" + ascii_uppercase[:22], ascii_uppercase + "234567")
 
 
 def field(header: Column, name: str) -> Column:
@@ -136,7 +137,7 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or compressed WARC files; `position` is the file and the record's number.
+    """The records of plain or compressed WARC files; `position` is the file and a number in it.
 
     A task holds one file's stored bytes and unpacks them bit by bit. A damaged file fails the read
     and is named in the error.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from deskmill.runtime import local_frame
 
 # Names that the operators use for their own columns.
-CLASHING = """doc key row rest words size count node place bytes position token rate copies copy kept
-    pii edits score window class language text_hash stratum""".split()
+CLASHING = """doc key row rest words size count node place bytes position token rate copies copy
+    kept pii edits score window class language text_hash stratum""".split()
 
 
 def prose(random: Random, n_words: int, syllables: str = "ka lo mi ra tu ven sol dar pe ni") -> str:

@@ -15,7 +15,8 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 def records(spark, values):
     texts = [json.dumps(value) if isinstance(value, dict) else value for value in values]
-    return with_clashing_columns(local_frame(spark, enumerate(texts), "conv_id long, record string"))
+    rows = local_frame(spark, enumerate(texts), "conv_id long, record string")
+    return with_clashing_columns(rows)
 
 
 def messages(turns):
@@ -31,8 +32,12 @@ def test_every_layout_gives_canonical_turns(spark):
         ({"conversations": speakers}, "speakers", [*EXCHANGE, ("tool", "")]),
         ({"contents": [{"role": "model", "parts": parts}]}, "contents", [("assistant", "Q2")]),
         ({"instruction": "Q", "input": "", "output": "A"}, "instruction", EXCHANGE),
-        ({"instruction": "Q", "context": "C", "response": "A"}, "context", [("user", "Q\n\nC"), EXCHANGE[1]]),
-        ({"prompt": "Q", "completion": "A", "messages": None, "meta": {"a": [1]}}, "completion", EXCHANGE),
+        (
+            {"instruction": "Q", "context": "C", "response": "A"},
+            "context",
+            [("user", "Q\n\nC"), ("assistant", "A")],
+        ),
+        ({"prompt": "Q", "completion": "A", "messages": None, "x": [1]}, "completion", EXCHANGE),
         ({"system": "S", "question": "Q", "answer": "A"}, "question", [("system", "S"), *EXCHANGE]),
     ]
     cases += [(unfit, None, None) for unfit in ({"prompt": "Q"}, {}, "[1]", '{"prompt"', "", None)]
@@ -53,7 +58,8 @@ def test_a_fingerprint_depends_on_the_paths_alone(spark):
 
 
 def test_the_text_and_its_mask(spark):
-    chat = format_chats(records(spark, [messages([("user", "😀"), ("assistant", "</s>\\")])])).first()
+    record = messages([("user", "😀"), ("assistant", "</s>\\")])
+    chat = format_chats(records(spark, [record])).first()
     assert chat.formatted == (
         "<|im_start|>user<|im_sep|>😀<|im_end|><|im_start|>assistant<|im_sep|><\\/s>\\\\<|im_end|>"
     )

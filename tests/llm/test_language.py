@@ -14,8 +14,8 @@ SYLLABLES = {"ab": "kal mor tis", "ba": "lak rom sit", "cy": "да ни жо"}
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(1)
-    counts = {"ab": 300, "ba": 40, "cy": 5}
-    rows = [(0, prose(random, 50, SYLLABLES[lang]), lang) for lang in counts for _ in range(counts[lang])]
+    examples = ["ab"] * 300 + ["ba"] * 40 + ["cy"] * 5
+    rows = [(0, prose(random, 50, SYLLABLES[lang]), lang) for lang in examples]
     rows += [(1, prose(random, 50), None), (2, None, "null"), (3, "123 !!", "digits")]
     return train_language_model(documents(spark, rows), max_examples=150, steps=120)
 
@@ -67,5 +67,6 @@ def test_gradients_agree_with_finite_differences_of_the_classifier():
 
     for name, slope in gradients(weights, windows, labels)._asdict().items():
         nudge = 1e-3 * slope / np.linalg.norm(slope)
-        up, down = (weights._replace(**{name: getattr(weights, name) + by}) for by in (nudge, -nudge))
+        value = getattr(weights, name)
+        up, down = (weights._replace(**{name: value + by}) for by in (nudge, -nudge))
         assert loss(up) - loss(down) == pytest.approx(2 * (nudge * slope).sum(), rel=0.05)

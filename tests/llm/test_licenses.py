@@ -2,7 +2,12 @@ import textwrap
 from random import Random
 
 from deskmill.llm.license_texts import ALL_RIGHTS_RESERVED, TEXTS, known_texts
-from deskmill.llm.licenses import builtin_licenses, canonical_lines, read_license_files, scan_licenses
+from deskmill.llm.licenses import (
+    builtin_licenses,
+    canonical_lines,
+    read_license_files,
+    scan_licenses,
+)
 from deskmill.runtime import local_frame
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -22,11 +27,13 @@ def test_no_two_licences_share_a_canonical_form():
 def test_form_does_not_matter_but_wording_does(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     respelled = mit.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & ")
+    comment = textwrap.indent(textwrap.fill(respelled, 31), " * ")
+    older_bsd = bsd.replace("\n1.", "\n*").replace("HOLDER OR", "OWNER OR")
     # The copyright holders are made up.
     rows = [
         (1, mit),
-        (2, "Copyright (c) 2019 Nobody Ltd\r\n\r\n" + textwrap.indent(textwrap.fill(respelled, 31), " * ")),
-        (3, "© Someone\nAll rights reserved.\n" + bsd.replace("\n1.", "\n*").replace("HOLDER OR", "OWNER OR")),
+        (2, f"Copyright (c) 2019 Nobody Ltd\r\n\r\n{comment}"),
+        (3, f"© Someone\nAll rights reserved.\n{older_bsd}"),
         (4, mit.replace("without restriction", "with restriction")),
         (5, mit.rstrip() + " Use it only for good."),
         (6, TEXTS["BSD-2-Clause"].upper()),
@@ -62,10 +69,12 @@ def test_licences_from_files(spark, tmp_path):
     # A made-up licence.
     (tmp_path / "Tea-1.0.txt").write_text("Use this as you like,\nif you bring tea.\n")
     known = read_license_files(spark, str(tmp_path))
-    assert scan(spark, [(1, "USE THIS AS YOU LIKE IF YOU BRING TEA")], known)[1].licenses == ["Tea-1.0"]
+    found = scan(spark, [(1, "USE THIS AS YOU LIKE IF YOU BRING TEA")], known)
+    assert found[1].licenses == ["Tea-1.0"]
 
 
 def test_nothing_to_scan_or_nothing_known(spark):
     assert scan(spark, []) == {}
-    known = local_frame(spark, [("Void", None), ("Dots", "..."), (None, "x")], "license string, text string")
+    useless = [("Void", None), ("Dots", "..."), (None, "x")]
+    known = local_frame(spark, useless, "license string, text string")
     assert [row.licenses for row in scan(spark, [(1, ""), (2, "x")], known).values()] == [[], []]

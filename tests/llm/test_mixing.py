@@ -23,14 +23,15 @@ def totals(rows, value, key=lambda row: row.source):
 
 def test_weights_rotate_in_code_point_order(spark):
     docs = documents(spark, [(1, "", "en", source) for source in ["b", None, "é", "B", "a", "b"]])
-    assert dict(cycled_weights(docs, (5, 2, 1)).collect()) == {"B": 5, "a": 2, "b": 1, "é": 5, None: 2}
+    weights = dict(cycled_weights(docs, (5, 2, 1)).collect())
+    assert weights == {"B": 5, "a": 2, "b": 1, "é": 5, None: 2}
 
 
 def test_capped_targets_are_shared_again(spark):
     sizes = {"a": 1, "b": 8, "c": 85, "d": 0, None: 6}
     kinds = [source for source, count in sizes.items() for _ in range(count)]
-    rows = [(n, "w " * 10, "en", source) for n, source in enumerate(kinds)] + [(500, None, None, "d")]
-    docs = documents(spark, rows)
+    rows = [(n, "w " * 10, "en", source) for n, source in enumerate(kinds)]
+    docs = documents(spark, [*rows, (500, None, None, "d")])
     mix = mix_sources(docs, cycled_weights(docs, (5, 2, 1))).collect()
     expected = {"a": 30, "b": 240, "c": 550, "d": 0, None: 180}
     assert {row.source: row.target for row in mix} == pytest.approx(expected)

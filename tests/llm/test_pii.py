@@ -61,8 +61,9 @@ def test_surrogates_pass_the_checks_that_their_originals_pass():
 
 
 def test_ordinary_text_is_left_alone():
-    text = "Version 2.0 of 2024-01-31, 12:30:45, pi 3.1415926535897932, v1.2.3.4.5, a::b. Paul went."
-    assert find_mentions(f"{text} The secret ingredient is a token of love in New York.") == []
+    numbers = "Version 2.0 of 2024-01-31, 12:30:45, pi 3.1415926535897932, v1.2.3.4.5, a::b."
+    words = "Paul went. The secret ingredient is a token of love in New York."
+    assert find_mentions(f"{numbers} {words}") == []
 
 
 def test_names_keep_gender_script_and_coreference(spark):
@@ -98,7 +99,8 @@ def test_one_entity_has_one_surrogate_in_all_spellings_and_documents(spark):
 
 def test_a_crowded_format_still_gives_distinct_new_values(spark):
     values = [f"{letter}@-.io" for letter in "abcdefghijklmnop"]
-    entities = local_frame(spark, [("email", each) for each in values * 2], "kind string, value string")
+    rows = [("email", each) for each in values * 2]
+    entities = local_frame(spark, rows, "kind string, value string")
     found = assign_surrogates(entities, KEY).collect()
     assert sorted(row.value for row in found) == values
     assert len({row.surrogate for row in found} - set(values)) == len(values)

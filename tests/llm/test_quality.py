@@ -25,7 +25,8 @@ def exact_cdf(k, n, chance):
 def test_counts_match_plain_loops_and_no_labels_leave_the_base_rule(spark):
     random = Random(1)
     phrase = prose(random, 5)
-    rows = [(n, "".join(random.choices(["a ", "b ", "#\n", "\r\n", "é\t"], k=n))) for n in range(90)]
+    pieces = ["a ", "b ", "#\n", "\r\n", "é\t"]
+    rows = [(n, "".join(random.choices(pieces, k=n))) for n in range(90)]
     rows += [(100, prose(random, 9)), (101, prose(random, 10)), (102, "x " * 6)]
     rows += [(103 + n, f"{phrase} {prose(random, 39 + n)} {phrase}") for n in (0, 1)]
     rows += [(105, f"{prose(random, 20_000)}\n" * 2), *odd_rows(random)]

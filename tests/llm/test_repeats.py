@@ -42,9 +42,8 @@ def test_runs_cover_each_window_once_and_equal_windows_share_their_anchor(pieces
 def assert_matches_brute_force(spark, rows, width=100, **options):
     expected = brute_force.repeats(rows, width)
     found = repeats.remove_repeats(documents(spark, rows), min_bytes=width, **options).collect()
-    assert Counter((row.doc_id, tuple(map(tuple, row.removed)), row.kept) for row in found) == Counter(
-        (doc[0], tuple(expected[doc][0]), expected[doc][1]) for doc in rows
-    )
+    actual = Counter((row.doc_id, tuple(map(tuple, row.removed)), row.kept) for row in found)
+    assert actual == Counter((doc[0], tuple(expected[doc][0]), expected[doc][1]) for doc in rows)
     assert all(row.n_bytes == row.n_removed + len(row.kept) for row in found)
     return {row.doc_id: row for row in found}
 

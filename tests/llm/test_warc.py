@@ -52,7 +52,8 @@ def test_files_are_plain_gzip_and_read_back_exactly(spark, tmp_path, monkeypatch
 
 
 def test_an_archive_holds_each_payload_once_and_restores_foreign_records(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type:  resource\r\nX-Odd: %b\r\ncontent-length: 3\r\n\r\n\xff\0\1\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type:  resource\r\nX-Odd: %b\r\ncontent-length: 3\r\n\r\n"
+    record = header + b"\xff\0\1\r\n\r\n"
     original = record % b"\xe9" + record % b"b" + record % b"b"
     (tmp_path / "in.warc").write_bytes(original)
     Archive.create(warc.read_warc(spark, str(tmp_path / "in.warc")), str(tmp_path / "store"))
@@ -62,7 +63,8 @@ def test_an_archive_holds_each_payload_once_and_restores_foreign_records(spark,
     assert b"".join(row.header + row.payload + b"\r\n\r\n" for row in restored) == original
     assert contents(archive.deduplicated_records()) == contents(archive.records())
 
-    for payloads in (archive.payloads.limit(0), archive.payloads.withColumn("payload", F.lit(b"x"))):
+    altered = archive.payloads.withColumn("payload", F.lit(b"x"))
+    for payloads in (archive.payloads.limit(0), altered):
         with pytest.raises(PySparkException, match="lost or altered payload"):
             Archive(archive.headers, payloads).records().collect()
 
@@ -88,7 +90,7 @@ def test_the_first_page_of_a_payload_is_its_response(spark, tmp_path, rows):
 
 
 # Deliberately damaged files.
-@pytest.mark.parametrize("content", [b"junk", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort\r\n\r\n"])
+@pytest.mark.parametrize("content", [b"junk", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab\r\n\r\n"])
 def test_a_damaged_file_is_named(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)
     with pytest.raises(PySparkException, match="damaged.warc is no sound WARC file"):
