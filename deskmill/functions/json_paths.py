@@ -52,7 +52,7 @@ def parse_object(payload: str, value_type: str) -> Column:
 
 
 def parse_records(text: str, columns: StructType) -> Column:
-    """The rows of a JSON object or array in a column; null unless all of it is well-formed and fits."""
+    """The rows of a column's JSON object or array; null unless it all is well-formed and fits."""
     text = f"trim(LEADING '\\uFEFF' FROM {quoted(text)})"
     listed = f"IF({text} RLIKE r'^\\s*\\[', {text}, '[' || {text} || ']')"
     document = f"""'{{"{_SEAL}":[' || {listed} || ',[{{"{_SEAL}":1}}]]}}'"""

@@ -96,7 +96,8 @@ def _backfill_table(lake: Lake, job: Backfill, run: Run, table: TableMapping) ->
         rows.append(kept.where(number.between(first, last)), step)
         counted = kept.where(number.between(first if first > 1 else _OUTSIDE, last))
         owner = ["tenant_id", F.col("source_system").alias("service")]
-        counts = counted.groupBy(*owner, F.nullif(number, F.lit(_OUTSIDE)).alias("chunk_number")).agg(
+        inside = F.nullif(number, F.lit(_OUTSIDE)).alias("chunk_number")
+        counts = counted.groupBy(*owner, inside).agg(
             F.count("*").alias("records"),
             *[F.lit(value).alias(name) for name, value in about.items()],
         )

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.basics import all_of, total
+from deskmill.functions.basics import all_of
 from deskmill.jobs.runs import Run, job_run
 from deskmill.jobs.transform import (
     canonical_zone,
@@ -47,7 +47,9 @@ class FileChoice:
 
     def names(self, lake: Lake) -> DataFrame | None:
         """The `file_key`s that were asked for; None if age decides."""
-        lists = [] if self.files is None else [local_frame(lake.spark, zip(self.files), "file string")]
+        lists = []
+        if self.files is not None:
+            lists.append(local_frame(lake.spark, zip(self.files), "file string"))
         if self.file_list is not None:
             lists.append(lake.read(self.file_list))
         return union_all(lists).select(F.col("file").alias("file_key")) if lists else None
@@ -102,7 +104,7 @@ def _in_raw_tables(
 def _in_stored_files(
     lake: Lake, choice: FileChoice, since: datetime
 ) -> tuple[list[DataFrame], DataFrame, DataFrame]:
-    """The same for stored files. A file's endpoint is the one whose table its folder is named for."""
+    """The same for stored files. A file's endpoint is that of the table which names its folder."""
     names, is_tenants = choice.names(lake), choice.is_tenants(key_part(0))
     if names is None:
         is_chosen = is_tenants & (F.col("fetched_at") > since)
@@ -111,7 +113,8 @@ def _in_stored_files(
         rows, unreadable = read_named_files(choice.raw_dir, names.where(is_tenants))
     folder = ["service", "table_name"]
     mapped = lake.read("field_mappings").withColumnRenamed("canonical_table", "table_name")
-    rows = rows.join(mapped.groupBy(*folder).agg(F.min("endpoint").alias("endpoint")), folder, "left")
+    standard = mapped.groupBy(*folder).agg(F.min("endpoint").alias("endpoint"))
+    rows = rows.join(standard, folder, "left")
     if lake.has("tenant_services"):
         own = listed_endpoints(lake.read("tenant_services")).groupBy("tenant_id", *folder)
         rows = rows.join(own.agg(F.min("endpoint").alias("own")), ["tenant_id", *folder], "left")
@@ -121,17 +124,19 @@ def _in_stored_files(
 
 
 def _write(lake: Lake, table: TableMapping, feeds: Sequence[DataFrame], run: Run) -> DataFrame:
-    """Write one table's rows, and return the file and `last_updated` of those that were accepted."""
+    """Write one table's rows, and return the file and `last_updated` of the accepted ones."""
     with cached(stamped(feeds, table, run.now)) as rows:
         batch = write_canonical(lake, table.name, rows.where(is_accepted()), run.step)
         write_quarantine(lake, table.name, rows.where(~is_accepted()), run.step)
-    written = canonical_zone(lake, table.name).written(batch).select(*ORIGIN_COLUMNS, "last_updated")
+    zone = canonical_zone(lake, table.name)
+    written = zone.written(batch).select(*ORIGIN_COLUMNS, "last_updated")
     return written.withColumnsRenamed(ORIGIN_COLUMNS).select(*_FILE, "last_updated")
 
 
 def _account(files: DataFrame, written: Sequence[DataFrame]) -> DataFrame:
     nothing = files.select(*_FILE, F.col("file_time").alias("last_updated")).limit(0)
-    counts = union_all([nothing, *written]).groupBy(*_FILE).agg(
+    files_written = union_all([nothing, *written]).groupBy(*_FILE)
+    counts = files_written.agg(
         F.count("*").alias("written_rows"), F.max("last_updated").alias("newest_update")
     )
     is_unmapped, n_written = F.col("mapped_table").isNull(), F.col("written_rows")

@@ -29,7 +29,7 @@ _ORIGIN = list(ORIGIN_COLUMNS.values())
 
 
 def raw_zone(lake: Lake) -> Table:
-    """Records as the services sent them, in `payload` or in `nested`; every ingest adds a version."""
+    """Records as the services sent them, in `payload` or `nested`; every ingest adds a version."""
     return lake.table("raw_zone", ["tenant_id", "service", "table_name"])
 
 
@@ -57,7 +57,8 @@ def ingest(lake: Lake, feeds: Sequence[DataFrame]) -> DataFrame:
     """
     endpoints = enabled_endpoints(lake.read("tenant_services"))
     endpoints = with_moved_watermarks(endpoints, moved_watermarks(lake))
-    endpoints = lake.publish("sync_endpoints", endpoints.select(*TENANT_SOURCE, "table_name", "watermark"))
+    endpoints = endpoints.select(*TENANT_SOURCE, "table_name", "watermark")
+    endpoints = lake.publish("sync_endpoints", endpoints)
     assessed = union_all(_assess(feed, endpoints, lake.services) for feed in feeds)
 
     zone = raw_zone(lake)
@@ -80,7 +81,8 @@ def ingest_new_files(lake: Lake) -> None:
     with scratch_scope(lake.spark):
         parts = union_all(feed.select(*part) for feed in feeds).distinct()
         new = materialize(parts.join(taken.read(), part, "left_anti"))
-        report = ingest(lake, [feed.join(new, part, "left_semi").drop("input_file") for feed in feeds])
+        unread = [feed.join(new, part, "left_semi").drop("input_file") for feed in feeds]
+        report = ingest(lake, unread)
         # Records of other endpoints wait in their files until these are enabled.
         taken.append(new.join(report, TENANT_SOURCE, "left_semi"))
     taken.fold()
@@ -98,7 +100,7 @@ def _change_time_readings(services: Mapping[str, Service]) -> list[Reading]:
 
 
 def _assess(feed: DataFrame, endpoints: DataFrame, services: Mapping[str, Service]) -> DataFrame:
-    """The records of those endpoints with `changed_at`; only one that `is_due` keeps its content."""
+    """Those endpoints' records with `changed_at`; only one that `is_due` keeps its content."""
     readings = _change_time_readings(services)
     rows, values, is_object = extract_where(
         feed.join(endpoints, TENANT_SOURCE), [*readings, (F.lit(True), {})], ["changed"]
@@ -106,12 +108,12 @@ def _assess(feed: DataFrame, endpoints: DataFrame, services: Mapping[str, Servic
     complaint = F.concat_ws(" ", "service", "endpoint", F.lit("needs an incremental_field"))
     is_new = (
         F.when(F.col("watermark").isNull(), True)
-        .when(any_of(applies for applies, _ in readings), F.expr("(changed_at > watermark) IS TRUE"))
+        .when(any_of(applies for applies, _ in readings), F.col("changed_at") > F.col("watermark"))
         .otherwise(F.raise_error(complaint))
     )
     return (
         rows.withColumn("changed_at", to_timestamp(values["changed"].text))
-        .withColumn("is_due", is_object & is_new)
+        .withColumn("is_due", is_object & is_new.eqNullSafe(True))
         .select(*_ORIGIN, _content(feed), "table_name", "changed_at", "is_due")
     )
 

@@ -34,7 +34,6 @@ from deskmill.operators.scd import (
 from deskmill.operators.schema import SchemaDiff, align, required_columns
 from deskmill.runtime import cached
 from deskmill.sources.lake import Lake
-from deskmill.sources.table import Step
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +55,7 @@ def merge_records(
 
     def merge(stored: DataFrame) -> DataFrame:
         if scd_type_of(stored.columns) != table.scd_type:
-            raise ValueError(f"{table.name} is mapped as {table.scd_type}; migrate it to that first")
+            raise ValueError(f"{table.name} is mapped as {table.scd_type}; migrate it first")
         incoming, fields = aligned(records, stored), compared_fields(table, stored)
         if "batch" in records.columns:
             return merge_batches(stored, incoming, fields, run.now)

@@ -50,7 +50,7 @@ def migrate_tenant(lake: Lake, tenant: str, names: Sequence[str] = WAREHOUSE_TAB
 
 
 def _copy_and_verify(lake: Lake, tenant: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Returns the shared table as it was before the tenant left, and the copy of the tenant's rows."""
+    """Returns the shared table as it was before the tenant left, and the copy of its rows."""
     shared, dedicated = lake.adopt(name), lake.warehouse_table(name, tenant)
     removed_in = shared.version_of(departure(tenant))
     if removed_in and not shared.read_partitions([tenant]).isEmpty():

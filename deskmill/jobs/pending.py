@@ -75,7 +75,8 @@ def _ledger(lake: Lake, table: TableMapping) -> Table:
 
 
 def _load(lake: Lake, table: TableMapping, tenant: str | None, run: Run) -> Load:
-    zone, plans, ledger = canonical_zone(lake, table.name), _plans(lake, table), _ledger(lake, table)
+    zone = canonical_zone(lake, table.name)
+    plans, ledger = _plans(lake, table), _ledger(lake, table)
     was_done = ledger.version_of(run.step) is not None
     ensure_table(lake, table)
     with scratch_scope(lake.spark):
@@ -89,7 +90,9 @@ def _load(lake: Lake, table: TableMapping, tenant: str | None, run: Run) -> Load
     return Load(batches.limit(0) if was_done else batches, merged)
 
 
-def _pending_folders(lake: Lake, table: TableMapping, tenant: str | None, reached: int) -> list[str]:
+def _pending_folders(
+    lake: Lake, table: TableMapping, tenant: str | None, reached: int
+) -> list[str]:
     """The zone's folders that neither an earlier load nor the sync that wrote them has loaded."""
     zone, warehouse = canonical_zone(lake, table.name), lake.warehouse_table(table.name)
     loaded = _ledger(lake, table).last_steps

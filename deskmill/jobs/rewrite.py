@@ -1,4 +1,4 @@
-"""Change some entities of a warehouse table, and rewrite only the partitions in which rows differ."""
+"""Change some entities of a warehouse table, rewriting only the partitions in which rows differ."""
 
 from __future__ import annotations
 
@@ -42,7 +42,12 @@ class Rewritten:
 
 
 def rewrite(
-    lake: Lake, name: str, change: Change, entities: DataFrame, notes: Notes, step: Step | None = None
+    lake: Lake,
+    name: str,
+    change: Change,
+    entities: DataFrame,
+    notes: Notes,
+    step: Step | None = None,
 ) -> Rewritten:
     """Apply `change` to the stored rows of `entities`, wherever their tenants are kept.
 
@@ -71,7 +76,8 @@ def _rewrite(
         stored = with_row_seq(stored)
         before = stored.join(keys, ENTITY_KEY, "left_semi").select(*stored.columns)
         logged = log(table.version + 1)
-        after = logged.read(logged.replace(with_periods(change(before).where(home.holds), home.name)))
+        logged.replace(with_periods(change(before).where(home.holds), home.name))
+        after = logged.read()
 
         if is_laid_out:
             partitions = materialize(_differing_partitions(before, after, notes))
@@ -93,9 +99,9 @@ def _differing_partitions(before: DataFrame, after: DataFrame, notes: Notes) ->
         F.col(note).eqNullSafe(value) | F.col(note).cast("string").eqNullSafe(SKIPPED)
         for note, value in notes.items()
     )
-    marks = [
-        before.select(*PARTITION_BY, F.lit(1).alias("lost"), F.lit(False).alias("gained")),
-        after.select(*PARTITION_BY, (-is_idle.cast("int")).alias("lost"), (~is_idle).alias("gained")),
-    ]
-    balance = union_all(marks).groupBy(*PARTITION_BY).agg(F.expr("sum(lost) != 0 OR max(gained) AS differs"))
-    return balance.where("differs").select(*PARTITION_BY)
+    stored = before.groupBy(*PARTITION_BY).agg(F.count("*").alias("stored"))
+    left = after.groupBy(*PARTITION_BY).agg(
+        F.count("*").alias("kept"), F.count_if(is_idle).alias("idle")
+    )
+    counts = stored.join(left, PARTITION_BY, "full").fillna(0)
+    return counts.where("idle != stored OR idle != kept").select(*PARTITION_BY)

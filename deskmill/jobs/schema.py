@@ -113,7 +113,8 @@ def _evolve(lake: Lake, mapping: TableMapping) -> DataFrame:
     diff = SchemaDiff.between(table.schema.names, mapping.mapped_fields)
     added = {name: mapping.type_of(name) for name in diff.missing}
     for home in lake.homes(mapping.name):
-        if lacking := {name: kind for name, kind in added.items() if name not in home.table.schema.names}:
+        present = home.table.schema.names
+        if lacking := {name: kind for name, kind in added.items() if name not in present}:
             home.table.add_columns(lacking)
 
     column = F.col("column_name")

@@ -107,7 +107,7 @@ def judge_batches(stored: DataFrame, incoming: DataFrame, fields: Sequence[str])
 def merge_batches(
     stored: DataFrame, incoming: DataFrame, fields: Sequence[str], now: datetime
 ) -> DataFrame:
-    """The table after loading each `batch` in turn; a history gets a version per entity and batch."""
+    """The table after loading each `batch` in turn. In a history, each may add a version."""
     if "is_current" not in stored.columns:
         by_batch = Window.partitionBy(*VERSION_KEY).orderBy("batch", F.desc("record_seq"))
         firsts = incoming.withColumn("_rank", F.row_number().over(by_batch)).where("_rank = 1")

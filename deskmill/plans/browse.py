@@ -37,7 +37,7 @@ def tenant_ticket_query(
     Without a condition, those are the tickets that aren't closed, and all rows of other tables.
     """
     rows = Lake(spark, data_dir).read(table, tenant)
-    shown = [name for name in rows.columns if name not in (*ENTITY_KEY, *METADATA_COLUMNS, "row_seq")]
+    shown = rows.drop(*ENTITY_KEY, *METADATA_COLUMNS, "row_seq").columns
     if table == "tickets":
         where = where or f"status != '{CLOSED_STATUS}'"
         shown = [name for name in TICKET_ANSWER if name in shown]

@@ -80,7 +80,7 @@ def file_transform_run(
 ) -> DataFrame:
     """Transform the named raw files, or else the recent ones, and say what became of each.
 
-    `file_list` names a table of files, such as the `files_to_transform` of a completion rollup. With
+    `file_list` names a table of files, such as a completion rollup's `files_to_transform`. With
     `raw_dir`, stored files are read in the place of the raw tables. One row per file, with the rows
     written and rejected; absent and unreadable files are listed in `unreadable_files/raw`.
     """

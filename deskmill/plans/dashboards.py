@@ -160,8 +160,8 @@ def tenant_dashboard(
 ) -> DataFrame:
     """One tenant's whole dashboard page in a single request.
 
-    One row per card and chart item: its live records of each kind, and its new tickets by status and
-    by company. A tenant that has moved is read from its dedicated tables.
+    One row per card and chart item: its live records of each kind, and its new tickets by status
+    and by company. A tenant that has moved is read from its dedicated tables.
     """
     tables = Lake(spark, data_dir).warehouse(tenant=tenant)
     return dashboards.page_widgets(tables, tenant, now, period, widgets)

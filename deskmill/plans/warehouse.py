@@ -112,8 +112,9 @@ def load_pending_batches(
 ) -> DataFrame:
     """Let the warehouse catch up with whatever transforms and streams left in the canonical zone.
 
-    One row per tenant, table and day of fetching that this call loaded, oldest first in effect, with
-    the ids inserted, updated and skipped. If the zone has no batch yet, raw records are mapped first.
+    One row per tenant, table and day of fetching that this call loaded, with the ids inserted,
+    updated and skipped. Days take effect oldest first. If the zone has no batch yet, the raw
+    records are mapped first.
     """
     loads = load_pending(Lake(spark, data_dir, out_dir), now, tenant, tables)
     return union_all(load.batches for load in loads.values())

@@ -254,14 +254,16 @@ def page_widgets(
         if widget == "top_companies":
             ranked = busiest_companies(own["tickets"], own["companies"], now, period)
             by_tickets = ranked.where(F.col("metric") == "tickets")
-            return chart_rows(by_tickets, "company_name", "ticket_count", ["tenant_id", "place", "company_id"])
+            identity = ["tenant_id", "place", "company_id"]
+            return chart_rows(by_tickets, "company_name", "ticket_count", identity)
         if widget == "ticket_status":
             recent = live_rows(own["tickets"]).where(in_period("created_date", period, now))
-            order = Window.partitionBy("tenant_id").orderBy(F.desc("count"), F.asc_nulls_last("status"))
+            largest_first = [F.desc("count"), F.asc_nulls_last("status")]
+            order = Window.partitionBy("tenant_id").orderBy(*largest_first)
             counts = recent.groupBy("tenant_id", "status").count()
             placed = counts.withColumn("place", F.row_number().over(order))
             return chart_rows(placed, "status", "count", ["tenant_id", "place"])
         return card(widget.removeprefix("total_"))
 
-    page = union_all(items(each).withColumn("widget", F.lit(each)) for each in dict.fromkeys(widgets))
+    page = union_all(items(each).withColumn("widget", F.lit(each)) for each in sorted(set(widgets)))
     return assert_isolated(align(page, StructType.fromDDL(_PAGE_COLUMNS)), tenant)

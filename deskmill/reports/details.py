@@ -107,8 +107,8 @@ def contact_details(
 ) -> DataFrame:
     """Contacts with the present name of their company."""
     tables = _narrowed(tables, "contacts", tenant, contact_id)
-    contacts = tables["contacts"].drop("company_name")
-    details = _with_live(live_rows(contacts), contacts, "company_id", tables["companies"], "company_name")
+    contacts, companies = tables["contacts"].drop("company_name"), tables["companies"]
+    details = _with_live(live_rows(contacts), contacts, "company_id", companies, "company_name")
     person = ["first_name", "last_name", "title", "department", "relationship", "type"]
     company = ["company_id", "company_name"]
     return details.select(*ENTITY_KEY, *person, "inactive_flag", *company, "last_updated")
@@ -117,7 +117,7 @@ def contact_details(
 def time_entry_details(
     tables: Mapping[str, DataFrame], tenant: str | None = None, entry_id: str | None = None
 ) -> DataFrame:
-    """Time entries with the present state of the ticket they are charged to, and of their company."""
+    """Time entries with the present state of their company and of the ticket they charge."""
     tables = _narrowed(tables, "time_entries", tenant, entry_id)
     entries = tables["time_entries"].drop("company_name").withColumn("ticket_id", charged_ticket())
     ticket = ["summary AS ticket_summary", "status AS ticket_status"]
@@ -132,6 +132,6 @@ def time_entry_details(
 def _with_live(
     rows: DataFrame, source: DataFrame, link: str, linked: DataFrame, *values: str
 ) -> DataFrame:
-    """Add values of the live row that `link` names. Hot links are measured on the rows' `source`."""
+    """Add values of the live row that `link` names. Hot links are measured on `source`."""
     dimension = live_rows(linked).selectExpr("tenant_id", f"id AS {link}", *values)
     return lookup(rows, dimension, Groups.measure(current_rows(source), ["tenant_id", link]))

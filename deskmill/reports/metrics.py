@@ -151,10 +151,10 @@ def anomalies(
     """Score each period by how far it lies from what is normal for its series.
 
     Normal is the median of the period's hour of the day, shrunk toward that of the series while few
-    days are known. Distance is counted in median deviations, so the incidents being looked for don't
-    move the yardstick, and the band widens as periods get fewer. Values are compared on an asinh
-    scale, which keeps the long tail of times and counts from raising alarms. The only period of a
-    series has nothing to be compared with, and its score and `is_anomaly` are null.
+    days are known. Distance is counted in median deviations, so the incidents being looked for
+    don't move the yardstick, and the band widens as periods get fewer. Values are compared on an
+    asinh scale, which keeps the long tail of times and counts from raising alarms. The only period
+    of a series has nothing to be compared with, and its score and `is_anomaly` are null.
     """
     series = Window.partitionBy(*SERIES)
     hour = F.pmod(F.floor(F.unix_seconds("period_start") / SECONDS_PER_HOUR), F.lit(24))

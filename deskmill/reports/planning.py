@@ -88,7 +88,8 @@ def backfill_windows(
         inherited = translate("service", by_service, getattr(Service(), name))
         return F.when(F.col(name) > 0, F.col(name)).otherwise(inherited).alias(name)
 
-    masters = {name: F.col("table_name").isin(list(own.master_tables)) for name, own in known.items()}
+    table = F.col("table_name")
+    masters = {service: table.isin(list(own.master_tables)) for service, own in known.items()}
     settings = enabled_endpoints(services).select(
         "tenant_id",
         "service",

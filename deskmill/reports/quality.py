@@ -58,7 +58,9 @@ def _as_loaded(table: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     return rows.where(was_there | (run_at == max(runs)))
 
 
-def _for_each(runs: Sequence[datetime], tables: Sequence[str] | None, *counts: DataFrame) -> DataFrame:
+def _for_each(
+    runs: Sequence[datetime], tables: Sequence[str] | None, *counts: DataFrame
+) -> DataFrame:
     """Counts by run and perhaps by table side by side, with zeros where nothing was counted."""
     rows = _in_each_run(counts[0].sparkSession.range(1, numPartitions=1), runs).drop("id")
     if tables is not None:

@@ -99,7 +99,9 @@ def read_services(
         given = {
             "incremental_field": document.get("incremental_field"),
             "incremental_fields": {path: field for path, field in fields.items() if field},
-            **{key: backfill.get(key) for key in ("lookback_days", "chunk_size_days", "master_tables")},
+            "lookback_days": backfill.get("lookback_days"),
+            "chunk_size_days": backfill.get("chunk_size_days"),
+            "master_tables": backfill.get("master_tables"),
         }
         changes = {key: value for key, value in given.items() if value is not None}
         services[name] = replace(services.get(name, Service()), **changes)

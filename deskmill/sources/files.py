@@ -35,7 +35,7 @@ class FileRead(NamedTuple):
 
 
 def read_files(spark: SparkSession, sources: str | Sequence[str], schema: str) -> FileRead:
-    """Read files, folders or patterns: `.parquet` as Parquet, any other as a JSON object or array."""
+    """Read files, folders or patterns: `.parquet` as Parquet, others as a JSON object or array."""
     columns = StructType.fromDDL(schema)
     paths, absent = _split_absent(spark, [sources] if isinstance(sources, str) else sources)
     rows, unreadable = local_frame(spark, [], schema), absent
@@ -74,7 +74,7 @@ def _path() -> Column:
 def _read_parquet(
     spark: SparkSession, paths: list[str], columns: StructType, chosen: Column, options: dict
 ) -> FileRead:
-    """Told to ignore damage, Spark silently cuts a file short; its footer's row count shows that."""
+    """Told to ignore damage, Spark silently cuts a file short; the footer's row count shows it."""
     file = _path().alias("_file")
     tolerant = spark.read.options(**options, ignoreCorruptFiles=True, ignoreMissingFiles=True)
     scan = tolerant.load(paths, "parquet", columns).where(chosen)
@@ -92,8 +92,11 @@ def _read_parquet(
     return FileRead(rows, unreadable.toDF("file", "problem"))
 
 
-def _read_json(spark: SparkSession, paths: list[str], columns: StructType, chosen: Column) -> FileRead:
+def _read_json(
+    spark: SparkSession, paths: list[str], columns: StructType, chosen: Column
+) -> FileRead:
     texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(chosen)
-    parsed = materialize(texts.select(_path().alias("file"), parse_records("value", columns).alias("records")))
+    records = parse_records("value", columns).alias("records")
+    parsed = materialize(texts.select(_path().alias("file"), records))
     unreadable = parsed.where("records IS NULL").select("file", F.lit(DAMAGED).alias("problem"))
     return FileRead(parsed.select(F.inline("records")), unreadable)

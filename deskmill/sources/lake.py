@@ -57,7 +57,7 @@ class Lake:
     `<name>/` tables in the output folder, and from then on that table is the one that is read. The
     two folders may be the same. Without an output folder, a new one in scratch space is used.
 
-    A warehouse table is read as a whole: the shared table with those of the tenants that have moved.
+    A warehouse table is read as a whole: the shared table and those of tenants that have moved.
 
     Settings may also be JSON documents in the input folder's `mappings/` and `endpoints/`.
     """
@@ -198,7 +198,7 @@ class Lake:
         return shared.table
 
     def create_current_view(self, name: str) -> None:
-        """Offer a table's current rows to SQL as `<name>_current`. It follows this session's writes."""
+        """Offer a table's current rows to SQL as `<name>_current`, renewed on every write."""
         current_rows(self.read(name)).createOrReplaceTempView(f"{name}_current")
         self.spark.conf.set(f"{_VIEW_OWNER_SETTING}.{name}", self.out_dir)
 
@@ -252,12 +252,14 @@ def _read_published(table: Table, name: str, tenants: str | DataFrame | None) ->
     if table.key:
         return KeyedTable(table).read()
     root = table.path.removesuffix(f"/{name}")
-    moved = (Table(table.spark, _warehouse_path(root, name, each)) for each in _moved_tenants(table))
+    paths = (_warehouse_path(root, name, tenant) for tenant in _moved_tenants(table))
+    homes = [table, *(Table(table.spark, path) for path in paths)]
     if tenants is None:
-        parts = [each.read() for each in (table, *moved)]
+        parts = [home.read() for home in homes]
     else:
-        wanted = [tenants] if isinstance(tenants, str) else table.partitions_like(tenants.select("tenant_id"))
-        parts = [each.read_partitions(wanted) for each in (table, *moved)]
+        is_one = isinstance(tenants, str)
+        wanted = [tenants] if is_one else table.partitions_like(tenants.select("tenant_id"))
+        parts = [home.read_partitions(wanted) for home in homes]
     rows = union_all(parts)
     return rows.drop(PERIOD) if PERIOD in table.partition_by else rows
 

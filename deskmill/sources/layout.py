@@ -34,7 +34,9 @@ def with_periods(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(PERIOD, F.when(month.startswith(held), held).otherwise(month))
 
 
-def with_first_periods(rows: DataFrame, name: str, dated_like: DataFrame | None = None) -> DataFrame:
+def with_first_periods(
+    rows: DataFrame, name: str, dated_like: DataFrame | None = None
+) -> DataFrame:
     """Give all rows of a table their period. The present is the last load of `dated_like`."""
     month, loads = _month(rows, name), dated_like or rows
     period = F.when(month.startswith(_CLOSED), _CLOSED)

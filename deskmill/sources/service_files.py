@@ -53,7 +53,7 @@ def read_named_files(root: str, names: DataFrame) -> FileRead:
 
 
 def _records(decoded: DataFrame) -> FileRead:
-    """Raw records that still lack their `endpoint`, and have their folder's `table_name` instead."""
+    """Raw records that have their folder's `table_name` in the place of an `endpoint`."""
     rows = decoded.select("file_key", "fetched_at", F.posexplode("payloads")).select(
         # Records are numbered by file, and within one in their order.
         (F.shiftright(F.xxhash64("file_key", "fetched_at"), 1) + F.col("pos")).alias("record_seq"),
@@ -94,10 +94,9 @@ def _decode(spark: SparkSession, paths: list[str], chosen: Column) -> DataFrame:
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
+            for row, (name, content) in enumerate(zip(batch["file_key"], batch["content"])):
                 try:
-                    found = payloads(batch["file_key"][row].as_py(), batch["content"][row].as_buffer())
-                    problem = None
+                    found, problem = payloads(name.as_py(), content.as_buffer()), None
                 except (ValueError, OSError, pa.ArrowException) as error:
                     found, problem = None, str(error)
                 yield (

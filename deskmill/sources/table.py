@@ -102,9 +102,10 @@ class Table:
 
     def step_of(self, version: int) -> Step | None:
         """The step that made that version, if one did."""
-        steps = self._pointer(version)["steps"].items()
-        made = (Step(writer, taken["number"]) for writer, taken in steps if taken["version"] == version)
-        return next(made, None)
+        for writer, last in self._pointer(version)["steps"].items():
+            if last["version"] == version:
+                return Step(writer, last["number"])
+        return None
 
     def version_of(self, step: Step | None) -> int | None:
         """The version made by this step or a later one of its writer; None if it is still to do."""
@@ -120,10 +121,12 @@ class Table:
         pointer = self._pointer(version or self.version)
         # A write of which nothing was replaced is listed as one folder, which is much quicker.
         intact = set(pointer.get("intact", ()))
-        folders = (_write_of(each) if _write_of(each) in intact else each for each in pointer["folders"])
-        return self._scan(list(dict.fromkeys(folders)), pointer["schema"], pointer["layout"])
+        roots = {_write_of(it) if _write_of(it) in intact else it for it in pointer["folders"]}
+        return self._scan(sorted(roots), pointer["schema"], pointer["layout"])
 
-    def read_partitions(self, wanted: Collection[Partition], version: int | None = None) -> DataFrame:
+    def read_partitions(
+        self, wanted: Collection[Partition], version: int | None = None
+    ) -> DataFrame:
         """The rows of some partitions. The folders of the others aren't even listed."""
         pointer = self._pointer(version or self.version)
         return self._scan(_inside(pointer["folders"], wanted), pointer["schema"], pointer["layout"])
@@ -136,7 +139,8 @@ class Table:
     def written(self, version: int) -> DataFrame:
         """Just the rows that were added to make that version."""
         pointer = self._pointer(version)
-        return self._scan(pointer["write"]["folders"], pointer["write"]["schema"], pointer["layout"])
+        write = pointer["write"]
+        return self._scan(write["folders"], write["schema"], pointer["layout"])
 
     def written_folders(
         self, version: int, only: Collection[Partition] | None, without: Collection[Partition]
@@ -149,7 +153,8 @@ class Table:
         """The rows of some of the table's folders, passing over files that have been damaged."""
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
         rows, unreadable = read_parquet_files(self.spark, paths, self.schema, basePath=self.path)
-        return FileRead(rows.withColumns(_recoded(self.schema, self.partition_by, _decode)), unreadable)
+        decoded = rows.withColumns(_recoded(self.schema, self.partition_by, _decode))
+        return FileRead(decoded, unreadable)
 
     def create(self, schema: StructType, step: Step | None = None) -> int:
         """Start over as an empty table with these columns."""
@@ -179,15 +184,22 @@ class Table:
         return self.version_of(step) or self._publish(self.version, self.schema, kept, step=step)
 
     def write(
-        self, rows: DataFrame, replacing: Collection[Partition] | None, step: Step | None = None
+        self,
+        rows: DataFrame,
+        replacing: Collection[Partition] | None,
+        step: Step | None = None,
+        gather: bool = True,
     ) -> int:
-        """Put `rows` in the place of those partitions, or of everything."""
+        """Put `rows` in the place of those partitions, or of everything.
+
+        `gather` brings a partition's rows together into few files, yet splits a very large one.
+        """
         if done := self.version_of(step):
             return done
         base = self.version
         kept = [] if replacing is None else _outside(self.folders_of(base), replacing)
         schema = self._widened(rows.schema) if kept else rows.schema
-        return self._publish(base, schema, kept, self._store(rows), rows.schema, step)
+        return self._publish(base, schema, kept, self._store(rows, gather), rows.schema, step)
 
     def fold(
         self, merge: Callable[[DataFrame], DataFrame] | None = None, after: int | None = None
@@ -209,11 +221,12 @@ class Table:
         rows = self._scan(folded, pointer["schema"], pointer["layout"])
         self._publish(base, self.schema, kept + self._store(merge(rows) if merge else rows))
 
-    def _store(self, rows: DataFrame) -> list[str]:
-        """Write rows to new folders: few files per partition, yet several for a very large one."""
+    def _store(self, rows: DataFrame, gather: bool = True) -> list[str]:
+        """Write rows to new folders, and return those."""
         name = f"write={uuid.uuid4().hex}"
-        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        gathered.withColumns(_recoded(rows.schema, self.partition_by, F.url_encode)).write.save(
+        if gather and self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.withColumns(_recoded(rows.schema, self.partition_by, F.url_encode)).write.save(
             f"{self.path}/{name}",
             self.file_format,
             partitionBy=self.partition_by,

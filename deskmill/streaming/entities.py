@@ -97,7 +97,8 @@ def start_history(
 
     def write(batch: DataFrame, step: Step) -> None:
         batch, now = materialize(batch), datetime.now(timezone.utc)
-        current = materialize(history.read(batch.select(*ENTITY_KEY).distinct()).where("is_current"))
+        entities = batch.select(*ENTITY_KEY).distinct()
+        current = materialize(history.read(entities).where("is_current"))
         written = history.written(history.upsert(extend_history(current, batch), step))
         if load:
             loaded = batch.withColumn("ingestion_timestamp", F.lit(now))

@@ -94,6 +94,21 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def entry(entry_id, changed: float, entered: float | None, hours: float = 1) -> dict:
+    """A fetched time entry."""
+    body = {"actualHours": hours, "dateEntered": entered and june(entered).isoformat()}
+    return raw("time_entries", entry_id, changed, body)
+
+
+def damage_pages(file: Path) -> None:
+    """Corrupt the last row group of a Parquet file on purpose, leaving its footer intact."""
+    metadata = pq.read_metadata(file)
+    start = metadata.row_group(metadata.num_row_groups - 1).column(0).data_page_offset
+    with file.open("r+b") as stream:
+        stream.seek(start)
+        stream.write(b"\xff" * 24)
+
+
 class Site:
     """An input folder with the sample's mappings, and an output folder."""
 

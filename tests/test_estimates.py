@@ -101,3 +101,15 @@ def test_planted_incidents_are_found_and_a_daily_rhythm_is_not_one(spark):
     planted = {(name, period) for name in ("Latency", "Errors") for period in incidents}
     assert planted <= found
     assert len(found - planted) <= 0.005 * len(periods)
+
+
+def test_short_series_are_judged_and_a_lone_period_is_not_called_normal(spark):
+    series = {"Short": [10, 11, 10, 12, 11, 9000], "Lone": [5]}
+    points = [
+        {"metric_name": name, "metric_value": value, "ts": june(1) + timedelta(minutes=5 * period)}
+        for name, values in series.items()
+        for period, value in enumerate(values)
+    ]
+    judged = metrics.anomalies(frame(spark, "metric_points", points))
+    verdicts = dict(rows_of(judged, "value_avg", "is_anomaly"))
+    assert verdicts == {5: None, 10: False, 11: False, 12: False, 9000: True}

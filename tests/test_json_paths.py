@@ -6,7 +6,7 @@ import random
 import pytest
 
 from deskmill.functions.json_paths import is_string_at, split_path, text_at, texts_at
-from tests.builders import frame
+from tests.builders import frame, rows_of
 
 BROKEN = [
     None,
@@ -21,6 +21,8 @@ BROKEN = [
     '{"id": 1}{"id": 2}',
     '{"id": 1},{"id": 2}',
     '{"id": 1}]}',
+    '{"id":7,"name":"x"},null]}',
+    '{"id": 1},null]',
     "{'id': 1}",
     '{"id": NaN}',
     '{"id": 1,}',
@@ -110,3 +112,10 @@ def test_default_stands_in_for_a_missing_value(spark):
     rows = frame(spark, "payload string", [{"payload": '{"a": {"b": ""}}'}])
     found = rows.select(text_at("payload", "a.b", "?"), text_at("payload", "a.c", "?"))
     assert found.first() == ("", "?")
+
+
+def test_numbers_keep_their_written_form(spark):
+    written = ["12345678.5", "1.50", "0.00001", "1e3", "-2.5E-2", "7", "12345678901234567890"]
+    payloads = [f'{{"note": "a \\" 1.0", "n": [-1, 2.0], "ID": {number}}}' for number in written]
+    rows = frame(spark, "payload string", [{"payload": payload} for payload in payloads])
+    assert rows_of(rows.select(text_at("payload", "id"))) == sorted(zip(written))

@@ -76,3 +76,20 @@ def test_alarm_rules_come_from_settings_and_gaps_do_not_breach(site, tmp_path):
     states = operations.metric_alarms(site.spark, site.data_dir, rules_file=str(rules))
     _, alarms = zip(*rows_of(states, "period_start", "in_alarm"))
     assert alarms == (False, False, True, False)
+
+
+def test_alarms_take_in_the_monitors_own_runs_and_score_each_run_once(site):
+    empty = "processing_jobs metric_points raw_records contacts tickets time_entries".split()
+    site.put(companies=[stored("1", 29.9)], **dict.fromkeys(empty, []))
+    site.run(quality.quality_monitor_run, now=NOW - timedelta(hours=1), tables=["companies"])
+    for _ in range(2):
+        states = site.run(quality.quality_monitor_alarms, lookback_hours=4)
+        assert site.lake.table("quality_metrics").version == 2
+    freshness = states.where("metric_name = 'DataFreshness' AND scope = 'companies'")
+    assert rows_of(freshness, "metric_value", "in_alarm") == [
+        (22.4, False),
+        (25.4, True),
+        (26.4, True),
+    ]
+    idle = rows_of(states.where("metric_name = 'RecordsProcessedPerHour'"), "breached", "in_alarm")
+    assert idle == [(True, False), (True, True), (True, True)]

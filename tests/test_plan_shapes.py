@@ -63,3 +63,18 @@ def test_a_tenant_query_reads_one_partition(site, explain):
     site.put(tickets=[version("1", 1), version("1", 1, tenant_id="b")])
     plan = explain(tenant_query(site.lake.adopt("tickets").read(), "b"))
     assert re.search(r"PartitionFilters: .*tenant_id.* = b\)", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["ticket_list_page", "ticket_status_distribution", "tenant_ticket_query"]
+)
+def test_one_tenants_page_lists_only_its_own_files(site, name):
+    site.put(tickets=[version("1", 1), version("1", 1, tenant_id="b")])
+    site.lake.adopt("tickets")
+    files = PLANS[name](site.spark, site.out_dir, tenant="b").inputFiles()
+    assert files and all("/tenant_id=b/" in file for file in files)
+
+
+def test_the_point_in_time_join_reads_its_inputs_only_to_narrow_them(spark, sample_dir):
+    files = PLANS["time_entries_ticket_at_work"](spark, sample_dir).inputFiles()
+    assert files and not any(sample_dir in file for file in files)

@@ -4,13 +4,14 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from deskmill.jobs.transform import transform
+from deskmill.field_types import infer_type
 from deskmill.mappings import Mappings
 from deskmill.model import Source
-from deskmill.plans import raw_zone, warehouse
-from deskmill.sources.files import read_files, read_service_files
-from tests.builders import NOW, arrow_table, fetched, frame, june, rows_of
+from deskmill.plans import backfill, canonical, operations, raw_zone, warehouse
+from deskmill.sources.files import read_files
+from tests.builders import NOW, arrow_table, damage_pages, fetched, frame, june, raw, rows_of
 
 SCHEMA = "n bigint, name string"
 
@@ -24,25 +25,26 @@ def write_files(folder: Path) -> None:
     (folder / "cut.json").write_text('[{"n": 5}, {"n": ')
     (folder / "mistyped.json").write_text('[{"n": 6}, {"n": "seven"}]')
     (folder / "fake.parquet").write_text("not parquet at all")
+    (folder / "tail.json").write_text('{"n": 7}\n{"n": 8}\n{"n": 9}')
+    (folder / "closed.json").write_text('[{"n": 10}],[{"n": 11}]]}')
+    many = arrow_table(SCHEMA, [{"n": n, "name": str(n)} for n in range(100, 10_100)])
+    pq.write_table(many, folder / "pages.parquet", row_group_size=5_000)
+    damage_pages(folder / "pages.parquet")
 
 
 def test_unreadable_files_are_reported_and_the_rest_is_read(spark, tmp_path):
     write_files(tmp_path)
-    rows, unreadable = read_files(spark, str(tmp_path), SCHEMA)
+    rows, unreadable = read_files(spark, [str(tmp_path), f"{tmp_path}/absent.json"], SCHEMA)
     assert rows_of(rows, "n") == [(1,), (2,), (3,), (4,)]
-    assert [Path(file).name for file in unreadable] == ["cut.json", "fake.parquet", "mistyped.json"]
+    names = sorted(Path(row.file).stem for row in unreadable.collect())
+    assert names == ["absent", "closed", "cut", "fake", "mistyped", "pages", "tail"]
 
 
-def test_files_by_list_pattern_and_age(spark, tmp_path):
+def test_files_by_list_and_pattern(spark, tmp_path):
     write_files(tmp_path)
     listed = read_files(spark, [f"{tmp_path}/object.json", f"{tmp_path}/*/one.*"], SCHEMA)
     assert rows_of(listed.rows, "n") == [(1,), (2,)]
 
-    os.utime(tmp_path / "array.txt", (0, june(1).timestamp()))
-    os.utime(tmp_path / "object.json", (0, june(3).timestamp()))
-    recent = read_files(spark, f"{tmp_path}/{{array,object}}.*", SCHEMA, modified_after=june(2))
-    assert rows_of(recent.rows, "n") == [(2,)]
-
 
 def test_staging_takes_the_newest_batch_and_lists_bad_files(site, tmp_path):
     source = {"service": "psa", "endpoint": "x", "fetched_at": NOW.isoformat()}
@@ -55,10 +57,11 @@ def test_staging_takes_the_newest_batch_and_lists_bad_files(site, tmp_path):
 
     staged = site.run(raw_zone.load_latest_batch, sources=[str(drop)])
     assert rows_of(staged, "file_key", "batch_files") == [(names[1], 2), (names[2], 2)]
-    assert site.lake.read("unreadable_files").first().file.endswith("bad.parquet")
+    assert site.lake.read("unreadable_files/staging").first().file.endswith("bad.parquet")
 
 
-def test_a_new_table_and_service_need_only_documents(site):
+def add_shop(site, **endpoint) -> None:
+    """A service and a table that exist only as documents."""
     mapping = {
         "scd_type": "type_2",
         "field_types": {
@@ -71,23 +74,46 @@ def test_a_new_table_and_service_need_only_documents(site):
             "v1/plans": {"last_updated": "meta.at", "id": "key", "seats": "n", "renews": None}
         },
     }
-    endpoints = {"endpoints": {"v1/plans": {"enabled": True, "sync_frequency": "2h"}}}
-    documents = {"mappings/plans.json": mapping, "endpoints/shop.json": endpoints}
-    for path, document in documents.items():
+    service = {
+        "endpoints": {"v1/plans": {"enabled": True, "sync_frequency": "2h"} | endpoint},
+        "backfill": {"lookback_days": 20, "chunk_size_days": 5},
+    }
+    for path, document in {"mappings/plans.json": mapping, "endpoints/shop.json": service}.items():
         file = Path(site.data_dir, path)
         file.parent.mkdir()
         file.write_text(json.dumps(document, indent=2))
-    payload = json.dumps({"key": 7, "n": "12.9", "meta": {"at": "2025-06-02"}})
-    site.put(
-        tenant_services=[{"tenant_id": "a", "service": "shop", "enabled": True}],
-        raw_records=[fetched(service="shop", endpoint="v1/plans", payload=payload)],
-    )
+    site.put(tenant_services=[{"tenant_id": "a", "service": "shop", "enabled": True}])
+
+
+def shop_plan(key: int, changed: str) -> dict:
+    payload = json.dumps({"key": key, "n": "12.9", "meta": {"at": changed}})
+    return fetched(service="shop", endpoint="v1/plans", payload=payload)
+
 
-    site.run(warehouse.full_sync_run)
+def test_a_new_table_and_service_need_only_documents(site):
+    add_shop(site, incremental_field="meta.at")
+    site.put(raw_records=[shop_plan(7, "2025-06-02")])
+    assert rows_of(site.run(raw_zone.sync_plan), "sync_mode") == [("full",)]
+    site.run(warehouse.incremental_sync_run)
     plans = site.lake.read("plans")
-    assert plans.columns[:4] == list(mapping["field_types"])
+    assert plans.columns[:4] == ["id", "seats", "renews", "last_updated"]
     assert rows_of(plans, *plans.columns[:4], "record_version") == [("7", 12, True, june(2), 1)]
-    assert site.lake.read("tenant_services").first().endpoints[0].sync_minutes == 120
+    planned = rows_of(site.run(raw_zone.sync_plan), "sync_mode", "watermark", "due_at")
+    assert planned == [("incremental", june(2), june(2 + 2 / 24))]
+    assert backfill.backfill_plan(site.spark, site.data_dir).count() == 4
+
+    site.put(raw_records=[shop_plan(8, "2025-06-03"), shop_plan(9, "2025-06-01")])
+    site.run(warehouse.incremental_sync_run)
+    assert rows_of(site.lake.read("plans"), "id") == [("7",), ("8",)]
+
+
+def test_a_watermark_without_an_incremental_field_is_an_error(site):
+    site.put(raw_records=[shop_plan(7, "2025-06-02")])
+    endpoints = [{"path": "v1/plans", "enabled": True, "last_updated": june(1)}]
+    service = {"tenant_id": "a", "service": "shop", "enabled": True, "endpoints": endpoints}
+    site.put(tenant_services=[service])
+    with pytest.raises(Exception, match="shop v1/plans needs an incremental_field"):
+        site.run(raw_zone.raw_zone_ingest)
 
 
 def test_a_history_with_older_column_names_is_adopted(site):
@@ -101,23 +127,73 @@ def test_a_history_with_older_column_names_is_adopted(site):
     assert rows_of(adopted, *validity) == [(june(1), None, 1)]
 
 
-def test_files_in_a_services_own_columns_can_be_transformed(site, tmp_path):
-    files = {
-        "dorvu labs": ("ID bigint, name string", {"ID": 1, "name": "A"}),
-        "b+c": ("ID bigint, name string, status struct<name: string>", {"ID": 2, "name": "B"}),
-    }
-    for tenant, (schema, row) in files.items():
-        folder = tmp_path / tenant / "raw" / "psa" / "companies"
+@pytest.fixture
+def raw_dir(tmp_path) -> Path:
+    """Company files of differing shapes, one of them old and two corrupted on purpose."""
+    root = tmp_path / "stored"
+    one, other = (root / tenant / "raw" / "psa" / "companies" for tenant in ("dorvu labs", "b+c"))
+    for folder in (one, other):
         folder.mkdir(parents=True)
-        records = arrow_table(schema, [row | {"status": {"name": "On"}}])
-        pq.write_table(records, folder / "1.parquet")
-
-    source = Source("psa", "company/companies")
-    feed = read_service_files(site.spark, source, f"{tmp_path}/*/raw/psa/companies/*")
-    assert rows_of(transform(site.lake, "companies", NOW, [feed]), "tenant_id", "id", "status") == [
+    row = {"ID": 1, "id": "2", "name": "A", "status": {"name": "On"}}
+    pq.write_table(arrow_table("ID bigint, name string", [row]), one / "1.parquet")
+    with_status = arrow_table("id string, name string, status struct<name: string>", [row])
+    for name in ("2.parquet", "pages.parquet"):
+        pq.write_table(with_status, other / name)
+    damage_pages(other / "pages.parquet")
+    (one / "3.json").write_text('[{"id": 3.50, "name": "C"}, {"id": 4}]')
+    (one / "tail.json").write_text('{"id": 5, "name": "E"} {"id": 6, "name": "F"}')
+    (one / "old.json").write_text('{"id": 7, "name": "G"}')
+    for file in root.rglob("*.*"):
+        os.utime(file, (0, june(28 if file.stem == "old" else 30).timestamp()))
+    return root
+
+
+def test_recent_stored_files_are_transformed_and_bad_ones_reported(site, raw_dir):
+    report = site.run(canonical.file_transform_run, raw_dir=str(raw_dir), table="companies")
+    assert rows_of(report, "file_key", "written_rows", "rejected_rows") == [
+        ("b+c/raw/psa/companies/2.parquet", 1, 0),
+        ("dorvu labs/raw/psa/companies/1.parquet", 1, 0),
+        ("dorvu labs/raw/psa/companies/3.json", 1, 1),
+    ]
+    assert rows_of(site.lake.read("canonical/companies"), "tenant_id", "id", "status") == [
         ("b+c", "2", "On"),
         ("dorvu labs", "1", None),
+        ("dorvu labs", "3.50", None),
     ]
+    unreadable = site.lake.read("unreadable_files/raw").collect()
+    assert {Path(row.file).stem for row in unreadable} == {"pages", "tail"}
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_the_files_of_completed_chunks_are_transformed_whatever_their_age(site, raw_dir, stored):
+    old, absent = (f"dorvu labs/raw/psa/companies/{name}.json" for name in ("old", "absent"))
+    records = [raw("companies", n, 1, {"name": "G"}, fetched_at=june(1)) for n in (7, 8)]
+    chunk = {"chunk_id": "c", "attempt": 1, "status": "completed", "files_written": [old, absent]}
+    site.put(chunk_results=[chunk], raw_records=[records[0] | {"file_key": old}, records[1]])
+    site.run(operations.chunk_completion_rollup)
+    choice = {"file_list": "files_to_transform", "raw_dir": str(raw_dir) if stored else None}
+    report = site.run(canonical.file_transform_run, table="companies", **choice)
+    assert rows_of(report, "file_key", "outcome") == [(old, "written")]
+    assert rows_of(site.lake.read("unreadable_files/raw")) == [(absent, "absent")]
+    assert rows_of(site.lake.read("canonical/companies"), "id") == [("7",)]
+
+
+def test_a_fractional_id_keeps_its_spelling(site):
+    site.put(raw_records=[raw("companies", 1, 1, payload='{"id": 12345678.5, "name": 1.50}')])
+    mapped = site.run(canonical.transform_companies)
+    assert rows_of(mapped, "id", "company_name") == [("12345678.5", "1.50")]
+
+
+def test_mappings_with_only_text_lose_no_value(spark, tmp_path):
+    field = {"canonical_table": "companies", "canonical_field": "id", "source_path": "id"}
+    mapping = field | {"service": "psa", "endpoint": "company/companies", "field_type": "String"}
+    for name, row in {"field_mappings": mapping, "raw_records": raw("companies", 1, 1)}.items():
+        pq.write_table(arrow_table(name, [row]), tmp_path / f"{name}.parquet")
+    assert canonical.conform_errors(spark, str(tmp_path)).isEmpty()
+
+
+def test_only_the_end_of_a_name_makes_it_a_time():
+    assert (infer_type("date_acquired"), infer_type("acquired_date")) == ("string", "timestamp")
 
 
 def test_an_older_company_mapping_supplies_the_id(spark):

@@ -1,16 +1,17 @@
 """Streams end with the same result as SQL over all input, however that is cut and interrupted."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from deskmill.plans import streams
+from deskmill.plans import browse, streams
 from deskmill.plans.catalog import PLANS
-from deskmill.streaming import entities
-from tests.builders import june, raw_ticket, rows_of
+from deskmill.streaming import canonical, entities
+from tests.builders import damage_pages, frame, june, raw, raw_ticket, rows_of, stored
 from tests.sql_comparison import assert_matches_sql
 
 # Each stream's input, the column that orders its arrival, and a table at which it is made to die.
@@ -86,6 +87,39 @@ def test_a_scheduled_history_stream_counts_what_it_does(site):
         query.stop()
     counts = site.lake.read("live_history_counts/tickets")
     assert rows_of(counts, "inserted", "versioned", "skipped") == [(1, 1, 2)]
+    assert rows_of(site.lake.read("tickets").where("is_current"), "summary") == [("second",)]
+    elsewhere = frame(site.spark, "tenant_id string, id string", [{"tenant_id": "b", "id": "1"}])
+    assert not entities.live_history(site.lake, "tickets").read(elsewhere).inputFiles()
+
+
+def test_a_streamed_contact_reaches_the_lists_and_touches_no_other_tenant(site):
+    person = {"first_name": "Stored", "company_id": "5"}
+    site.put(contacts=[stored("1", 1, **person), stored("1", 1, tenant_id="b", **person)])
+    (of_b,) = Path(site.lake.adopt("contacts").path).glob("*/tenant_id=b/*/*.parquet")
+    # A batch that read this file would fail.
+    damage_pages(of_b)
+    site.put(raw_records=[raw("contacts", 1, 2, {"firstName": "Streamed", "company": {"id": 5}})])
+    site.run(streams.stream_upsert_contacts)
+    listed = browse.contact_list_pages(site.spark, site.out_dir, tenant="a")
+    assert rows_of(listed, "first_name") == [("Streamed",)]
+
+
+def test_bad_files_hold_up_no_others_and_the_zone_stays_folded(site, monkeypatch):
+    monkeypatch.setattr("deskmill.sources.table.FOLD_AFTER_WRITES", 1)
+    for number in range(6):
+        site.put(raw_records=[raw("companies", number, 1, {"name": "N"})])
+    files = sorted(Path(site.data_dir, "raw_records.parquet").iterdir())
+    files[1].write_text("corrupted on purpose")
+    damage_pages(files[2])
+
+    lake = site.lake
+    for name in set(lake.mappings) - {"companies"}:
+        del lake.mappings[name]
+    query = canonical.start_canonical_transform(lake, lake.stream_files("raw_records", 1))
+    assert query.awaitTermination(timeout=300)
+    assert rows_of(lake.read("canonical/companies"), "id") == list(zip("0345"))
+    assert lake.read("unreadable_files/stream").count() == 2
+    assert len(lake.table("canonical/companies").folders) <= 2
 
 
 def test_only_lateness_sets_a_point_aside(site):

@@ -12,7 +12,7 @@ from deskmill.jobs.runs import run_history
 from deskmill.plans import backfill, history, warehouse
 from deskmill.plans.catalog import PLANS
 from deskmill.sources.layout import with_periods
-from tests.builders import NOW, Stop, frame, june, psa_service, raw, rows_of, stored, version
+from tests.builders import NOW, Stop, entry, frame, june, psa_service, raw, rows_of, stored, version
 
 
 @pytest.fixture
@@ -92,11 +92,6 @@ def test_a_tenant_stays_if_its_copy_cannot_be_verified(stocked, monkeypatch):
     assert [rows.count() for rows in stocked.lake.warehouse().values()] == [3] * 4
 
 
-def entry(entry_id, changed, entered, hours=1):
-    body = {"actualHours": hours, "dateEntered": entered and june(entered).isoformat()}
-    return raw("time_entries", entry_id, changed, body)
-
-
 def test_a_resumed_backfill_does_not_redo_finished_chunks(site, stop_before, monkeypatch):
     entered = [1, 10.5, 11, 25, 26, None]
     site.put(raw_records=[entry(n, 1, day) for n, day in enumerate(entered)])
