@@ -44,15 +44,10 @@ def near_duplicate_groups(
     The representative of a group is its document with the smallest id, nulls last, and
     `component_id` is that id. Among different texts with that id, a fixed one is chosen.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("need 0 < threshold <= 1 and shingle_words >= 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
+    least = _exact(threshold)
     members = save(ordered_sets(docs, shingle_words, least))
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    linkable = members.where(F.col("digest").isNotNull())
-    copies = linkable.groupBy("digest")
-    classes = save(copies.agg(F.min("node").alias("node"), F.min(rank).alias("first")))
-    sets = save(linkable.join(classes, "node", "left_semi").select("node", "size", "tokens"))
+    linkable, rank = members.where(F.col("digest").isNotNull()), _rank()
+    classes, sets = _distinct_sets(linkable)
 
     classes = save(with_component(classes, _link_sets(sets, least), "node", "component"))
     firsts = save(classes.groupBy("component").agg(F.min("first").alias("first")))
@@ -67,6 +62,56 @@ def near_duplicate_groups(
     )
 
 
+@keeps_only_result
+def similar_pairs(docs: DataFrame, *, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+    """All links, as `doc_id`, the larger `other_id` and their `similarity`.
+
+    Sets and ids are as in `near_duplicate_groups`. Of documents with equal sets, the one with the
+    smallest id stands for all: the others have just one row, which ties them to it with similarity
+    1. A group of near copies still has a row for each pair of its different sets.
+    """
+    least = _exact(threshold)
+    linkable = save(ordered_sets(docs, shingle_words, least).where(F.col("digest").isNotNull()))
+    classes, sets = _distinct_sets(linkable)
+    copies = (
+        linkable.join(classes, "digest")
+        .select(F.col("first").alias("one"), _rank().alias("other"), F.lit(1.0).alias("similarity"))
+        .where(F.col("one") != F.col("other"))
+        .distinct()
+    )
+
+    node = F.col("posting.node")
+    postings = _prefix_postings(sets, least).withColumns({"node": node, "component": node})
+    postings = save(postings.join(save(_contested_tokens(postings, 0)), "token"))
+    links = _verified(save(_once_each(_crossing_pairs(postings, least))), sets, least)
+    for end, name in (("a", "one"), ("b", "other")):
+        links = links.join(classes.selectExpr(f"node AS {end}", f"first AS {name}"), end)
+    return copies.unionByName(links.select(*copies.columns)).select(
+        F.least("one", "other")["doc_id"].alias("doc_id"),
+        F.greatest("one", "other")["doc_id"].alias("other_id"),
+        "similarity",
+    )
+
+
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("need 0 < threshold <= 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _rank() -> Column:
+    """Orders documents by id, nulls last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+
+
+def _distinct_sets(linkable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `digest` with the `node` that stands for it and its `first` document, and those sets."""
+    copies = linkable.groupBy("digest")
+    classes = save(copies.agg(F.min("node").alias("node"), F.min(_rank()).alias("first")))
+    sets = linkable.join(classes, "node", "left_semi").select("node", "size", "tokens")
+    return classes, save(sets)
+
+
 def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The component labels of distinct sets."""
     labels = no_labels(sets.sparkSession)
@@ -84,9 +129,7 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         postings = save(postings.join(tokens, "token").where(has_partner))
         is_last = attempt > 0 and (cost <= PAIRS_PER_POSTING * n_postings or 2 * cost > cost_before)
         pairs = _crossing_pairs(postings, threshold) if is_last else _hub_pairs(postings, threshold)
-        unordered = F.array_sort(F.array("a", "b")).alias("pair")
-        pairs = pairs.groupBy(unordered).agg(F.min("a").alias("a"), F.min_by("b", "a").alias("b"))
-        pairs = save(pairs.join(tried, "pair", "left_anti"))
+        pairs = save(_once_each(pairs).join(tried, "pair", "left_anti"))
         labels = connect(labels, _verified(pairs, sets, threshold))
         if is_last:
             return labels
@@ -175,34 +218,42 @@ def _crossing_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _once_each(pairs: DataFrame) -> DataFrame:
+    """One row for each unordered `pair`, in a direction in which it was found."""
+    unordered = F.sort_array(F.array("a", "b")).alias("pair")
+    return pairs.groupBy(unordered).agg(F.min("a").alias("a"), F.min_by("b", "a").alias("b"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that reach the threshold."""
+    """The pairs that reach the threshold, with their `similarity`."""
     share = threshold / (1 + threshold)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["a_tokens"], batch["b_tokens"], batch["sizes"].to_pylist())
-            similar = [
-                overlap_reaches(one.values.to_numpy(), other.values.to_numpy(), ceil(share * sizes))
-                for one, other, sizes in rows
-            ]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            sizes = batch["sizes"].to_numpy()
+            overlaps = np.zeros(len(sizes))
+            for row, (one, other) in enumerate(zip(batch["a_tokens"], batch["b_tokens"])):
+                tokens = one.values.to_numpy(), other.values.to_numpy()
+                overlaps[row] = enough_overlap(*tokens, ceil(share * int(sizes[row])))
+            similarity = pa.array(overlaps / (sizes - overlaps))
+            scored = batch.select(["a", "b"]).append_column("similarity", similarity)
+            yield scored.filter(overlaps > 0)
 
     # Hubs stand in `b`. They are joined last, when rows are large enough for their skew to show.
     for end in ("a", "b"):
         pairs = pairs.join(sets.toDF(end, f"{end}_size", f"{end}_tokens"), end)
     sizes = (F.col("a_size") + F.col("b_size")).alias("sizes")
     fetched = pairs.select("a", "b", "a_tokens", "b_tokens", sizes)
-    return fetched.mapInArrow(verify, "a long, b long")
+    return fetched.mapInArrow(verify, "a long, b long, similarity double")
 
 
-def overlap_reaches(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
-    """Whether two sorted sets share `needed` tokens; the suffix filter spares most that don't."""
+def enough_overlap(one: np.ndarray, other: np.ndarray, needed: int) -> int:
+    """The tokens that two sorted sets share, or 0 if fewer than `needed`."""
     allowed_differences = len(one) + len(other) - 2 * needed
     if fewest_differences(one, other, SUFFIX_FILTER_DEPTH) > allowed_differences:
-        return False
-    found = one.take(np.searchsorted(one, other), mode="clip")
-    return np.count_nonzero(found == other) >= needed
+        return 0
+    overlap = np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
+    return overlap if overlap >= needed else 0
 
 
 def fewest_differences(one: np.ndarray, other: np.ndarray, depth: int) -> int:

@@ -67,6 +67,8 @@ def ordered_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
     rarest first. It is null where those are too few to reach `threshold` with any set. Otherwise
     `digest` is equal exactly for equal sets.
     """
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_bits = max(_IMPLIED_BITS, (text_bytes // TEXT_BYTES_PER_SHARD).bit_length())

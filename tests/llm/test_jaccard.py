@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -38,7 +39,8 @@ def assert_matches_brute_force(spark, rows, threshold=Fraction(3, 4), width=5):
 def test_the_suffix_filter_never_drops_a_match(one, other, needed):
     arrays = np.array(sorted(one)), np.array(sorted(other))
     assert jaccard.fewest_differences(*arrays, 3) <= len(one ^ other)
-    assert jaccard.overlap_reaches(*arrays, needed) == (len(one & other) >= needed)
+    overlap = len(one & other)
+    assert jaccard.enough_overlap(*arrays, needed) == (overlap if overlap >= needed else 0)
 
 
 def test_copies_chains_and_shared_passages(spark, monkeypatch):
@@ -64,6 +66,20 @@ def test_sets_in_which_every_token_is_common(spark, monkeypatch, threshold):
     assert_matches_brute_force(spark, rows, threshold, width=1)
 
 
+def test_pairs_hold_every_link_between_different_sets(spark):
+    random = Random(7)
+    original = prose(random, 60)
+    texts = [edited(random, original, n % 3) for n in range(40)]
+    sets = list(map(brute_force.shingle_set, texts))
+    firsts = [sets.index(each) for each in sets]
+    expected = {(first, n, 1.0) for n, first in enumerate(firsts) if n != first}
+    for a, b in combinations(sorted(set(firsts)), 2):
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.75:
+            expected.add((a, b, similarity))
+    found = jaccard.similar_pairs(documents(spark, [*enumerate(texts), *odd_rows(random)]))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_the_threshold_itself_links(spark):
     words = prose(Random(3), 40).split()
     rows = [(1, words[:8]), (2, words[:7]), (3, words[20:31]), (4, words[20:29])]

@@ -1,7 +1,6 @@
 """The entry points on the sample tables, against plain loops and held-out labels."""
 
 import zlib
-from collections import Counter
 from hashlib import sha256
 from statistics import mean
 
