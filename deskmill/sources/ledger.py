@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.operators.latest import latest_by_key
+from deskmill.runtime import materialize
 from deskmill.sources.table import Step, Table
 
 
@@ -33,6 +34,17 @@ class Ledger:
         known = self.table.read().where(F.col(self.time).between(first, last))
         return single.join(known.select(*self.keys), list(self.keys), "left_anti")
 
+    def sharing(self, column: str, rows: DataFrame) -> DataFrame:
+        """The entries that have one of the rows' values in a text column.
+
+        The range of those values reaches the scan. Ids that grow with time lie close together in
+        the table, which is kept in order of time, so old row groups are skipped.
+        """
+        values = materialize(rows.select(column).distinct())
+        lowest, highest = values.agg(F.min(column), F.max(column)).first()
+        nearby = self.table.read().where(F.col(column).between(lowest, highest))
+        return nearby.join(values, column, "left_semi")
+
     def enter(self, rows: DataFrame, step: Step) -> DataFrame:
         """Add unseen rows. Returns what this step added, also when it is a replay."""
         version = self.table.append(rows, step)

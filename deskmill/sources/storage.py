@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -96,9 +97,15 @@ class Folder:
         self.write_json(numbered_name(self.last_number() + 1), document)
 
     def last_number(self) -> int:
-        """The number of the newest document; 0 if there is none."""
-        documents = self._matches(NUMBERED)
-        return int(documents[-1].getPath().getName().removesuffix(".json")) if documents else 0
+        """The number of the newest document; 0 if there is none. Numbers have no gaps."""
+
+        def is_absent(number: int) -> bool:
+            return not self.has(numbered_name(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def write_json(self, name: str, document: Any) -> None:
         """Create a document that appears whole or not at all. An existing one is never replaced."""

@@ -149,13 +149,8 @@ def start_job_progress(lake: Lake, results: DataFrame, every: str | None = None)
 
     def write(batch: DataFrame, step: Step) -> None:
         new = seen.enter(seen.unseen(batch), step)
-        attempts = seen.table.read()
-
-        def sharing(column: str, rows: DataFrame) -> DataFrame:
-            return attempts.join(rows.select(column).distinct(), column, "left_semi")
-
-        jobs = materialize(sharing("chunk_id", new).select("job_id").distinct())
-        theirs = sharing("chunk_id", attempts.join(jobs, "job_id", "left_semi"))
+        jobs = materialize(seen.sharing("chunk_id", new).select("job_id").distinct())
+        theirs = seen.sharing("chunk_id", seen.sharing("job_id", jobs))
         progress.upsert(jobs.join(job_progress(theirs), "job_id", "left"), step)
 
     return start_stream(lake, "job_progress", reports, write, every)
