@@ -188,5 +188,5 @@ def anomalies(
         F.sinh(F.col("normal") - margin).alias("lower_bound"),
         F.sinh(F.col("normal") + margin).alias("upper_bound"),
         score.alias("score"),
-        F.coalesce(F.abs(score) > cutoff, F.lit(False)).alias("is_anomaly"),
+        (F.abs(score) > cutoff).alias("is_anomaly"),
     )
