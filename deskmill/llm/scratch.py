@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmill.runtime import scratch_folder, scratch_scope
 
+_INPUT_BYTES_PER_FILE = 2 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,6 +24,20 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a small table, which would else get a tiny file for every shuffle partition.
+
+    A session that is sized for the corpus has far more of those than late steps of a job need.
+    """
+    spark = rows.sparkSession
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
+    files = sum(sizes) // _INPUT_BYTES_PER_FILE + 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_worthwhile = 4 * max(files, spark.sparkContext.defaultParallelism) <= partitions
+    return rows.repartition(files) if is_worthwhile else rows
+
+
 def save(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to a new folder, by default in scratch space, and read them back.
 
@@ -33,7 +48,7 @@ def save(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "rows")
     with _releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+        _in_few_files(rows).write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
