@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.chat_layouts import LAYOUTS, Layouts, canonical_turns, turn
-from deskmill.llm.columns import let, span
+from deskmill.llm.columns import let, running_totals, span
+
+_CHUNK_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -51,18 +53,15 @@ class Template:
             head = F.concat(F.lit(self.start), self.escape(said["role"]), F.lit(self.separator))
             whole = F.concat(head, self.escape(said["text"]), F.lit(self.end))
             text_at = F.when(said["role"].isin(*self.trained), F.length(head))
-            return F.struct(whole.alias("whole"), text_at.alias("trained_from"))
-
-        def place(ends: Column, written: Column) -> Column:
-            return F.concat(ends, F.array(F.element_at(ends, -1) + F.length(written["whole"])))
+            length = F.length(whole).alias("length")
+            return F.struct(whole.alias("whole"), length, text_at.alias("trained_from"))
 
-        def masked(written: Column, offset: Column) -> Column:
-            end = offset + F.length(written["whole"]) - len(self.end)
-            return span(offset + written["trained_from"], end)
+        def masked(written: Column, ends_at: Column) -> Column:
+            start = ends_at - written["length"] + written["trained_from"]
+            return span(start, ends_at - len(self.end))
 
         def assemble(written: Column) -> Column:
-            offsets = F.aggregate(written, F.lit([0]).cast("array<int>"), place)
-            spans = F.zip_with(written, offsets, masked)
+            spans = F.zip_with(written, running_totals(written["length"]), masked)
             return F.struct(
                 F.array_join(written["whole"], "").alias("formatted"),
                 F.filter(spans, lambda each: each["start"].isNotNull()).alias("loss_spans"),
@@ -83,11 +82,17 @@ class Template:
     def trained_text(self, formatted: Column, loss_spans: Column) -> Column:
         """Everything under the loss mask, unescaped and end to end."""
 
-        def under(each: Column) -> Column:
-            length = each["end"] - each["start"]
-            return self.unescape(F.substring(formatted, each["start"] + 1, length))
+        # Finding a code point takes a scan from the start, so spans are looked up in short chunks.
+        def read(chunks: Column) -> Column:
+            def under(each: Column) -> Column:
+                start, end = each["start"], each["end"]
+                numbers = F.sequence(*((at / _CHUNK_CHARS).cast("int") for at in (start, end)))
+                around = F.array_join(F.transform(numbers, lambda n: F.get(chunks, n)), "")
+                return self.unescape(F.substring(around, start % _CHUNK_CHARS + 1, end - start))
+
+            return F.array_join(F.transform(loss_spans, under), "")
 
-        return F.array_join(F.transform(loss_spans, under), "")
+        return let(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0), read)
 
 
 DEFAULT_TEMPLATE = Template()

@@ -46,6 +46,17 @@ def total(numbers: Column, kind: str = "double") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
 
 
+def running_totals(numbers: Column) -> Column:
+    """The sums of an array up to each element, by doubling: a long array stays cheap."""
+
+    def add_earlier(sums: Column, level: Column) -> Column:
+        distance = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - distance), own))
+
+    levels = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+    return F.aggregate(levels, numbers, add_earlier)
+
+
 def span(start: Column, end: Column) -> Column:
     """A range that counts from 0 and excludes its end."""
     return F.struct(start.alias("start"), end.alias("end"))

@@ -78,7 +78,7 @@ def test_hostile_turns_come_back_exactly(spark, template):
         [(random.choice(["user", "assistant", hostile()]), hostile()) for _ in range(1 + n % 6)]
         for n in range(150)
     ]
-    chats += [EXCHANGE * 300, [("assistant", "long </s> " * 50_000)]]
+    chats += [EXCHANGE * 15_000, [("assistant", "long </s> " * 50_000)]]
     formatted = format_chats(records(spark, map(messages, chats)), template)
     trained = template.trained_text(formatted.formatted, formatted.loss_spans)
     found = formatted.select("conv_id", "formatted", template.parse(formatted.formatted), trained)
