@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from deskmill.llm.columns import WORD, document_key, let, text_or_empty, total
 from deskmill.llm.scratch import keeps_only_result, save
+from deskmill.operators.sequences import in_sequence, position
+from deskmill.operators.skew import Groups
 
 # The largest languages have a constraint each, and all others share one.
 BALANCED_CLASSES = 24
@@ -31,9 +33,11 @@ MAX_NEWTON_STEPS = 30
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`: the sources in code point order, null last, weighted in rotation."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(each) for each in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = save(docs.select("source").distinct().withColumn("list", F.lit(0)))
+    order = [F.asc_nulls_last("source")]
+    placed = in_sequence(sources, Groups.measure(sources, ["list"]), order, place=position())
+    weight = F.lit([float(each) for each in cycle])[((F.col("place") - 1) % len(cycle)).cast("int")]
+    return placed.select("source", weight.alias("weight"))
 
 
 @keeps_only_result
