@@ -34,6 +34,7 @@ from deskmill.operators.scd import (
 from deskmill.operators.schema import SchemaDiff, align, required_columns
 from deskmill.runtime import cached
 from deskmill.sources.lake import Lake
+from deskmill.sources.layout import PERIOD
 
 logger = logging.getLogger(__name__)
 
@@ -152,7 +153,7 @@ def append_from_raw(lake: Lake, name: str, now: datetime) -> DataFrame:
 
         def append(stored: DataFrame) -> DataFrame:
             supplied = [*table.mapped_fields, *required_columns(table.scd_type), "row_seq"]
-            diff = SchemaDiff.between(supplied, stored.columns)
+            diff = SchemaDiff.between(supplied, stored.drop(PERIOD).columns)
             logger.info("%s: dropping %s, leaving %s null", name, diff.extra, diff.missing)
             run.counts |= {"dropped_columns": diff.extra, "missing_columns": diff.missing}
             return append_versions(stored, align(records, stored.schema, keep=["record_seq"]))

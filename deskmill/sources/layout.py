@@ -1,6 +1,6 @@
 """How warehouse tables are partitioned, so that a change rewrites little besides itself.
 
-All are partitioned by tenant and `period`. A current row's period is the month of its activity
+All are partitioned by tenant and period. A current row's period is the month of its activity
 date, or `undated` for master data. A closed version's is `closed-` and the month in which it ended.
 
 Old rows seldom change, and a file for each of their months would mostly be tiny. So when a table is
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.times import utc_day
 from deskmill.model import entity
 
-PERIOD = "period"
+PERIOD = "storage_period"
 PARTITION_BY = ["tenant_id", PERIOD]
 
 # A year is kept by month until it has been over for this long.

@@ -29,7 +29,7 @@ def rewritten_periods(site, name, plan):
     before = set(Path(table.path).rglob("*.parquet"))
     site.run(plan)
     written = set(Path(table.path).rglob("*.parquet")) - before
-    return {f"{file.parts[-3]}/{file.parts[-2]}" for file in written}
+    return {tuple(folder.partition("=")[2] for folder in file.parts[-3:-1]) for file in written}
 
 
 def test_init_syncs_and_a_migration_in_one_folder(site):
@@ -87,9 +87,9 @@ def test_a_merge_rewrites_only_the_months_that_change(site):
     site.lake.adopt("time_entries")
 
     merge, reprocess = warehouse.merge_time_entries_type1, backfill.backfill_reprocess_window
-    assert rewritten_periods(site, "time_entries", merge) == {"tenant_id=a/period=2025-05"}
+    assert rewritten_periods(site, "time_entries", merge) == {("a", "2025-05")}
     assert rewritten_periods(site, "time_entries", merge) == set()
-    assert rewritten_periods(site, "time_entries", reprocess) == {"tenant_id=a/period=2025-06"}
+    assert rewritten_periods(site, "time_entries", reprocess) == {("a", "2025-06")}
     hours = rows_of(site.lake.read("time_entries"), "id", "actual_hours")
     assert hours == [("1", 3), ("2", 1), ("2", 2), ("3", 1), ("4", 1)]
 
@@ -100,7 +100,7 @@ def test_closed_history_keeps_its_files(site):
     site.put(raw_tickets=[raw_ticket("1", 3, "new", dateentered="2025-06-01")])
     site.lake.adopt("tickets")
     periods = rewritten_periods(site, "tickets", warehouse.merge_tickets_type2)
-    assert periods == {"tenant_id=a/period=2025-06", "tenant_id=a/period=closed-2025-07"}
+    assert periods == {("a", "2025-06"), ("a", "closed-2025-07")}
     assert rewritten_periods(site, "tickets", warehouse.merge_tickets_type2) == set()
     history = rows_of(site.lake.read("tickets"), "record_version", "is_current")
     assert history == [(1, False), (2, False), (3, True)]

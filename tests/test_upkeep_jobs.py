@@ -11,7 +11,7 @@ from deskmill.jobs.maintenance import compact_table, maintain_history
 from deskmill.jobs.runs import run_history
 from deskmill.plans import backfill, history, warehouse
 from deskmill.plans.catalog import PLANS
-from deskmill.sources.layout import with_periods
+from deskmill.sources.layout import PERIOD, with_periods
 from tests.builders import NOW, Stop, entry, frame, june, psa_service, raw, rows_of, stored, version
 
 
@@ -147,6 +147,6 @@ def test_a_row_moves_to_its_new_month_and_then_with_its_tenant(site):
 
     site.run(warehouse.merge_time_entries_type1)
     table = site.lake.warehouse_table("time_entries")
-    assert rows_of(table.read(), "tenant_id", "period") == [("a", "2025-02"), ("b", "2025-04")]
+    assert rows_of(table.read(), "tenant_id", PERIOD) == [("a", "2025-02"), ("b", "2025-04")]
     migration.migrate_tenant(site.lake, "a", ["time_entries"])
     assert rows_of(table.read(), "tenant_id") == [("b",)]
