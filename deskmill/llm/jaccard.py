@@ -1,8 +1,8 @@
 """Group near-duplicate documents by an exact Jaccard join on word shingles.
 
 Two similar sets must share a token in their *prefixes*, the rarest quarter or so of each, so only
-prefixes are joined. Length and positional bounds prune the matches before any set is fetched, the
-suffix filter prunes more, and what is left is verified once per pair.
+prefixes are joined. Length and positional bounds and a small bitmap of each set prune the matches
+before any set is fetched, the suffix filter prunes more, and the rest is verified once per pair.
 
 A large group of near copies has quadratically many links, but few are needed to connect it. Each
 set is therefore first tried against one *hub* of its prefix tokens, and only pairs that still lie
@@ -29,6 +29,7 @@ from deskmill.llm.shingle_sets import ordered_sets
 PAIRS_PER_POSTING = 20
 POSTINGS_PER_TASK = 200
 SUFFIX_FILTER_DEPTH = 2
+BITMAP_WORDS = 4
 
 
 @keeps_only_result
@@ -83,7 +84,7 @@ def similar_pairs(docs: DataFrame, *, threshold: float = 0.75, shingle_words: in
     node = F.col("posting.node")
     postings = _prefix_postings(sets, least).withColumns({"node": node, "component": node})
     postings = save(postings.join(save(_contested_tokens(postings, 0)), "token"))
-    links = _verified(save(_once_each(_crossing_pairs(postings, least))), sets, least)
+    links = _verified(save(_once_each(_crossing_pairs(postings, sets, least))), sets, least)
     for end, name in (("a", "one"), ("b", "other")):
         links = links.join(classes.selectExpr(f"node AS {end}", f"first AS {name}"), end)
     return copies.unionByName(links.select(*copies.columns)).select(
@@ -128,7 +129,10 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         has_partner = F.col("posting.reach") >= F.col("smallest")
         postings = save(postings.join(tokens, "token").where(has_partner))
         is_last = attempt > 0 and (cost <= PAIRS_PER_POSTING * n_postings or 2 * cost > cost_before)
-        pairs = _crossing_pairs(postings, threshold) if is_last else _hub_pairs(postings, threshold)
+        if is_last:
+            pairs = _crossing_pairs(postings, sets, threshold)
+        else:
+            pairs = _hub_pairs(postings, threshold)
         pairs = save(_once_each(pairs).join(tried, "pair", "left_anti"))
         labels = connect(labels, _verified(pairs, sets, threshold))
         if is_last:
@@ -198,8 +202,35 @@ def _hub_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def _crossing_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
+def _with_bitmaps(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give each posting its set's number of `unshared` shingles, and a `bitmap` of the others.
+
+    Every token flips one bit, so two sets differ in at least as many tokens as their bitmaps do.
+    """
+    flip = "IF(shiftright(token, 6) % {} = {}, shiftleft(1L, int(token & 63)), 0L)"
+    words = (
+        F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip.format(BITMAP_WORDS, word)})")
+        for word in range(BITMAP_WORDS)
+    )
+    summaries = sets.join(postings.select("node").distinct(), "node", "left_semi").select(
+        "node", F.expr("size - size(tokens) AS unshared"), F.array(*words).alias("bitmap")
+    )
+    posting = F.struct("posting.*", "unshared", "bitmap")
+    joined = postings.join(summaries, "node")
+    return joined.withColumn("posting", posting).drop("unshared", "bitmap")
+
+
+def _differ_little(one: Column, other: Column, threshold: Fraction) -> Column:
+    """The bitmap filter, on two postings."""
+    flipped = (one["bitmap"][n].bitwiseXOR(other["bitmap"][n]) for n in range(BITMAP_WORDS))
+    differences = sum(map(F.bit_count, flipped), one["unshared"] + other["unshared"])
+    allowed = (1 - threshold) / (1 + threshold)
+    return differences * allowed.denominator <= (one["size"] + other["size"]) * allowed.numerator
+
+
+def _crossing_pairs(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every match of two postings in different components. Long posting lists are salted."""
+    postings = save(_with_bitmaps(postings, sets))
     salts = F.ceil(F.col("postings") / POSTINGS_PER_TASK)
     everyone = postings.select(
         "token", F.pmod(F.xxhash64("node"), salts).alias("salt"), "posting", "component"
@@ -214,6 +245,7 @@ def _crossing_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         everyone.join(outsiders, ["token", "salt"])
         .where((F.col("component") != F.col("outside")) & _may_match(posting, outsider, threshold))
+        .where(_differ_little(posting, outsider, threshold))
         .select(posting["node"].alias("a"), outsider["node"].alias("b"))
     )
 
