@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskmill.runtime import scratch_folder, scratch_scope
 
@@ -28,6 +29,7 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     """Gather a small table, which would else get a tiny file for every shuffle partition.
 
     A session that is sized for the corpus has far more of those than late steps of a job need.
+    Whole partitions are gathered, so a task that is run again sends its rows to the same file.
     """
     spark = rows.sparkSession
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -35,7 +37,7 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     files = sum(sizes) // _INPUT_BYTES_PER_FILE + 1
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     is_worthwhile = 4 * max(files, spark.sparkContext.defaultParallelism) <= partitions
-    return rows.repartition(files) if is_worthwhile else rows
+    return rows.repartitionById(files, F.spark_partition_id()) if is_worthwhile else rows
 
 
 def save(rows: DataFrame, path: str | None = None) -> DataFrame:
