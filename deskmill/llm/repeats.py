@@ -125,6 +125,25 @@ def _rival_runs(
     pieces: DataFrame, width: int, anchor_bytes: int, bucket_runs: int, seed: int
 ) -> DataFrame:
     """The runs whose anchor occurs again, as pieces with a `bucket` and whether it is `crowded`."""
+    wanted = _locate_rivals(pieces, width, anchor_bytes, bucket_runs, seed)
+    share = F.pmod(F.xxhash64("doc", "place", "first"), "shares")
+    return (
+        pieces.join(wanted, ["doc", "place"])
+        .select("doc", "place", "bytes", F.inline("runs"))
+        .select(
+            "doc",
+            *_cut(F.col("first"), F.col("windows"), width),
+            F.xxhash64("anchor", share).alias("bucket"),
+            (F.col("shares") > 1).alias("crowded"),
+        )
+    )
+
+
+@keeps_only_result
+def _locate_rivals(
+    pieces: DataFrame, width: int, anchor_bytes: int, bucket_runs: int, seed: int
+) -> DataFrame:
+    """Where in each piece those `runs` are, and into how many `shares` their anchors are split."""
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "bytes", BATCH_BYTES):
@@ -144,22 +163,11 @@ def _rival_runs(
     runs = save(pieces.mapInArrow(find_runs, schema))
     recurring = save(runs.groupBy("anchor").count().where(F.col("count") > 1))
     shares = F.ceil(F.col("count") / bucket_runs).alias("shares")
-    wanted = save(
+    return (
         runs.join(recurring.hint("shuffle_hash"), "anchor")
         .groupBy("doc", "place")
         .agg(F.collect_set(F.struct("anchor", "first", "windows", shares)).alias("runs"))
     )
-    share = F.pmod(F.xxhash64("doc", "place", "first"), "shares")
-    return (
-        pieces.join(wanted, ["doc", "place"])
-        .select("doc", "place", "bytes", F.inline("runs"))
-        .select(
-            "doc",
-            *_cut(F.col("first"), F.col("windows"), width),
-            F.xxhash64("anchor", share).alias("bucket"),
-            (F.col("shares") > 1).alias("crowded"),
-        )
-    )
 
 
 def _judge(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
