@@ -69,13 +69,14 @@ def _rewrite(
 
     if version := table.version_of(step):
         return log(version).read()
+    base = table.version
     with scratch_scope(lake.spark):
         keys = materialize(entities.where(home.holds).select(*ENTITY_KEY).distinct())
         is_laid_out = home.is_laid_out
         stored = table.read(like=keys.select("tenant_id")) if is_laid_out else lake.rows_in(home)
         stored = with_row_seq(stored)
         before = stored.join(keys, ENTITY_KEY, "left_semi").select(*stored.columns)
-        logged = log(table.version + 1)
+        logged = log(base + 1)
         logged.replace(with_periods(change(before).where(home.holds), home.name))
         after = logged.read()
 
@@ -89,7 +90,7 @@ def _rewrite(
         rows = union_all([placed.drop(*notes), stored.join(keys, ENTITY_KEY, "left_anti")])
         if not is_laid_out:
             rows = with_first_periods(rows, home.name, dated_like=union_all([stored, after]))
-        table.write(rows, replacing, step)
+        table.write(rows, replacing, step, base=base)
     return after
 
 

@@ -189,14 +189,16 @@ class Table:
         replacing: Collection[Partition] | None,
         step: Step | None = None,
         gather: bool = True,
+        base: int | None = None,
     ) -> int:
         """Put `rows` in the place of those partitions, or of everything.
 
         `gather` brings a partition's rows together into few files, yet splits a very large one.
+        Given the version `base` that the rows were made from, it fails if another has followed.
         """
         if done := self.version_of(step):
             return done
-        base = self.version
+        base = self.version if base is None else base
         kept = [] if replacing is None else _outside(self.folders_of(base), replacing)
         schema = self._widened(rows.schema) if kept else rows.schema
         return self._publish(base, schema, kept, self._store(rows, gather), rows.schema, step)

@@ -58,7 +58,8 @@ def test_a_step_is_taken_once(spark, table):
 def test_two_writers_cannot_both_publish_the_same_version(spark, table):
     table.replace(numbers(spark, a=1))
     with pytest.raises(FileExistsError):
-        table._publish(0, table.schema, kept=[])
+        table.write(numbers(spark, a=2), replacing=["a"], base=0)
+    assert rows_of(table.read()) == [("a", 1)]
 
 
 def test_added_columns_read_as_null_in_old_rows(spark, table):
