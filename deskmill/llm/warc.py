@@ -112,7 +112,7 @@ def _header(opening: Column, fields: Mapping[str, Column], http_head: Column) ->
 
 
 def write_warc(
-    records: DataFrame, folder: str, *, records_per_file: int = 10_000, level: int = 1
+    records: DataFrame, folder: str, *, records_per_file: int = 10_000, level: int = 6
 ) -> None:
     """Write records to `.warc.gz` files in a new folder, each record compressed on its own.
 
