@@ -7,18 +7,20 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from deskmill.llm.names import GIVEN_NAMES, TITLES
+from deskmill.llm.names import GIVEN_NAMES, INTRODUCTIONS, TITLES, UNSTATED
+from deskmill.llm.streets import ADDRESS
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"(?i:(?:api|access|secret|private)[_ -]?key|token|secret|password|passwd)"
 _SECRET_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abps]-|Bearer )"
 _TITLE = "|".join(TITLES)
 _GIVEN_NAME = "|".join(GIVEN_NAMES)
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
 
 # Every mention contains a match of this RE2 pattern, so other texts need no closer look.
 HINT = (
     rf"[0-9@]|[a-fA-F:]:[a-fA-F:]|{_SECRET_LABEL}|{_SECRET_PREFIX}"
-    rf"|(?:(?:{_TITLE})\.?|{_GIVEN_NAME}) \p{{Lu}}"
+    rf"|(?:(?:{_TITLE})\.?|{_GIVEN_NAME}|{_INTRODUCTION}) \p{{Lu}}"
 )
 
 # Group 1 is what gets replaced; labels and country codes stay. The first to claim a place wins.
@@ -34,11 +36,13 @@ _PATTERNS = [
             ("card", r"\b(?<!\d\.)(\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b"),
             ("national_id", r"\b(\d{3}-\d\d-\d{4})\b"),
             ("ipv4", rf"\b(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})\b(?!\.\d)"),
+            ("mac", r"(?<![\w:])((?:[\da-fA-F]{2}:){5}[\da-fA-F]{2})(?![\w:])"),
             ("ipv6", r"(?<![\w:])((?:[\da-fA-F]{0,4}:){2,7}[\da-fA-F]{1,4})(?![\w:])"),
             ("phone", r"(?<![\w+])((?:\(\d{3}\)[^\w\n]{0,5}|\d{3}[ .-])\d{3}[ .-]\d{4})\b"),
             ("phone", r"(?<!\w)\+(?:[17]|\d{2,3}?)[ .-]?(\(?\d(?:[ .()-]{0,2}\d){6,11})\b"),
         ]
     ),
+    ("address", ADDRESS),
 ]
 
 _NAME_WORD = r"[^\W\d_a-z][^\W\d_]*(?:['’-][^\W\d_a-z][^\W\d_]*)*"
@@ -47,6 +51,9 @@ _TITLED_NAME = re.compile(
     rf"\b({_TITLE})\.? (?:(?:{_TITLE})\.? )*({_NAME_WORD})(?: ({_NAME_WORD}))?"
 )
 _FULL_NAME = re.compile(rf"\b({_GIVEN_NAME})(?= (?:[A-Z]\. )?({_NAME_WORD}))")
+_INTRODUCED_NAME = re.compile(rf"\b{_INTRODUCTION} ({_NAME_WORD})(?: ({_NAME_WORD}))?")
+_WORD_PAIR = re.compile(rf"\b({_NAME_WORD})(?= ({_NAME_WORD}))")
+_MAILBOX_NAME = re.compile(r"\b([^\W\d_]+)[._]([^\W\d_]+)\d*@")
 
 NUMBERS = ("card", "national_id", "phone")
 
@@ -110,7 +117,10 @@ def _formatted(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
 
 
 def _names(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
-    """Every use of a word that a title or a known given name has shown to be a name."""
+    """Every use of a word that the text has shown to be a name.
+
+    It does so by a title, a known given name, an introduction, or an e-mail address made of it.
+    """
 
     def is_name(word: str | None) -> bool:
         return bool(word) and len(word) > 1 and word[0].isupper() and word not in TITLES
@@ -126,6 +136,19 @@ def _names(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
         if is_name(following):
             kinds[given.lower()] = f"{GIVEN_NAMES[given]}_name"
             kinds.setdefault(following.lower(), "surname")
+    for first, second in (*_INTRODUCED_NAME.findall(text), *_mailbox_owners(text)):
+        if is_name(first):
+            kinds.setdefault(first.lower(), f"{GIVEN_NAMES.get(first, UNSTATED)}_name")
+            if is_name(second):
+                kinds.setdefault(second.lower(), "surname")
     for word in _NAME_WORDS.finditer(text if kinds else ""):
         if kind := kinds.get(word[0].lower()):
             yield kind, word.span()
+
+
+def _mailbox_owners(text: str) -> Iterator[tuple[str, str]]:
+    """Pairs of capitalized words that an address such as `first.second@` or `f.second@` spells."""
+    mailboxes = set(_MAILBOX_NAME.findall(text.lower() if "@" in text else ""))
+    for first, second in _WORD_PAIR.findall(text if mailboxes else ""):
+        if any((given.lower(), second.lower()) in mailboxes for given in (first, first[0])):
+            yield first, second

@@ -15,6 +15,20 @@ _TITLES_BY_GENDER = {
 }
 TITLES = {title: gender for gender, titles in _TITLES_BY_GENDER.items() for title in titles.split()}
 
+# Phrases after which a person's name follows.
+INTRODUCTIONS = (
+    "my name is",
+    "full name:",
+    "mein name ist",
+    "ich heiße",
+    "je m'appelle",
+    "je m’appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+
 
 class Script(NamedTuple):
     """Letters, and per gender some common given names and the usual endings of names."""

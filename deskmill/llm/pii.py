@@ -26,8 +26,8 @@ _MENTION = pa.struct([*_REPLACED, ("value", pa.string())])
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """`docs` with surrogates in `text`, and `pii`: the `start`, `end` and `kind` of each of them.
 
-    Covers names, e-mail and IP addresses, phone, card, account and national id numbers, and
-    secrets. An entity gets the same surrogate in all documents, written as each mention was.
+    Covers names, street, e-mail, IP and MAC addresses, phone, card, account and national id
+    numbers, and secrets. An entity gets one surrogate everywhere, written as each mention was.
     Different entities get different ones, and none gets a value that is itself found in the corpus.
     The same key and corpus give the same result.
 

@@ -6,16 +6,20 @@ import hmac
 import re
 import string
 import unicodedata
+from itertools import cycle, islice
 from random import Random
 
 from deskmill.llm.entities import NUMBERS, iban_remainder, luhn_remainder
 from deskmill.llm.names import SCRIPTS, script_of, surname_gender
+from deskmill.llm.streets import GENERIC_ENDINGS, GENERIC_WORDS
 
 # After so many collisions a format counts as crowded, and each further attempt widens it a little.
 FAITHFUL_ATTEMPTS = 8
 # There are few real given names to hand out, so invented ones soon take over.
 REAL_NAME_ATTEMPTS = 2
 
+_ADDRESS_PART = re.compile(r"\d+|[^\d ,.'’-]+")
+
 
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     """A canonical value of the same kind, gender, script and shape; unpredictable without key."""
@@ -33,7 +37,9 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
         case "ipv4":
             return ".".join(_octet(random, 0 if widening else len(n)) for n in value.split("."))
-        case "ipv6":
+        case "address":
+            return _ADDRESS_PART.sub(lambda part: _address_part(random, part[0], widening), value)
+        case "ipv6" | "mac":
             return value[0] + re.sub(r"\w", lambda _: f"{random.randrange(16):x}", value[1:])
         case "secret" if re.fullmatch("[0-9a-f]+|[0-9A-F]+", value) and not value.isdigit():
             digits = random.randbytes(len(value) + widening).hex()[: len(value) + widening]
@@ -50,6 +56,9 @@ def restyle(kind: str, written: str, surrogate: str) -> str:
         return "".join(next(rest) if each.isalnum() else each for each in written) + "".join(rest)
     if kind == "secret":
         return surrogate
+    if kind == "address":
+        parts = iter(_ADDRESS_PART.findall(surrogate))
+        return _ADDRESS_PART.sub(lambda part: restyle("word", part[0], next(parts)), written)
     if written.isupper():
         return surrogate.upper()
     if kind.endswith("name"):
@@ -64,6 +73,20 @@ def _octet(random: Random, digits: int) -> str:
     return str(random.randint(low, high))
 
 
+def _address_part(random: Random, part: str, widening: int) -> str:
+    """Another house number, or a pronounceable word of the same length. Kinds of street stay."""
+    if part in GENERIC_WORDS:
+        return part
+    if part.isdecimal():
+        return str(random.randrange(10 ** (len(part) - 1), 10 ** (len(part) + widening)))
+    script = SCRIPTS.get(script_of(part[0]))
+    if script is None:
+        return _scramble(random, part)
+    ending = next(filter(part.endswith, GENERIC_ENDINGS), "")
+    letters = islice(cycle((script.consonants, script.vowels)), len(part) - len(ending))
+    return "".join(map(random.choice, letters)) + ending
+
+
 def _name(random: Random, kind: str, value: str, attempt: int) -> str:
     script = SCRIPTS.get(script_of(value[0]))
     if script is None:

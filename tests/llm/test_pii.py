@@ -28,6 +28,13 @@ EXAMPLES = [
     ("iban", "to {} today", "DE89 3704 0044 0532 0130 00"),
     ("ipv4", "from {}.", "192.0.2.17"),
     ("ipv6", "at {}", "2001:db8::8a2e:7334"),
+    ("mac", "device {} joined", "00:00:5E:00:53:AF"),
+    ("address", "lives at {}, upstairs", "221B Quill Hollow Lane"),
+    ("address", "wohnt in der {}.", "Braskenstraße 12a"),
+    ("address", "am {} links", "Ada-Brask-Platz 3"),
+    ("address", "au {} à midi", "8, rue de l'Éperlan"),
+    ("address", "en {}.", "Calle de la Quilla, 14"),
+    ("address", "адрес: {}", "ул. Перьевая, д. 5"),
     ("secret", 'token = "{}"', "04dbebab91ab85687d33eeaaf9ac699e"),
     ("secret", "PASSWORD: {}", "Hunter2Hunter2"),
 ]
@@ -63,7 +70,23 @@ def test_surrogates_pass_the_checks_that_their_originals_pass():
 def test_ordinary_text_is_left_alone():
     numbers = "Version 2.0 of 2024-01-31, 12:30:45, pi 3.1415926535897932, v1.2.3.4.5, a::b."
     words = "Paul went. The secret ingredient is a token of love in New York."
-    assert find_mentions(f"{numbers} {words}") == []
+    streets = "Wall Street fell by 3 points. Der Ausweg 2020 was 5 long Road trips."
+    assert find_mentions(f"{numbers} {words} {streets}") == []
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("My name is Zorla Brask. Ask for Brask.", ["Zorla", "Brask", "Brask"]),
+        ("Меня зовут Зорла, привет", ["Зорла"]),
+        ("Ask Zorla Brask <z.brask@example.com> or Quill Hollow", ["Zorla", "Brask"]),
+        ("my name is not important", []),
+    ],
+)
+def test_unlisted_names_are_found_by_their_context(text, names):
+    found = [text[start:end] for start, end, kind, _ in find_mentions(text) if kind != "email"]
+    assert found == names
+    assert pc.match_substring_regex(text, HINT).as_py() == bool(names)
 
 
 def test_names_keep_gender_script_and_coreference(spark):
