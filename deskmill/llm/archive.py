@@ -14,12 +14,27 @@ from pyspark.sql import functions as F
 
 from deskmill.llm.scratch import save
 from deskmill.llm.warc import field, revisit_header
+from deskmill.runtime import scratch_scope
 
 
 def address_of(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+def _taken_apart(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row of `headers` and one of `payloads` for every record."""
+    payload = F.coalesce("payload", F.lit(b""))
+    address = address_of(payload).alias("address")
+    size = F.length(payload).cast("long").alias("payload_bytes")
+    headers = records.select("position", "header", address, size)
+    return headers, records.select(address, payload.alias("payload"))
+
+
+def _check_addresses(payloads: DataFrame) -> None:
+    if payloads.groupBy("address").count().where(F.col("count") > 1).count():
+        raise ValueError("different payloads have the same address")
+
+
 @dataclass(frozen=True)
 class Archive:
     """The two tables of an archive."""
@@ -34,15 +49,27 @@ class Archive:
         A null payload is empty, and a record that comes twice is kept twice. Payloads are merged
         only if their bytes are equal, and it is an error if different ones share an address.
         """
-        payload = F.coalesce("payload", F.lit(b""))
-        address = address_of(payload).alias("address")
-        size = F.length(payload).cast("long").alias("payload_bytes")
-        distinct = records.select(address, payload.alias("payload")).distinct()
-        payloads = save(distinct, f"{folder}/payloads")
-        if payloads.groupBy("address").count().where(F.col("count") > 1).count():
-            raise ValueError("different payloads have the same address")
-        headers = save(records.select("position", "header", address, size), f"{folder}/headers")
-        return cls(headers, payloads)
+        headers, payloads = _taken_apart(records)
+        payloads = save(payloads.distinct(), f"{folder}/payloads")
+        _check_addresses(payloads)
+        return cls(save(headers, f"{folder}/headers"), payloads)
+
+    @classmethod
+    def extend(cls, records: DataFrame, folder: str) -> Archive:
+        """Add the records of a later crawl, storing only the payloads whose address is new.
+
+        Of the stored payloads only the addresses are read. Headers are written last, so a call that
+        stopped before them can be repeated.
+        """
+        spark = records.sparkSession
+        headers, payloads = _taken_apart(records)
+        stored = cls.open(spark, folder).payloads.select("address")
+        with scratch_scope(spark):
+            new = save(payloads.distinct().join(stored, "address", "left_anti"))
+            _check_addresses(new)
+            new.write.parquet(f"{folder}/payloads", "append", compression="zstd")
+        headers.write.parquet(f"{folder}/headers", "append", compression="zstd")
+        return cls.open(spark, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Archive:

@@ -12,6 +12,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import count
 from string import ascii_uppercase
 
 import pyarrow as pa
@@ -136,26 +137,31 @@ def write_warc(
     Folder(records.sparkSession, folder).change_suffix(".txt", ".warc.gz")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, *, report_damage: bool = False) -> DataFrame:
     """The records of plain or compressed WARC files; `position` is the file and a number in it.
 
     A task holds one file's stored bytes and unpacks them bit by bit. A damaged file fails the read
-    and is named in the error.
+    and is named in the error. With `report_damage` it yields its sound first records instead, and
+    then a row without header and payload whose `damage` says what is wrong.
     """
     position = pa.struct({"file": pa.string(), "number": pa.int64()})
-    record = pa.struct({"position": position, "header": pa.binary(), "payload": pa.binary()})
+    record = pa.struct(
+        {"position": position, "header": pa.binary(), "payload": pa.binary(), "damage": pa.string()}
+    )
 
     def parse_file(name: str, content: pa.Buffer) -> Iterator[list[tuple]]:
-        rows, size = [], 0
+        rows, size, numbers = [], 0, count()
         try:
-            for number, (header, payload) in enumerate(parse_records(content)):
-                rows.append(((name, number), header, payload))
+            for header, payload in parse_records(content):
+                rows.append(((name, next(numbers)), header, payload, None))
                 size += len(header) + len(payload)
                 if size >= BATCH_BYTES:
                     yield rows
                     rows, size = [], 0
         except (ValueError, EOFError, OSError, zlib.error) as error:
-            raise ValueError(f"{name} is no sound WARC file: {error}") from error
+            if not report_damage:
+                raise ValueError(f"{name} is no sound WARC file: {error}") from error
+            rows.append(((name, next(numbers)), None, None, str(error)))
         yield rows
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +172,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     schema = "position struct<file:string,number:long>, header binary, payload binary"
-    return files.mapInArrow(parse, schema)
+    records = files.mapInArrow(parse, f"{schema}, damage string")
+    return records if report_damage else records.drop("damage")
 
 
 def parse_records(content: pa.Buffer | bytes) -> Iterator[tuple[bytes, bytes]]:

@@ -69,6 +69,15 @@ def test_an_archive_holds_each_payload_once_and_restores_foreign_records(spark,
             Archive(archive.headers, payloads).records().collect()
 
 
+def test_a_later_crawl_adds_only_its_new_payloads(spark, tmp_path):
+    first = warc.page_records(pages(spark, PAGES[:2]), TIME)
+    later = warc.page_records(pages(spark, PAGES[2:7]), "2025-02-03T04:05:06Z")
+    Archive.create(first, str(tmp_path))
+    archive = Archive.extend(later, str(tmp_path))
+    assert archive.payloads.count() == 3
+    assert contents(archive.records()) == contents(first) + contents(later)
+
+
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     archive = Archive.create(warc.page_records(pages(spark), TIME), str(tmp_path))
     records = archive.deduplicated_records(min_bytes=9)
@@ -95,3 +104,18 @@ def test_a_damaged_file_is_named(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)
     with pytest.raises(PySparkException, match="damaged.warc is no sound WARC file"):
         warc.read_warc(spark, str(tmp_path)).collect()
+
+
+def test_damage_can_be_reported_beside_the_sound_records(spark, tmp_path):
+    member = gzip.compress(b"WARC/1.1\r\nContent-Length: 2\r\n\r\nab\r\n\r\n")
+    # The first two files are deliberately damaged.
+    files = {"a.warc.gz": member + member[:20], "b.warc": b"junk", "c.warc.gz": member}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = sorted(warc.read_warc(spark, str(tmp_path), report_damage=True).collect())
+    assert [(row.position.number, row.payload, bool(row.damage)) for row in found] == [
+        (0, b"ab", False),
+        (1, None, True),
+        (0, None, True),
+        (0, b"ab", False),
+    ]
