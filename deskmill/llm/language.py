@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.llm.arrays import bounded_batches, enumerate_groups, flat_bytes
 from deskmill.llm.byte_network import PADDING, Classifier, Weights, filter_span, train
+from deskmill.sources.storage import Folder
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -21,6 +22,8 @@ WINDOWS_PER_EXAMPLE = 4
 MAX_LANGUAGES = 10_000
 BATCH_BYTES = 2 << 20
 
+_MODEL_FILE = "language_model.json"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -29,6 +32,18 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: Weights | None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model for other corpora, in a folder that holds none yet."""
+        arrays = [(each.tolist(), each.dtype.name) for each in self.weights or ()]
+        stored = {"languages": self.languages, "weights": arrays}
+        Folder(spark, folder).write_json(_MODEL_FILE, stored)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        stored = Folder(spark, folder).read_json(_MODEL_FILE)
+        arrays = [np.array(values, dtype) for values, dtype in stored["weights"]]
+        return cls(tuple(stored["languages"]), Weights(*arrays) if arrays else None)
+
 
 def train_language_model(
     labelled: DataFrame,

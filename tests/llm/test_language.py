@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from deskmill.llm.byte_network import Classifier, Weights, gradients, train
-from deskmill.llm.language import identify_languages, train_language_model
+from deskmill.llm.language import LanguageModel, identify_languages, train_language_model
 from tests.llm.corpora import documents, odd_rows, prose
 
 # Made-up languages. The first two use the same letters equally often, in another order.
@@ -34,6 +34,14 @@ def test_unseen_texts_are_identified_whatever_their_label_says(spark, model):
     assert all(0.5 < row.score <= 1 for row in found.values())
 
 
+def test_a_saved_model_predicts_alike(spark, model, tmp_path):
+    rows = list(enumerate(prose(Random(5), 20, each) for each in SYLLABLES.values()))
+    for name, saved in {"trained": model, "empty": LanguageModel((), None)}.items():
+        saved.save(spark, str(tmp_path / name))
+        loaded = LanguageModel.load(spark, str(tmp_path / name))
+        assert predictions(spark, rows, loaded) == predictions(spark, rows, saved)
+
+
 def test_the_whole_text_counts(spark, model):
     random = Random(3)
     text = f"{prose(random, 10_000, SYLLABLES['ab'])} {prose(random, 30_000, SYLLABLES['ba'])}"
