@@ -40,7 +40,7 @@ def _convert(lake: Lake, home: Home, target: str) -> DataFrame:
         with scratch_scope(lake.spark):
             kept, surplus = _to_history(stored) if target == TYPE_2 else _to_present(stored)
             archive.write(surplus.withColumn(_OCCASION, F.lit(occasion)), [str(occasion)])
-            laid_out = with_first_periods(kept, home.name, dated_like=stored)
+            laid_out = with_first_periods(kept, home.name, like=stored)
             stored = home.table.read(home.table.replace(laid_out, Step(RETYPING, occasion)))
     parts = {"table": stored.drop(PERIOD)}
     if occasion and archive.exists:

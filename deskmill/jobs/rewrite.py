@@ -89,7 +89,7 @@ def _rewrite(
             replacing, placed = None, after
         rows = union_all([placed.drop(*notes), stored.join(keys, ENTITY_KEY, "left_anti")])
         if not is_laid_out:
-            rows = with_first_periods(rows, home.name, dated_like=union_all([stored, after]))
+            rows = with_first_periods(rows, home.name, like=union_all([stored, after]))
         table.write(rows, replacing, step, base=base)
     return after
 

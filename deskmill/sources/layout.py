@@ -3,26 +3,32 @@
 All are partitioned by tenant and period. A current row's period is the month of its activity
 date, or `undated` for master data. A closed version's is `closed-` and the month in which it ended.
 
-Old rows seldom change, and a file for each of their months would mostly be tiny. So when a table is
-written whole, earlier years get a period each, such as `2019`, and all closed versions share
-`closed`. A row stays in such a period for as long as its own month begins with that name.
+Old rows seldom change, and for most tenants a file for each of their months would be tiny. So when
+a table is written whole, a tenant's settled months share the period of their century, such as `20`,
+and its closed versions share `closed`. Where that would be too many rows to rewrite for one change,
+the period is split into years, and a year that is still too large into months. A row stays in its
+period for as long as its own month begins with that name.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmill.functions.basics import quoted
 from deskmill.functions.times import utc_day
 from deskmill.model import entity
+from deskmill.runtime import materialize
 
 PERIOD = "storage_period"
 PARTITION_BY = ["tenant_id", PERIOD]
 
-# A year is kept by month until it has been over for this long.
+# A month has a period of its own until it has been over for this long.
 SETTLING_TIME = timedelta(days=90)
+# Several months share a period only if they have at most this many rows together.
+SHARED_PERIOD_ROWS = 100_000
 
 _CLOSED, _UNDATED = "closed", "undated"
 
@@ -34,16 +40,46 @@ def with_periods(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(PERIOD, F.when(month.startswith(held), held).otherwise(month))
 
 
-def with_first_periods(
-    rows: DataFrame, name: str, dated_like: DataFrame | None = None
-) -> DataFrame:
-    """Give all rows of a table their period. The present is the last load of `dated_like`."""
-    month, loads = _month(rows, name), dated_like or rows
-    period = F.when(month.startswith(_CLOSED), _CLOSED)
-    if entity(name).activity_date in rows.columns and "ingestion_timestamp" in loads.columns:
-        if today := loads.agg(utc_day(F.max("ingestion_timestamp"))).first()[0]:
-            period = period.when(month < f"{(today - SETTLING_TIME).year:04}", month.substr(1, 4))
-    return rows.withColumn(PERIOD, period.otherwise(month))
+def with_first_periods(rows: DataFrame, name: str, like: DataFrame | None = None) -> DataFrame:
+    """Give all rows of a table their period.
+
+    Sizes are those of `like`, if that is cheaper to read, and the present is its last load.
+    """
+    if not {entity(name).activity_date, "is_current"} & set(rows.columns):
+        return rows.withColumn(PERIOD, F.lit(_UNDATED))
+    years = _year_sizes(like or rows, name)
+    today = years.agg(utc_day(F.max("last_load"))).first()[0]
+    first_unsettled = f"{today - SETTLING_TIME:%Y-%m}" if today else ""
+
+    month = _month(rows, name)
+    may_share = month.startswith(_CLOSED) | (month < first_unsettled)
+    period = (
+        F.when(~may_share | (F.col("_year_rows") > SHARED_PERIOD_ROWS), month)
+        .when(F.col("_year_rows").isNotNull(), F.col("_year"))
+        .otherwise(_era(month))
+    )
+    split = years.where(F.col("era_rows") > SHARED_PERIOD_ROWS).drop("era_rows", "last_load")
+    sized = rows.withColumn("_year", _year(month)).join(split, ["tenant_id", "_year"], "left")
+    return sized.select(*map(quoted, rows.drop(PERIOD).columns), period.alias(PERIOD))
+
+
+def _year_sizes(rows: DataFrame, name: str) -> DataFrame:
+    """Per tenant and year: its rows, those of its era, and when the last of them was loaded."""
+    has_loads = "ingestion_timestamp" in rows.columns
+    loaded = F.col("ingestion_timestamp") if has_loads else F.lit(None).cast("timestamp")
+    years = rows.groupBy("tenant_id", _year(_month(rows, name)).alias("_year")).agg(
+        F.count("*").alias("_year_rows"), F.max(loaded).alias("last_load")
+    )
+    era = Window.partitionBy("tenant_id", _era(F.col("_year")))
+    return materialize(years.withColumn("era_rows", F.sum("_year_rows").over(era)))
+
+
+def _era(period: Column) -> Column:
+    return F.regexp_extract(period, rf"^({_CLOSED}|\d\d|.*)", 0)
+
+
+def _year(month: Column) -> Column:
+    return F.regexp_replace(month, r"-\d\d$", "")
 
 
 def _month(rows: DataFrame, name: str) -> Column:

@@ -136,7 +136,7 @@ def test_reprocessing_rewrites_only_the_months_it_affects(site):
         table = site.lake.warehouse_table("time_entries")
         hours = rows_of(table.read(), "id", "actual_hours")
         assert hours == [("far", 1), ("moves in", 3), ("newer", 1), ("tie", 2)]
-    untouched = {file for file in table.read(1).inputFiles() if "period=2024" in file}
+    untouched = {file for file in table.read(1).inputFiles() if "period=20/" in file}
     assert untouched and untouched < set(table.read().inputFiles())
 
 
