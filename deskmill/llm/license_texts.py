@@ -1,7 +1,7 @@
 """The licences that are known out of the box, by their SPDX identifiers.
 
 These are short licences in full, the standard headers of long ones, and one-line notices. Long
-licences in full can be added from files with `licenses.read_license_files`.
+licences in full are in `license_digests`; `licenses.read_license_files` adds others from files.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from deskmill.llm.arrays import bounded_batches
 from deskmill.llm.columns import document_key, text_or_empty
+from deskmill.llm.license_digests import LONG_LICENSES, KnownDigest
 from deskmill.llm.license_texts import known_texts
 from deskmill.llm.scratch import save
 from deskmill.runtime import local_frame
@@ -89,18 +90,31 @@ def canonical_lines(text: str) -> list[bytes]:
     return text.encode().translate(None, _ASCII_PUNCTUATION).split(b"\n")[1:]
 
 
-def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
+def digest_of(license: str, text: str) -> KnownDigest:
+    """All that a scan needs to know of a text."""
+    form = b"".join(canonical_lines(text))
+    return KnownDigest(license, sha256(form).digest(), form[:OPENING_BYTES], len(form))
+
+
+def scan_licenses(
+    docs: DataFrame, known: DataFrame, known_digests: Sequence[KnownDigest] = LONG_LICENSES
+) -> DataFrame:
     """Join documents to `known` texts (`license`, `text`) on the SHA-256 of their canonical forms.
 
+    `known_digests` stand for further texts; by default for the common long licences.
+
     The whole document is looked up, and so is every run of its lines that opens and ends where a
     known text would. That finds a licence file as well as a header or a notice within a document.
+    A document that matches as a whole is just that licence, whatever sample header it quotes.
 
     Returns for each distinct document `doc_id`, `canonical_sha256`, `licenses` (distinct, sorted),
     `matches` with their `first_line` and `last_line` from 0, and `is_license_text`: whether the
     document is a known text and nothing else. A null text is empty. Known texts that have no name
     or nothing canonical are ignored, and one that has several names reports them all.
     """
-    digests = save(_known_digests(known))
+    digests = _known_digests(known)
+    given = local_frame(docs.sparkSession, known_digests, digests.schema.toDDL())
+    digests = save(digests.union(given))
     if digests.count() > MAX_KNOWN_TEXTS:
         raise ValueError(f"at most {MAX_KNOWN_TEXTS} texts can be known")
     openings = digests.groupBy("opening").agg(F.collect_set("length")).collect()
@@ -115,6 +129,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         runs array<struct<digest:binary,first_line:int,last_line:int,whole:boolean>>"""
     is_known = F.col("license").isNotNull()
     match = F.when(is_known, F.struct("first_line", "last_line", "license"))
+    is_license_text = F.max(is_known & F.col("whole"))
+    as_whole = F.collect_set(F.when(F.col("whole"), match))
+    matches = F.when(is_license_text, as_whole).otherwise(F.collect_set(match))
     return (
         docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
         .mapInArrow(digest_runs, schema)
@@ -123,8 +140,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("doc")
         .agg(
             F.collect_set(F.when(F.col("whole"), F.col("digest")))[0].alias("digest"),
-            F.sort_array(F.collect_set(match)).alias("matches"),
-            F.max(is_known & F.col("whole")).alias("is_license_text"),
+            F.sort_array(matches).alias("matches"),
+            is_license_text.alias("is_license_text"),
         )
         .select(
             "doc.doc_id",

@@ -1,16 +1,24 @@
 import textwrap
+from pathlib import Path
 from random import Random
 
+import pytest
+
+from deskmill.llm.license_digests import LONG_LICENSES
 from deskmill.llm.license_texts import ALL_RIGHTS_RESERVED, TEXTS, known_texts
 from deskmill.llm.licenses import (
     builtin_licenses,
     canonical_lines,
+    digest_of,
     read_license_files,
     scan_licenses,
 )
 from deskmill.runtime import local_frame
 from tests.llm.corpora import documents, odd_rows, prose
 
+# Where Debian and its relatives keep the published texts.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def scan(spark, rows, known=None):
     found = scan_licenses(documents(spark, rows), known or builtin_licenses(spark)).collect()
@@ -65,6 +73,29 @@ def test_headers_and_notices_inside_documents(spark):
     assert {n for n, row in found.items() if row.licenses} == {1, 2, 4}
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1"}
+    texts = {identifier: (PUBLISHED / name).read_text() for identifier, name in names.items()}
+    assert {digest_of(*each) for each in texts.items()} < set(LONG_LICENSES)
+    assert len({each.digest for each in LONG_LICENSES}) == len(LONG_LICENSES)
+
+    apache, gpl, lgpl = texts.values()
+    rows = [
+        (1, apache.replace("http:", "https:").replace("License", "Licence")),
+        (2, apache.partition("APPENDIX")[0]),
+        (3, textwrap.indent(gpl.replace("<program>", "teapot"), "# ")),
+        (4, f"Bundled parts:\n{lgpl.partition('How to Apply')[0]}\n{TEXTS['MIT']}"),
+        (5, apache.partition("APPENDIX")[0].replace("irrevocable", "revocable")),
+        (6, gpl),
+    ]
+    found = scan(spark, rows)
+    with_header = ["GPL-3.0", "GPL-3.0-or-later"]
+    expected = [["Apache-2.0"], ["Apache-2.0"], with_header, ["LGPL-2.1", "MIT"], [], ["GPL-3.0"]]
+    assert [found[n].licenses for n, _ in rows] == expected
+    assert [n for n, _ in rows if found[n].is_license_text] == [1, 2, 6]
+
+
 def test_licences_from_files(spark, tmp_path):
     # A made-up licence.
     (tmp_path / "Tea-1.0.txt").write_text("Use this as you like,\nif you bring tea.\n")
