@@ -127,6 +127,19 @@ def job_progress(results: DataFrame) -> DataFrame:
     )
 
 
+def advance_progress(progress: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `job_progress` of those jobs once some chunks' attempts `before` have become `after`."""
+    counts = ["total_chunks", "completed_chunks", "failed_chunks", "open_chunks"]
+    sums = [*counts, "records_processed"]
+    withdrawn = job_progress(before).withColumns({name: -F.col(name) for name in sums})
+    parts = progress.unionByName(withdrawn).unionByName(job_progress(after))
+    return parts.groupBy("job_id").agg(
+        *(F.sum(name).alias(name) for name in sums),
+        percent(F.sum("completed_chunks"), F.sum("total_chunks")).alias("progress_pct"),
+        F.max("last_report").alias("last_report"),
+    )
+
+
 def resume_plan(results: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
     """The unfinished chunks: where each resumes, and whether to continue, retry or give up."""
     resume_at = F.coalesce(F.min("start_offset"), F.lit(0)) + total("records_processed")

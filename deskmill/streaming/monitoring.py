@@ -10,7 +10,7 @@ from deskmill.functions.basics import percent
 from deskmill.functions.times import EPOCH, period_start, seconds_between
 from deskmill.operators.alarms import PERIOD_MINUTES, recent_breaches
 from deskmill.operators.latest import union_all
-from deskmill.reports.chunks import ATTEMPT_KEY, job_progress
+from deskmill.reports.chunks import ATTEMPT_KEY, advance_progress, job_progress
 from deskmill.reports.logs import has_marker
 from deskmill.runtime import materialize
 from deskmill.sources.keyed_table import KeyedTable
@@ -137,11 +137,17 @@ def _progress(lake: Lake) -> KeyedTable:
     return lake.keyed_table("job_progress", ["job_id"])
 
 
+def _jobs_sharing_chunks(attempts: DataFrame) -> DataFrame:
+    ranges = attempts.groupBy("chunk_id").agg((F.min("job_id") < F.max("job_id")).alias("moved"))
+    return attempts.join(ranges.where("moved"), "chunk_id", "left_semi").select("job_id").distinct()
+
+
 def start_job_progress(lake: Lake, results: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every job's progress from a stream of chunk results in any order.
 
-    A late attempt can move a chunk to another job, so a batch recomputes every job that one of its
-    chunks has ever belonged to.
+    A batch looks up the earlier attempts of its own chunks and adds the difference to their jobs.
+    A late attempt can also move a chunk to another job. Only such jobs are counted afresh, because
+    a job's last report can't be taken back by subtraction.
     """
     reports = results.select(*ATTEMPT_KEY, "job_id", "status", "records_processed", "ended_at")
     seen = Ledger(lake.table("seen_attempts").ensure(reports.schema), ATTEMPT_KEY, "ended_at")
@@ -149,9 +155,15 @@ def start_job_progress(lake: Lake, results: DataFrame, every: str | None = None)
 
     def write(batch: DataFrame, step: Step) -> None:
         new = seen.enter(seen.unseen(batch), step)
-        jobs = materialize(seen.sharing("chunk_id", new).select("job_id").distinct())
-        theirs = seen.sharing("chunk_id", seen.sharing("job_id", jobs))
-        progress.upsert(jobs.join(job_progress(theirs), "job_id", "left"), step)
+        after = materialize(seen.sharing("chunk_id", new))
+        before = after.join(new, ATTEMPT_KEY, "left_anti")
+        changed = advance_progress(progress.read(after.select("job_id")), before, after)
+        contested = _jobs_sharing_chunks(after)
+        if not contested.isEmpty():
+            theirs = seen.sharing("chunk_id", seen.sharing("job_id", contested))
+            recounted = contested.join(job_progress(theirs), "job_id", "left")
+            changed = changed.join(contested, "job_id", "left_anti").unionByName(recounted)
+        progress.upsert(changed, step)
 
     return start_stream(lake, "job_progress", reports, write, every)
 
