@@ -26,6 +26,7 @@ from deskmill.operators.latest import (
 )
 from deskmill.operators.scd import (
     VERSION_KEY,
+    Verdicts,
     append_versions,
     merge_batches,
     merge_type1,
@@ -48,10 +49,11 @@ def merge_records(
     run: Run,
     incoming_wins_ties: bool = False,
     for_all_tenants: bool = False,
+    verdicts: Verdicts | None = None,
 ) -> Rewritten:
     """Merge loadable records by the table's SCD type. Rows get the note `action`.
 
-    Records with a `batch` take effect batch by batch.
+    Records with a `batch` take effect batch by batch; pass their `verdicts` if they are at hand.
     """
 
     def merge(stored: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def merge_records(
             raise ValueError(f"{table.name} is mapped as {table.scd_type}; migrate it first")
         incoming, fields = aligned(records, stored), compared_fields(table, stored)
         if "batch" in records.columns:
-            return merge_batches(stored, incoming, fields, run.now)
+            return merge_batches(stored, incoming, fields, run.now, verdicts)
         if table.scd_type == TYPE_2:
             return merge_type2(stored, incoming, fields, run.now)
         return merge_type1(stored, incoming, incoming_wins_ties)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.basics import all_of
-from deskmill.model import ENTITY_KEY
+from deskmill.model import ENTITY_KEY, ID_FIRST
 from deskmill.operators.latest import union_all
 from deskmill.operators.schema import with_row_seq
 from deskmill.runtime import materialize, scratch_scope
@@ -75,7 +75,7 @@ def _rewrite(
         is_laid_out = home.is_laid_out
         stored = table.read(like=keys.select("tenant_id")) if is_laid_out else lake.rows_in(home)
         stored = with_row_seq(stored)
-        before = stored.join(keys, ENTITY_KEY, "left_semi").select(*stored.columns)
+        before = stored.join(keys, ID_FIRST, "left_semi").select(*stored.columns)
         logged = log(base + 1)
         logged.replace(with_periods(change(before).where(home.holds), home.name))
         after = logged.read()
@@ -87,7 +87,7 @@ def _rewrite(
             placed = after.join(partitions, PARTITION_BY, "left_semi").select(*after.columns)
         else:
             replacing, placed = None, after
-        rows = union_all([placed.drop(*notes), stored.join(keys, ENTITY_KEY, "left_anti")])
+        rows = union_all([placed.drop(*notes), stored.join(keys, ID_FIRST, "left_anti")])
         if not is_laid_out:
             rows = with_first_periods(rows, home.name, like=union_all([stored, after]))
         table.write(rows, replacing, step, base=base)
