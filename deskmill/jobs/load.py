@@ -50,10 +50,12 @@ def merge_records(
     incoming_wins_ties: bool = False,
     for_all_tenants: bool = False,
     verdicts: Verdicts | None = None,
+    tenants: DataFrame | None = None,
 ) -> Rewritten:
     """Merge loadable records by the table's SCD type. Rows get the note `action`.
 
     Records with a `batch` take effect batch by batch; pass their `verdicts` if they are at hand.
+    A small frame with exactly the records' `tenants` saves reading the records to find those.
     """
 
     def merge(stored: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def merge_records(
         return merge_type1(stored, incoming, incoming_wins_ties)
 
     ensure_table(lake, table)
-    changing = _changing_entities(lake, table, records, for_all_tenants)
+    changing = _changing_entities(lake, table, records, for_all_tenants, tenants)
     return rewrite(lake, table.name, merge, changing, {"action": "untouched"}, run.step)
 
 
@@ -83,7 +85,11 @@ def compared_fields(table: TableMapping, stored: DataFrame) -> list[str]:
 
 
 def _changing_entities(
-    lake: Lake, table: TableMapping, records: DataFrame, for_all_tenants: bool
+    lake: Lake,
+    table: TableMapping,
+    records: DataFrame,
+    for_all_tenants: bool,
+    tenants: DataFrame | None = None,
 ) -> DataFrame:
     """Those with a record, and in a type 1 table those whose surplus rows a load clears away.
 
@@ -94,7 +100,8 @@ def _changing_entities(
     if table.scd_type == TYPE_2:
         return arrived
     copies_all = for_all_tenants and not lake.homes(table.name)[-1].is_laid_out
-    return arrived.union(contested_entities(lake.read(table.name, None if copies_all else arrived)))
+    tenants = arrived if tenants is None else tenants
+    return arrived.union(contested_entities(lake.read(table.name, None if copies_all else tenants)))
 
 
 def load_counts(merged: DataFrame, records: DataFrame) -> DataFrame:

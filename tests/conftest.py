@@ -46,6 +46,26 @@ def split_small_keys(spark):
     spark.conf.unset(HOT_KEY_SETTING)
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch):
+    """Count the scans of a folder in the plans of all that is written or fetched in a test."""
+    frames, scanned = type(spark.range(0)), []
+
+    def noting(action):
+        def run(rows):
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    scanned.append(list(leaf.relation().inputFiles()))
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frames, "write", property(noting(frames.write.fget)))
+    monkeypatch.setattr(frames, "collect", noting(frames.collect))
+    return lambda folder: sum(any(f"/{folder}/" in file for file in files) for files in scanned)
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """Make a job die once, after writing a table's files but before publishing them."""

@@ -5,10 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from deskmill.operators import scd
+from deskmill.operators.schema import OLD_HISTORY_NAMES
 from deskmill.plans import warehouse
 from deskmill.runtime import materialize
 from deskmill.sources import files
-from tests.builders import NOW, frame, june, raw_ticket, rows_of
+from tests import builders
+from tests.builders import NOW, arrow_table, frame, june, raw, raw_ticket, rows_of, version
 
 PLAIN = "tenant_id string, id string, last_updated timestamp, row_seq bigint, text string"
 HISTORY = f"""{PLAIN}, effective_date timestamp, expiration_date timestamp, is_current boolean,
@@ -46,6 +48,69 @@ def test_tickets_are_judged_once_for_the_counts_and_the_merge(site, monkeypatch)
     assert len(calls) == 1
 
 
+def test_tenants_live_ids_and_version_numbers_take_no_scan_of_their_own(site, scans_of):
+    site.put(
+        raw_records=[raw("companies", 1, 2, {"name": "New"})],
+        raw_tickets=[raw_ticket("1", 2, "new")],
+        companies=[builders.stored("1", 1)],
+        tickets=[version("1", 1)],
+    )
+    site.run(warehouse.load_pending_batches, tables=["companies", "tickets"])
+    folders = ["canonical/companies", "canonical/tickets", "companies.parquet", "tickets.parquet"]
+    assert list(map(scans_of, folders)) == [5, 5, 4, 5]
+
+
+def test_odd_rows_neither_add_live_ids_nor_upset_version_numbers(site):
+    repeated = raw_ticket("twice", 5, "new", fetched_at=june(10))
+    site.put(
+        raw_records=[],
+        raw_tickets=[
+            repeated,
+            repeated,
+            raw_ticket("twice", 6, "newer", fetched_at=june(11)),
+            raw_ticket("closed", 5, "reopened", fetched_at=june(11)),
+            raw_ticket("dayless", 5, "new", fetched_at=None),
+            raw_ticket("dayless and new", 5, "new", fetched_at=None),
+            raw_ticket("twice", 5, "new", fetched_at=june(10), tenant_id=None),
+        ],
+        tickets=[
+            version("twice", 1),
+            version("twice", 2, record_version=2),
+            version("closed", 1, until=2, record_version=7),
+            version("dayless", 1, record_version=None),
+            version("idle", 1, last_updated=None),
+            version("idle and closed", 1, until=2),
+            version("unflagged", 1, is_current=None),
+            version(None, 1),
+            version("idle", 1, tenant_id=None),
+            version("idle", 1, tenant_id="b"),
+        ],
+    )
+    loaded = site.run(warehouse.load_pending_batches, tables=["tickets", "contacts"])
+    assert rows_of(loaded.drop("table_name")) == [
+        ("", june(10).date(), 1, 1, 0, 0, 1),
+        ("a", june(10).date(), 1, 0, 1, 0, 3),
+        ("a", june(11).date(), 2, 1, 1, 0, 4),
+    ]
+    added = site.lake.read("tickets", "a").where("row_seq IS NULL")
+    assert rows_of(added, "id", "record_version") == [
+        ("closed", 8),
+        ("dayless", 1),
+        ("dayless and new", 1),
+        ("twice", 3),
+        ("twice", 4),
+    ]
+
+
+def test_a_history_without_version_numbers_goes_on_with_the_second(site):
+    unnumbered = arrow_table("tickets", [version("1", 1, summary="old")]).drop("record_version")
+    older = unnumbered.rename_columns({new: old for old, new in OLD_HISTORY_NAMES.items()})
+    site.put(raw_records=[], raw_tickets=[raw_ticket("1", 2, "new")], tickets=older)
+    site.run(warehouse.load_pending_batches, tables=["tickets"])
+    history = rows_of(site.lake.read("tickets"), "record_version", "summary", "is_current")
+    assert history == [(1, "old", False), (2, "new", True)]
+
+
 def test_sound_files_are_read_without_being_copied(site, monkeypatch):
     zone, copied = zone_of_two_tenants(site), []
 
