@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.jobs.rewrite import Rewritten, rewrite
+from deskmill.jobs.rewrite import SKIPPED, Rewritten, rewrite
 from deskmill.jobs.runs import Run, job_run
 from deskmill.jobs.schema import ensure_table
 from deskmill.jobs.transform import stamped, write_quarantine
@@ -104,17 +104,23 @@ def _changing_entities(
     return arrived.union(contested_entities(lake.read(table.name, None if copies_all else tenants)))
 
 
-def load_counts(merged: DataFrame, records: DataFrame) -> DataFrame:
-    """Per tenant: ids inserted, updated and skipped, and the versions written for them."""
+def load_counts(merged: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per tenant: ids inserted, updated and skipped, and the versions written for them.
+
+    `merged` has the rows that `merge_records` looked at. They show every id that had a record, so
+    `records` are needed only if some may have missed the merge.
+    """
     action = F.col("action")
-    marks = [
-        merged.where(action.isin("inserted", "updated")).select(*ENTITY_KEY, action),
-        records.select(*ENTITY_KEY),
-    ]
-    entities = (
-        union_all(marks)
-        .groupBy(*ENTITY_KEY)
-        .agg(F.count_if(action == "inserted").alias("inserts"), F.count(action).alias("changes"))
+    is_written = action.isin("inserted", "updated")
+    if records is None:
+        is_history = scd_type_of(merged.columns) == TYPE_2
+        was_kept = F.col("is_current") if is_history else action == SKIPPED
+        marks = merged.where(is_written | was_kept)
+    else:
+        written = merged.where(is_written).select(*ENTITY_KEY, action)
+        marks = union_all([written, records.select(*ENTITY_KEY)])
+    entities = marks.groupBy(*ENTITY_KEY).agg(
+        F.count_if(action == "inserted").alias("inserts"), F.count_if(is_written).alias("changes")
     )
     return entities.groupBy("tenant_id").agg(
         F.count_if(F.expr("inserts > 0")).alias("inserted"),

@@ -25,7 +25,7 @@ from deskmill.operators.latest import current_rows, union_all
 from deskmill.reports.planning import enabled_endpoints
 from deskmill.reports.raw_zone import TENANT_SOURCE
 from deskmill.reports.tenant_scope import for_tenant
-from deskmill.runtime import cached, side_by_side
+from deskmill.runtime import cached, materialize, scratch_scope, side_by_side
 from deskmill.sources.lake import Lake
 from deskmill.sources.table import Step
 
@@ -84,9 +84,10 @@ def _sync_tables(
     feeds: Callable[[TableMapping], list[DataFrame]],
     run: Run,
 ) -> DataFrame:
-    parts = side_by_side(lake.spark, lambda table: _sync(lake, table, feeds(table), run), tables)
     reports = lake.table(_REPORTS)
-    version = reports.append(union_all(parts).withColumn("run_id", F.lit(run.id)), run.step)
+    with scratch_scope(lake.spark):
+        parts = side_by_side(lake.spark, lambda each: _sync(lake, each, feeds(each), run), tables)
+        version = reports.append(union_all(parts).withColumn("run_id", F.lit(run.id)), run.step)
     return reports.written(version).select("tenant_id", "table_name", *COUNTS)
 
 
@@ -96,15 +97,17 @@ def _sync(lake: Lake, table: TableMapping, feeds: list[DataFrame], run: Run) ->
         rejects = write_quarantine(lake, table.name, rows.where(~is_loadable()), run.step)
     records = canonical_zone(lake, table.name).written(batch)
     rejected = quarantine_zone(lake, table.name).written(rejects)
-    merged = merge_records(lake, table, records, run)
-
-    inputs = (
+    # Counted first and kept, because these few rows also name the tenants for the steps below.
+    inputs = materialize(
         union_all([records.select("tenant_id"), rejected.select("tenant_id", "reason")])
         .groupBy("tenant_id")
         .agg(F.count("*").alias("raw_rows"), F.count("reason").alias("rejected_rows"))
     )
+    with_records = inputs.where("raw_rows > rejected_rows")
+    merged = merge_records(lake, table, records, run, tenants=with_records)
+
     theirs = current_rows(lake.read(table.name, tenants=inputs))
     live = theirs.groupBy("tenant_id").agg(F.count_distinct("id").alias("live_ids"))
-    loaded = load_counts(merged.changed, records)
+    loaded = load_counts(merged.changed)
     counts = inputs.join(loaded, "tenant_id", "left").join(live, "tenant_id", "left")
     return counts.fillna(0).withColumn("table_name", F.lit(table.name))

@@ -56,6 +56,52 @@ def test_full_sync_writes_every_zone_and_a_second_run_changes_nothing(syncable):
     assert folders_of_b and set(folders_of_b) < set(lake.table("companies").folders)
 
 
+def test_a_sync_counts_its_canonical_batch_in_one_scan(syncable, scans_of):
+    syncable.run(warehouse.full_sync_run, tables=["companies"])
+    # The other two find the ids to change, and merge.
+    assert scans_of("canonical/companies") == 3
+    assert scans_of("quarantine/companies") == 1
+
+
+def test_a_sync_counts_repeats_nulls_and_tenants_with_only_rejected_rows(site):
+    late, stale = raw("companies", 1, 1, {"name": "Late"}), raw_ticket("1", 1, "late")
+    twice = [("a", "1"), ("a", "idle"), ("a", None), ("b", "1")]
+    site.put(
+        tenant_services=[psa_service("a"), psa_service("b")],
+        raw_records=[
+            late,
+            late,
+            raw("companies", 2, 1, {"name": "New"}),
+            raw("companies", 2, 1, {"name": "Nobody's"}, tenant_id=None),
+            raw("companies", None, 1, {"name": "No id"}, tenant_id="b"),
+            raw("companies", 3, 1, payload=None, tenant_id="b"),
+        ],
+        raw_tickets=[
+            stale,
+            stale,
+            *(raw_ticket(key, day, f"day {day}") for key in "234" for day in (4, 5)),
+        ],
+        companies=[stored(key, day, tenant_id=tenant) for tenant, key in twice for day in (2, 3)],
+        tickets=[
+            version("1", 1, until=2),
+            version("1", 2),
+            version("1", 3),
+            version("2", 1),
+            version("3", 1, until=2),
+            version("4", 1, is_current=None),
+            version("idle", 1),
+            version(None, 1),
+        ],
+    )
+    assert rows_of(site.run(warehouse.full_sync_run, tables=[*TABLES, "contacts"])) == [
+        ("a", "companies", 3, 0, 1, 0, 1, 3),
+        ("a", "tickets", 8, 0, 2, 1, 1, 5),
+        ("b", "companies", 2, 2, 0, 0, 0, 1),
+    ]
+    assert site.lake.read("companies", "a").where("id = 'idle'").count() == 1
+    assert site.lake.read("companies", "b").count() == 2
+
+
 @pytest.mark.parametrize("table", ["quarantine/tickets", "out/tickets", "sync_counts"])
 def test_a_stopped_full_sync_ends_like_an_unbroken_one(syncable, stop_before, table):
     stop_before(table)
