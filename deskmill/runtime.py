Give each table only its own records in stream_canonical_transform

Symptom: stream_canonical_transform read all new records of a batch five times, once for each table and once to find the unmapped ones.
Evidence: On 0.04 GB those five scans were 2,260,000 of the 4,996,548 rows read, in a run of 506 tasks.
Fix: Store the new records in a folder per table, so that each scan opens only its own files. The write keeps a file open per table and needs no further sort.
Effect: at 1 GB of input CPU 1110 -> 1047 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 4.41 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 4813 -> 3942 s, shuffle 14.65 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 47.62 -> 29.94 GB, longest task 39 -> 56 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1232 -> 978 s, shuffle 2.39 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.41 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -55,15 +55,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_scratch.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     The result survives the loss of executors, and Spark knows its true size: joined to a large
     table it is broadcast if it is small enough, and shuffled with skew handling if it is not.
+    A filter on the column `partition_by` reads only the files of the values that it asks for.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

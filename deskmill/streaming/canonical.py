@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,11 +20,12 @@ from deskmill.jobs.transform import (
     write_quarantine,
 )
 from deskmill.mappings import TableMapping
+from deskmill.model import Source
 from deskmill.operators.canonical import is_accepted
-from deskmill.operators.extract import comes_from
+from deskmill.operators.extract import by_source, comes_from
 from deskmill.operators.latest import union_all
 from deskmill.operators.schema import align
-from deskmill.runtime import cached, materialize, side_by_side
+from deskmill.runtime import cached, local_frame, materialize, side_by_side
 from deskmill.sources.files import read_parquet_files
 from deskmill.sources.lake import Lake
 from deskmill.sources.ledger import Ledger
@@ -36,6 +37,10 @@ from deskmill.streaming.runner import start_stream
 OUTCOMES = """record_seq bigint, tenant_id string, outcome string, canonical_table string,
               id string, last_updated timestamp, fetched_at timestamp"""
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_PART = "part"
+_UNMAPPED_PART = -1
+
 
 def record_outcomes(lake: Lake) -> Table:
     """What became of every record so far: written, rejected or unmapped."""
@@ -54,6 +59,8 @@ def start_canonical_transform(
     """
     tables = list(lake.mappings.values())
     is_mapped = any_of(comes_from(source) for table in tables for source in table.paths)
+    # A source that feeds several tables is stored with the last of them, and read there by all.
+    parts = {source: number for number, table in enumerate(tables) for source in table.paths}
     ledger = Ledger(record_outcomes(lake).ensure(OUTCOMES), ["record_seq"], "fetched_at")
 
     def write(batch: DataFrame, step: Step) -> None:
@@ -61,15 +68,39 @@ def start_canonical_transform(
         paths = [escape_glob(row.path) for row in batch.collect()]
         records, unreadable = read_parquet_files(lake.spark, paths, StructType.fromDDL(RAW_RECORDS))
         report_unreadable(lake, "stream", unreadable, step)
-        new = materialize(ledger.unseen(records))
-        mapped = side_by_side(lake.spark, partial(_transform, lake, new, step), tables)
-        unmapped = new.where(~is_mapped).withColumn("outcome", F.lit("unmapped"))
+        new = _in_parts(ledger.unseen(records), parts, batch.sparkSession)
+
+        def transform(table: TableMapping) -> DataFrame:
+            own = new.where(F.col(_PART).isin([parts[source] for source in table.paths]))
+            return _transform(lake, own.drop(_PART), step, table)
+
+        mapped = side_by_side(lake.spark, transform, tables)
+        others = new.where(F.col(_PART) == _UNMAPPED_PART)
+        unmapped = others.where(~is_mapped).withColumn("outcome", F.lit("unmapped"))
         outcomes = (align(part, ledger.table.schema) for part in [*mapped, unmapped])
         ledger.enter(union_all(outcomes).hint("rebalance"), step)
 
     return start_stream(lake, "canonical_transform", files, write, every)
 
 
+def _in_parts(records: DataFrame, parts: Mapping[Source, int], stream: SparkSession) -> DataFrame:
+    """Materialize records by their source's part, so that no table reads those of the others.
+
+    With a file open for every part, Spark needn't sort the records a second time to write them.
+    Only a session can be told so; the stream has one to itself, which leaves the caller's as it is.
+    """
+    labelled = records.withColumn(_PART, F.coalesce(by_source(parts), F.lit(_UNMAPPED_PART)))
+    # Spark falls back on sorting as soon as it reaches this number.
+    stream.conf.set(_OPEN_FILES_SETTING, len({*parts.values(), _UNMAPPED_PART}) + 1)
+    stored = materialize(_in_session(stream, labelled), partition_by=_PART)
+    return _in_session(records.sparkSession, stored)
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows under that session's settings: a union runs in the session of its left side."""
+    return local_frame(spark, [], rows.schema.toDDL()).union(rows)
+
+
 def _transform(lake: Lake, records: DataFrame, step: Step, table: TableMapping) -> DataFrame:
     with cached(stamped([records], table, datetime.now(timezone.utc))) as rows:
         batch = write_canonical(lake, table.name, rows.where(is_accepted()), step)
